@@ -25,10 +25,12 @@ LOG_SCHEMA = "log_id bigint, dt date, source_file string, line string"
 
 
 def log_stream(spark: SparkSession, tables: str, max_files: int = 1) -> DataFrame:
+    """The log table's files as an append-only stream (new files are new lines)."""
     return (
         spark.readStream.schema(LOG_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(f"{tables.rstrip('/')}/impression_log.parquet")
+        .option("pathGlobFilter", "impression_log*.parquet")
+        .parquet(tables.rstrip("/"))
     )
 
 
