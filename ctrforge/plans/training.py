@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ctrforge.operators import boosting as B
 from ctrforge.operators import evaluation as EV
 from ctrforge.plans import datasets as D
-from ctrforge.session import read_table
+from ctrforge.session import read_table, scratch_dir
 from ctrforge.sources import logs as L
 from ctrforge.sources import predictions as PR
 from ctrforge.sources import sinks as S
@@ -172,7 +172,7 @@ def resume_training_from_checkpoint(spark: SparkSession, tables: str, run_date=D
     ds = D.mixed_dataset(spark, tables, run_date)
     params = booster_setting(spark, tables, setting_id)
     params.checkpoint_interval = interval
-    root = S.scratch_dir(spark, "booster_checkpoints")
+    root = scratch_dir(spark, "booster_checkpoints")
     saved: list[str] = []
 
     def keep(ens: B.Ensemble) -> None:
