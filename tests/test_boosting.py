@@ -33,3 +33,32 @@ def test_stump(spark, tmp_path, mds, mcw, leaf):
     rescored = {r["rid"]: r["p1"] for r in B.score(again, _rows(spark), "fids", "vals").select(
         "rid", F.element_at("probability", 2).alias("p1")).collect()}
     assert rescored == probs
+
+
+def test_resumed_fit_equals_uninterrupted(spark):
+    import random
+
+    rng = random.Random(11)
+    # Made-up rows: three presence features and one numeric feature with a planted signal.
+    data = []
+    for i in range(400):
+        fids, vals = [], []
+        for f in (1, 2, 3):
+            if rng.random() < 0.5:
+                fids.append(f)
+                vals.append(1.0)
+        x = round(rng.random(), 3)
+        fids.append(4)
+        vals.append(x)
+        y = 1.0 if rng.random() < 0.2 + 0.5 * (1 in fids) * x else 0.0
+        data.append((i, y, 1.0, fids, vals))
+    rows = spark.createDataFrame(data, "rid long, label double, w double, fids array<int>, vals array<double>")
+    p = B.BoosterParams(max_depth=2, num_rounds=5, sub_sample=0.8, col_sample=0.8, checkpoint_interval=2)
+    full = B.BoostedTreesTrainer(spark, p).fit(rows)
+    saved = []
+    B.BoostedTreesTrainer(spark, p).fit(rows, stop_after=3, on_checkpoint=lambda e: saved.append(B.Ensemble.from_json(e.to_json())))
+    assert saved and saved[-1].num_trees == 2
+    resumed = B.BoostedTreesTrainer(spark, p).fit(rows, resume=saved[-1])
+    a = {r["rid"]: r["probability"] for r in B.score(full, rows, "fids", "vals").collect()}
+    b = {r["rid"]: r["probability"] for r in B.score(resumed, rows, "fids", "vals").collect()}
+    assert a == b
