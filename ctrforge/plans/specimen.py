@@ -165,28 +165,54 @@ def multiclass_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def training_history(spark: SparkSession, tables: str, rounds: int = 100) -> DataFrame:
-    """Mean multiclass log loss after every round on the train and two evaluation parts."""
+    """Mean multiclass log loss after every round on the train and two evaluation parts.
+
+    Each Arrow batch walks the trees in order with vectorised NumPy traversal,
+    accumulating margins and emitting one loss per row and round; Spark then
+    averages per (round, dataset).
+    """
     rows = labelled_rows(spark, tables, weights=(0.6, 0.2, 0.1, 0.1))
     ens = fit_multiclass(spark, rows.where("part = 0"), num_rounds=rounds)
-    sets = {"train": 0, "eval1": 2, "eval2": 3}
-    named = rows.where(F.col("part").isin(list(sets.values()))).withColumn(
-        "dataset", F.when(F.col("part") == 0, "train").when(F.col("part") == 2, "eval1").otherwise("eval2")
-    )
-    by_tree = ens.trees()
-    fids = F.sequence(F.lit(1), F.size("features"))
-    vals = F.col("features")
-    leaves = F.array(*[F.array(*[B.leaf_of(by_tree.get((t, c), {}), fids, vals) for c in range(3)]) for t in range(ens.num_trees)])
-    w = W.partitionBy("dataset", "_row").orderBy("t").rowsBetween(W.unboundedPreceding, W.currentRow)
-    keyed = named.withColumn("_row", F.monotonically_increasing_id())
-    per_tree = keyed.select("dataset", "_row", "class_index", F.posexplode(leaves).alias("t", "leaf"))
-    cum = per_tree.select(
-        "dataset", "class_index", (F.col("t") + 1).alias("round"),
-        *[F.sum(F.element_at("leaf", c + 1)).over(w).alias(f"m{c}") for c in range(3)],
+    named = rows.where(F.col("part").isin(0, 2, 3)).select(
+        F.when(F.col("part") == 0, "train").when(F.col("part") == 2, "eval1").otherwise("eval2").alias("dataset"),
+        "class_index", "features",
     )
-    mx = F.greatest(*[F.col(f"m{c}") for c in range(3)])
-    lse = mx + F.log(sum(F.exp(F.col(f"m{c}") - mx) for c in range(3)))
-    own = F.when(F.col("class_index") == 0, F.col("m0")).when(F.col("class_index") == 1, F.col("m1")).otherwise(F.col("m2"))
-    return cum.groupBy("round", "dataset").agg(F.avg(lse - own).alias("loss")).select(
+    K, used, trees, depth = B._tree_arrays(ens)
+    model = spark.sparkContext.broadcast((K, used, trees, depth, ens.num_trees))
+
+    def losses(batches):
+        import numpy as np
+        import pandas as pd
+
+        K_, used_, trees_, depth_, n_trees = model.value
+        for pdf in batches:
+            n = len(pdf)
+            X = np.array([list(v) for v in pdf["features"]], dtype=float).reshape(n, -1)
+            cols = np.asarray(used_, dtype=np.int64) - 1
+            Xu = X[:, cols] if len(cols) else np.zeros((n, 1))
+            y = pdf["class_index"].to_numpy().astype(int)
+            m = np.zeros((n, K_))
+            ar = np.arange(n)
+            out = []
+            for i, (c, feat, thr, ml, leaf) in enumerate(trees_):
+                node = np.ones(n, dtype=np.int64)
+                for _ in range(depth_):
+                    f = feat[node]
+                    split = f >= 0
+                    v = Xu[ar, np.where(split, f, 0)]
+                    left = np.where(np.isnan(v), ml[node], v <= thr[node])
+                    node = np.where(split, 2 * node + np.where(left, 0, 1), node)
+                m[:, c] += leaf[node]
+                if c == K_ - 1:
+                    top = m.max(axis=1, keepdims=True)
+                    lse = top[:, 0] + np.log(np.exp(m - top).sum(axis=1))
+                    out.append(pd.DataFrame({"dataset": pdf["dataset"].to_numpy(), "round": i // K_ + 1,
+                                             "loss": lse - m[ar, y]}))
+            if out:
+                yield pd.concat(out, ignore_index=True)
+
+    per_row = named.mapInPandas(losses, "dataset string, round int, loss double")
+    return per_row.groupBy("round", "dataset").agg(F.avg("loss").alias("loss")).select(
         F.col("round").cast("int"), "dataset", "loss")
 
 
