@@ -1,0 +1,106 @@
+"""Token operators against the tokenizer library."""
+
+import random
+import zlib
+from collections import defaultdict
+
+import numpy as np
+import pytest
+from tokenizers import Tokenizer
+
+from ctrforge.llm.bpe import vocabulary
+from ctrforge.llm.codec import encoded_texts
+from ctrforge.llm.packing import packed_sequences
+from ctrforge.llm.prefix_counts import longest_prefix, prefix_counter, tokens_before, with_prefix_counts
+from ctrforge.llm.training_order import permuted, read_training_order, write_training_order
+
+
+def ids_of(path, text):
+    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+
+
+def test_encoding_equals_the_library_and_decodes_to_the_text(odd, prose, byte_vocabulary):
+    library = Tokenizer.from_file(byte_vocabulary)
+    for docs in (odd, prose):
+        rows = encoded_texts(docs, byte_vocabulary).collect()
+        assert len(rows) == docs.count()
+        for r in rows:
+            ids = np.frombuffer(r.ids, "<u4").tolist()
+            assert ids == library.encode(r.text or "", add_special_tokens=False).ids
+            assert r.decoded == library.decode(ids, skip_special_tokens=False) == (r.text or "")
+
+
+def test_trie_states_equal_the_library_on_random_words(byte_vocabulary):
+    draw, source = random.Random(3), vocabulary(byte_vocabulary)
+    states = source.states()
+    words = {"".join(draw.choice(a) for _ in range(draw.randint(1, 30))) for a in ("ab", "aab", "inging", "théé", "=-") for _ in range(200)}
+    for word in sorted(words, key=str.encode):
+        if len(source.library.pre_tokenizer.pre_tokenize_str(word)) == 1:
+            states.move_to(word.encode())
+            assert states.ids() == source.encode(word)
+
+
+def test_counts_of_all_prefixes(odd, word_vocabulary):
+    library = Tokenizer.from_file(word_vocabulary)
+    count = lambda t: len(library.encode(t, add_special_tokens=False).ids)
+    for r in with_prefix_counts(odd, word_vocabulary).collect():
+        assert r.n_tokens == count(r.text or "")
+    text = "It's we're THEY'LL !!'s a-b 12345 Éa straße\n\nnew line, 日本 end."
+    (steps,) = prefix_counter(word_vocabulary).steps([text])
+    counts = [count(text[:n]) for n in range(len(text) + 1)]
+    assert [tokens_before(steps, n) for n in range(len(text) + 1)] == counts
+    for budget in range(counts[-1] + 2):
+        assert longest_prefix(steps, budget) == max(n for n, c in enumerate(counts) if c <= budget)
+
+
+@pytest.mark.parametrize("window", [64, 4096])
+def test_packing_keeps_every_token_once_and_leaves_no_gap(odd, prose, word_vocabulary, window):
+    docs = prose.select("doc_id", "text").union(odd.where("doc_id <> 3").selectExpr("doc_id + 1000000", "text"))
+    texts = {r.doc_id: ids_of(word_vocabulary, r.text) + [2] for r in docs.collect()}
+    pieces = packed_sequences(docs, word_vocabulary, window).collect()
+    by_doc, by_sequence = defaultdict(list), defaultdict(list)
+    for p in pieces:
+        by_doc[p.doc_id].append(p)
+        by_sequence[p.sequence_id].append(p)
+    assert by_doc.keys() == texts.keys()
+    for doc, own in by_doc.items():
+        joined = b"".join(p.ids for p in sorted(own, key=lambda p: p.start))
+        assert np.frombuffer(joined, "<u4").tolist() == texts[doc]
+        assert {p.doc_tokens for p in own} == {len(texts[doc])}
+    for own in by_sequence.values():
+        at = 0
+        for p in sorted(own, key=lambda p: p.offset):
+            assert p.offset == at and p.length * 4 == len(p.ids)
+            at += p.length
+        assert at <= window
+    unfilled = [s for s in by_sequence.values() if sum(p.length for p in s) < window]
+    assert len(unfilled) <= 4  # one for each task
+
+
+def test_packing_of_repeated_rows_and_of_none(odd, empty, word_vocabulary):
+    twice = packed_sequences(odd, word_vocabulary).where("doc_id = 3").collect()
+    assert len(twice) == 2 and len({(p.sequence_id, p.offset) for p in twice}) == 2
+    assert packed_sequences(empty, word_vocabulary).count() == 0
+
+
+def test_permutation_gives_each_number_its_own_place():
+    for total in (1, 2, 3, 100, 4097):
+        places = permuted(np.arange(total), total, key=5)
+        assert sorted(places.tolist()) == list(range(total))
+    assert permuted(np.arange(4097), 4097, 5).tolist() != permuted(np.arange(4097), 4097, 6).tolist()
+
+
+def test_training_order_can_be_read_from_any_place(spark, odd, empty, word_vocabulary, tmp_path):
+    path = f"file://{tmp_path}/shards"
+    index = write_training_order(odd, word_vocabulary, path, length=32, shard=20).collect()
+    assert sorted(r.slot for r in index) == list(range(len(index)))
+    read = {r.slot: r.ids for r in read_training_order(spark, path, length=32, shard=20).collect()}
+    assert read.keys() == {r.slot for r in index}
+    for r in index:
+        assert r.slot == r.shard * 20 + r.record and zlib.crc32(read[r.slot][: 2 * r.n_tokens]) == r.ids_crc32
+    resumed = {r.slot: r.ids for r in read_training_order(spark, path, start=33, length=32, shard=20).collect()}
+    assert resumed == {s: i for s, i in read.items() if s >= 33}
+    tokens = sum(len(ids_of(word_vocabulary, r.text)) + 1 for r in odd.collect())
+    assert sum(r.n_tokens for r in index) == tokens
+    assert {d for r in index for d in r.doc_ids} == {r.doc_id for r in odd.collect()}
+    assert write_training_order(empty, word_vocabulary, f"file://{tmp_path}/none").count() == 0
