@@ -7,7 +7,6 @@ the session; only a local session without one gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -23,24 +22,23 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job outputs and checkpoints.
 
-    Uses the session's checkpoint directory.  A local session without one gets
-    a temporary folder (a single machine is the whole cluster there); a cluster
-    session without one is an error, since executors cannot share local disk.
+    It is the folder named in ``spark.checkpoint.dir`` itself, so that a new
+    application finds what an earlier one wrote.  A local session without the
+    setting gets a temporary folder (a single machine is the whole cluster
+    there); a cluster session without it is an error, since executors cannot
+    share local disk.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if configured:
+        return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     key = sc.applicationId
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="ctrforge-")
-    root = _LOCAL_ROOTS[key]
-    sc.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
+        sc.setCheckpointDir(_LOCAL_ROOTS[key])
+    return _LOCAL_ROOTS[key]
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
