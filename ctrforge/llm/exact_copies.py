@@ -52,7 +52,8 @@ def exact_copy_groups(docs: DataFrame, first_bytes: int = FIRST_BYTES, growth: i
         groups = keyed.groupBy("bytes", "in_group", "part").agg(F.max("row.doc_id").alias("top"), F.count("*").alias("n"))
         groups = groups.where("n > 1").withColumn("new_group", F.monotonically_increasing_id())
         groups = scratch.table(groups, f"groups-{turn}")  # the numbers are fixed once written
-        split = keyed.join(groups, ["bytes", "in_group", "part"], "left")
+        # the groups grow with the texts, so they are never broadcast
+        split = keyed.join(groups.hint("merge"), ["bytes", "in_group", "part"], "left")
         ended = F.col("n").isNull() | (F.col("bytes") <= begin + size)
         split = split.select("row", "bytes", F.col("new_group").alias("in_group"), "top", "n", ended.alias("ended"))
         split = scratch.table(split, f"round-{turn}")
