@@ -116,7 +116,8 @@ def write_training_order(
     def slot(number: pd.Series) -> pd.Series:
         return pd.Series(permuted(number.to_numpy(), total, key))
 
-    placed = rows.join(files, "file").withColumn("slot", slot(F.col("first") + F.col("row")))
+    # one row for each file, so at most one for each task that wrote
+    placed = rows.join(F.broadcast(files), "file").withColumn("slot", slot(F.col("first") + F.col("row")))
     placed = placed.withColumn("shard", F.floor(F.col("slot") / shard).cast("int"))
     padding = F.lit(array("H", [END_ID] * length).tobytes())
     record = F.substring(F.concat("ids", padding), 1, 2 * length).cast("string")
