@@ -52,22 +52,24 @@ class LanguageModel:
                 return np.mean(found, axis=0)
         return np.zeros(len(self.languages))
 
-    def _score_pieces(self, pieces: set[str]) -> dict[str, np.ndarray | None]:
+    def _score_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         found = {}
         for piece in pieces:
             words = LETTERS.findall(piece.lower())
-            found[piece] = np.sum([self._word(w) for w in words], axis=0) if words else None
+            found[piece] = np.sum([self._word(w) for w in words], axis=0).tobytes() if words else b""
         return found
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The likeliest language of each text and its probability."""
         totals, letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), dtype=bool)
         for batch in batches(texts, SPACES):
+            if not self.languages:
+                break
             cut = [part.split() for _, part in batch]
             self.pieces.learn(set().union(*cut), self._score_pieces)
             for (at, _), pieces in zip(batch, cut):
-                if rows := [s for s in map(self.pieces.__getitem__, pieces) if s is not None]:
-                    totals[at] += np.sum(rows, axis=0)
+                if rows := b"".join(map(self.pieces.__getitem__, pieces)):
+                    totals[at] += np.frombuffer(rows).reshape(-1, len(self.languages)).sum(axis=0)
                     letters[at] = True
         if not self.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
