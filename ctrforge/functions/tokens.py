@@ -56,7 +56,7 @@ def strict_timestamp(text: Column) -> Column:
     """
 
     def field(pos: int, length: int) -> Column:
-        return F.substr(text, F.lit(pos), F.lit(length)).cast("int")
+        return F.substr(text, F.lit(pos), F.lit(length)).try_cast("int")
 
     sec = field(18, 2)
     made = F.try_make_timestamp_ntz(

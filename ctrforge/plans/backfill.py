@@ -96,8 +96,9 @@ def backfill_train_evaluate(spark: SparkSession, tables: str, end_date="2024-04-
                             setting_id: int = 1, train_days: int = 30, test_days: int = 1,
                             stop_after: int | None = None) -> DataFrame:
     """One trained and evaluated model per complete run date; one metrics row each."""
-    root, complete, done = _plan(spark, tables, end_date, days, train_days, test_days, "backfill_train_evaluate")
     params = TR.booster_setting(spark, tables, setting_id)
+    job = f"backfill_train_evaluate/{params.run_key}"  # each setting has its own finished run dates
+    root, complete, done = _plan(spark, tables, end_date, days, train_days, test_days, job)
     built = 0
     for day in complete:
         if day in done:

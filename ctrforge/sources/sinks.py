@@ -8,21 +8,22 @@ overwrite only the days (or run dates) present in the new data.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ctrforge.session import output_dir
 
 
-def input_key(tables_dir: str) -> str:
+def input_key(spark: SparkSession, tables_dir: str) -> str:
     """Short stable key of an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir.rstrip("/"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
+    return hashlib.sha1(found.toString().encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
     """Output folder of one job over one input folder."""
-    return output_dir(spark, job, input_key(tables_dir), *parts)
+    return output_dir(spark, job, input_key(spark, tables_dir), *parts)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
