@@ -1,4 +1,4 @@
-"""Gradient-boosted trees (logistic and softmax) grown with DataFrame aggregations.
+"""Gradient-boosted trees (logistic and softmax), many models in one pass.
 
 The learner follows the second-order boosting recipe of Chen and Guestrin
 (KDD 2016): per row ``g`` and ``h`` from the current margin, leaf weight
@@ -8,37 +8,43 @@ hessian sum per child, and a learned direction for rows that lack the feature.
 
 How it runs on Spark:
 
-* Training rows (label, weight, sparse ``fids``/``vals``, per-entry ``bins``,
-  ``margin``) are cached once; thresholds come from global approximate
-  quantiles, so every entry is binned once before training.
-* Each tree level is one aggregation: every sampled row emits one entry per
-  feature plus one totals entry, keyed ``(class, node, fid, bin)``.  Partial
-  aggregation collapses hot features map-side.  Cumulative sums over bins (a
-  window per ``(class, node, fid)``, at most ``bins`` rows) give every
-  candidate's gain, and ``max`` over a struct picks each node's best split.
-  Only the chosen splits, at most ``2^depth`` per tree, reach the driver.
-* A row's node is a nested ``CASE`` over its own features (the partial tree),
-  so no per-level state is written.  After a tree, margins advance by the
-  tree's leaf value and the row table is re-cached; every
-  ``checkpoint_interval`` trees it is checkpointed to the shared folder.
-* Row and column sampling use hashes of ``(seed, tree, key)``, so a rerun or
-  a resumed run draws the same samples.
+* Training rows are binned once and cached as blocks of NumPy arrays.  Growing
+  trees runs thousands of short jobs over these blocks, so they are RDD jobs: a
+  DataFrame plan for each would cost more than the work in it.
+* Each tree level is one job for all models, classes and open nodes.  A task
+  sums ``g`` and ``h`` by node, feature and bin; the sums are shuffled by
+  feature, every reducer finds the best split among its features, and only those
+  splits reach the driver.
+* ``g`` and ``h`` are summed as integers (units of ``2^-20``), so neither
+  partitioning nor a retried task changes a model.
+* After each round the blocks' margins advance by the new trees.  Every
+  ``checkpoint_interval`` rounds the blocks go to the checkpoint folder.
+* Row and column sampling hash ``(seed, tree, key)``, so a rerun or a resumed
+  run draws the same samples.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import pickle
+from bisect import bisect_left
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window as W
 
 from ctrforge.session import shared_root
 
-TWO_POW_31 = float(2**31)
+UNIT = 2.0**20
+FEATURE_BITS, BIN_BITS = 31, 10
+# Rows that are worth a task of their own, and the most that one task should hold.
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 2_000_000
 
 
 @dataclass
@@ -81,26 +87,30 @@ class Node:
 
 @dataclass
 class Ensemble:
-    """A trained ensemble: nodes of every tree plus the parameters that grew it."""
+    """A trained ensemble: nodes of every tree, the parameters that grew it, thresholds of numeric features."""
 
     params: BoosterParams
     nodes: list[Node] = field(default_factory=list)
     num_trees: int = 0
+    cuts: dict[int, list[float]] | None = None
 
     def trees(self) -> dict[tuple[int, int], dict[int, Node]]:
+        """Nodes by id of every (tree, class), in training order."""
         out: dict[tuple[int, int], dict[int, Node]] = {}
-        for n in self.nodes:
+        for n in sorted(self.nodes, key=lambda n: (n.tree, n.klass)):
             out.setdefault((n.tree, n.klass), {})[n.node] = n
         return out
 
-    def to_json(self) -> str:
+    def metadata(self) -> str:
+        """Everything but the nodes, as JSON."""
         return json.dumps({"params": asdict(self.params), "num_trees": self.num_trees,
-                           "nodes": [asdict(n) for n in self.nodes]})
+                           "cuts": None if self.cuts is None else list(self.cuts.items())})
 
     @staticmethod
-    def from_json(text: str) -> Ensemble:
+    def from_metadata(text: str, nodes: list[Node]) -> Ensemble:
         d = json.loads(text)
-        return Ensemble(BoosterParams(**d["params"]), [Node(**n) for n in d["nodes"]], d["num_trees"])
+        cuts = None if d["cuts"] is None else dict(d["cuts"])
+        return Ensemble(BoosterParams(**d["params"]), nodes, d["num_trees"], cuts)
 
     def node_table(self, spark: SparkSession) -> DataFrame:
         rows = [(n.tree, n.node, n.klass, n.feature_id, n.threshold, n.missing_left, n.leaf) for n in self.nodes]
@@ -110,508 +120,380 @@ class Ensemble:
         )
 
 
-# ----------------------------------------------------------------------------- expressions
+def sigmoid(x: Column) -> Column:
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
-def feature_value(fids: Column, vals: Column, fid: int) -> Column:
-    """The row's value of feature ``fid``, NULL when absent."""
-    pos = F.array_position(fids, F.lit(fid))
-    return F.when(pos > 0, F.element_at(vals, pos.cast("int")))
+# ----------------------------------------------------------------------------- trees over entries
 
 
-def _goes_left(n: Node, fids: Column, vals: Column) -> Column:
-    v = feature_value(fids, vals, int(n.feature_id))
-    return F.when(v.isNull(), F.lit(bool(n.missing_left))).otherwise(v <= F.lit(float(n.threshold)))
+class Tree(NamedTuple):
+    """A tree as arrays over its nodes in id order; the right child follows the left one."""
 
+    feature: np.ndarray  # 0 at leaves and open nodes
+    cut: np.ndarray  # values (or bins) up to this go left
+    missing_left: np.ndarray
+    child: np.ndarray
+    leaf: np.ndarray
 
-def node_of(tree: dict[int, Node], fids: Column, vals: Column, node: int = 1) -> Column:
-    """Id of the node a row reaches in a (possibly partial) tree."""
-    n = tree.get(node)
-    if n is None or n.feature_id is None:
-        return F.lit(node)
-    return F.when(_goes_left(n, fids, vals), node_of(tree, fids, vals, 2 * node)).otherwise(
-        node_of(tree, fids, vals, 2 * node + 1)
-    )
 
+def as_tree(nodes: dict[int, Node], cuts: dict[int, list[float]] | None = None) -> Tree:
+    """Arrays of a possibly unfinished tree; with ``cuts``, thresholds become bins."""
+    ids = sorted(nodes)
+    place = {node: i for i, node in enumerate(ids)}
+
+    def cut(n: Node) -> float:
+        if n.feature_id is None:
+            return 0.0
+        return n.threshold if cuts is None else bisect_left(cuts.get(n.feature_id, [1.0]), n.threshold)
 
-def leaf_of(tree: dict[int, Node], fids: Column, vals: Column, node: int = 1) -> Column:
-    """Leaf value a row reaches in a finished tree."""
-    n = tree.get(node)
-    if n is None:
-        return F.lit(0.0)
-    if n.feature_id is None:
-        return F.lit(float(n.leaf or 0.0))
-    return F.when(_goes_left(n, fids, vals), leaf_of(tree, fids, vals, 2 * node)).otherwise(
-        leaf_of(tree, fids, vals, 2 * node + 1)
+    found = [nodes[i] for i in ids]
+    return Tree(
+        np.array([n.feature_id or 0 for n in found], np.int64), np.array([cut(n) for n in found], float),
+        np.array([bool(n.missing_left) for n in found]), np.array([place.get(2 * i, 0) for i in ids], np.int64),
+        np.array([n.leaf or 0.0 for n in found], float),
     )
 
 
-def hash_uniform(seed: int, tree: int, key: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(tree), key), F.lit(2**31)).cast("double") / F.lit(TWO_POW_31)
+def reached(tree: Tree, row: np.ndarray, fid: np.ndarray, x: np.ndarray, rows: int) -> np.ndarray:
+    """Place of the node that each row reaches; entry ``i`` says that ``row[i]`` has ``x[i]`` for ``fid[i]``."""
+    at = np.zeros(rows, np.int64)
+    while (wanted := tree.feature[at]).any():
+        hit = np.flatnonzero(fid == wanted[row])
+        left = tree.missing_left[at]
+        left[row[hit]] = x[hit] <= tree.cut[at[row[hit]]]
+        at = np.where(wanted > 0, tree.child[at] + 1 - left, at)
+    return at
 
 
-def sigmoid(x: Column) -> Column:
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
+def entries(ids: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, feature id and value of every entry of two list columns, without missing values."""
+    sizes = pa.compute.fill_null(pa.compute.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    row, fid = np.repeat(np.arange(len(ids)), sizes), ids.flatten().to_numpy(zero_copy_only=False)
+    x = values.flatten().to_numpy(zero_copy_only=False).astype(float)
+    known = ~np.isnan(x)
+    return row[known], fid[known].astype(np.int64), x[known]
 
 
 # ----------------------------------------------------------------------------- binning
 
 
 def split_candidates(rows: DataFrame, bins: int = 32) -> dict[int, list[float]]:
-    """Candidate thresholds per feature: distinct approximate quantiles plus the maximum.
+    """Candidate thresholds of numeric features: distinct approximate quantiles plus the maximum.
 
-    A feature whose values are all 1.0 (presence features) gets ``[1.0]``: its
-    only split is present versus absent.  The result is model-sized: at most
-    ``bins`` numbers per feature.
+    Presence features, whose values are all 1.0, are left out: their only split is
+    present versus absent.  So the result has ``bins`` numbers at most for each
+    numeric feature, however large the vocabulary is.
     """
     qs = [q / bins for q in range(1, bins)]
-    entries = rows.select(F.explode(F.arrays_zip(F.col("fids").alias("f"), F.col("vals").alias("v"))).alias("e"))
-    stats = entries.groupBy(F.col("e.f").alias("f")).agg(
-        F.min("e.v").alias("lo"), F.max("e.v").alias("hi"),
-    )
-    const = {r["f"]: [float(r["hi"])] for r in stats.where(F.col("lo") == F.col("hi")).collect()}
-    varying = stats.where(F.col("lo") != F.col("hi")).select("f")
-    cuts = (
-        entries.join(F.broadcast(varying), F.col("e.f") == F.col("f"), "left_semi")
-        .groupBy(F.col("e.f").alias("f"))
-        .agg(F.percentile_approx("e.v", qs, 10000).alias("q"), F.max("e.v").alias("hi"))
-        .collect()
-    )
-    out = dict(const)
-    for r in cuts:
-        out[int(r["f"])] = sorted(set(float(x) for x in r["q"]) | {float(r["hi"])})
-    return out
+    cells = rows.select(F.explode(F.arrays_zip(F.col("fids").alias("f"), F.col("vals").alias("v"))).alias("e")).select(
+        "e.f", "e.v").where(~F.isnan("v"))
+    numeric = [r["f"] for r in cells.where("v != 1.0").select("f").distinct().collect()]
+    if not numeric:
+        return {}
+    found = cells.where(F.col("f").isin(numeric)).groupBy("f").agg(
+        F.percentile_approx("v", qs, 10000).alias("q"), F.max("v").alias("hi")).collect()
+    return {int(r["f"]): sorted({float(x) for x in r["q"]} | {float(r["hi"])}) for r in found}
 
 
-def _bin_expr(cuts: dict[int, list[float]]) -> Column:
-    """Per entry, the index of the first threshold >= value (0 for presence features)."""
-    multi = {f: c for f, c in cuts.items() if len(c) > 1}
-    if not multi:
-        return F.transform("fids", lambda f: F.lit(0))
-    keys = list(multi)
-    cutmap = F.map_from_arrays(F.lit(keys).cast("array<int>"), F.lit([multi[k] for k in keys]).cast("array<array<double>>"))
-    return F.zip_with(
-        "fids",
-        "vals",
-        lambda f, v: F.coalesce(F.size(F.filter(F.try_element_at(cutmap, f), lambda c: c < v)), F.lit(0)),
-    )
+def binned_blocks(rows: DataFrame, cuts: dict[int, list[float]], margins: list[int]) -> RDD:
+    """Rows as blocks of arrays; ``margins`` has the number of classes of every model."""
 
+    def pack(batches):
+        for batch in batches:
+            row, fid, x = entries(batch["fids"], batch["vals"])
+            bins = np.zeros(len(x), np.int64)
+            for f, c in cuts.items():
+                mine = fid == f
+                bins[mine] = np.searchsorted(c, x[mine])
+            block = {c: batch[c].to_numpy(zero_copy_only=False) for c in ("rid", "label", "w", "fold")}
+            block |= {"row": row, "fid": fid, "bin": bins, "margins": [np.zeros((len(batch), k)) for k in margins]}
+            yield pa.RecordBatch.from_pydict({"block": pa.array([pickle.dumps(block)], pa.binary())})
 
-# ----------------------------------------------------------------------------- split search
+    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, math.ceil(size / LEAST_TASK_ROWS)), math.ceil(size / MOST_TASK_ROWS))
+    packed = rows.repartition(tasks, "rid").mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda r: pickle.loads(r["block"]))
 
-# Largest histogram (rows of node x feature x bin) searched on the driver.  Such
-# a histogram is model-sized, like the per-level histograms distributed
-# boosting libraries all-reduce; larger ones are searched with Spark windows.
-LOCAL_HISTOGRAM_ROWS = 200_000
 
+# ----------------------------------------------------------------------------- one level
 
-def best_splits_local(hist_rows, p: BoosterParams):
-    """Best split per (class, node) from collected histogram rows ``k, node, f, b, G, H``.
 
-    Same rule as the Spark search: gains rounded to 9 places, ties to the
-    smaller feature id, then the smaller threshold, then missing-right.
-    """
-    import pandas as pd
-
-    df = pd.DataFrame([tuple(r) for r in hist_rows], columns=["k", "node", "f", "b", "G", "H"])
-    tot = df[df.f == 0][["k", "node", "G", "H"]].rename(columns={"G": "GT", "H": "HT"})
-    cand = df[df.f > 0].sort_values(["k", "node", "f", "b"])
-    out = []
-    if len(cand):
-        grp = cand.groupby(["k", "node", "f"], sort=False)
-        cand = cand.assign(GLp=grp["G"].cumsum(), HLp=grp["H"].cumsum(),
-                           GP=grp["G"].transform("sum"), HP=grp["H"].transform("sum"))
-        cand = cand.merge(tot, on=["k", "node"])
-        lam, mcw = p.reg_lambda, p.min_child_weight
-
-        def sc(g, h):
-            return g * g / (h + lam)
-
-        frames = []
-        for ml in (False, True):
-            GL = cand.GLp + (cand.GT - cand.GP) * ml
-            HL = cand.HLp + (cand.HT - cand.HP) * ml
-            GR, HR = cand.GT - GL, cand.HT - HL
-            gain = ((sc(GL, HL) + sc(GR, HR) - sc(cand.GT, cand.HT)) / 2.0).round(9)
-            ok = (HL >= mcw) & (HR >= mcw) & (gain > 0)
-            frames.append(cand.assign(gain=gain, ml=ml, mr=not ml, GL=GL, HL=HL, GR=GR, HR=HR)[ok][
-                ["k", "node", "f", "b", "gain", "ml", "mr", "GL", "HL", "GR", "HR"]])
-        opts = pd.concat(frames)
-        if len(opts):
-            opts = opts.sort_values(["k", "node", "gain", "f", "b", "mr"], ascending=[True, True, False, True, True, False])
-            best = opts.drop_duplicates(["k", "node"], keep="first").set_index(["k", "node"])
-        else:
-            best = None
+class Open(NamedTuple):
+    """A model in the current round: its unfinished trees and the number of each of their open nodes (else -1)."""
+
+    model: int
+    params: BoosterParams
+    held_out: int
+    trees: list[Tree]
+    numbers: list[np.ndarray]
+
+
+def uniform(seed: int, tree: int, keys: np.ndarray) -> np.ndarray:
+    """Numbers in [0, 1) hashed from integer keys (the finaliser of splitmix64)."""
+    start = (seed * 0x9E3779B97F4A7C15 + (tree + 1) * 0xD1B54A32D192ED03) % 2**64
+    x = keys.astype(np.int64).view(np.uint64) + np.uint64(start)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+
+
+def gradients(margin: np.ndarray, label: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``g`` and ``h`` of every row and class in whole units."""
+    if margin.shape[1] == 1:
+        p, y = 1.0 / (1.0 + np.exp(-margin)), label[:, None]
     else:
-        best = None
-    for r in tot.itertuples(index=False):
-        key = (r.k, r.node)
-        choice = None
-        if best is not None and key in best.index:
-            row = best.loc[key]
-            choice = {"f": int(row["f"]), "b": int(row["b"]), "ml": bool(row["ml"]),
-                      "GL": float(row["GL"]), "HL": float(row["HL"]), "GR": float(row["GR"]), "HR": float(row["HR"])}
-        out.append((int(r.k), int(r.node), float(r.GT), float(r.HT), choice))
-    return out
+        p = np.exp(margin - margin.max(axis=1, keepdims=True))
+        p, y = p / p.sum(axis=1, keepdims=True), label[:, None] == np.arange(margin.shape[1])
+    return np.rint((p - y) * w[:, None] * UNIT), np.rint(p * (1.0 - p) * w[:, None] * UNIT)
+
+
+class Sums:
+    """Sums of ``g`` and ``h`` by key, merged whenever the parts outgrow the merged sums."""
+
+    def __init__(self):
+        self.parts, self.waiting, self.merged = [], 0, 0
+
+    def add(self, keys: np.ndarray, g: np.ndarray, h: np.ndarray) -> None:
+        self.parts.append((keys, g.astype(np.int64), h.astype(np.int64)))
+        self.waiting += len(keys)
+        if self.waiting > max(1_000_000, 2 * self.merged):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct keys in order and their sums."""
+        if not self.parts:
+            return (np.zeros(0, np.int64),) * 3
+        keys, g, h = (np.concatenate(x) for x in zip(*self.parts))
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        merged = (keys[first], np.add.reduceat(g[order], first), np.add.reduceat(h[order], first)) if len(keys) else (keys, g, h)
+        self.parts, self.waiting, self.merged = [merged], 0, len(first)
+        return merged
+
+
+def level_sums(blocks, models: list[Open], tree: int, reducers: int):
+    """Sums of a task's rows by open node, feature and bin, dealt to reducers by feature.
+
+    Feature 0 stands for all rows of a node; every reducer gets those.
+    """
+    sums = Sums()
+    for b in blocks:
+        row, fid, size = b["row"], b["fid"], len(b["rid"])
+        for m in models:
+            p = m.params
+            drawn = (b["fold"] != m.held_out) & (uniform(p.seed, tree, b["rid"]) < p.sub_sample)
+            taken = drawn[row] & (uniform(p.seed + 7919, tree, fid) < p.col_sample)
+            g, h = gradients(b["margins"][m.model], b["label"], b["w"])
+            for k, (t, numbers) in enumerate(zip(m.trees, m.numbers)):
+                number = numbers[reached(t, row, fid, b["bin"], size)]
+                rows = np.flatnonzero(drawn & (number >= 0))
+                sums.add(number[rows] << (FEATURE_BITS + BIN_BITS), g[rows, k], h[rows, k])
+                e = np.flatnonzero(taken & (number[row] >= 0))
+                keys = (number[row[e]] << (FEATURE_BITS + BIN_BITS)) | (fid[e] << BIN_BITS) | b["bin"][e]
+                sums.add(keys, g[row[e], k], h[row[e], k])
+    keys, g, h = sums.total()
+    feature = (keys >> BIN_BITS) % 2**FEATURE_BITS
+    for r in range(reducers):
+        mine = (feature == 0) | (feature % reducers == r)
+        yield r, (keys[mine], g[mine], h[mine])
+
+
+def best_splits(dealt, params: list[BoosterParams]):
+    """``number, (G, H), split`` of every open node, the split being the best among a reducer's features.
+
+    A split is ``(-gain, feature, bin, missing_left, GL, HL)``, so the smallest is the best: gains are
+    rounded to 9 places, ties go to the smaller feature, then threshold, then to missing on the right.
+    ``params`` has the parameters for every number.
+    """
+    sums = Sums()
+    for _, part in dealt:
+        sums.add(*part)
+    keys, g, h = sums.total()
+    if not len(keys):
+        return
+    number, cell = keys >> (FEATURE_BITS + BIN_BITS), keys >> BIN_BITS
+    feature, total = cell % 2**FEATURE_BITS, np.flatnonzero(cell % 2**FEATURE_BITS == 0)
+    first = np.flatnonzero(np.diff(cell, prepend=-1))
+    group = np.repeat(np.arange(len(first)), np.diff(first, append=len(keys)))
+    of = np.searchsorted(number[total], number)
+
+    def sides(x):
+        run = np.cumsum(x)
+        return (run - (run - x)[first][group]) / UNIT, np.add.reduceat(x, first)[group] / UNIT, x[total][of] / UNIT
+
+    (g_left, g_here, g_all), (h_left, h_here, h_all) = sides(g), sides(h)
+    lam = np.array([p.reg_lambda for p in params])[number]
+    least = np.array([p.min_child_weight for p in params])[number]
+    best = {}
+    for missing_left in (False, True):
+        gl, hl = (g_left + g_all - g_here, h_left + h_all - h_here) if missing_left else (g_left, h_left)
+        gr, hr = g_all - gl, h_all - hl
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = np.round((gl**2 / (hl + lam) + gr**2 / (hr + lam) - g_all**2 / (h_all + lam)) / 2.0, 9)
+        valid = np.flatnonzero((feature > 0) & (hl >= least) & (hr >= least) & (gain > 0))
+        order = valid[np.lexsort((keys[valid], -gain[valid], number[valid]))]
+        for i in order[np.flatnonzero(np.diff(number[order], prepend=-1))].tolist():
+            split = (-float(gain[i]), int(feature[i]), int(keys[i] % 2**BIN_BITS), missing_left, float(gl[i]), float(hl[i]))
+            best[int(number[i])] = min(split, best.get(int(number[i]), split))
+    for i in total.tolist():
+        yield int(number[i]), (float(g[i]) / UNIT, float(h[i]) / UNIT), best.get(int(number[i]))
 
 
 # ----------------------------------------------------------------------------- training
 
 
+class Fit(NamedTuple):
+    """One model to train, and the fold whose rows it must not see (-1: it sees all rows)."""
+
+    params: BoosterParams
+    held_out: int = -1
+
+
 def training_rows(
     df: DataFrame, label: str = "label", indices: str = "indices", values: str = "values",
-    weight: str | None = None, key: str | None = None,
+    weight: str | None = None, key: str = "log_id",
 ) -> DataFrame:
     """Normalise an encoded table to ``rid, label, w, fids, vals`` for training."""
-    rid = F.col(key).cast("bigint") if key else F.monotonically_increasing_id()
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     return df.select(
-        rid.alias("rid"), F.col(label).cast("double").alias("label"), w.alias("w"),
+        F.col(key).cast("bigint").alias("rid"), F.col(label).cast("double").alias("label"), w.alias("w"),
         F.col(indices).cast("array<int>").alias("fids"), F.col(values).cast("array<double>").alias("vals"),
     )
 
 
-class BoostedTreesTrainer:
-    """Grows an :class:`Ensemble`; see the module docstring for the execution plan."""
-
-    def __init__(self, spark: SparkSession, params: BoosterParams, checkpoint_store: str | None = None):
-        shared_root(spark)
-        self.spark = spark
-        self.p = params
-        self.store = checkpoint_store
-
-    # -- gradients -------------------------------------------------------------------
-    def _grad_cols(self) -> tuple[Column, Column, Column]:
-        """(class, g, h) for one exploded class copy of a row."""
-        k = F.col("k")
-        if self.p.num_class <= 1:
-            prob = sigmoid(F.element_at("margin", 1))
-            y = F.col("label")
-            g = (prob - y) * F.col("w")
-            h = prob * (F.lit(1.0) - prob) * F.col("w")
-            return k, g, h
-        mx = F.array_max("margin")
-        exps = F.transform("margin", lambda m: F.exp(m - mx))
-        total = F.aggregate(exps, F.lit(0.0), lambda a, b: a + b)
-        pk = F.element_at(exps, (k + 1).cast("int")) / total
-        yk = (F.col("label") == k.cast("double")).cast("double")
-        return k, (pk - yk) * F.col("w"), pk * (F.lit(1.0) - pk) * F.col("w")
-
-    def _leaf_value(self, G: float, H: float) -> float:
-        w = -G / (H + self.p.reg_lambda)
-        if self.p.max_delta_step > 0:
-            w = max(-self.p.max_delta_step, min(self.p.max_delta_step, w))
-        return w * self.p.eta
-
-    # -- one level -------------------------------------------------------------------
-    def _level(self, base: DataFrame, tree_idx: int, partial: dict[int, dict[int, Node]], grow: bool,
-               open_nodes: dict[int, set[int]]):
-        p = self.p
-        K = max(1, p.num_class)
-        rows = base
-        if p.sub_sample < 1.0:
-            rows = rows.where(hash_uniform(p.seed, tree_idx, F.col("rid")) < F.lit(p.sub_sample))
-        rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(K - 1))).alias("k"))
-        k, g, h = self._grad_cols()
-        fids, vals = F.col("fids"), F.col("vals")
-        node = None
-        for c in range(K):
-            expr = node_of(partial[c], fids, vals)
-            node = F.when(F.col("k") == c, expr) if node is None else node.when(F.col("k") == c, expr)
-        staged = rows.select(k.alias("k"), node.alias("node"), g.alias("g"), h.alias("h"), "fids", "bins")
-        live = None
-        for c in range(K):
-            cond = (F.col("k") == c) & F.col("node").isin(sorted(open_nodes[c]))
-            live = cond if live is None else (live | cond)
-        staged = staged.where(live)
-        total_entry = F.array(F.struct(F.lit(0).alias("f"), F.lit(0).alias("b")))
-        if grow:
-            feats = F.arrays_zip(F.col("fids").alias("f"), F.col("bins").alias("b"))
-            if p.col_sample < 1.0:
-                feats = F.filter(feats, lambda e: hash_uniform(p.seed + 7919, tree_idx, e["f"]) < F.lit(p.col_sample))
-            entries = F.concat(total_entry, feats)
-        else:
-            entries = total_entry
-        hist = (
-            staged.select("k", "node", "g", "h", F.explode(entries).alias("e"))
-            .groupBy("k", "node", F.col("e.f").alias("f"), F.col("e.b").alias("b"))
-            .agg(F.sum("g").alias("G"), F.sum("h").alias("H"))
-        )
-        totals = hist.where(F.col("f") == 0).select("k", "node", F.col("G").alias("GT"), F.col("H").alias("HT"))
-        if not grow:
-            return [(r["k"], r["node"], r["GT"], r["HT"], None) for r in totals.collect()]
-        bound = sum(len(v) for v in open_nodes.values()) * (self._entries_per_node + 1)
-        if bound <= LOCAL_HISTOGRAM_ROWS:
-            return best_splits_local(hist.collect(), p)
-        lam, mcw = F.lit(p.reg_lambda), F.lit(p.min_child_weight)
-        cum_w = W.partitionBy("k", "node", "f").orderBy("b").rowsBetween(W.unboundedPreceding, W.currentRow)
-        all_w = W.partitionBy("k", "node", "f")
-        cand = (
-            hist.where(F.col("f") > 0)
-            .select("*", F.sum("G").over(cum_w).alias("GLp"), F.sum("H").over(cum_w).alias("HLp"),
-                    F.sum("G").over(all_w).alias("GP"), F.sum("H").over(all_w).alias("HP"))
-            .join(totals, ["k", "node"])
-        )
-
-        def score(gc: Column, hc: Column) -> Column:
-            return gc * gc / (hc + lam)
-
-        parent = score(F.col("GT"), F.col("HT"))
-        options = []
-        for missing_left in (False, True):
-            if missing_left:
-                GL = F.col("GLp") + (F.col("GT") - F.col("GP"))
-                HL = F.col("HLp") + (F.col("HT") - F.col("HP"))
-            else:
-                GL, HL = F.col("GLp"), F.col("HLp")
-            GR, HR = F.col("GT") - GL, F.col("HT") - HL
-            gain = (score(GL, HL) + score(GR, HR) - parent) / F.lit(2.0)
-            ok = (HL >= mcw) & (HR >= mcw) & (F.round(gain, 9) > 0)
-            options.append(
-                F.when(ok, F.struct(F.round(gain, 9).alias("gain"), (-F.col("f")).alias("nf"), (-F.col("b")).alias("nb"),
-                                    F.lit(not missing_left).alias("mr"), F.col("f").alias("f"), F.col("b").alias("b"),
-                                    F.lit(missing_left).alias("ml"), GL.alias("GL"), HL.alias("HL"),
-                                    GR.alias("GR"), HR.alias("HR")))
-            )
-        best = cand.select("k", "node", F.explode(F.array(*options)).alias("o")).where(F.col("o").isNotNull())
-        best = best.groupBy("k", "node").agg(F.max("o").alias("o"))
-        out = totals.join(best, ["k", "node"], "left").collect()
-        return [(r["k"], r["node"], r["GT"], r["HT"], r["o"]) for r in out]
-
-    # -- one tree per class ----------------------------------------------------------
-    def _grow(self, base: DataFrame, tree_idx: int, cuts: dict[int, list[float]]) -> dict[int, dict[int, Node]]:
-        """Grow one tree per class, one aggregation per level.
-
-        Children of splits on the last level become leaves straight from the
-        split's left and right sums, so the bottom level needs no extra pass.
-        """
-        K = max(1, self.p.num_class)
-        partial: dict[int, dict[int, Node]] = {c: {} for c in range(K)}
-        open_nodes: dict[int, set[int]] = {c: {1} for c in range(K)}
-        if self.p.max_depth <= 0:
-            for c, nid, GT, HT, _ in self._level(base, tree_idx, partial, False, open_nodes):
-                partial[c][nid] = Node(tree_idx, nid, c, leaf=self._leaf_value(GT, HT))
-            return partial
-        for depth in range(self.p.max_depth):
-            if not any(open_nodes.values()):
-                break
-            last = depth == self.p.max_depth - 1
-            stats = self._level(base, tree_idx, partial, True, open_nodes)
-            nxt: dict[int, set[int]] = {c: set() for c in range(K)}
-            seen = set()
-            for c, nid, GT, HT, best in stats:
-                if nid not in open_nodes[c]:
-                    continue
-                seen.add((c, nid))
-                if best is not None:
-                    f, b = int(best["f"]), int(best["b"])
-                    thr = cuts[f][b] if f in cuts and b < len(cuts[f]) else 1.0
-                    partial[c][nid] = Node(tree_idx, nid, c, f, thr, bool(best["ml"]))
-                    if last:
-                        partial[c][2 * nid] = Node(tree_idx, 2 * nid, c, leaf=self._leaf_value(best["GL"], best["HL"]))
-                        partial[c][2 * nid + 1] = Node(tree_idx, 2 * nid + 1, c, leaf=self._leaf_value(best["GR"], best["HR"]))
-                    else:
-                        nxt[c].update({2 * nid, 2 * nid + 1})
-                else:
-                    partial[c][nid] = Node(tree_idx, nid, c, leaf=self._leaf_value(GT, HT))
-            for c in range(K):
-                for nid in open_nodes[c]:
-                    if (c, nid) not in seen:
-                        partial[c][nid] = Node(tree_idx, nid, c, leaf=0.0)
-            open_nodes = nxt
-        return partial
-
-    # -- the whole ensemble ----------------------------------------------------------
-    _entries_per_node = 0
-
-    def fit(self, rows: DataFrame, resume: Ensemble | None = None, stop_after: int | None = None,
-            on_checkpoint=None) -> Ensemble:
-        """Train on ``rid, label, w, fids, vals`` rows.
-
-        ``resume`` continues from a partial ensemble (margins are recomputed
-        from its trees, in the same order, so they match an uninterrupted run
-        exactly).  ``stop_after`` ends after that many trees, as a stopped run
-        would; ``on_checkpoint(ensemble)`` is called every
-        ``checkpoint_interval`` trees.
-        """
-        p = self.p
-        K = max(1, p.num_class)
-        cuts = split_candidates(rows, p.bins)
-        self._entries_per_node = sum(len(c) for c in cuts.values())
-        ens = resume or Ensemble(p)
-        ens.params = p
-        init = F.array_repeat(F.lit(0.0), K)
-        parallelism = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() < parallelism:
-            rows = rows.repartition(parallelism)
-        base = rows.select("*", _bin_expr(cuts).alias("bins"), init.alias("margin"))
-        if ens.num_trees:
-            base = base.withColumn("margin", self._advance(ens, range(ens.num_trees)))
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
-        cached = [base]
-        try:
-            for t in range(ens.num_trees, p.num_rounds):
-                if stop_after is not None and t >= stop_after:
-                    break
-                partial = self._grow(base, t, cuts)
-                for c in range(K):
-                    ens.nodes.extend(sorted(partial[c].values(), key=lambda n: n.node))
-                ens.num_trees = t + 1
-                base = base.withColumn("margin", self._advance(ens, [t], F.col("margin")))
-                if (t + 1) % p.checkpoint_interval == 0:
-                    base = base.checkpoint(eager=True)
-                    if on_checkpoint:
-                        on_checkpoint(ens)
-                else:
-                    base = base.persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(base)
-                if len(cached) > 2:
-                    cached.pop(0).unpersist()
-        finally:
-            for c in cached:
-                c.unpersist()
-        return ens
-
-    def _advance(self, ens: Ensemble, trees, start: Column | None = None) -> Column:
-        K = max(1, self.p.num_class)
-        by_tree = ens.trees()
-        fids, vals = F.col("fids"), F.col("vals")
-        out = []
-        for c in range(K):
-            m = F.element_at(start, c + 1) if start is not None else F.lit(0.0)
-            for t in trees:
-                m = m + leaf_of(by_tree.get((t, c), {}), fids, vals)
-            out.append(m)
-        return F.array(*out)
-
-
-# ----------------------------------------------------------------------------- scoring
+def leaf_value(p: BoosterParams, g: float, h: float) -> float:
+    w = -g / (h + p.reg_lambda) if h + p.reg_lambda > 0 else 0.0
+    if p.max_delta_step > 0:
+        w = max(-p.max_delta_step, min(p.max_delta_step, w))
+    return w * p.eta
+
+
+def grow(blocks: RDD, fits: dict[int, Fit], tree: int, cuts: dict[int, list[float]]) -> dict[int, list[dict[int, Node]]]:
+    """The next tree of every class and model: one job for each level, over all of them."""
+    grown = {m: [{1: Node(tree, 1, k)} for k in range(max(1, f.params.num_class))] for m, f in fits.items()}
+    waiting = [(m, k, 1) for m, trees in grown.items() for k in range(len(trees))]
+    reducers = math.ceil(math.sqrt(blocks.getNumPartitions()))
+    depth = 0
+    while waiting:
+        number = {place: i for i, place in enumerate(waiting)}
+        models = [
+            Open(m, fits[m].params, fits[m].held_out, [as_tree(nodes, cuts) for nodes in grown[m]],
+                 [np.array([number.get((m, k, i), -1) for i in sorted(nodes)]) for k, nodes in enumerate(grown[m])])
+            for m in dict.fromkeys(m for m, _, _ in waiting)
+        ]
+        params = [fits[m].params for m, _, _ in waiting]
+        sums = blocks.mapPartitions(lambda b, o=models: level_sums(b, o, tree, reducers)).partitionBy(reducers, int)
+        sides, splits = {}, {}
+        for i, side, split in sums.mapPartitions(lambda s, p=params: best_splits(s, p)).collect():
+            sides[i] = side
+            if split:
+                splits[i] = min(split, splits.get(i, split))
+        following = []
+        for i, (m, k, n) in enumerate(waiting):
+            p, nodes, (g, h) = params[i], grown[m][k], sides.get(i, (0.0, 0.0))
+            if i not in splits or depth >= p.max_depth:
+                nodes[n].leaf = leaf_value(p, g, h)
+                continue
+            _, feature, cell, missing_left, gl, hl = splits[i]
+            nodes[n] = Node(tree, n, k, feature, cuts.get(feature, [1.0])[cell], missing_left)
+            for child, side in ((2 * n, (gl, hl)), (2 * n + 1, (g - gl, h - hl))):
+                last = depth + 1 >= p.max_depth
+                nodes[child] = Node(tree, child, k, leaf=leaf_value(p, *side) if last else None)
+                following += [] if last else [(m, k, child)]
+        waiting, depth = following, depth + 1
+    return grown
+
+
+def advanced(blocks: RDD, rounds: list[dict[int, list[Tree]]]) -> RDD:
+    """Blocks whose margins include the trees of further rounds."""
+
+    def step(b):
+        margins = list(b["margins"])
+        for models in rounds:
+            for m, trees in models.items():
+                leaves = [t.leaf[reached(t, b["row"], b["fid"], b["bin"], len(b["rid"]))] for t in trees]
+                margins[m] = margins[m] + np.stack(leaves, axis=1)
+        return b | {"margins": margins}
+
+    return blocks.map(step)
+
+
+def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, stop_after: int | None = None,
+            on_checkpoint=None) -> list[Ensemble]:
+    """Train all models together on ``rid, label, w, fids, vals`` rows, and ``fold`` if a fit holds one out.
+
+    Thresholds come from all rows.  ``start`` continues a single model from its
+    saved trees: margins are summed in the same order, so the result equals an
+    uninterrupted run.  ``stop_after`` ends after that many rounds;
+    ``on_checkpoint(ensembles)`` is called every ``checkpoint_interval`` rounds.
+    """
+    shared_root(rows.sparkSession)
+    if "fold" not in rows.columns:
+        rows = rows.withColumn("fold", F.lit(-2))
+    interval = min(f.params.checkpoint_interval for f in fits)
+    cuts = start.cuts if start and start.cuts is not None else split_candidates(rows, max(f.params.bins for f in fits))
+    out = [Ensemble(f.params, cuts=cuts) for f in fits]
+    blocks = binned_blocks(rows, cuts, [max(1, f.params.num_class) for f in fits])
+    first = 0
+    if start:
+        out[0].nodes, first = list(start.nodes), start.num_trees
+        out[0].num_trees = first
+        done: list[dict[int, list[Tree]]] = [{0: []} for _ in range(first)]
+        for (t, _), nodes in start.trees().items():
+            done[t][0].append(as_tree(nodes, cuts))
+        blocks = advanced(blocks, done)
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    last = max(f.params.num_rounds for f in fits)
+    before = None
+    try:
+        for t in range(first, last if stop_after is None else min(last, stop_after)):
+            grown = grow(blocks, {m: f for m, f in enumerate(fits) if t < f.params.num_rounds}, t, cuts)
+            if before:
+                before.unpersist()
+            for m, trees in grown.items():
+                out[m].nodes += [nodes[i] for nodes in trees for i in sorted(nodes)]
+                out[m].num_trees = t + 1
+            before, blocks = blocks, advanced(blocks, [{m: [as_tree(n, cuts) for n in x] for m, x in grown.items()}])
+            blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+            if (t + 1) % interval == 0:
+                blocks.checkpoint()
+                if on_checkpoint:
+                    on_checkpoint(out)
+    finally:
+        for cached in (before, blocks):
+            if cached:
+                cached.unpersist()
+    return out
 
 
-def margins(ens: Ensemble, fids: Column, vals: Column) -> list[Column]:
-    """One margin expression per class: the sum of the leaf values a row reaches."""
-    K = max(1, ens.params.num_class)
-    by_tree = ens.trees()
-    out = []
-    for c in range(K):
-        m = F.lit(0.0)
-        for t in range(ens.num_trees):
-            m = m + leaf_of(by_tree.get((t, c), {}), fids, vals)
-        out.append(m)
-    return out
+def fit(rows: DataFrame, params: BoosterParams, **how) -> Ensemble:
+    """Train one model; see :func:`fit_all`."""
+    return fit_all(rows, [Fit(params)], **how)[0]
 
 
-# Ensembles up to this many nodes are scored with built-in expressions; larger
-# ones with vectorised NumPy traversal in Arrow batches, which keeps generated
-# code and plan size independent of the ensemble.
-EXPRESSION_SCORING_NODES = 100
+# ----------------------------------------------------------------------------- scoring
 
 
 def score(ens: Ensemble, df: DataFrame, indices: str = "indices", values: str = "values") -> DataFrame:
     """Add ``raw_margin`` and ``probability`` (array, one entry per class)."""
-    K = max(1, ens.params.num_class)
-    if len(ens.nodes) > EXPRESSION_SCORING_NODES:
-        out = _score_batches(ens, df, indices, values)
-    else:
-        fids, vals = F.col(indices).cast("array<int>"), F.col(values).cast("array<double>")
-        out = _barrier(df, "_m", F.array(*margins(ens, fids, vals)))
-    if K == 1:
-        p1 = sigmoid(F.element_at("_m", 1))
-        prob = F.array(F.lit(1.0) - p1, p1)
-    else:
-        mx = F.array_max("_m")
-        exps = F.transform("_m", lambda m: F.exp(m - mx))
-        total = F.aggregate(exps, F.lit(0.0), lambda a, b: a + b)
-        prob = F.transform(exps, lambda e: e / total)
-    return out.withColumn("probability", prob).withColumnRenamed("_m", "raw_margin")
-
-
-def _tree_arrays(ens: Ensemble):
-    """Per (tree, class): arrays indexed by node id of feature column, threshold, direction, leaf."""
-    import numpy as np
-
-    K = max(1, ens.params.num_class)
-    used = sorted({int(n.feature_id) for n in ens.nodes if n.feature_id is not None})
-    col = {f: i for i, f in enumerate(used)}
-    size = 2 ** (ens.params.max_depth + 1) + 1
-    trees = []
-    for (t, c), nodes in sorted(ens.trees().items()):
-        feat = np.full(size, -1, dtype=np.int64)
-        thr = np.zeros(size)
-        ml = np.zeros(size, dtype=bool)
-        leaf = np.zeros(size)
-        for nid, n in nodes.items():
-            if n.feature_id is not None:
-                feat[nid], thr[nid], ml[nid] = col[int(n.feature_id)], float(n.threshold), bool(n.missing_left)
-            else:
-                leaf[nid] = float(n.leaf or 0.0)
-        trees.append((c, feat, thr, ml, leaf))
-    return K, used, trees, ens.params.max_depth
-
-
-def _score_batches(ens: Ensemble, df: DataFrame, indices: str, values: str) -> DataFrame:
-    """Margins by vectorised traversal inside ``mapInPandas`` (one Arrow batch at a time)."""
-    K, used, trees, depth = _tree_arrays(ens)
-    sc = df.sparkSession.sparkContext
-    model = sc.broadcast((K, used, trees, depth))
-    from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
-
-    schema = StructType([f for f in df.schema.fields if f.name != "_m"] + [StructField("_m", ArrayType(DoubleType()))])
-
-    def run(batches):
-        import numpy as np
-
-        K_, used_, trees_, depth_ = model.value
-        used_arr = np.asarray(used_, dtype=np.int64)
-        for pdf in batches:
-            n = len(pdf)
-            X = np.full((n, max(1, len(used_arr))), np.nan)
-            if n and len(used_arr):
-                lens = pdf[indices].map(lambda a: 0 if a is None else len(a)).to_numpy()
-                rows = np.repeat(np.arange(n), lens)
-                flat_f = np.concatenate([np.asarray(a, dtype=np.int64) for a in pdf[indices] if a is not None and len(a)] or [np.zeros(0, np.int64)])
-                flat_v = np.concatenate([np.asarray(a, dtype=np.float64) for a in pdf[values] if a is not None and len(a)] or [np.zeros(0)])
-                pos = np.searchsorted(used_arr, flat_f)
-                pos = np.clip(pos, 0, len(used_arr) - 1)
-                hit = used_arr[pos] == flat_f
-                X[rows[hit], pos[hit]] = flat_v[hit]
-            m = np.zeros((n, K_))
-            ar = np.arange(n)
-            for c, feat, thr, ml, leaf in trees_:
-                node = np.ones(n, dtype=np.int64)
-                for _ in range(depth_):
-                    f = feat[node]
-                    split = f >= 0
-                    v = X[ar, np.where(split, f, 0)]
-                    left = np.where(np.isnan(v), ml[node], v <= thr[node])
-                    node = np.where(split, 2 * node + np.where(left, 0, 1), node)
-                m[:, c] += leaf[node]
-            pdf = pdf.copy()
-            pdf["_m"] = list(m)
-            yield pdf
-
-    return df.mapInPandas(run, schema)
-
-
-def _barrier(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Set ``name`` to ``expr`` behind a one-row generator.
-
-    Catalyst would otherwise inline a large margin expression into every
-    later reference (the softmax reads it several times); a ``Generate`` node
-    is not collapsed, so the sum of trees is computed once per row.
-    """
-    others = [c for c in df.columns if c != name]
-    return df.select(*others, F.explode(F.array(expr)).alias(name))
-
-
-def log_loss(prob: Column, label: Column, num_class: int) -> Column:
-    eps = F.lit(1e-15)
-    if num_class <= 1:
-        p1 = F.least(F.greatest(F.element_at(prob, 2), eps), F.lit(1.0) - eps)
-        return -(label * F.log(p1) + (F.lit(1.0) - label) * F.log(F.lit(1.0) - p1))
-    pk = F.element_at(prob, (label + 1).cast("int"))
-    return -F.log(F.greatest(pk, eps))
-
-
-def depth_of(node: int) -> int:
-    return int(math.floor(math.log2(node)))
+    classes = max(1, ens.params.num_class)
+    model = df.sparkSession.sparkContext.broadcast([(k, as_tree(nodes)) for (_, k), nodes in ens.trees().items()])
+
+    @F.arrow_udf("array<double>")
+    def margins(ids: pa.Array, vals: pa.Array) -> pa.Array:
+        row, fid, x = entries(ids, vals)
+        m = np.zeros((len(ids), classes))
+        for k, tree in model.value:
+            m[:, k] += tree.leaf[reached(tree, row, fid, x, len(ids))]
+        return pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * classes, m.ravel())
+
+    out = df.withColumn("raw_margin", margins(F.col(indices).cast("array<int>"), F.col(values).cast("array<double>")))
+    if classes == 1:
+        p1 = sigmoid(F.element_at("raw_margin", 1))
+        return out.withColumn("probability", F.array(F.lit(1.0) - p1, p1))
+    exps = F.transform("raw_margin", lambda m: F.exp(m - F.array_max("raw_margin")))
+    out = out.withColumn("_exps", exps)
+    total = F.aggregate("_exps", F.lit(0.0), lambda a, b: a + b)
+    return out.withColumn("probability", F.transform("_exps", lambda e: e / total)).drop("_exps")

@@ -62,10 +62,10 @@ class BoostedTreesClassifier(Estimator, _BoosterParams, MLWritable, MLReadable):
     def _fit(self, dataset: DataFrame) -> BoostedTreesClassificationModel:
         vals = _dense(dataset, self.getFeaturesCol())
         rows = dataset.select(
-            F.monotonically_increasing_id().alias("rid"), F.col(self.getLabelCol()).cast("double").alias("label"),
+            F.xxhash64(vals).alias("rid"), F.col(self.getLabelCol()).cast("double").alias("label"),
             F.lit(1.0).alias("w"), F.sequence(F.lit(1), F.size(vals)).alias("fids"), vals.alias("vals"),
         )
-        ens = B.BoostedTreesTrainer(dataset.sparkSession, self._booster_params()).fit(rows)
+        ens = B.fit(rows, self._booster_params())
         model = BoostedTreesClassificationModel(ens)
         self._copyValues(model)
         return model

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window as W
 
 from ctrforge.functions.stats import md5_uniform
 from ctrforge.operators import boosting as B
@@ -116,16 +117,16 @@ def labelled_rows(spark: SparkSession, tables: str, weights=(0.8, 0.2), seed: in
 
 
 def dense_training_rows(df: DataFrame) -> DataFrame:
-    """Dense measurement arrays as the learner's sparse layout (ids 1..4)."""
+    """Dense measurement arrays as the learner's sparse layout (ids 1..4), with the fold if there is one."""
     return df.select(
+        *[c for c in df.columns if c == "fold"],
         F.col("line_no").alias("rid"), F.col("class_index").alias("label"), F.lit(1.0).alias("w"),
         F.sequence(F.lit(1), F.size("features")).alias("fids"), F.col("features").alias("vals"),
     )
 
 
 def fit_multiclass(spark: SparkSession, train: DataFrame, **overrides) -> B.Ensemble:
-    params = B.BoosterParams(**{**MULTICLASS, **overrides})
-    return B.BoostedTreesTrainer(spark, params).fit(dense_training_rows(train))
+    return B.fit(dense_training_rows(train), B.BoosterParams(**{**MULTICLASS, **overrides}))
 
 
 def predict_multiclass(ens: B.Ensemble, df: DataFrame) -> DataFrame:
@@ -143,12 +144,12 @@ def train_multiclass_booster(spark: SparkSession, tables: str) -> DataFrame:
 
 def weighted_f1(scored: DataFrame, label: str = "class_index", prediction: str = "prediction") -> DataFrame:
     """``rows, accuracy, f1``: per-class F1 averaged with class row counts as weights."""
-    per_class = scored.select(F.col(label).alias("y"), F.col(prediction).alias("p"))
-    classes = per_class.select(F.col("y").alias("c")).union(per_class.select(F.col("p").alias("c"))).distinct()
-    stats = classes.join(per_class, (F.col("c") == F.col("y")) | (F.col("c") == F.col("p"))).groupBy("c").agg(
-        F.sum(((F.col("y") == F.col("c")) & (F.col("p") == F.col("c"))).cast("int")).alias("tp"),
-        F.sum(((F.col("y") != F.col("c")) & (F.col("p") == F.col("c"))).cast("int")).alias("fp"),
-        F.sum(((F.col("y") == F.col("c")) & (F.col("p") != F.col("c"))).cast("int")).alias("fn"),
+    y, p, c = F.col(label), F.col(prediction), F.col("c")
+    pairs = scored.groupBy(y.alias("y"), p.alias("p")).agg(F.count(F.lit(1)).alias("n"))
+    stats = pairs.select("y", "p", "n", F.explode(F.array_distinct(F.array("y", "p"))).alias("c")).groupBy("c").agg(
+        F.sum(F.when((F.col("y") == c) & (F.col("p") == c), F.col("n")).otherwise(0)).alias("tp"),
+        F.sum(F.when(F.col("y") != c, F.col("n")).otherwise(0)).alias("fp"),
+        F.sum(F.when(F.col("p") != c, F.col("n")).otherwise(0)).alias("fn"),
     )
     f1 = F.when(F.col("tp") > 0, 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))).otherwise(0.0)
     support = F.col("tp") + F.col("fn")
@@ -167,76 +168,62 @@ def multiclass_metrics(spark: SparkSession, tables: str) -> DataFrame:
 def training_history(spark: SparkSession, tables: str, rounds: int = 100) -> DataFrame:
     """Mean multiclass log loss after every round on the train and two evaluation parts.
 
-    Each Arrow batch walks the trees in order with vectorised NumPy traversal,
-    accumulating margins and emitting one loss per row and round; Spark then
-    averages per (round, dataset).
+    Each Arrow batch walks the trees in order and emits one sum of losses for
+    every round and dataset; Spark then averages them.
     """
     rows = labelled_rows(spark, tables, weights=(0.6, 0.2, 0.1, 0.1))
     ens = fit_multiclass(spark, rows.where("part = 0"), num_rounds=rounds)
     named = rows.where(F.col("part").isin(0, 2, 3)).select(
         F.when(F.col("part") == 0, "train").when(F.col("part") == 2, "eval1").otherwise("eval2").alias("dataset"),
-        "class_index", "features",
+        F.col("class_index").cast("int").alias("y"), F.sequence(F.lit(1), F.size("features")).alias("fids"), "features",
     )
-    K, used, trees, depth = B._tree_arrays(ens)
-    model = spark.sparkContext.broadcast((K, used, trees, depth, ens.num_trees))
+    classes = ens.params.num_class
+    model = spark.sparkContext.broadcast([(t, k, B.as_tree(nodes)) for (t, k), nodes in ens.trees().items()])
 
     def losses(batches):
-        import numpy as np
-        import pandas as pd
-
-        K_, used_, trees_, depth_, n_trees = model.value
-        for pdf in batches:
-            n = len(pdf)
-            X = np.array([list(v) for v in pdf["features"]], dtype=float).reshape(n, -1)
-            cols = np.asarray(used_, dtype=np.int64) - 1
-            Xu = X[:, cols] if len(cols) else np.zeros((n, 1))
-            y = pdf["class_index"].to_numpy().astype(int)
-            m = np.zeros((n, K_))
-            ar = np.arange(n)
-            out = []
-            for i, (c, feat, thr, ml, leaf) in enumerate(trees_):
-                node = np.ones(n, dtype=np.int64)
-                for _ in range(depth_):
-                    f = feat[node]
-                    split = f >= 0
-                    v = Xu[ar, np.where(split, f, 0)]
-                    left = np.where(np.isnan(v), ml[node], v <= thr[node])
-                    node = np.where(split, 2 * node + np.where(left, 0, 1), node)
-                m[:, c] += leaf[node]
-                if c == K_ - 1:
-                    top = m.max(axis=1, keepdims=True)
-                    lse = top[:, 0] + np.log(np.exp(m - top).sum(axis=1))
-                    out.append(pd.DataFrame({"dataset": pdf["dataset"].to_numpy(), "round": i // K_ + 1,
-                                             "loss": lse - m[ar, y]}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    per_row = named.mapInPandas(losses, "dataset string, round int, loss double")
-    return per_row.groupBy("round", "dataset").agg(F.avg("loss").alias("loss")).select(
-        F.col("round").cast("int"), "dataset", "loss")
+        for batch in batches:
+            row, fid, x = B.entries(batch["fids"], batch["features"])
+            y, dataset = batch["y"].to_numpy(), batch["dataset"].to_numpy(zero_copy_only=False)
+            size, out = len(y), []
+            m = np.zeros((size, classes))
+            for t, k, tree in model.value:
+                m[:, k] += tree.leaf[B.reached(tree, row, fid, x, size)]
+                if k == classes - 1:
+                    top = m.max(axis=1)
+                    loss = top + np.log(np.exp(m - top[:, None]).sum(axis=1)) - m[np.arange(size), y]
+                    out += [(t + 1, d, loss[dataset == d].sum(), (dataset == d).sum()) for d in np.unique(dataset)]
+            names = ["round", "dataset", "loss", "n"]
+            types = [pa.int32(), pa.string(), pa.float64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+
+    sums = named.mapInArrow(losses, "round int, dataset string, loss double, n long")
+    return sums.groupBy("round", "dataset").agg((F.sum("loss") / F.sum("n")).alias("loss"))
 
 
 def cross_validate_booster(spark: SparkSession, tables: str, depths=(3, 8), etas=(0.2, 0.6), folds: int = 3,
                            parallelism: int = 4) -> DataFrame:
-    """Three-fold cross-validated weighted F1 of each (depth, eta); the best is refitted on all of part 0."""
+    """Cross-validated weighted F1 of each (depth, eta), and the best of them fitted on all of part 0.
+
+    All folds of all grid points, and each grid point's model on all rows, train
+    together, so the best one needs no second fit.
+    """
     train = labelled_rows(spark, tables).where("part = 0")
     train = train.withColumn("fold", F.floor(md5_uniform(F.lit("fold:123:"), F.col("line_no").cast("string")) * folds).cast("int"))
     grid = [(d, e) for d in depths for e in etas]
+    fits = [B.Fit(B.BoosterParams(**{**MULTICLASS, "max_depth": d, "eta": e}), k) for d, e in grid for k in [*range(folds), -1]]
+    models = dict(zip([(f.params.max_depth, f.params.eta, f.held_out) for f in fits],
+                      B.fit_all(dense_training_rows(train), fits)))
 
-    def evaluate(point):
-        d, e = point
-        scores = []
-        for k in range(folds):
-            ens = fit_multiclass(spark, train.where(F.col("fold") != k), max_depth=d, eta=e)
-            held = predict_multiclass(ens, train.where(F.col("fold") == k))
-            scores.append(weighted_f1(held).collect()[0]["f1"])
-        return d, e, sum(scores) / len(scores)
+    def f1(point) -> float:
+        d, e, k = point
+        return weighted_f1(predict_multiclass(models[point], train.where(F.col("fold") == k))).collect()[0]["f1"]
 
+    points = [m for m in models if m[2] >= 0]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(evaluate, grid))
+        scores = dict(zip(points, pool.map(f1, points)))
+    results = [(d, e, sum(scores[d, e, k] for k in range(folds)) / folds) for d, e in grid]
     best = sorted(results, key=lambda r: (-round(r[2], 12), r[0], r[1]))[0]
-    model = fit_multiclass(spark, train, max_depth=best[0], eta=best[1])
-    save_ensemble(spark, model, S.job_dir(spark, "cross_validate_booster", tables, "best_model"))
+    save_ensemble(spark, models[best[0], best[1], -1], S.job_dir(spark, "cross_validate_booster", tables, "best_model"))
     return spark.createDataFrame(
         [(d, e, f, (d, e) == (best[0], best[1])) for d, e, f in results],
         "max_depth int, eta double, mean_f1 double, best boolean",

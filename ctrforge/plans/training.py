@@ -43,9 +43,9 @@ def all_settings(spark: SparkSession, tables: str) -> list[int]:
 
 
 def fit_dataset(spark: SparkSession, ds: D.Dataset, params: B.BoosterParams, weight: str | None = None,
-                resume: B.Ensemble | None = None, stop_after: int | None = None, on_checkpoint=None) -> B.Ensemble:
-    rows = B.training_rows(ds.train, weight=weight, key="log_id")
-    return B.BoostedTreesTrainer(spark, params).fit(rows, resume, stop_after, on_checkpoint)
+                start: B.Ensemble | None = None, stop_after: int | None = None, on_checkpoint=None) -> B.Ensemble:
+    rows = B.training_rows(ds.train, weight=weight)
+    return B.fit(rows, params, start=start, stop_after=stop_after, on_checkpoint=on_checkpoint)
 
 
 def scored_test(ens: B.Ensemble, ds: D.Dataset) -> DataFrame:
@@ -122,20 +122,20 @@ def ctr_auc_slice(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, t
 def booster_parameter_sweep(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, parallelism: int = 4) -> DataFrame:
     """One trained and evaluated model per named setting on the same run date.
 
-    Settings train concurrently (Spark runs jobs from several threads at once),
-    sharing one prepared dataset.
+    All settings train together, so each tree level is one job for all of them;
+    their test days are then scored from several threads.
     """
     ds = D.mixed_dataset(spark, tables, run_date)
+    ids = all_settings(spark, tables)
+    params = [booster_setting(spark, tables, i) for i in ids]
+    models = B.fit_all(B.training_rows(ds.train), [B.Fit(p) for p in params])
 
-    def run(sid: int) -> DataFrame:
-        params = booster_setting(spark, tables, sid)
-        ens = fit_dataset(spark, ds, params)
-        return evaluate_run(spark, tables, ds, run_date, params, ens, job="booster_parameter_sweep").withColumn(
-            "setting_id", F.lit(sid).cast("bigint"))
+    def evaluate(setting: int, p: B.BoosterParams, ens: B.Ensemble) -> DataFrame:
+        return evaluate_run(spark, tables, ds, run_date, p, ens, job="booster_parameter_sweep").withColumn(
+            "setting_id", F.lit(setting).cast("bigint"))
 
-    ids = all_settings(spark, tables)
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        parts = list(pool.map(run, ids))
+        parts = list(pool.map(evaluate, ids, params, models))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -175,14 +175,15 @@ def resume_training_from_checkpoint(spark: SparkSession, tables: str, run_date=D
     root = scratch_dir(spark, "booster_checkpoints")
     saved: list[str] = []
 
-    def keep(ens: B.Ensemble) -> None:
+    def keep(models: list[B.Ensemble]) -> None:
+        ens = models[0]
         path = f"{root}/trees_{ens.num_trees:05d}"
         save_ensemble(spark, ens, path)
         saved.append(path)
 
     fit_dataset(spark, ds, params, stop_after=stop_after, on_checkpoint=keep)
     start = load_ensemble(spark, saved[-1]) if saved else None
-    ens = fit_dataset(spark, ds, params, resume=start, on_checkpoint=keep)
+    ens = fit_dataset(spark, ds, params, start=start, on_checkpoint=keep)
     return scored_test(ens, ds).select("log_id", "p1")
 
 

@@ -17,7 +17,7 @@ def _rows(spark):
 def test_stump(spark, tmp_path, mds, mcw, leaf):
     p = B.BoosterParams(max_depth=1, num_rounds=1, eta=0.3, sub_sample=1.0, col_sample=1.0,
                         max_delta_step=mds, min_child_weight=mcw)
-    ens = B.BoostedTreesTrainer(spark, p).fit(_rows(spark))
+    ens = B.fit(_rows(spark), p)
     nodes = {n.node: n for n in ens.nodes}
     if leaf is None:
         assert nodes[1].feature_id is None
@@ -54,11 +54,64 @@ def test_resumed_fit_equals_uninterrupted(spark):
         data.append((i, y, 1.0, fids, vals))
     rows = spark.createDataFrame(data, "rid long, label double, w double, fids array<int>, vals array<double>")
     p = B.BoosterParams(max_depth=2, num_rounds=5, sub_sample=0.8, col_sample=0.8, checkpoint_interval=2)
-    full = B.BoostedTreesTrainer(spark, p).fit(rows)
+    full = B.fit(rows, p)
     saved = []
-    B.BoostedTreesTrainer(spark, p).fit(rows, stop_after=3, on_checkpoint=lambda e: saved.append(B.Ensemble.from_json(e.to_json())))
+    B.fit(rows, p, stop_after=3, on_checkpoint=lambda e: saved.append(B.Ensemble.from_metadata(e[0].metadata(), list(e[0].nodes))))
     assert saved and saved[-1].num_trees == 2
-    resumed = B.BoostedTreesTrainer(spark, p).fit(rows, resume=saved[-1])
+    resumed = B.fit(rows, p, start=saved[-1])
     a = {r["rid"]: r["probability"] for r in B.score(full, rows, "fids", "vals").collect()}
     b = {r["rid"]: r["probability"] for r in B.score(resumed, rows, "fids", "vals").collect()}
     assert a == b
+
+
+def _brute_force(rows, p, node=1, depth=0):
+    """Nodes of one tree at margin 0, found by trying every observed value of every feature."""
+    def side(part):
+        return sum(0.5 - y for y, _ in part), 0.25 * len(part)
+
+    def score(part):
+        g, h = side(part)
+        return g * g / (h + 1.0)
+
+    g, h = side(rows)
+    best = None
+    for f in sorted({f for _, x in rows for f in x}) if depth < p.max_depth else []:
+        for cut in sorted({x[f] for _, x in rows if f in x}):
+            for missing_left in (False, True):
+                left = [r for r in rows if (r[1][f] <= cut if f in r[1] else missing_left)]
+                right = [r for r in rows if not (r[1][f] <= cut if f in r[1] else missing_left)]
+                gain = round((score(left) + score(right) - score(rows)) / 2, 9)
+                if gain > 0 and min(side(left)[1], side(right)[1]) >= p.min_child_weight:
+                    best = min(best or (1,), (-gain, f, cut, missing_left, left, right), key=lambda b: b[:4])
+    if not best:
+        return {node: (None, None, None, round(-g / (h + 1.0) * p.eta, 6))}
+    _, f, cut, missing_left, left, right = best
+    return ({node: (f, cut, missing_left, None)} | _brute_force(left, p, 2 * node, depth + 1)
+            | _brute_force(right, p, 2 * node + 1, depth + 1))
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_tree_equals_brute_force(spark, monkeypatch, partitions):
+    import random
+
+    rng = random.Random(5)
+    data = []
+    for i in range(300):
+        x = {f: 1.0 for f in (1, 2, 3) if rng.random() < 0.4} | ({4: float(rng.randrange(6))} if rng.random() < 0.8 else {})
+        data.append((i, float(rng.random() < 0.2 + 0.3 * (1 in x) + 0.08 * x.get(4, 0)), 1.0, list(x), list(x.values())))
+    rows = spark.createDataFrame(data, "rid long, label double, w double, fids array<int>, vals array<double>")
+    monkeypatch.setattr(B, "LEAST_TASK_ROWS", 300)
+    monkeypatch.setattr(B, "MOST_TASK_ROWS", 300 // partitions)
+    p = B.BoosterParams(max_depth=3, num_rounds=1, sub_sample=1.0, col_sample=1.0)
+    found = {n.node: (n.feature_id, n.threshold, n.missing_left, None if n.leaf is None else round(n.leaf, 6)) for n in B.fit(rows, p).nodes}
+    assert found == _brute_force([(y, dict(zip(f, v))) for _, y, _, f, v in data], p)
+    assert max(found) > 7
+
+
+def test_models_trained_together_equal_single_ones(spark):
+    rows = _rows(spark).withColumn("fold", (F.col("rid") % 2).cast("int"))
+    deep, flat = (B.BoosterParams(max_depth=d, num_rounds=r, min_child_weight=0.1) for d, r in ((3, 4), (1, 2)))
+    together = B.fit_all(rows, [B.Fit(deep), B.Fit(flat), B.Fit(flat, held_out=1)])
+    assert [m.num_trees for m in together] == [4, 2, 2]
+    assert together[0].nodes == B.fit(rows, deep).nodes and together[1].nodes == B.fit(rows, flat).nodes
+    assert together[2].nodes == B.fit(rows.where("fold = 0"), flat).nodes
