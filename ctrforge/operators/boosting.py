@@ -44,7 +44,7 @@ from ctrforge.session import shared_root
 UNIT = 2.0**20
 FEATURE_BITS, BIN_BITS = 31, 10
 # Rows that are worth a task of their own, and the most that one task should hold.
-LEAST_TASK_ROWS, MOST_TASK_ROWS = 20_000, 2_000_000
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 50_000, 2_000_000
 
 
 @dataclass
@@ -384,7 +384,9 @@ def grow(blocks: RDD, fits: dict[int, Fit], tree: int, cuts: dict[int, list[floa
             for m in dict.fromkeys(m for m, _, _ in waiting)
         ]
         params = [fits[m].params for m, _, _ in waiting]
-        sums = blocks.mapPartitions(lambda b, o=models: level_sums(b, o, tree, reducers)).partitionBy(reducers, int)
+        sums = blocks.mapPartitions(lambda b, o=models: level_sums(b, o, tree, reducers))
+        if blocks.getNumPartitions() > 1:  # else all sums of a feature are together already
+            sums = sums.partitionBy(reducers, int)
         sides, splits = {}, {}
         for i, side, split in sums.mapPartitions(lambda s, p=params: best_splits(s, p)).collect():
             sides[i] = side
