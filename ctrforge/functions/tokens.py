@@ -152,12 +152,14 @@ def _has_category(token: Column, allowed: Sequence[str]) -> Column:
     return hit if hit is not None else F.lit(False)
 
 
-def allowed_tokens(body: Column, allowed: Sequence[str] = DEFAULT_ALLOWED) -> Column:
-    """Tokens without ``$`` whose category is allow-listed, in order.
+def allowed_tokens(body: Column, allowed: Sequence[str] | None = DEFAULT_ALLOWED) -> Column:
+    """Tokens without ``$`` whose category is allow-listed (None: any), in order.
 
     Prefix tests only (no per-token substring work), so the common case of a
     token that is not allow-listed costs a few byte comparisons.
     """
+    if allowed is None:
+        return F.filter(body_tokens(body), lambda t: ~t.contains("$"))
     return F.filter(
         body_tokens(body), lambda t: _has_category(t, allowed) & ~t.contains("$")
     )
@@ -175,8 +177,18 @@ def is_numeric(token: Column, marker: str = NUMERIC_MARKER) -> Column:
     return token_keyed(token) & token_category(token).contains(marker)
 
 
+def token_outcomes(body: Column) -> Column:
+    """``struct(category, value)`` of every token without ``$``; numeric ones give their number as text."""
+    def outcome(t: Column) -> Column:
+        number = (token_number(t).try_cast("double") + F.lit(0.0)).cast("string")
+        value = F.when(is_numeric(t), number).otherwise(token_value(t))
+        return F.struct(token_category(t).alias("category"), value.alias("value"))
+
+    return F.transform(allowed_tokens(body, None), outcome)
+
+
 def mixed_features(
-    body: Column, allowed: Sequence[str] = DEFAULT_ALLOWED, marker: str = NUMERIC_MARKER
+    body: Column, allowed: Sequence[str] | None = DEFAULT_ALLOWED, marker: str = NUMERIC_MARKER
 ) -> Column:
     """Allow-listed ``struct(feature, value)`` in token order.
 

@@ -1,10 +1,10 @@
-"""Encode feature arrays as sparse ``(indices, values)`` with a vocabulary.
+"""Translate between feature arrays and sparse ``(indices, values)`` with a vocabulary.
 
-A vocabulary is model-sized.  When it is small enough (its size is counted
-first) it is inlined as one constant map and every row is encoded in place:
-no shuffle, no regrouping.  A larger vocabulary is joined instead: features
-are exploded with their position, joined to the vocabulary (Spark picks
-broadcast or shuffle join) and regrouped by a per-row key.
+Entries are exploded, joined to the vocabulary and regrouped by row.  Spark
+broadcasts a vocabulary that its statistics show to be small; the entries of a
+row are then regrouped before the shuffle, which moves one record per row.  A
+larger vocabulary is joined by a shuffle, in which adaptive execution splits
+features that many rows hold.
 """
 
 from __future__ import annotations
@@ -14,29 +14,27 @@ from pyspark.sql import functions as F
 
 from ctrforge.functions.stats import double_text
 
-# Largest vocabulary inlined as a constant map; beyond it the join path is used.
-MAX_INLINE_VOCABULARY = 200_000
 
+def _exploded(rows: DataFrame, entries: Column, others: list[str]) -> DataFrame:
+    """``_row, _others, _pos, _entry``; a row's other columns travel with its first entry.
 
-def _vocab_map(vocab: DataFrame) -> Column | None:
-    n = vocab.count()
-    if n > MAX_INLINE_VOCABULARY:
-        return None
-    rows = vocab.select("feature", "feature_id").collect()
-    keys = [r["feature"] for r in rows]
-    ids = [int(r["feature_id"]) for r in rows]
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.lit(keys), F.lit(ids).cast("array<int>"))
+    Row numbers are taken once, before entries are exploded.  Rows come straight
+    from files, so a retried task numbers them as before.
+    """
+    numbered = rows.select(
+        F.monotonically_increasing_id().alias("_row"), F.struct(*others).alias("_others"), entries.alias("_entries")
+    )
+    out = numbered.select("_row", "_others", F.posexplode_outer("_entries").alias("_pos", "_entry"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    return out.withColumn("_others", F.when(first, F.col("_others")))
 
 
-def _first_by_id(pairs: Column) -> Column:
-    """Keep the first entry of each id, drop unknown ids, sort by id."""
-    ids = F.transform(pairs, lambda p: p["id"])
-    firsts = F.filter(
-        pairs, lambda p, i: p["id"].isNotNull() & (F.array_position(ids, p["id"]) == i + 1)
+def _regrouped(entries: DataFrame, found: Column, *fields: Column) -> DataFrame:
+    """One row per ``_row`` with its ``found`` entries as a sorted array of ``fields``."""
+    return entries.groupBy("_row").agg(
+        F.first("_others", ignorenulls=True).alias("_others"),
+        F.array_sort(F.collect_list(F.when(found, F.struct(*fields)))).alias("_e"),
     )
-    return F.array_sort(firsts)
 
 
 def encode(rows: DataFrame, vocab: DataFrame, features: str = "features") -> DataFrame:
@@ -46,48 +44,41 @@ def encode(rows: DataFrame, vocab: DataFrame, features: str = "features") -> Dat
     their value, the first occurrence winning.  Unknown features are dropped
     but the row is kept.
     """
-    etype = rows.schema[features].dataType.elementType.simpleString()
-    structs = etype.startswith("struct")
-    mapping = _vocab_map(vocab)
-    others = [c for c in rows.columns if c != features]
-    if mapping is None:
-        return _encode_by_join(rows, vocab, features, structs)
-    if structs:
-        pairs = F.transform(
-            F.col(features),
-            lambda f: F.struct(F.try_element_at(mapping, f["feature"]).alias("id"), f["value"].alias("value")),
-        )
-    else:
-        pairs = F.transform(
-            F.col(features),
-            lambda f: F.struct(F.try_element_at(mapping, f).alias("id"), F.lit(1.0).alias("value")),
-        )
-    kept = _first_by_id(pairs)
-    return rows.select(
-        *others,
-        F.transform(kept, lambda p: p["id"]).alias("indices"),
-        F.transform(kept, lambda p: p["value"]).alias("values"),
+    structs = rows.schema[features].dataType.elementType.simpleString().startswith("struct")
+    entries = _exploded(rows, F.col(features), [c for c in rows.columns if c != features]).select(
+        "_row", "_others", "_pos",
+        F.col("_entry.feature" if structs else "_entry").alias("feature"),
+        (F.col("_entry.value") if structs else F.lit(1.0)).alias("value"),
+    )
+    known = vocab.select("feature", F.col("feature_id").cast("int").alias("id"))
+    grouped = _regrouped(
+        entries.join(known, "feature", "left"), F.col("id").isNotNull(), F.col("id"), F.col("_pos"), F.col("value")
+    )
+    firsts = F.filter("_e", lambda e, i: (i == 0) | (F.get(F.col("_e"), i - 1)["id"] != e["id"]))
+    return grouped.withColumn("_e", firsts).select(
+        "_others.*",
+        F.transform("_e", lambda e: e["id"]).alias("indices"),
+        F.transform("_e", lambda e: e["value"]).alias("values"),
     )
 
 
-def _encode_by_join(rows: DataFrame, vocab: DataFrame, features: str, structs: bool) -> DataFrame:
-    others = [c for c in rows.columns if c != features]
-    keyed = rows.withColumn("_rk", F.monotonically_increasing_id())
-    exploded = keyed.select("_rk", F.posexplode_outer(features).alias("_pos", "_f"))
-    if structs:
-        exploded = exploded.select("_rk", "_pos", F.col("_f.feature").alias("feature"), F.col("_f.value").alias("_v"))
-    else:
-        exploded = exploded.select("_rk", "_pos", F.col("_f").alias("feature"), F.lit(1.0).alias("_v"))
-    hits = exploded.join(vocab.select("feature", F.col("feature_id").cast("int").alias("_id")), "feature")
-    firsts = hits.groupBy("_rk", "_id").agg(F.min_by("_v", "_pos").alias("_v"))
-    grouped = firsts.groupBy("_rk").agg(F.array_sort(F.collect_list(F.struct("_id", "_v"))).alias("_e"))
-    return (
-        keyed.join(grouped, "_rk", "left")
-        .select(
-            *others,
-            F.coalesce(F.transform("_e", lambda e: e["_id"]), F.array().cast("array<int>")).alias("indices"),
-            F.coalesce(F.transform("_e", lambda e: e["_v"]), F.array().cast("array<double>")).alias("values"),
-        )
+def decode(rows: DataFrame, vocab: DataFrame, ids: str = "ids", values: str = "vals") -> DataFrame:
+    """Replace ``ids`` and ``values`` by ``features``, their vocabulary names in id order, and ``values``.
+
+    An id that the vocabulary lacks fails the job.
+    """
+    pairs = F.arrays_zip(F.col(ids).alias("id"), F.col(values).alias("value"))
+    entries = _exploded(rows, pairs, [c for c in rows.columns if c not in (ids, values)]).select(
+        "_row", "_others", "_pos", F.col("_entry.id").alias("id"), F.col("_entry.value").alias("value")
+    )
+    named = entries.join(vocab.select(F.col("feature_id").cast("int").alias("id"), "feature"), "id", "left")
+    unknown = F.raise_error(F.concat(F.lit("the vocabulary lacks id "), F.col("id").cast("string"))).cast("string")
+    name = F.when(F.col("id").isNotNull() & F.col("feature").isNull(), unknown).otherwise(F.col("feature")).alias("feature")
+    grouped = _regrouped(named, F.col("id").isNotNull(), F.col("id"), F.col("_pos"), name, F.col("value"))
+    return grouped.select(
+        "_others.*",
+        F.transform("_e", lambda e: e["feature"]).alias("features"),
+        F.transform("_e", lambda e: e["value"]).alias("values"),
     )
 
 

@@ -70,7 +70,7 @@ def extract_categorical(
 
 def extract_mixed(
     parsed: DataFrame,
-    allowed: Sequence[str] = T.DEFAULT_ALLOWED,
+    allowed: Sequence[str] | None = T.DEFAULT_ALLOWED,
     marker: str = T.NUMERIC_MARKER,
 ) -> DataFrame:
     """Add ``features`` (array of ``struct(feature, value)``) and ``error``.

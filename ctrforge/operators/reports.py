@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from ctrforge.functions.stats import wilson_bounds, wilson_bounds_by_successes
 from ctrforge.operators import parsing as P
 
+# Numbers of one repeated line that are held in memory together.
+NUMBERS_AT_ONCE = 10_000
+
 
 def ctr_with_bounds(
     df: DataFrame, by: Sequence[str], z: float = 1.96, sample_size: str = "trials"
@@ -52,15 +55,6 @@ def with_segment(df: DataFrame, features: str = "features") -> DataFrame:
     )
 
 
-def outcome_column(parsed: DataFrame) -> Column:
-    """First applicable outcome of a parsed row: its error, ``bad_time`` or ``ok``."""
-    return (
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.col("ts").isNull(), F.lit("bad_time"))
-        .otherwise(F.lit("ok"))
-    )
-
-
 def malformed_line_report(logs: DataFrame) -> DataFrame:
     """Lines and distinct records per (dt, outcome).
 
@@ -110,9 +104,7 @@ def impression_row_keys(logs: DataFrame) -> DataFrame:
     window.
     """
     counts = logs.groupBy("dt", "line").agg(F.count(F.lit(1)).cast("int").alias("n_identical"))
-    return counts.select(
-        "dt",
-        "line",
-        F.explode(F.sequence(F.lit(1), F.col("n_identical"))).alias("occurrence"),
-        "n_identical",
-    )
+    starts = F.sequence(F.lit(1), F.col("n_identical"), F.lit(NUMBERS_AT_ONCE))
+    blocks = counts.select("*", F.explode(starts).alias("_start"))
+    end = F.least(F.col("n_identical"), F.col("_start") + (NUMBERS_AT_ONCE - 1))
+    return blocks.select("dt", "line", F.explode(F.sequence("_start", end)).alias("occurrence"), "n_identical")

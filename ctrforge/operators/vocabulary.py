@@ -3,14 +3,15 @@
 Counting explodes feature arrays and aggregates with map-side partial
 aggregation, so a feature present in a third of all rows is combined per
 partition before the shuffle.  Ranking assigns dense ids 1..V with a
-distributed sort (see :func:`dense_ids`), never a single-partition window.
+distributed sort, never a single-partition window.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window as W
+
+from ctrforge.operators.ranking import dense_ids
 
 
 def feature_occurrences(rows: DataFrame, features: str = "features") -> DataFrame:
@@ -49,48 +50,6 @@ def weighted_feature_counts(
     )
 
 
-def dense_ids(
-    df: DataFrame,
-    value: str,
-    ties: list,
-    id_col: str = "id",
-    by: list[str] | None = None,
-    descending: bool = True,
-    buckets: int = 256,
-) -> DataFrame:
-    """Number rows 1..n per group of ``by``, by ``value`` (then ``ties``), without a one-task window.
-
-    Rows are cut into buckets at approximate quantiles of ``value`` per group,
-    so the order between buckets is known from the value alone.  Rows are
-    numbered inside their bucket, and each bucket is shifted by the sizes of
-    the buckets before it (at most ``buckets`` rows per group).  Every step is
-    a function of the row values, so retries and reruns give the same ids.
-    """
-    by = list(by or [])
-    work = df if by else df.withColumn("_all", F.lit(0))
-    keys = by or ["_all"]
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = work.groupBy(*keys).agg(F.percentile_approx(value, qs, 10 * buckets).alias("_b"))
-    v = F.col(value)
-    if descending:
-        bucket = F.size(F.filter("_b", lambda b: b > v))
-        order = [v.desc(), *ties]
-    else:
-        bucket = F.size(F.filter("_b", lambda b: b < v))
-        order = [v.asc(), *ties]
-    tagged = work.join(bounds, keys).withColumn("_bucket", bucket).drop("_b")
-    local = tagged.withColumn("_local", F.row_number().over(W.partitionBy(*keys, "_bucket").orderBy(*order)))
-    sizes = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = W.partitionBy(*keys).orderBy("_bucket").rowsBetween(W.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = (
-        local.join(offsets, [*keys, "_bucket"])
-        .withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_bucket", "_local", "_offset")
-    )
-    return out if by else out.drop("_all")
-
-
 def build_vocabulary(counts: DataFrame) -> DataFrame:
     """``(feature, feature_id, support)``: ids 1..V by descending support, ties by feature bytes."""
     ties = [F.col("feature").cast("binary").asc()]

@@ -1,115 +1,73 @@
 """Backfills: repeat a run-date job for an end date and the days before it.
 
 Run dates whose window has a missing or uncommitted day are skipped and
-reported in a ``skipped`` table with their missing days.  Each finished run
-date leaves a marker; a rerun after a stop skips finished dates and rebuilds
-any date that has no marker, replacing its partial output.
+reported in a ``skipped`` table with their missing days.  Finished datasets and
+training runs are found again by their parameters and commit markers, so a
+rerun after a stop builds only what is missing.
 """
 
 from __future__ import annotations
 
 import datetime as dt_
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrforge.functions import tokens as T
 from ctrforge.plans import datasets as D
 from ctrforge.plans import training as TR
 from ctrforge.plans.features import complete_run_dates
 from ctrforge.session import read_table
-from ctrforge.sources import logs as L
 from ctrforge.sources import sinks as S
 
-DONE_SCHEMA = "run_date date"
 
-
-def _plan(spark: SparkSession, tables: str, end_date, days: int, train_days: int, test_days: int, job: str):
+def _complete(spark: SparkSession, tables: str, job: str, end_date, days: int, train_days: int, test_days: int) -> list[dt_.date]:
+    """Run dates with a complete window; the others are written to the job's ``skipped`` table."""
     days = days if days >= 1 else 7
-    complete, skipped = complete_run_dates(read_table(spark, tables, "log_days"), end_date, days, train_days, test_days)
-    root = S.job_dir(spark, job, tables, f"{L.as_date(end_date).isoformat()}_{days}_{train_days}_{test_days}")
-    S.write_table(
-        spark.createDataFrame([(d, [x for x in gap]) for d, gap in skipped.items()], "run_date date, missing_days array<date>"),
-        f"{root}/skipped",
-    )
-    done = {r["run_date"] for r in S.read_if_exists(spark, f"{root}/done", DONE_SCHEMA).collect()}
-    return root, complete, done
-
-
-def _mark_done(spark: SparkSession, root: str, day: dt_.date) -> None:
-    S.append_table(spark.createDataFrame([(day,)], DONE_SCHEMA), f"{root}/done")
-
-
-def _backfill_datasets(spark, tables, end_date, days, train_days, test_days, sampled: bool, stop_after: int | None):
-    job = "backfill_sampled_datasets" if sampled else "backfill_mixed_datasets"
-    root, complete, done = _plan(spark, tables, end_date, days, train_days, test_days, job)
-    logs, log_days = read_table(spark, tables, "impression_log"), read_table(spark, tables, "log_days")
-    built = 0
-    for day in complete:
-        if day in done:
-            continue
-        if stop_after is not None and built >= stop_after:
-            break
-        out = f"{root}/runs/run_date={day.isoformat()}"
-        if sampled:
-            D.prepare_sampled(spark, logs, log_days, out, day, train_days, test_days)
-        else:
-            D.prepare_mixed(spark, logs, log_days, out, day, train_days, test_days)
-        _mark_done(spark, root, day)
-        built += 1
-    finished = sorted(r["run_date"] for r in S.read_if_exists(spark, f"{root}/done", DONE_SCHEMA).collect())
-    return root, finished
+    log_days = read_table(spark, tables, "log_days")
+    complete, skipped = complete_run_dates(log_days, end_date, days, train_days, test_days)
+    report = spark.createDataFrame(list(skipped.items()), "run_date date, missing_days array<date>")
+    S.write_table(report, S.job_dir(spark, job, tables, "skipped"))
+    return complete
 
 
-def _read_runs(spark: SparkSession, root: str, finished, columns: list[str], schema: str) -> DataFrame:
-    frames = [
-        spark.read.parquet(f"{root}/runs/run_date={d.isoformat()}/rows").withColumn("run_date", F.lit(d))
-        for d in finished
-    ]
-    if not frames:
-        return spark.createDataFrame([], schema)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.select("run_date", *columns)
+def _together(spark: SparkSession, runs: dict[dt_.date, DataFrame], schema: str) -> DataFrame:
+    dated = [rows.withColumn("run_date", F.lit(day)) for day, rows in runs.items()]
+    empty = spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, dated).select(empty.columns) if dated else empty
 
 
 def backfill_mixed_datasets(spark: SparkSession, tables: str, end_date="2024-04-15", days: int = 7,
-                            train_days: int = 30, test_days: int = 1, stop_after: int | None = None) -> DataFrame:
+                            train_days: int = 30, test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED,
+                            threshold: float = 30) -> DataFrame:
     """Mixed datasets of every complete run date in the range, each with its own vocabulary."""
-    root, finished = _backfill_datasets(spark, tables, end_date, days, train_days, test_days, False, stop_after)
-    cols = ["split", "log_id", "dt", "label", "indices", "values"]
-    schema = "run_date date, split string, log_id bigint, dt date, label int, indices array<int>, values array<double>"
-    return _read_runs(spark, root, finished, cols, schema)
+    dates = _complete(spark, tables, "backfill_mixed_datasets", end_date, days, train_days, test_days)
+    runs = {d: D.prepare_mixed_dataset(spark, tables, d, train_days, test_days, allowed, threshold) for d in dates}
+    return _together(spark, runs, "run_date date, split string, log_id bigint, dt date, label int, "
+                                  "indices array<int>, values array<double>")
 
 
 def backfill_sampled_datasets(spark: SparkSession, tables: str, end_date="2024-04-15", days: int = 7,
-                              train_days: int = 30, test_days: int = 1, stop_after: int | None = None) -> DataFrame:
+                              train_days: int = 30, test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED,
+                              threshold: float = 20.0, seed: int = 42) -> DataFrame:
     """Sampled datasets of every complete run date, each aged against midnight after its date."""
-    root, finished = _backfill_datasets(spark, tables, end_date, days, train_days, test_days, True, stop_after)
-    cols = ["split", "log_id", "dt", "label", "age_days", "weight", "indices", "values"]
-    schema = ("run_date date, split string, log_id bigint, dt date, label int, age_days int, weight double, "
-              "indices array<int>, values array<double>")
-    return _read_runs(spark, root, finished, cols, schema)
+    dates = _complete(spark, tables, "backfill_sampled_datasets", end_date, days, train_days, test_days)
+    runs = {d: D.prepare_sampled_dataset(spark, tables, d, train_days, test_days, allowed, threshold, None, seed)
+            for d in dates}
+    return _together(spark, runs, "run_date date, split string, log_id bigint, dt date, label int, age_days int, "
+                                  "weight double, indices array<int>, values array<double>")
 
 
 def backfill_train_evaluate(spark: SparkSession, tables: str, end_date="2024-04-14", days: int = 7,
-                            setting_id: int = 1, train_days: int = 30, test_days: int = 1,
-                            stop_after: int | None = None) -> DataFrame:
+                            setting_id: int = 1, train_days: int = 30, test_days: int = 1) -> DataFrame:
     """One trained and evaluated model per complete run date; one metrics row each."""
     params = TR.booster_setting(spark, tables, setting_id)
-    job = f"backfill_train_evaluate/{params.run_key}"  # each setting has its own finished run dates
-    root, complete, done = _plan(spark, tables, end_date, days, train_days, test_days, job)
-    built = 0
-    for day in complete:
-        if day in done:
-            continue
-        if stop_after is not None and built >= stop_after:
-            break
+    runs = {}
+    for day in _complete(spark, tables, "backfill_train_evaluate", end_date, days, train_days, test_days):
         ds = D.mixed_dataset(spark, tables, day, train_days, test_days)
-        ens = TR.fit_dataset(spark, ds, params)
-        metrics = TR.evaluate_run(spark, tables, ds, day, params, ens, job="backfill_train_evaluate")
-        S.write_table(metrics, f"{root}/metrics", ["run_date"])
-        _mark_done(spark, root, day)
-        built += 1
-    schema = "run_date date, run_key string, train_rows bigint, test_rows bigint, auc double"
-    return S.read_if_exists(spark, f"{root}/metrics", schema).select("run_date", "run_key", "train_rows", "test_rows", "auc")
+        done = S.finished(spark, TR.run_folder(ds, params), "metrics")
+        runs[day] = (spark.read.parquet(f"{done[-1]}/metrics") if done
+                     else TR.evaluate_run(spark, ds, day, params, TR.fit_dataset(spark, ds, params)))
+    return _together(spark, runs, TR.RUN_SCHEMA)

@@ -1,19 +1,22 @@
-"""Train and test datasets of one run date, and the reports built on them.
+"""Train and test datasets of one run date.
 
-``prepare_mixed_dataset`` and ``prepare_sampled_dataset`` each:
+Both kinds of dataset are built in the same steps:
 
 1. check that every window day is committed, before writing anything;
-2. parse the window's lines once into a staged table in the shared folder,
-   so counting and encoding read it instead of reparsing the raw log;
+2. parse the window's days that no earlier run date has parsed yet;
 3. quarantine lines with parse errors;
 4. build the vocabulary from train rows only and write it as text;
 5. encode train and test rows, write them as Parquet and as LibSVM text.
 
-Each run date has its own output folder, replaced by a rerun.
+A finished dataset is used again as long as its parameters and the commit
+markers of its days stay the same.  A day that is committed again leads to a new
+dataset in a folder of its own, so earlier results stay readable.
 """
 
 from __future__ import annotations
 
+import datetime as dt_
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,18 +31,20 @@ from ctrforge.operators import vocabulary as V
 from ctrforge.session import read_table
 from ctrforge.sources import logs as L
 from ctrforge.sources import sinks as S
+from ctrforge.sources.day_tables import DayTables
 
 DEFAULT_RUN_DATE = "2024-04-14"
+FEATURE_TYPES = {"categorical": "array<string>", "mixed": "array<struct<feature:string,value:double>>"}
 
 
 @dataclass
 class Dataset:
-    """Locations and frames of one prepared run date."""
+    """Folder and frames of one prepared run date; ``featured`` holds its rows before encoding."""
 
     root: str
     vocabulary: DataFrame
     rows: DataFrame
-    featured: DataFrame | None = None
+    featured: DataFrame
 
     @property
     def train(self) -> DataFrame:
@@ -50,77 +55,68 @@ class Dataset:
         return self.rows.where(F.col("split") == "test")
 
 
-def write_outputs(spark: SparkSession, root: str, vocab: DataFrame, encoded: DataFrame, partition_cols: list[str]) -> Dataset:
-    """Write the vocabulary, the encoded rows and their LibSVM text; return them re-read."""
-    S.write_text(V.vocabulary_lines(vocab), f"{root}/vocabulary")
-    S.write_table(encoded, f"{root}/rows", partition_cols)
-    rows = spark.read.parquet(f"{root}/rows")
-    lines = rows.select(
-        "split", E.libsvm_line(F.col("label"), F.col("indices"), F.col("values")).alias("value")
-    )
-    S.write_text(lines, f"{root}/libsvm", ["split"])
-    return Dataset(root, vocab, rows)
-
-
-def _stage(spark: SparkSession, root: str, window_rows: DataFrame, mode: str, allowed: Sequence[str]) -> DataFrame:
-    parsed = P.parse_impressions(window_rows)
-    if mode == "mixed":
-        featured = P.extract_mixed(parsed, allowed)
-    else:
-        featured = P.extract_categorical(parsed, allowed, keep_bad=True).withColumn(
-            "error",
-            F.when(F.col("error").isNotNull(), F.col("error")).when(
-                F.col("bad_token"), F.lit(P.ERROR_BAD_TOKEN)
-            ),
-        )
-    staged = featured.select(
-        "split", "log_id", "dt", "label", "ts", "features", "error",
-        F.when(F.col("error").isNotNull(), F.col("line")).alias("line"),
-    )
-    S.write_table(staged, f"{root}/staged")
-    staged = spark.read.parquet(f"{root}/staged")
-    S.write_table(staged.where(F.col("error").isNotNull()).select("split", "log_id", "dt", "line", "error"), f"{root}/quarantine")
-    return staged.where(F.col("error").isNull()).drop("error", "line")
-
-
-def prepare_mixed(
-    spark: SparkSession,
-    logs: DataFrame,
-    log_days: DataFrame,
-    root: str,
-    run_date=DEFAULT_RUN_DATE,
-    train_days: int = 30,
-    test_days: int = 1,
-    allowed: Sequence[str] = T.DEFAULT_ALLOWED,
-    threshold: float = 30,
-) -> Dataset:
-    """Build a run date's mixed-feature vocabulary and encoded train and test rows."""
+def short_key(*parts) -> str:
+    return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+
+
+def featured_days(spark: SparkSession, tables: str, markers: dict[dt_.date, str], mode: str,
+                  allowed: Sequence[str]) -> DataFrame:
+    """Parsed rows of committed days with their features; error rows keep their line and ``error``.
+
+    Each day is parsed once for all run dates whose window holds it.
+    """
+    days = DayTables(spark, S.job_dir(spark, "featured_days", tables, f"{mode}_{short_key(*allowed)}"))
+    todo = days.missing(markers)
+    if todo:
+        parsed = P.parse_impressions(read_table(spark, tables, "impression_log").where(F.col("dt").isin(todo)))
+        if mode == "mixed":
+            featured = P.extract_mixed(parsed, allowed)
+        else:
+            bad = F.when(F.col("bad_token"), F.lit(P.ERROR_BAD_TOKEN))
+            featured = P.extract_categorical(parsed, allowed, keep_bad=True).withColumn("error", F.coalesce("error", bad))
+        line = F.when(F.col("error").isNotNull(), F.col("line")).alias("line")
+        rows = featured.select("log_id", "label", "ts", "features", "error", line, "dt")
+        days.load({"rows": rows}, {d: markers[d] for d in todo})
+    schema = f"log_id bigint, label int, ts timestamp_ntz, features {FEATURE_TYPES[mode]}, error string, line string"
+    return days.read("rows", schema, markers)
+
+
+def _prepared(spark: SparkSession, root: str, staged: DataFrame, rows: DataFrame, counts: DataFrame) -> Dataset:
+    """The finished dataset below ``root``, written first if there is none."""
+    done = S.finished(spark, root, "libsvm")
+    path = done[0] if done else S.new_attempt(root)
+    if not done:
+        S.write_table(
+            staged.where(F.col("error").isNotNull()).select("split", "log_id", "dt", "line", "error"), f"{path}/quarantine")
+        S.write_table(V.build_vocabulary(counts), f"{path}/vocabulary_table")
+    vocab = spark.read.parquet(f"{path}/vocabulary_table")
+    if not done:
+        S.write_text(V.vocabulary_lines(vocab), f"{path}/vocabulary")
+        S.write_table(E.encode(rows.drop("ts"), vocab), f"{path}/rows", ["split"])
+    encoded = spark.read.parquet(f"{path}/rows")
+    if not done:
+        line = E.libsvm_line(F.col("label"), F.col("indices"), F.col("values"))
+        S.write_text(encoded.select("split", line.alias("value")), f"{path}/libsvm", ["split"])
+    return Dataset(path, vocab, encoded, rows)
+
+
+def mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
+                  test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 30) -> Dataset:
+    """A run date's mixed-feature vocabulary and encoded train and test rows."""
     w = L.Window(L.as_date(run_date), train_days, test_days)
-    L.require_committed(log_days, w.days(), f"window of {w.run_date.isoformat()}")
-    good = _stage(spark, root, L.window_rows(logs, w), "mixed", allowed)
-    vocab = V.build_vocabulary(V.feature_counts(good.where(F.col("split") == "train"), threshold))
-    vocab = _materialise_vocab(spark, root, vocab)
-    encoded = E.encode(good.select("split", "log_id", "dt", "label", "features"), vocab)
-    ds = write_outputs(spark, root, vocab, encoded, ["split"])
-    ds.featured = good
-    return ds
-
-
-def prepare_sampled(
-    spark: SparkSession,
-    logs: DataFrame,
-    log_days: DataFrame,
-    root: str,
-    run_date=DEFAULT_RUN_DATE,
-    train_days: int = 30,
-    test_days: int = 1,
-    allowed: Sequence[str] = T.DEFAULT_ALLOWED,
-    threshold: float = 20.0,
-    as_of=None,
-    seed: int = 42,
-    exponent: float = 0.25,
-) -> Dataset:
-    """Build a run date's weighted vocabulary and one-hot rows from downsampled train rows.
+    markers = L.require_committed(read_table(spark, tables, "log_days"), w.days(), f"window of {w.run_date.isoformat()}")
+    staged = L.window_rows(featured_days(spark, tables, markers, "mixed", allowed), w)
+    rows = staged.where(F.col("error").isNull()).drop("error", "line")
+    counts = V.feature_counts(rows.where(F.col("split") == "train"), threshold)
+    version = short_key(sorted(markers.items()), train_days, test_days, tuple(allowed), float(threshold))
+    root = S.job_dir(spark, "mixed_dataset", tables, w.run_date.isoformat(), version)
+    return _prepared(spark, root, staged, rows, counts)
+
+
+def sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
+                    test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 20.0,
+                    as_of=None, seed: int = 42, exponent: float = 0.25) -> Dataset:
+    """A run date's weighted vocabulary and one-hot rows, train rows downsampled.
 
     Train rows are aged against ``as_of`` (default: midnight after the run
     date), rows with no time or no positive age are dropped, and non-clicks are
@@ -128,65 +124,33 @@ def prepare_sampled(
     sampled.
     """
     w = L.Window(L.as_date(run_date), train_days, test_days)
-    L.require_committed(log_days, w.days(), f"window of {w.run_date.isoformat()}")
-    as_of = as_of or SM.midnight_after(w.run_date)
-    good = _stage(spark, root, L.window_rows(logs, w), "categorical", allowed)
-    train = SM.downsample_negatives(
-        SM.event_age(good.where(F.col("split") == "train"), as_of), seed=seed, exponent=exponent
-    )
+    markers = L.require_committed(read_table(spark, tables, "log_days"), w.days(), f"window of {w.run_date.isoformat()}")
+    as_of = SM.as_timestamp(as_of or SM.midnight_after(w.run_date))
+    staged = L.window_rows(featured_days(spark, tables, markers, "categorical", allowed), w)
+    good = staged.where(F.col("error").isNull()).drop("error", "line")
+    aged = SM.event_age(good.where(F.col("split") == "train"), as_of)
+    train = SM.downsample_negatives(aged, seed=seed, exponent=exponent)
     test = good.where(F.col("split") == "test").select(
         "*", F.lit(None).cast("int").alias("age_days"), F.lit(None).cast("double").alias("weight")
     )
     cols = ["split", "log_id", "dt", "label", "age_days", "weight", "features"]
     rows = train.select(*cols).unionByName(test.select(*cols))
-    vocab = V.build_vocabulary(V.weighted_feature_counts(train, threshold))
-    vocab = _materialise_vocab(spark, root, vocab)
-    encoded = E.encode(rows, vocab)
-    ds = write_outputs(spark, root, vocab, encoded, ["split"])
-    ds.featured = rows
-    return ds
-
-
-def _materialise_vocab(spark: SparkSession, root: str, vocab: DataFrame) -> DataFrame:
-    S.write_table(vocab, f"{root}/vocabulary_table")
-    return spark.read.parquet(f"{root}/vocabulary_table")
-
-
-# ---------------------------------------------------------------- jobs over a table folder
-
-
-def _inputs(spark: SparkSession, tables: str):
-    return read_table(spark, tables, "impression_log"), read_table(spark, tables, "log_days")
-
-
-def mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
-                  test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 30) -> Dataset:
-    """The prepared mixed dataset of a run date, under the shared folder."""
-    logs, days = _inputs(spark, tables)
-    key = f"{L.as_date(run_date).isoformat()}_{train_days}_{test_days}_{'-'.join(allowed)}_{threshold}"
-    root = S.job_dir(spark, "mixed_dataset", tables, key)
-    return prepare_mixed(spark, logs, days, root, run_date, train_days, test_days, allowed, threshold)
-
-
-def sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
-                    test_days: int = 1, seed: int = 42, as_of=None) -> Dataset:
-    """The prepared sampled dataset of a run date, under the shared folder."""
-    logs, days = _inputs(spark, tables)
-    as_of = as_of or SM.midnight_after(L.as_date(run_date))
-    key = f"{L.as_date(run_date).isoformat()}_{train_days}_{test_days}_{seed}_{SM.as_timestamp(as_of):%Y%m%dT%H%M%S}"
-    root = S.job_dir(spark, "sampled_dataset", tables, key)
-    return prepare_sampled(spark, logs, days, root, run_date, train_days, test_days, as_of=as_of, seed=seed)
+    version = short_key(
+        sorted(markers.items()), train_days, test_days, tuple(allowed), float(threshold), str(as_of), seed, exponent)
+    root = S.job_dir(spark, "sampled_dataset", tables, w.run_date.isoformat(), version)
+    return _prepared(spark, root, staged, rows, V.weighted_feature_counts(train, threshold))
 
 
-def prepare_mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
-                          train_days: int = 30, test_days: int = 1) -> DataFrame:
+def prepare_mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
+                          test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 30) -> DataFrame:
     """Encoded train and test rows of a run date, numbers of ctr features kept."""
-    ds = mixed_dataset(spark, tables, run_date, train_days, test_days)
+    ds = mixed_dataset(spark, tables, run_date, train_days, test_days, allowed, threshold)
     return ds.rows.select("split", "log_id", "dt", "label", "indices", "values")
 
 
-def prepare_sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
-                            train_days: int = 30, test_days: int = 1, seed: int = 42) -> DataFrame:
+def prepare_sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
+                            test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 20.0,
+                            as_of=None, seed: int = 42) -> DataFrame:
     """One-hot rows of a run date with downsampled, weighted train rows."""
-    ds = sampled_dataset(spark, tables, run_date, train_days, test_days, seed)
+    ds = sampled_dataset(spark, tables, run_date, train_days, test_days, allowed, threshold, as_of, seed)
     return ds.rows.select("split", "log_id", "dt", "label", "age_days", "weight", "indices", "values")

@@ -56,14 +56,24 @@ def hard_prediction_auc(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prediction_auc_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Rank-sum AUC of each saved run, also written as one ``test auc: <value>`` line per run.
-
-    Metric lines are partitioned by run date and run key and written with
-    dynamic overwrite, so a rerun replaces the metric of the same run only.
-    """
+    """Rank-sum AUC of each saved run, also written as one ``test auc: <value>`` line per run."""
     report = EV.rank_sum_auc(_accepted(spark, tables), RUN, key="pred_id", rank_base=0)
-    path = S.job_dir(spark, "prediction_auc_report", tables, "metrics")
-    S.write_table(report, path + "_table", RUN)
-    saved = spark.read.parquet(path + "_table")
-    S.write_text(saved.select(*RUN, PR.metric_line("test auc", F.col("auc")).alias("value")), path, RUN)
+    path = S.new_attempt(S.job_dir(spark, "prediction_auc_report", tables))
+    S.write_table(report, f"{path}/table")
+    saved = spark.read.parquet(f"{path}/table")
+    S.write_text(saved.select(*RUN, PR.metric_line("test auc", F.col("auc")).alias("value")), f"{path}/metrics", RUN)
     return saved.select(*RUN, "positives", "negatives", "auc")
+
+
+def score_calibration(spark: SparkSession, tables: str, bands: int = 20) -> DataFrame:
+    """Predicted and observed click rate of each saved run in score bands of equal width.
+
+    Band ``b`` starts at ``b / bands``; the last one holds 1 as well.
+    """
+    starts = F.array(*[F.lit(b / bands) for b in range(1, bands)])
+    rows = _accepted(spark, tables).where(F.col("score").between(0.0, 1.0))
+    band = F.size(F.filter(starts, lambda s: s <= F.col("score"))).alias("band")
+    banded = rows.groupBy(*RUN, band).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum((F.col("label") > 0).cast("bigint")).alias("clicks"),
+        F.avg("score").alias("mean_score"))
+    return banded.withColumn("click_rate", F.col("clicks") / F.col("rows"))

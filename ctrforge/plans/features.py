@@ -15,10 +15,12 @@ from ctrforge.operators import parsing as P
 from ctrforge.operators import reports as R
 from ctrforge.operators import sampling as SM
 from ctrforge.operators import vocabulary as V
+from ctrforge.operators.ranking import dense_ids
 from ctrforge.plans import datasets as D
-from ctrforge.session import read_table
+from ctrforge.session import read_table, scratch_dir
 from ctrforge.sources import logs as L
 from ctrforge.sources import sinks as S
+from ctrforge.sources.day_tables import DayTables
 from ctrforge.functions.stats import wilson_bounds
 
 DEFAULT_RUN_DATE = D.DEFAULT_RUN_DATE
@@ -37,7 +39,7 @@ def _days(spark, tables):
 
 def train_features(
     spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, mode: str = "categorical",
-    allowed: Sequence[str] = T.DEFAULT_ALLOWED, train_days: int = 30, test_days: int = 1,
+    allowed: Sequence[str] | None = T.DEFAULT_ALLOWED, train_days: int = 30, test_days: int = 1,
 ) -> DataFrame:
     """Features of a run date's train rows, error rows left out."""
     split = L.rolling_window_split(_logs(spark, tables), _days(spark, tables), run_date, train_days, test_days)
@@ -67,7 +69,7 @@ def weighted_feature_support(spark: SparkSession, tables: str, run_date=DEFAULT_
 def build_vocabulary(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, threshold: float = 30) -> DataFrame:
     """A run date's dense 1-based vocabulary, also written as ``feature TAB id TAB support`` text."""
     vocab = V.build_vocabulary(V.feature_counts(train_features(spark, tables, run_date), threshold))
-    root = S.job_dir(spark, "build_vocabulary", tables, L.as_date(run_date).isoformat())
+    root = S.new_attempt(S.job_dir(spark, "build_vocabulary", tables, L.as_date(run_date).isoformat()))
     S.write_table(vocab, f"{root}/table")
     saved = spark.read.parquet(f"{root}/table")
     S.write_text(V.vocabulary_lines(saved), f"{root}/text")
@@ -97,26 +99,21 @@ def per_day_feature_counts(featured: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts_table(spark: SparkSession, tables: str, days: Sequence | None = None) -> str:
-    """Write per-day feature counts of committed days, partitioned by ``dt``; return the path.
-
-    Dynamic partition overwrite replaces exactly the days written, so counts of
-    other days stay for later runs to reuse.
-    """
-    committed = L.committed_days(_days(spark, tables))
-    logs = _logs(spark, tables).join(F.broadcast(committed), "dt", "left_semi")
-    if days is not None:
-        logs = logs.where(F.col("dt").isin([L.as_date(d) for d in days]))
-    featured = P.extract_categorical(P.good_impressions(logs))
-    path = S.job_dir(spark, "daily_feature_counts", tables, "counts")
-    S.write_table(per_day_feature_counts(featured), path, ["dt"])
-    return path
+def counts_of_days(spark: SparkSession, tables: str, markers: dict[dt_.date, str]) -> DataFrame:
+    """Feature counts of committed days; only days not counted since their last commit are read."""
+    counts = DayTables(spark, S.job_dir(spark, "daily_feature_counts", tables))
+    todo = counts.missing(markers)
+    if todo:
+        logs = _logs(spark, tables).where(F.col("dt").isin(todo))
+        featured = P.extract_categorical(P.good_impressions(logs))
+        counts.load({"counts": per_day_feature_counts(featured)}, {d: markers[d] for d in todo})
+    rows = counts.read("counts", "feature string, occurrences bigint, rows bigint, clicks bigint", markers)
+    return rows.select("dt", "feature", "occurrences", "rows", "clicks")
 
 
 def daily_feature_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences, rows and clicks per committed day and feature, written per day."""
-    path = daily_counts_table(spark, tables)
-    return spark.read.parquet(path).select("dt", "feature", "occurrences", "rows", "clicks")
+    return counts_of_days(spark, tables, L.commit_markers(_days(spark, tables)))
 
 
 def complete_run_dates(log_days: DataFrame, end_date, days: int, train_days: int, test_days: int):
@@ -149,9 +146,8 @@ def rolling_vocabularies(
     complete, _ = complete_run_dates(_days(spark, tables), end_date, days, train_days, test_days)
     if not complete:
         return spark.createDataFrame([], "run_date date, feature string, feature_id bigint, support bigint")
-    counts = spark.read.parquet(daily_counts_table(spark, tables))
-    lo = min(complete) - dt_.timedelta(days=train_days + test_days)
-    counts = counts.where(F.col("dt").between(F.lit(lo), F.lit(max(complete))))
+    window_days = {day for date in complete for day in L.Window(date, train_days, test_days).days()}
+    counts = counts_of_days(spark, tables, L.commit_markers(_days(spark, tables), sorted(window_days)))
     spread = counts.select(
         F.explode(
             F.sequence(F.date_add("dt", test_days), F.date_add("dt", test_days + train_days - 1))
@@ -165,7 +161,7 @@ def rolling_vocabularies(
         .where(F.col("support") > F.lit(threshold))
     )
     ties = [F.col("feature").cast("binary").asc()]
-    ranked = V.dense_ids(support, "support", ties, "feature_id", by=["run_date"])
+    ranked = dense_ids(support, "support", ties, "feature_id", by=["run_date"])
     return ranked.select("run_date", "feature", "feature_id", "support")
 
 
@@ -180,7 +176,7 @@ def encode_mixed(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
                  allowed: Sequence[str] = NUMERIC_ALLOWED, threshold: float = 30) -> DataFrame:
     """Every row's mixed features as ids; numeric features carry their number."""
     counts = V.feature_counts(train_features(spark, tables, run_date, "mixed", allowed), threshold)
-    root = S.job_dir(spark, "encode_mixed", tables, L.as_date(run_date).isoformat())
+    root = S.new_attempt(S.job_dir(spark, "encode_mixed", tables, L.as_date(run_date).isoformat()))
     S.write_table(V.build_vocabulary(counts), f"{root}/vocabulary")
     vocab = spark.read.parquet(f"{root}/vocabulary")
     rows = P.extract_mixed(P.good_impressions(_logs(spark, tables)), allowed).where(F.col("error").isNull())
@@ -291,3 +287,47 @@ def downsample_negatives(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF,
     aged = SM.event_age(P.good_impressions(_logs(spark, tables)), as_of)
     kept = SM.downsample_negatives(aged, "log_id", seed, exponent)
     return kept.select("log_id", "dt", "label", "age_days", "weight")
+
+
+def category_click_information(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
+                               threshold: int = 30) -> DataFrame:
+    """How widely each token category occurs in train rows and how much it tells about clicks.
+
+    A category's outcome in a row is its first feature there; outcomes of at most
+    ``threshold`` rows count as no value.  ``information`` is the mutual
+    information of outcome and click in nats; ``excess_information`` takes off
+    what chance alone gives.
+    """
+    rows = train_features(spark, tables, run_date, "mixed", None)
+    names = F.transform("tokens", lambda t: t["category"])
+    firsts = F.filter("tokens", lambda t, i: F.array_position(names, t["category"]) == i + 1)
+    every_row = F.array(F.struct(F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("value")))
+    outcomes = rows.select("label", T.token_outcomes(F.col("body")).alias("tokens")).select(
+        "label", F.explode(F.concat(every_row, firsts)).alias("t"))
+    path = scratch_dir(spark, "outcomes")
+    S.write_table(outcomes.groupBy("t.category", "t.value").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("label").cast("bigint")).alias("clicks")), path)
+    counted = spark.read.parquet(path)
+    total = counted.where(F.col("category").isNull()).collect()
+    n, clicks = (total[0]["rows"], total[0]["clicks"]) if total else (0, 0)
+
+    def told(shown, clicked):
+        """Sum of p(v,y) * ln(p(v,y) / (p(v) * p(y))) over both labels y of one outcome v."""
+        def term(joint, with_label):
+            share = joint.cast("double") * n / (shown.cast("double") * F.lit(float(with_label)))
+            return F.when(joint > 0, joint / F.lit(float(n)) * F.log(share)).otherwise(0.0)
+        return term(clicked, clicks) + term(shown - clicked, n - clicks)
+
+    kept = F.col("rows") > threshold
+    per = counted.where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.sum("rows").alias("holding_rows"), F.count(F.lit(1)).alias("distinct_values"),
+        F.sum(kept.cast("bigint")).alias("kept_values"),
+        F.sum(F.when(kept, told(F.col("rows"), F.col("clicks"))).otherwise(0.0)).alias("_told"),
+        (F.lit(n) - F.sum(F.when(kept, F.col("rows")).otherwise(0))).alias("_none"),
+        (F.lit(clicks) - F.sum(F.when(kept, F.col("clicks")).otherwise(0))).alias("_none_clicks"),
+    )
+    none = F.when(F.col("_none") > 0, told(F.col("_none"), F.col("_none_clicks"))).otherwise(0.0)
+    k = F.col("kept_values") + (F.col("_none") > 0).cast("int")
+    found = per.withColumn("information", F.when(k == 1, 0.0).otherwise(F.col("_told") + none))
+    return found.select("category", "holding_rows", "distinct_values", "kept_values", "information",
+                        (F.col("information") - (k - 1) / F.lit(2.0 * n)).alias("excess_information"))

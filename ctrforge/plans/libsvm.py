@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrforge.operators import encoding as E
+from ctrforge.operators import vocabulary as V
 from ctrforge.session import read_table
 from ctrforge.sources import libsvm as LS
 from ctrforge.sources import logs as L
@@ -95,3 +97,18 @@ def densify_vectors(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
     width = rows.select("size").limit(1).collect()
     size = int(width[0]["size"]) if width else 0
     return rows.select("example_id", "label", LS.dense_array(F.col("indices"), F.col("values"), size).alias("features"))
+
+
+def decode_saved_dataset(spark: SparkSession, vocabulary: str, examples: str) -> DataFrame:
+    """Saved LibSVM text with the names of its features.
+
+    ``vocabulary`` is a text folder of ``feature TAB id TAB support`` lines;
+    ``examples`` holds text folders ``split=train`` and ``split=test``.  An
+    unreadable line, or an id that the vocabulary lacks, fails the job.
+    """
+    names = V.read_vocabulary_lines(spark.read.option("lineSep", "\n").text(vocabulary), "double")
+    lines = spark.read.schema("line string, split string").option("lineSep", "\n").text(examples)
+    parsed = LS.parse_lines(lines)
+    readable = F.when(F.col("reject").isNull(), F.col("label").cast("int")).otherwise(
+        F.raise_error(F.concat("reject", F.lit(": "), "line")).cast("int"))
+    return E.decode(parsed.select("split", readable.alias("label"), "ids", "vals"), names)

@@ -12,13 +12,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window as W
 
 from ctrforge.functions import tokens as T
 from ctrforge.operators import parsing as P
 from ctrforge.operators import reports as R
 from ctrforge.session import read_table
+from ctrforge.sources import day_directories as DD
 from ctrforge.sources import logs as L
 from ctrforge.sources import sinks as S
+from ctrforge.sources.day_tables import DayTables
 
 # Longest stretch of committed days in the log span, the default scan range.
 DEFAULT_SCAN_START = "2024-03-04"
@@ -127,10 +130,6 @@ def rolling_window_split(
     return split.select("log_id", "dt", "split", "line")
 
 
-INGEST_SCHEMA = "log_id bigint, label int, ts timestamp_ntz, body string, dt date"
-MANIFEST_SCHEMA = "dt date, loaded_at timestamp"
-
-
 def ingest_committed_days(
     spark: SparkSession,
     tables: str,
@@ -140,36 +139,56 @@ def ingest_committed_days(
 ) -> DataFrame:
     """Load every committed day into a parsed impressions table, once.
 
-    The target is partitioned by ``dt`` and written with dynamic partition
-    overwrite, so loading a day again replaces its rows.  A manifest records
-    loaded days after each batch commits; a rerun loads only committed days
-    missing from it (plus ``reload_days``).  ``stop_after_batches`` stops early,
-    as an interrupted run would.  Error rows go to a quarantine table.
+    A rerun loads only days that are missing, whose commit marker was written
+    again, or that ``reload_days`` names; a reloaded day replaces its earlier
+    rows.  Error rows go to a quarantine table.  ``stop_after_batches`` ends
+    after that many batches of ``batch_days`` days.
+    """
+    target = DayTables(spark, S.job_dir(spark, "ingest_committed_days", tables))
+    markers = L.commit_markers(_log_days(spark, tables))
+    again = {L.as_date(d) for d in reload_days or []} & set(markers)
+    todo = sorted(set(target.missing(markers)) | again)
+    batches = [todo[i : i + batch_days] for i in range(0, len(todo), batch_days)]
+    for days in batches[:stop_after_batches]:
+        parsed = P.parse_impressions(_logs(spark, tables).where(F.col("dt").isin(days)))
+        good = parsed.where(F.col("error").isNull()).select("log_id", "label", "ts", "body", "dt")
+        bad = parsed.where(F.col("error").isNotNull()).select("log_id", "line", "error", "dt")
+        target.load({"impressions": good, "quarantine": bad}, {d: markers[d] for d in days})
+    rows = target.read("impressions", "log_id bigint, label int, ts timestamp_ntz, body string", markers)
+    return rows.select("log_id", "dt", "label", "ts", "body")
+
+
+def import_day_directories(spark: SparkSession, directory: str) -> DataFrame:
+    """Load text log lines from ``directory/yyyy/MM/dd`` into a table, committed days only.
+
+    A day is committed when its directory holds ``_SUCCESS``.  A rerun loads new
+    days and those whose marker was written again.
+    """
+    target = DayTables(spark, S.job_dir(spark, "import_day_directories", directory))
+    markers = DD.committed_directories(spark, directory)
+    todo = target.missing(markers)
+    if todo:
+        target.load({"lines": DD.day_lines(spark, directory, todo)}, {d: markers[d] for d in todo})
+    return target.read("lines", "line string", markers).select("dt", "line")
+
+
+def user_ctr_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each user's clicks and click rate over the 7 and 30 days before every day they are active on.
+
+    Rows are counted per user and day first, so the window sees a user's days,
+    however many impressions they have.
     """
-    root = S.job_dir(spark, "ingest_committed_days", tables)
-    target, quarantine, manifest = f"{root}/impressions", f"{root}/quarantine", f"{root}/manifest"
-    committed = sorted(r["dt"] for r in L.committed_days(_log_days(spark, tables)).collect())
-    loaded = {r["dt"] for r in S.read_if_exists(spark, manifest, MANIFEST_SCHEMA).collect()}
-    reload = {L.as_date(d) for d in (reload_days or [])}
-    todo = [d for d in committed if d not in loaded or d in reload]
-    logs = _logs(spark, tables)
-    for i in range(0, len(todo), batch_days):
-        if stop_after_batches is not None and i // batch_days >= stop_after_batches:
-            break
-        days = todo[i : i + batch_days]
-        parsed = P.parse_impressions(logs.where(F.col("dt").isin(days)))
-        S.write_table(
-            parsed.where(F.col("error").isNull()).select("log_id", "label", "ts", "body", "dt"),
-            target,
-            ["dt"],
-        )
-        S.write_table(
-            parsed.where(F.col("error").isNotNull()).select("log_id", "line", "error", "dt"),
-            quarantine,
-            ["dt"],
-        )
-        stamp = spark.createDataFrame([(d,) for d in days], "dt date").withColumn(
-            "loaded_at", F.current_timestamp()
-        )
-        S.append_table(stamp, manifest)
-    return S.read_if_exists(spark, target, INGEST_SCHEMA).select("log_id", "dt", "label", "ts", "body")
+    committed = L.committed_days(_log_days(spark, tables)).distinct()
+    logs = _logs(spark, tables).join(committed, "dt", "left_semi")
+    rows = P.extract_categorical(P.good_impressions(logs), ["uid"])
+    known = rows.select("dt", "label", P.first_value(F.col("features"), "uid").alias("uid")).where(F.col("uid") != T.NO_VALUE)
+    daily = known.groupBy("uid", "dt").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(F.col("label").cast("bigint")).alias("_clicks"))
+    day = F.datediff("dt", F.lit("1970-01-01").cast("date"))
+    columns = []
+    for n in (7, 30):
+        before = W.partitionBy("uid").orderBy(day).rangeBetween(-n, -1)
+        shown, clicked = (F.coalesce(F.sum(c).over(before), F.lit(0)) for c in ("_rows", "_clicks"))
+        columns += [shown.alias(f"impressions_{n}d"), clicked.alias(f"clicks_{n}d"),
+                    F.when(shown > 0, clicked / shown).alias(f"ctr_{n}d")]
+    return daily.select("uid", "dt", *columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ctrforge.functions.stats import md5_uniform
 from ctrforge.operators import boosting as B
-from ctrforge.operators import vocabulary as V
+from ctrforge.operators.ranking import dense_ids
 from ctrforge.session import read_table
 from ctrforge.sources import sinks as S
 from ctrforge.sources.models import save_ensemble
@@ -64,7 +64,7 @@ def assemble_feature_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def class_indices(rows: DataFrame) -> DataFrame:
     """``class, class_index, rows``: classes by descending count, ties by name bytes, from 0."""
     counts = rows.groupBy("class").agg(F.count(F.lit(1)).alias("rows"))
-    ranked = V.dense_ids(counts, "rows", [F.col("class").cast("binary").asc()], "rank")
+    ranked = dense_ids(counts, "rows", [F.col("class").cast("binary").asc()], "rank")
     return ranked.select("class", (F.col("rank") - 1).cast("double").alias("class_index"), "rows")
 
 

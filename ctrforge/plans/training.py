@@ -8,21 +8,27 @@ test AUC metric and save the model so it can be reloaded.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ctrforge.functions import tokens as T
 from ctrforge.operators import boosting as B
+from ctrforge.operators import encoding as E
 from ctrforge.operators import evaluation as EV
 from ctrforge.plans import datasets as D
-from ctrforge.session import read_table, scratch_dir
+from ctrforge.session import read_table
+from ctrforge.sources import libsvm as LS
 from ctrforge.sources import logs as L
 from ctrforge.sources import predictions as PR
 from ctrforge.sources import sinks as S
 from ctrforge.sources.models import load_ensemble, save_ensemble
 
 DEFAULT_RUN_DATE = D.DEFAULT_RUN_DATE
+SAVED_RUN_SCHEMA = "run_date date, run_key string, train_rows bigint, test_rows bigint, test_clicks bigint, auc double"
+RUN_SCHEMA = "run_date date, run_key string, train_rows bigint, test_rows bigint, auc double"
 
 
 def booster_setting(spark: SparkSession, tables: str, setting_id: int = 1, seed: int = 1) -> B.BoosterParams:
@@ -56,28 +62,26 @@ def scored_test(ens: B.Ensemble, ds: D.Dataset) -> DataFrame:
     ).withColumn("prediction", F.when(F.col("p1") > 0.5, 1.0).otherwise(0.0))
 
 
-def evaluate_run(spark: SparkSession, tables: str, ds: D.Dataset, run_date, params: B.BoosterParams,
-                 ens: B.Ensemble, job: str = "train_and_evaluate") -> DataFrame:
+def run_folder(ds: D.Dataset, params: B.BoosterParams) -> str:
+    """Folder of all runs over one dataset with the same parameters."""
+    return f"{ds.root}/runs/{params.run_key}/{D.short_key(params)}"
+
+
+def evaluate_run(spark: SparkSession, ds: D.Dataset, run_date, params: B.BoosterParams, ens: B.Ensemble) -> DataFrame:
     """Write predictions, the AUC metric and the model of one run; return its metrics row."""
-    day = L.as_date(run_date)
-    run_key = params.run_key
-    root = S.job_dir(spark, job, tables, day.isoformat(), run_key)
-    scored = scored_test(ens, ds)
-    S.write_table(scored, f"{root}/scored")
+    root = S.new_attempt(run_folder(ds, params))
+    S.write_table(scored_test(ens, ds), f"{root}/scored")
     scored = spark.read.parquet(f"{root}/scored")
     S.write_text(scored.select(PR.prediction_line(F.col("label"), F.col("p0"), F.col("p1")).alias("value")), f"{root}/predictions")
-    auc = EV.roc_auc(scored, (), "label", "p1").collect()[0]["auc"]
-    counts = ds.rows.groupBy().agg(
-        F.sum(F.when(F.col("split") == "train", 1).otherwise(0)).cast("bigint").alias("train_rows"),
-        F.sum(F.when(F.col("split") == "test", 1).otherwise(0)).cast("bigint").alias("test_rows"),
-    ).collect()[0]
+    auc = EV.roc_auc(scored, (), "label", "p1").collect()
+    counts = {r["split"]: r["count"] for r in ds.rows.groupBy("split").count().collect()}
     metrics = spark.createDataFrame(
-        [(day, run_key, counts["train_rows"], counts["test_rows"], auc)],
-        "run_date date, run_key string, train_rows bigint, test_rows bigint, auc double",
+        [(L.as_date(run_date), params.run_key, counts.get("train", 0), counts.get("test", 0), auc[0]["auc"] if auc else None)],
+        RUN_SCHEMA,
     )
-    S.write_table(metrics, f"{root}/metrics")
     S.write_text(metrics.select(PR.metric_line("test eval", F.col("auc")).alias("value")), f"{root}/metric_line")
     save_ensemble(spark, ens, f"{root}/model")
+    S.write_table(metrics, f"{root}/metrics")
     return spark.read.parquet(f"{root}/metrics")
 
 
@@ -86,7 +90,7 @@ def train_binary_booster(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_
     ds = D.mixed_dataset(spark, tables, run_date)
     params = booster_setting(spark, tables, setting_id)
     ens = fit_dataset(spark, ds, params)
-    root = S.job_dir(spark, "train_binary_booster", tables, L.as_date(run_date).isoformat(), params.run_key)
+    root = S.new_attempt(f"{ds.root}/models/{params.run_key}")
     save_ensemble(spark, ens, f"{root}/model")
     return load_ensemble(spark, f"{root}/model").node_table(spark).drop("class")
 
@@ -105,7 +109,7 @@ def train_and_evaluate(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DA
     ds = D.mixed_dataset(spark, tables, run_date, train_days)
     params = booster_setting(spark, tables, setting_id)
     ens = fit_dataset(spark, ds, params)
-    return evaluate_run(spark, tables, ds, run_date, params, ens)
+    return evaluate_run(spark, ds, run_date, params, ens)
 
 
 def ctr_auc_slice(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 29,
@@ -114,7 +118,7 @@ def ctr_auc_slice(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, t
     ds = D.mixed_dataset(spark, tables, run_date, train_days)
     params = booster_setting(spark, tables, setting_id)
     ens = fit_dataset(spark, ds, params)
-    m = evaluate_run(spark, tables, ds, run_date, params, ens, job="ctr_auc_slice")
+    m = evaluate_run(spark, ds, run_date, params, ens)
     size = ds.vocabulary.count()
     return m.select("run_date", "train_rows", "test_rows", F.lit(size).cast("bigint").alias("vocabulary_size"), "auc")
 
@@ -131,7 +135,7 @@ def booster_parameter_sweep(spark: SparkSession, tables: str, run_date=DEFAULT_R
     models = B.fit_all(B.training_rows(ds.train), [B.Fit(p) for p in params])
 
     def evaluate(setting: int, p: B.BoosterParams, ens: B.Ensemble) -> DataFrame:
-        return evaluate_run(spark, tables, ds, run_date, p, ens, job="booster_parameter_sweep").withColumn(
+        return evaluate_run(spark, ds, run_date, p, ens).withColumn(
             "setting_id", F.lit(setting).cast("bigint"))
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -162,29 +166,73 @@ def weighted_booster_training(spark: SparkSession, tables: str, run_date=DEFAULT
     )
 
 
-def resume_training_from_checkpoint(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
-                                    setting_id: int = 1, stop_after: int = 3, interval: int = 2) -> DataFrame:
-    """Train with a model checkpoint every ``interval`` trees, stop, resume, and score the test day.
+def fit_resumably(spark: SparkSession, ds: D.Dataset, params: B.BoosterParams, stop_after: int | None = None) -> B.Ensemble:
+    """Train with saved checkpoints, starting from the last one that an earlier run left.
 
-    The first run stops after ``stop_after`` trees; the second starts from the
-    last saved checkpoint, recomputing margins from its trees, and finishes.
+    Checkpoints belong to one dataset and one set of parameters, so a new
+    application finds those of a stopped one.
     """
-    ds = D.mixed_dataset(spark, tables, run_date)
-    params = booster_setting(spark, tables, setting_id)
-    params.checkpoint_interval = interval
-    root = scratch_dir(spark, "booster_checkpoints")
-    saved: list[str] = []
+    folder = f"{run_folder(ds, params)}/checkpoints"
 
     def keep(models: list[B.Ensemble]) -> None:
-        ens = models[0]
-        path = f"{root}/trees_{ens.num_trees:05d}"
-        save_ensemble(spark, ens, path)
-        saved.append(path)
+        save_ensemble(spark, models[0], f"{folder}/trees-{models[0].num_trees:05d}")
 
-    fit_dataset(spark, ds, params, stop_after=stop_after, on_checkpoint=keep)
+    saved = S.finished(spark, folder, "nodes")
     start = load_ensemble(spark, saved[-1]) if saved else None
-    ens = fit_dataset(spark, ds, params, start=start, on_checkpoint=keep)
-    return scored_test(ens, ds).select("log_id", "p1")
+    return fit_dataset(spark, ds, params, start=start, stop_after=stop_after, on_checkpoint=keep)
+
+
+def resume_training_from_checkpoint(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
+                                    setting_id: int = 1, interval: int = 2) -> DataFrame:
+    """Score the test day with a model whose training is saved every ``interval`` trees and resumes after a stop."""
+    ds = D.mixed_dataset(spark, tables, run_date)
+    params = replace(booster_setting(spark, tables, setting_id), checkpoint_interval=interval)
+    return scored_test(fit_resumably(spark, ds, params), ds).select("log_id", "p1")
+
+
+def model_ageing_report(spark: SparkSession, tables: str, run_date="2024-04-08", setting_id: int = 1) -> DataFrame:
+    """AUC of one run date's model on that day and on every later committed day."""
+    ds = D.mixed_dataset(spark, tables, run_date)
+    ens = fit_dataset(spark, ds, booster_setting(spark, tables, setting_id))
+    first = L.as_date(run_date)
+    markers = L.commit_markers(read_table(spark, tables, "log_days").where(F.col("dt") >= F.lit(first)))
+    days = D.featured_days(spark, tables, markers, "mixed", T.DEFAULT_ALLOWED).where(F.col("error").isNull())
+    scored = B.score(ens, E.encode(days.select("dt", "label", "features"), ds.vocabulary))
+    auc = EV.roc_auc(scored.select("dt", "label", F.element_at("probability", 2).alias("p1")), ["dt"], "label", "p1")
+    return auc.select("dt", F.datediff("dt", F.lit(first)).alias("age_days"),
+                      (F.col("positives") + F.col("negatives")).alias("rows"), F.col("positives").alias("clicks"), "auc")
+
+
+def train_from_saved_dataset(spark: SparkSession, folder: str, params: B.BoosterParams) -> DataFrame:
+    """Train on saved LibSVM text, score its test part, and save predictions and AUC for every run date.
+
+    ``folder`` holds text folders ``run_date=<date>/split=train`` and ``split=test``.
+    Lines that the format does not allow are left out.
+    """
+    lines = spark.read.schema("line string, run_date date, split string").text(folder)
+    dates = sorted(r["run_date"] for r in lines.select("run_date").distinct().collect())
+    root = S.new_attempt(S.job_dir(spark, "train_from_saved_dataset", folder, params.run_key))
+    for day in dates:
+        parsed = LS.parse_lines(lines.where(F.col("run_date") == F.lit(day)))
+        readable = parsed.where(F.col("reject").isNull()).select(
+            "split", F.monotonically_increasing_id().alias("log_id"), (F.col("label") > 0).cast("int").alias("label"), "ids", "vals")
+        out = f"{root}/run_date={day.isoformat()}"
+        S.write_table(readable, f"{out}/rows")
+        rows = spark.read.parquet(f"{out}/rows").withColumnsRenamed({"ids": "indices", "vals": "values"})
+        train, test = (rows.where(F.col("split") == split) for split in ("train", "test"))
+        n = {r["split"]: r["count"] for r in rows.groupBy("split").count().collect()}
+        auc = None
+        if n.get("train"):
+            scored = B.score(B.fit(B.training_rows(train), params), test)
+            p0, p1 = F.element_at("probability", 1), F.element_at("probability", 2)
+            S.write_text(scored.select(PR.prediction_line(F.col("label"), p0, p1).alias("value")), f"{out}/predictions")
+            saved = PR.parse_prediction_lines(spark.read.text(f"{out}/predictions"), "value")
+            auc = next((r["auc"] for r in EV.roc_auc(saved).collect()), None)
+        clicks = test.where(F.col("label") == 1).count()
+        metrics = spark.createDataFrame(
+            [(day, params.run_key, n.get("train", 0), n.get("test", 0), clicks, auc)], SAVED_RUN_SCHEMA)
+        S.append_table(metrics, f"{root}/metrics")
+    return S.read_if_exists(spark, f"{root}/metrics", SAVED_RUN_SCHEMA)
 
 
 # ------------------------------------------------------------------ exact stumps at margin 0 and after

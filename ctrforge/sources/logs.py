@@ -67,29 +67,27 @@ def committed_days(log_days: DataFrame) -> DataFrame:
     return log_days.where(F.col("marker_written_at").isNotNull()).select("dt")
 
 
+def commit_markers(log_days: DataFrame, days: list[dt_.date] | None = None) -> dict[dt_.date, str]:
+    """When the marker of each committed day was written; one entry per day."""
+    found = log_days.where(F.col("marker_written_at").isNotNull())
+    if days is not None:
+        found = found.where(F.col("dt").isin(days))
+    latest = found.groupBy("dt").agg(F.max("marker_written_at").cast("string").alias("marker"))
+    return {r["dt"]: r["marker"] for r in latest.collect()}
+
+
 def missing_days(log_days: DataFrame, days: list[dt_.date]) -> list[dt_.date]:
-    """The requested days that are not committed.
+    """The requested days that are not committed."""
+    return sorted(set(days) - set(commit_markers(log_days, days)))
 
-    Only the requested days' rows of ``log_days`` are read: the result is
-    bounded by the length of the range.
-    """
-    if not days:
-        return []
-    wanted = set(days)
-    got = {
-        r["dt"]
-        for r in committed_days(log_days)
-        .where(F.col("dt").between(F.lit(min(days)), F.lit(max(days))))
-        .distinct()
-        .collect()
-    }
-    return sorted(wanted - got)
-
-
-def require_committed(log_days: DataFrame, days: list[dt_.date], what: str = "range") -> None:
-    missing = missing_days(log_days, days)
+
+def require_committed(log_days: DataFrame, days: list[dt_.date], what: str = "range") -> dict[dt_.date, str]:
+    """The markers of ``days``; raises :class:`UncommittedDaysError` if one has none."""
+    markers = commit_markers(log_days, days)
+    missing = sorted(set(days) - set(markers))
     if missing:
         raise UncommittedDaysError(missing, what)
+    return markers
 
 
 def scan_daily_logs(logs: DataFrame, log_days: DataFrame, start, end) -> DataFrame:

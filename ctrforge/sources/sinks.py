@@ -8,6 +8,7 @@ overwrite only the days (or run dates) present in the new data.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +47,20 @@ def write_text(lines: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.text(path)
 
 
+def new_attempt(root: str) -> str:
+    """A folder of its own below ``root`` for one run's output."""
+    return f"{root}/attempt-{uuid.uuid4().hex}"
+
+
+def finished(spark: SparkSession, root: str, last: str) -> list[str]:
+    """Folders below ``root``, by name, whose table ``last`` was written to its end."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*/{last}/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(str(f.getPath().toString()) for f in fs.globStatus(pattern) or [])
+    return [name.removesuffix(f"/{last}/_SUCCESS") for name in names]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -84,16 +84,7 @@ def stream_daily_feature_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per-day feature counts kept current as lines stream in, for every day present."""
     root = S.job_dir(spark, "stream_daily_feature_counts", tables)
     featured = P.extract_categorical(P.good_impressions(log_stream(spark, tables)))
-    per_row = featured.select(
-        "dt", "label",
-        F.explode(F.transform(F.array_distinct("features"),
-                              lambda f: F.struct(f.alias("feature"), F.size(F.filter("features", lambda g: g == f)).alias("n")))).alias("f"),
-    )
-    counts = per_row.groupBy("dt", F.col("f.feature").alias("feature")).agg(
-        F.sum(F.col("f.n")).cast("bigint").alias("occurrences"),
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("bigint").alias("clicks"),
-    )
+    counts = per_day_feature_counts(featured)
     _upsert_stream(spark, counts, root)
     schema = "dt date, feature string, occurrences bigint, rows bigint, clicks bigint"
     return latest(spark, root, ["dt", "feature"], schema).select("dt", "feature", "occurrences", "rows", "clicks")
@@ -114,9 +105,3 @@ def stream_event_day_ctr(spark: SparkSession, tables: str) -> DataFrame:
     _upsert_stream(spark, counts, root)
     schema = "event_day date, impressions bigint, clicks bigint, late_rows bigint"
     return latest(spark, root, ["event_day"], schema).select("event_day", "impressions", "clicks", "late_rows")
-
-
-__all__ = [
-    "log_stream", "parse_stream", "stream_parse_impressions", "stream_daily_feature_counts",
-    "stream_event_day_ctr", "per_day_feature_counts",
-]
