@@ -1,8 +1,8 @@
-"""Writers shared by the jobs: Parquet tables, text folders and day-partitioned tables.
+"""Writers shared by the jobs: Parquet tables and text folders.
 
-Replacing output always goes through Spark's own overwrite modes, so a rerun
-replaces exactly what it writes: a whole folder, or with dynamic partition
-overwrite only the days (or run dates) present in the new data.
+A job whose result is read lazily writes to an attempt folder of its own, so a
+later or concurrent run never takes files away from it.  An attempt counts as
+finished when its last table is.
 """
 
 from __future__ import annotations
@@ -28,11 +28,8 @@ def job_dir(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path``; with ``partition_by``, only the partitions written."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+    """Replace the table at ``path``."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by or []).parquet(path)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -41,10 +38,7 @@ def append_table(df: DataFrame, path: str) -> None:
 
 def write_text(lines: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a text folder; ``lines`` has one string column plus partition columns."""
-    writer = lines.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.text(path)
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by or []).text(path)
 
 
 def new_attempt(root: str) -> str:
