@@ -1,10 +1,13 @@
 """Packing of documents into training windows with their lexical neighbours.
 
-Documents are spread over tasks so that those with a rare token pair in common
-tend to meet.  Each task builds BM25 inverted indexes over thousands of
-documents at a time.  A seed document asks its index for unused neighbours,
-which fill its window; the last one is cut where the window is full and the
-rest of it stays available.  Document frequencies come from all documents.
+A window begins with a seed document and is filled with the unused documents
+that score best for it under BM25, all tokens of the seed being the query and
+all unused documents of the corpus the index.  The index is sharded over the
+tasks.  Each round looks up all windows that have room in every shard and merges
+what the shards found.  A document named by several windows goes to the one that
+ranks it highest, and windows with room left ask again in the next round.  What
+remains in the end fits one index and is packed there.  Only tokens of the
+vocabulary and places of pieces are moved between rounds, never texts.
 """
 
 from __future__ import annotations
@@ -15,179 +18,287 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrforge.llm.bpe import vocabulary, word_encoder
 from ctrforge.llm.scratch import Scratch
 
 WINDOW_TOKENS, END_ID = 4096, 2
-#: Documents and tokens in one index, query tokens of a seed, neighbours asked for at a time.
-INDEX_DOCS, INDEX_TOKENS, QUERY_TOKENS, NEIGHBOURS = 4096, 2_000_000, 24, 16
+#: Unused tokens that are left to one last index.
+LAST_TOKENS = 2_000_000
+#: Neighbours that all windows of one lookup name in a shard.
+LOOKUP_NAMES = 1 << 20
+#: Tokens of an index that are held for all its documents, as most documents have them.
+DENSE_TOKENS = 512
+#: Scores this close count as equal, so that the windows of many near copies do not all name the same few.
+SAME_SCORE = 0.03
 K1, B = 1.2, 0.75
 
-
-def _route(ids: np.ndarray) -> int:
-    """The smallest hash of two neighbouring tokens; texts with much in common often share it."""
-    pairs = ids[:-1].astype("u4") << np.uint32(16) | ids[1:]
-    return int((pairs * np.uint32(0x9E3779B1) ^ (pairs >> np.uint32(15))).min()) if len(pairs) else 0
+PIECE = "row long, left long, length long, sequence_id long, offset long"
 
 
 def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(doc_id, ids, route) of every row; ids are unsigned 16-bit and end with ``END_ID``."""
+    """(row, doc_id, ids) of every row; ids are unsigned 16-bit and end with ``END_ID``."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = word_encoder(tokenizer), array("H", [END_ID]).tobytes()
+        encoder, end, row = word_encoder(tokenizer), array("H", [END_ID]).tobytes(), TaskContext.get().partitionId() << 28
         for part in parts:
             for at in range(0, part.num_rows, 500):
                 rows = part.slice(at, 500)
                 ids = [i + end for i in encoder.encode(rows.column(1).to_pylist())]
-                routes = [_route(np.frombuffer(i, "u2")) for i in ids]
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary()), pa.array(routes, pa.int64())], names=["doc_id", "ids", "route"])
+                numbers = pa.array(range(row, row + len(ids)), pa.int64())
+                row += len(ids)
+                yield pa.RecordBatch.from_arrays([numbers, rows.column(0), pa.array(ids, pa.binary())], names=["row", "doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary, route long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "row long, doc_id long, ids binary")
 
 
 def token_statistics(tokens: DataFrame, size: int) -> tuple[np.ndarray, float]:
-    """How many documents hold each token, and the mean number of tokens of a document."""
+    """The BM25 weight of each token, and the mean number of tokens of a document."""
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(size + 2, dtype="i8")
         for part in parts:
-            for ids in part.column(0):
-                ids = np.sort(np.frombuffer(ids.as_buffer(), "u2"), kind="stable")
-                found[ids[np.r_[True, ids[1:] != ids[:-1]]]] += 1
-                found[size:] += 1, len(ids)
+            for terms in part.column(0):
+                held, times = _terms(terms.as_py())
+                found[held] += 1
+                found[size:] += 1, times.sum(dtype="i8")
         held = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], names=["token", "n"])
 
     counts = np.zeros(size + 2, dtype="f8")
-    for row in tokens.select("ids").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
+    for row in tokens.select("terms").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
         counts[row.token] = row.n  # one row for each token of the vocabulary at most
     docs, total = max(counts[size], 1), counts[size + 1]
-    return np.log1p((docs - counts[:size] + 0.5) / (counts[:size] + 0.5)), total / docs
-
-
-class Packer:
-    """Fills windows from documents that it is given in turn."""
-
-    def __init__(self, weight: np.ndarray, mean: float, window: int):
-        self.weight, self.mean, self.window = weight, mean, window
-        self.pool: list[tuple[int | None, np.ndarray, int]] = []  # doc_id, all its ids, ids already used
-        self.tokens = 0
-
-    def add(self, doc: int | None, ids: np.ndarray) -> list[list[tuple]]:
-        """Take a document; return the windows that can be filled without others."""
-        whole = len(ids) // self.window * self.window
-        if len(ids) > whole:
-            self.pool.append((doc, ids, whole))
-            self.tokens += len(ids) - whole
-        return [[(doc, ids, at, self.window)] for at in range(0, whole, self.window)]
-
-    def full(self) -> bool:
-        return len(self.pool) >= INDEX_DOCS or self.tokens >= INDEX_TOKENS
-
-    def pack(self, last: bool) -> Iterator[list[tuple]]:
-        """Windows of (doc_id, ids, start, length); unless ``last``, an unfilled one goes back to the pool."""
-        pool, n = self.pool, len(self.pool)
-        self.pool, self.tokens = [], 0
-        if not n:
-            return
-        at, left = [p[2] for p in pool], np.array([len(p[1]) - p[2] for p in pool])
-        keys = np.concatenate([p[1][p[2] :].astype("u8") * np.uint64(n) + np.uint64(i) for i, p in enumerate(pool)])
-        keys, times = np.unique(keys, return_counts=True)
-        tokens, docs = (keys // np.uint64(n)).astype("i8"), (keys % np.uint64(n)).astype("i8")
-        scores = self.weight[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * left[docs] / self.mean))
-        begin = np.searchsorted(tokens, np.arange(len(self.weight) + 1))
-        by_doc = np.argsort(docs, kind="stable")
-        own = np.searchsorted(docs[by_doc], np.arange(n + 1))
-        free = np.ones(n, dtype=bool)
-
-        for seed in range(n):
-            if not free[seed]:
-                continue
-            free[seed] = False
-            pieces, room = [(seed, left[seed])], self.window - left[seed]
-            mine = by_doc[own[seed] : own[seed + 1]]
-            if len(mine) > QUERY_TOKENS:
-                mine = mine[np.argpartition(scores[mine], -QUERY_TOKENS)[-QUERY_TOKENS:]]
-            total = np.zeros(n)
-            for token in tokens[mine].tolist():
-                total[docs[begin[token] : begin[token + 1]]] += scores[begin[token] : begin[token + 1]]
-            total[~free] = -1
-            while room:
-                k = min(NEIGHBOURS, n)
-                near = np.argpartition(total, -k)[-k:] if k < n else np.arange(n)
-                near = near[np.argsort(-total[near], kind="stable")]
-                near = near[total[near] >= 0]
-                if not len(near):
-                    break
-                for doc in near.tolist():
-                    if left[doc] <= room:
-                        pieces.append((doc, left[doc]))
-                        room -= left[doc]
-                        free[doc], total[doc] = False, -1
-                rest = near[free[near]]
-                if room and len(rest):  # the nearest that is too long is cut
-                    pieces.append((int(rest[0]), room))
-                    room = 0
-            if room and not last:
-                for doc, _ in pieces:
-                    self.pool.append((pool[doc][0], pool[doc][1], at[doc]))
-                    self.tokens += int(left[doc])
-                return
-            window = []
-            for doc, length in pieces:
-                window.append((pool[doc][0], pool[doc][1], at[doc], int(length)))
-                at[doc] += int(length)
-                left[doc] -= length
-            yield window
-
-
-def packed_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS) -> DataFrame:
+    return np.log1p((docs - counts[:size] + 0.5) / (counts[:size] + 0.5)), max(total / docs, 1)
+
+
+def with_terms(tokens: DataFrame, window: int) -> DataFrame:
+    """(row, left, terms): tokens beyond the document's own full windows, and its distinct tokens with their counts."""
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            left, terms = [], []
+            for ids in part.column(1):
+                ids = np.frombuffer(ids.as_buffer(), "u2")
+                held, times = np.unique(ids, return_counts=True)
+                left.append(len(ids) % window)
+                terms.append(np.concatenate([held.astype("<u4"), times.astype("<u4")]).tobytes())
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(left, pa.int64()), pa.array(terms, pa.binary())], names=["row", "left", "terms"])
+
+    return tokens.select("row", "ids").mapInArrow(run, "row long, left long, terms binary")
+
+
+def _terms(terms: bytes) -> tuple[np.ndarray, np.ndarray]:
+    held, times = np.frombuffer(terms, "<u4").reshape(2, -1)
+    return held, times
+
+
+class Index:
+    """BM25 scores of some documents for any query."""
+
+    def __init__(self, terms: list[bytes], weight: np.ndarray, mean: float):
+        pairs, n = [_terms(t) for t in terms], len(terms)
+        tokens, times = (np.concatenate(p) for p in zip(*pairs))
+        docs = np.repeat(np.arange(n), [len(p[0]) for p in pairs])
+        size = np.array([p[1].sum(dtype="i8") for p in pairs])
+        scores = (weight[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * size[docs] / mean))).astype("f4")
+        often = np.bincount(tokens, minlength=len(weight))
+        dense = np.argsort(-often, kind="stable")[:DENSE_TOKENS]
+        self.place = np.full(len(weight), -1)
+        self.place[dense] = np.arange(len(dense))
+        self.dense = np.zeros((len(dense), n), dtype="f4")
+        at = self.place[tokens]
+        self.dense[at[at >= 0], docs[at >= 0]] = scores[at >= 0]
+        tokens, self.docs, self.scores = tokens[at < 0], docs[at < 0], scores[at < 0]
+        order = np.argsort(tokens, kind="stable")
+        self.docs, self.scores = self.docs[order], self.scores[order]
+        self.begin = np.searchsorted(tokens[order], np.arange(len(weight) + 1))
+
+    def find(self, queries: list[bytes]) -> np.ndarray:
+        """One row of scores for each query, one column for each document."""
+        held = [_terms(q)[0] for q in queries]
+        asked = np.zeros((len(held), len(self.dense)), dtype="f4")
+        for row, tokens in zip(asked, held):
+            at = self.place[tokens]
+            row[at[at >= 0]] = 1
+        found = asked @ self.dense
+        for row, tokens in zip(found, held):
+            tokens = tokens[self.place[tokens] < 0]
+            begin, end = self.begin[tokens], self.begin[tokens + 1]
+            for a, b in zip(begin[end > begin].tolist(), end[end > begin].tolist()):
+                row[self.docs[a:b]] += self.scores[a:b]
+        return found
+
+
+def _lookup(free: DataFrame, seeds: list, names: int, statistics) -> DataFrame:
+    """(seed, row, left, score): the best ``names`` documents of each shard for every seed."""
+    shared = free.sparkSession.sparkContext.broadcast([(s.row, bytes(s.terms)) for s in seeds])
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seeds, best = shared.value, None
+        shift = np.random.default_rng(7).random(1 << 16, dtype="f4") * np.float32(SAME_SCORE) + 1
+        for part in parts:
+            for first in range(0, part.num_rows, 1 << 14):
+                docs = part.slice(first, 1 << 14)
+                rows, left, n = docs.column(0).to_numpy(), docs.column(1).to_numpy(), docs.num_rows
+                index, k = Index(docs.column(2).to_pylist(), *statistics.value), min(names, docs.num_rows)
+                new = np.empty((3, len(seeds), k), dtype="f8")
+                for at in range(0, len(seeds), 256):
+                    found = index.find([s[1] for s in seeds[at : at + 256]])
+                    for line, (seed, _) in zip(found, seeds[at : at + 256]):
+                        begin = seed * 40503 % (len(shift) - n)
+                        line *= shift[begin : begin + n]
+                    top = np.argpartition(found, n - k, axis=1)[:, n - k :]
+                    new[:, at : at + 256] = np.take_along_axis(found, top, axis=1), rows[top], left[top]
+                best = new if best is None else np.concatenate([best, new], axis=2)
+                if best.shape[2] > names:
+                    top = np.argpartition(best[0], -names, axis=1)[:, -names:]
+                    best = np.take_along_axis(best, top[None], axis=2)
+        if best is not None:
+            for at in range(0, len(seeds), 1024):
+                score, row, left = best[:, at : at + 1024]
+                seed = np.repeat([s[0] for s in seeds[at : at + 1024]], best.shape[2])
+                columns = [seed, row.ravel().astype("i8"), left.ravel().astype("i8"), score.ravel()]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["seed", "row", "left", "score"])
+
+    return free.select("row", "left", "terms").mapInArrow(run, "seed long, row long, left long, score double")
+
+
+def _pack_rest(rest: DataFrame, window: int, statistics) -> DataFrame:
+    """Pieces of the last documents: open windows are filled first, then new ones, each from all that is unused."""
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [r for part in parts for r in part.to_pylist()]
+        seekers = sorted((r for r in rows if r["room"]), key=lambda r: r["row"])
+        docs = sorted((r for r in rows if not r["room"]), key=lambda r: r["row"])
+        pieces: list[tuple] = []
+        if docs:
+            index, left = Index([d["terms"] for d in docs], *statistics.value), np.array([d["left"] for d in docs])
+
+            def fill(terms: bytes, sequence: int, offset: int) -> None:
+                (scores,) = index.find([terms])
+                for doc in np.argsort(-scores, kind="stable").tolist():
+                    if offset == window:
+                        break
+                    if left[doc]:
+                        length = min(int(left[doc]), window - offset)
+                        pieces.append((docs[doc]["row"], int(left[doc]), length, sequence, offset))
+                        left[doc] -= length
+                        offset += length
+
+            for seeker in seekers:
+                fill(seeker["terms"], seeker["sequence_id"], window - seeker["room"])
+            for doc, own in enumerate(docs):
+                if left[doc]:
+                    length = int(left[doc])
+                    pieces.append((own["row"], length, length, own["sequence_id"], 0))
+                    left[doc] = 0
+                    fill(own["terms"], own["sequence_id"], length)
+        columns = list(zip(*pieces)) or [()] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "left", "length", "sequence_id", "offset"])
+
+    return rest.coalesce(1).mapInArrow(run, PIECE)
+
+
+def neighbour_pieces(tokens: DataFrame, size: int, window: int, last: int, scratch: Scratch) -> DataFrame:
+    """Where the tokens beyond each document's own full windows go: (row, left, length, sequence_id, offset).
+
+    ``left`` counts the document's tokens from the start of the piece to its end.
+    """
+    spark = tokens.sparkSession
+    terms = scratch.table(with_terms(tokens, window), "terms")
+    statistics = spark.sparkContext.broadcast(token_statistics(terms, size))
+    number = F.shiftleft("row", 17) + F.lit((1 << 17) - 1)  # the document's own full windows count from 0
+    free = terms.where("left > 0").withColumn("sequence_id", number)
+    opened = free.where("false").withColumn("room", F.lit(0).cast("long"))
+    pieces, turn, before_turn = [], 0, ["terms"]
+    while True:
+        unused, n = free.agg(F.coalesce(F.sum("left"), F.lit(0)), F.count("*")).first()
+        room = opened.agg(F.coalesce(F.sum("room"), F.lit(0))).first()[0]
+        if unused <= last:
+            break
+        more = max(0.0, (unused - room) / window)
+        share = max(0.0, more - 3 * more**0.5 - 1) / n  # never more windows than the tokens can fill
+        chosen = F.xxhash64("row", F.lit(turn)).bitwiseAND((1 << 40) - 1) < int(share * (1 << 40))
+        seeds = free.where(chosen)
+        begun = seeds.select("row", "left", F.col("left").alias("length"), "sequence_id", F.lit(0).cast("long").alias("offset"))
+        pieces.append(scratch.table(begun, f"begun-{turn}"))
+        seeking = opened.union(seeds.withColumn("room", F.lit(window) - F.col("left")))
+        seeking, free = scratch.table(seeking, f"seeking-{turn}"), free.where(~chosen)
+        windows, n = seeking.count(), free.count()
+        if not windows or not n:
+            opened = seeking
+            break
+        names = max(16, 4 * n // windows)
+        blocks, found = -(-windows * names // LOOKUP_NAMES), []
+        for block in range(blocks):
+            asked = seeking.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == block).select("row", "terms").collect()
+            if asked:
+                merged = _lookup(free, asked, names, statistics)
+                rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "row"))
+                found.append(scratch.table(merged.withColumn("rank", rank).where(F.col("rank") <= names), f"named-{turn}-{block}"))
+        named = found[0]
+        for other in found[1:]:
+            named = named.union(other)
+        choice = F.min(F.struct("rank", F.xxhash64("seed", "row").alias("tie"), "seed", "left")).alias("to")
+        named = named.groupBy("row").agg(choice).select("row", "to.*")
+        places = seeking.select(F.col("row").alias("seed"), "sequence_id", "room")
+        before = F.sum("left").over(Window.partitionBy("seed").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, -1))
+        taken = named.join(places, "seed").withColumn("before", F.coalesce(before, F.lit(0))).where("before < room")
+        taken = taken.select("seed", "row", "left", F.least("left", F.col("room") - F.col("before")).alias("length"), "sequence_id", (F.lit(window) - F.col("room") + F.col("before")).alias("offset"))
+        taken = scratch.table(taken, f"taken-{turn}")
+        pieces.append(taken.drop("seed"))
+        used = taken.select("row", F.col("length").alias("used"))
+        free = free.join(used, "row", "left").withColumn("left", F.col("left") - F.coalesce("used", F.lit(0))).where("left > 0").drop("used")
+        free = scratch.table(free, f"free-{turn}")
+        filled = taken.groupBy(F.col("seed").alias("row")).agg(F.sum("length").alias("used"))
+        opened = seeking.join(filled, "row", "left").withColumn("room", F.col("room") - F.coalesce("used", F.lit(0))).where("room > 0").drop("used")
+        opened = scratch.table(opened, f"open-{turn}")
+        scratch.drop(f"seeking-{turn}", *before_turn, *[t for t in scratch.written if t.startswith(f"named-{turn}-")])
+        before_turn, turn = [f"free-{turn}", f"open-{turn}"], turn + 1
+    rest = free.withColumn("room", F.lit(0).cast("long")).union(opened.select(*free.columns, "room"))
+    found = scratch.table(_pack_rest(rest, window, statistics), "rest")
+    for other in pieces:
+        found = found.union(other.select(found.columns))
+    return found
+
+
+def packed_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS, last: int = LAST_TOKENS) -> DataFrame:
     """Pack the tokens of every row of ``docs`` (doc_id, text) into windows.
 
     Returns the pieces: doc_id, start (tokens of the document before the
     piece), length, ids (little-endian unsigned 32-bit), doc_tokens,
     sequence_id and offset in the sequence.  Every token is in one piece.  A
     null or empty text has only its ``END_ID``.  Repeated rows are packed one by
-    one.  Only the last sequence of a task can have room left.
+    one.  Only the last sequence can have room left.  Once at most ``last``
+    tokens are unused, one task packs them.
+
+    Every window is compared with every unused document, so the work grows with
+    the square of the corpus.
     """
     scratch = Scratch(docs.sparkSession, "packing")
     staged = scratch.path("tokens")
     encoded(docs, tokenizer).write.option("compression", "zstd").parquet(staged)
-    tokens = docs.sparkSession.read.schema("doc_id long, ids binary, route long").parquet(staged)
-    shared = docs.sparkSession.sparkContext.broadcast(token_statistics(tokens, vocabulary(tokenizer).size))
+    tokens = docs.sparkSession.read.schema("row long, doc_id long, ids binary").parquet(staged)
+    pieces = neighbour_pieces(tokens, vocabulary(tokenizer).size, window, last, scratch)
+    places = pieces.groupBy("row").agg(F.collect_list(F.struct("left", "length", "sequence_id", "offset")).alias("places"))
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+    kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, number = Packer(*shared.value, window), TaskContext.get().partitionId() << 40
-        rows: list[tuple] = []
-
-        def put(windows) -> None:
-            nonlocal number
-            for pieces in windows:
-                offset = 0
-                for doc, ids, start, length in pieces:
-                    rows.append((doc, start, length, ids[start : start + length].astype("<u4").tobytes(), len(ids), number, offset))
-                    offset += length
-                number += 1
-
-        def out() -> pa.RecordBatch:
-            kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
-            columns = list(zip(*rows)) or [()] * len(names)
-            rows.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
         for part in parts:
-            for doc, ids in zip(part.column(0).to_pylist(), part.column(1)):
-                put(packer.add(doc, np.frombuffer(ids.as_py(), "u2")))
-                if packer.full():
-                    put(packer.pack(last=False))
-                if len(rows) > 2000:
-                    yield out()
-        put(packer.pack(last=True))
-        yield out()
-
-    spread = tokens.repartitionByRange("route", "doc_id").sortWithinPartitions("route", "doc_id").select("doc_id", "ids")
-    return spread.mapInArrow(run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+            for at in range(0, part.num_rows, 500):
+                rows: list[tuple] = []
+                for row, doc, ids, places in zip(*(c.to_pylist() for c in part.slice(at, 500).columns)):
+                    ids = np.frombuffer(ids, "u2")
+                    n = len(ids)
+                    cuts = [(i * window, window, (row << 17) + i, 0) for i in range(n // window)]
+                    cuts += [(n - p["left"], p["length"], p["sequence_id"], p["offset"]) for p in places or ()]
+                    rows += [(doc, s, size, ids[s : s + size].astype("<u4").tobytes(), n, sequence, offset) for s, size, sequence, offset in cuts]
+                columns = list(zip(*rows)) or [()] * len(names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    cut = tokens.join(places, "row", "left").select("row", "doc_id", "ids", "places")
+    return cut.mapInArrow(run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -77,6 +77,31 @@ def test_packing_keeps_every_token_once_and_leaves_no_gap(odd, prose, word_vocab
     assert len(unfilled) <= 4  # one for each task
 
 
+@pytest.mark.parametrize("last", [2_000_000, 1_500])
+def test_windows_hold_neighbours_from_the_whole_corpus(spark, word_vocabulary, last):
+    draw = random.Random(5)
+    topics = [
+        "river water boat fish bridge stream lake", "music song piano voice dance concert band", "bread milk cheese sugar butter meat salt",
+        "court judge law trial crime police prison", "doctor nurse health blood heart pain drug", "school teacher student class book exam lesson",
+    ]
+    texts = [(t, " ".join(draw.choices(words.split(), k=15))) for t, words in enumerate(topics) for _ in range(40)]
+    draw.shuffle(texts)
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string").repartition(4)
+    by_sequence, places, sizes = defaultdict(Counter), defaultdict(list), {}
+    for p in packed_sequences(docs, word_vocabulary, 160, last).collect():
+        by_sequence[p.sequence_id][texts[p.doc_id][0]] += p.length
+        places["sequence", p.sequence_id].append((p.offset, p.length))
+        places["document", p.doc_id].append((p.start, p.length))
+        sizes[p.doc_id] = p.doc_tokens
+    for own in places.values():  # no gap and no token twice
+        own.sort()
+        assert [at for at, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
+    assert all(sum(n for _, n in places["document", doc]) == size for doc, size in sizes.items()) and len(sizes) == len(texts)
+    assert sum(sum(c.values()) < 160 for c in by_sequence.values()) <= 1
+    main = sum(max(c.values()) for c in by_sequence.values())
+    assert main >= 0.9 * sum(sum(c.values()) for c in by_sequence.values())
+
+
 def test_packing_of_repeated_rows_and_of_none(odd, empty, word_vocabulary):
     twice = packed_sequences(odd, word_vocabulary).where("doc_id = 3").collect()
     assert len(twice) == 2 and len({(p.sequence_id, p.offset) for p in twice}) == 2
