@@ -29,8 +29,11 @@ GIVEN_NAMES = {
 }
 TITLES = {
     "f": "Mrs Ms Miss Frau Madame Mme Señora г-жа".split(),
-    "m": "Mr Herr Monsieur Señor г-н".split(),
+    "m": "Mr Herr Herrn Monsieur Señor Sir г-н".split(),
+    "": "Dr Prof Doctor Professor Doktor Docteur Professeur Doctora Profesor Profesora".split(),
 }
+#: Words after a given name that make it a place or an institution.
+PLACES = set("Street Road Avenue Square Station Airport University College School Church Hospital Island River Bay Beach Park Bridge Day".split())
 #: Characters that can stand for each other.
 ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâéèêëîïôùûáíóú", "äöü",
@@ -40,16 +43,24 @@ RESERVED = ("example.com", "example.org", "example.net")
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+")
 NUMBER = re.compile(
-    r"(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d))"
+    r"(?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    r"|\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<![\w.+-])(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[ .-]\d{4}(?![\w-]|\.\d)"  # North America
+    r"|(?<![\w.+-])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?![\w-]|[ .]\d)"  # France
+    r"|(?<![\w.+-])0[1-9]\d{1,3}[ /-]\d{5,8}(?![\w-]|\.\d))"  # Germany
     r"|(?<![\d.])(?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\d]|\.\d)"
-    r"|(?<!\d)(?P<card>\d{4}(?:[ -]?\d{4}){3})(?!\d)"
+    r"|(?<!\d)(?P<card>\d{4}(?:[ -]?\d{4}){3}(?:[ -]?\d{3})?|3\d{3}[ -]?\d{6}[ -]?\d{4,5})(?!\d)"
     r"|(?<!\d)(?P<ssn>\d{3}-\d{2}-\d{4})(?!\d)"
 )
+#: Issuer ranges by the number of digits.
+CARD = re.compile(r"(?:[3-6]\d{3}|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)\d{12}|3[47]\d{13}|3(?:0[0-5]|[689]\d)\d{11}|[56]\d{18}")
 SECRET = re.compile(r"[=:]\s{0,3}[\"']?([\w+/-]{16,}=*)")
 SECRET_NAME = re.compile(r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key)[\"']?\s{0,3}$", re.I)
-PERSON = re.compile(
-    r"(?<!\w)(" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? ([^\W\d_a-zа-я][^\W\d_]+)(?: ([^\W\d_a-zа-я][^\W\d_]+))?"
-)
+_TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + ")"
+_NAME = rf"(?!{_TITLE}(?!\w))([^\W\d_a-zа-я][^\W\d_]+)"
+PERSON = re.compile(rf"(?<!\w)({_TITLE})\.? (?:{_TITLE}\.? )*{_NAME}(?: {_NAME})?")
+#: A listed given name and the word after it.
+FULL_NAME = re.compile(r"(?<!\w)(" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") ([^\W\d_a-zа-я][^\W\d_]+)")
 
 
 class Surrogates:
@@ -116,7 +127,8 @@ class Surrogates:
 
     def _card(self, value: str) -> str:
         digits = value.replace(" ", "").replace("-", "")
-        body = digits[0] + self.characters("card", digits[1:15])
+        kept = {"2": 4, "3": 2}.get(digits[0], 1)  # the issuer's range
+        body = digits[:kept] + self.characters("card", digits[kept:-1])
         found = iter(body + str(-luhn(body + "0") % 10))
         return "".join(next(found) if c.isdigit() else c for c in value)
 
@@ -138,7 +150,7 @@ class Surrogates:
             for (_, gender), names in GIVEN_NAMES.items():
                 if value in names and gender == kind:
                     return names[self.next(f"given|{names[0]}", names.index(value), len(names))]
-        if kind in ("f", "m", "family"):  # the last letter often tells the gender
+        if kind in ("f", "m", "", "family"):  # the last letter often tells the gender
             found = self.characters("name", value[:-1]) + value[-1]
             while value.lower() not in self.listed and found.lower() in self.listed:
                 found = self.characters("name", found[:-1]) + found[-1]
@@ -151,7 +163,7 @@ class Surrogates:
         for m in NUMBER.finditer(text):
             if m.lastgroup == "ip" and any(int(p) > 255 or str(int(p)) != p for p in m[0].split(".")):
                 continue
-            if m.lastgroup == "card" and (m[0][0] not in "3456" or luhn(re.sub(r"\D", "", m[0])) % 10):
+            if m.lastgroup == "card" and (not CARD.fullmatch(digits := re.sub(r"\D", "", m[0])) or luhn(digits) % 10):
                 continue
             found.append((m.start(), m.end(), m.lastgroup))
         for m in SECRET.finditer(text):
@@ -162,6 +174,10 @@ class Surrogates:
             if m[3]:
                 people.setdefault(m[2], self.gender[m[1]])
             people.setdefault(m[3] or m[2], "family")
+        for m in FULL_NAME.finditer(text):
+            if m[2][0].isupper() and m[2] not in PLACES:
+                people.setdefault(m[1], "")
+                people.setdefault(m[2], "family")
         if people:  # later mentions without a title belong to the same person
             names = re.compile(r"(?<!\w)(?:" + "|".join(sorted(map(re.escape, people), reverse=True)) + r")(?!\w)")
             found += [(m.start(), m.end(), people[m[0]]) for m in names.finditer(text)]
@@ -181,7 +197,7 @@ class Surrogates:
             new = self.replaced(kind, text[begin:end])
             out += [text[at:begin], new]
             size += begin - at
-            places.append({"kind": "name" if kind in ("f", "m", "family") else kind, "start": size, "length": len(new)})
+            places.append({"kind": "name" if kind in ("f", "m", "", "family") else kind, "start": size, "length": len(new)})
             size, at = size + len(new), end
         return "".join(out) + text[at:], places
 
@@ -201,7 +217,9 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in the column ``text`` and add ``replaced``.
 
     Finds e-mail and IPv4 addresses, phone, card and social security numbers,
-    secrets after a name such as "token =", and names after a title.
+    secrets after a name such as "token =", names after a title, and listed given
+    names before a surname.  Phone numbers without a country code are found in
+    the North American, French and German forms.
     ``replaced`` lists kind, start and length of each surrogate in the new
     text.  A null text stays null with an empty list.  All rows and other
     columns stay; a column named replaced is overwritten.

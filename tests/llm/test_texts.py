@@ -90,6 +90,25 @@ def test_surrogates_keep_form_and_identity(spark, odd, empty):
     assert with_surrogates(empty, "key").count() == 0
 
 
+def test_common_forms_of_personal_data_are_found():
+    find = Surrogates("key").find
+    # made up for the test: none of these belongs to a person
+    for text in (
+        "(743) 555-3824", "743-555-3824", "01 23 45 67 89", "+33 1 23 45 67 89", "+1 743 555 3824", "030 1234567",
+        "3782 822463 10005", "2223003122003222", "5555 5555 5555 4444",
+    ):
+        assert [(a, b) for a, b, _ in find(f"Say {text} now.")] == [(4, 4 + len(text))], text
+    for text, names in {
+        "Then Maria Lopez came": ["Maria", "Lopez"], "ask Dr. Weber": ["Weber"], "Frau Prof. Dr. Anna Berg": ["Anna", "Berg"],
+    }.items():
+        assert [text[a:b] for a, b, _ in find(text)] == names
+    for text in (
+        "in 2023-555-38241", "ISBN 978-3-16-148410-0", "on 01 23 45", "3782 822463 10006", "2120003122003222", "v0.12.345",
+        "at Sofia Airport", "Maria came", "Maria était là", "the Dr said",
+    ):
+        assert not find(f"Say {text} now."), text
+
+
 def test_surrogates_are_distinct_and_never_the_value_itself():
     found = Surrogates("key")
     for kind, values in {
