@@ -19,14 +19,17 @@ from ctrforge.llm.words import word_blocks
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals", "n_unspaced")
+
+#: First and last characters of scripts that put no spaces between words: Thai to Burmese, Khmer, Tai, kana and Han.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x1AAF), (0x3000, 0x312F), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF01, 0xFF9F), (0x20000, 0x3FFFF))
 
 #: Rules by name; a rule's bit is its place here.  New rules go to the end.
 RULES: dict[str, Column | str] = {
     "few_words": "n_words < 10",
     "repeated_windows": "100 * n_repeat_words > 20 * n_words",
     "many_symbols": "5 * n_symbols > n_words",
-    "long_or_short_words": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 20 * n_words)",
+    "long_or_short_words": "n_words > 0 and 2 * n_unspaced <= word_chars and (word_chars < 2 * n_words or word_chars > 20 * n_words)",
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "capitals": "n_letters >= 40 and 2 * n_capitals > n_letters",
 }
@@ -78,15 +81,18 @@ def measure(text: str | None) -> tuple[int, ...]:
             seen.add(line)
     letters = capitals = 0
     upper, lower = text.upper(), text.lower()
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    high = codes[codes >= UNSPACED[0][0]]
+    unspaced = sum(int(((high >= a) & (high <= b)).sum()) for a, b in UNSPACED) if len(high) else 0
     if len(upper) == len(lower) == len(text):
-        a, b, c = (np.frombuffer(t.encode("utf-32-le"), "<u4") for t in (text, upper, lower))
+        a, (b, c) = codes, (np.frombuffer(t.encode("utf-32-le"), "<u4") for t in (upper, lower))
         cased = b != c
         letters, capitals = int(cased.sum()), int((cased & (a == b)).sum())
     else:
         letters, capitals = sum(c.isalpha() for c in text), sum(c.isupper() for c in text)
     return (
         len(ids), len(text) - spaces, sum(map(text.count, SYMBOLS)), lines, again,
-        repeated_window_words(np.array(ids, dtype="i8")), letters, capitals,
+        repeated_window_words(np.array(ids, dtype="i8")), letters, capitals, unspaced,
     )
 
 

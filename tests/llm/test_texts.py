@@ -42,6 +42,13 @@ def test_policies_and_rule_effects_read_the_same_bits(odd, prose, empty):
     assert quality_ledger(empty).count() == 0
 
 
+def test_word_lengths_count_only_where_spaces_part_words(spark):
+    clean = ["\n".join(f"{n}番目の文章には単語の間に空白がないので一行がとても長く見えます。" for n in range(12)), "\n".join(f"ข้อความภาษาไทยไม่มีช่องว่างระหว่างคำในประโยค{n}" for n in range(12))]
+    junk = " ".join(f"{n}" + "x" * 40 for n in range(12))
+    docs = spark.createDataFrame(list(enumerate([*clean, junk])), "doc_id long, text string")
+    assert [r.failures for r in quality_ledger(docs).orderBy("doc_id").collect()] == [0, 0, 1 << list(RULES).index("long_or_short_words")]
+
+
 def test_shards_are_even_and_slots_have_no_gap(odd, prose, empty):
     docs = prose.select("doc_id", "text").union(odd.select("doc_id", "text")).withColumn("shard", F.lit("own"))
     rows = sharding.assign_shards(docs, shards=6).collect()
