@@ -39,6 +39,8 @@ ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâéèêëîïôùûáíóú", "äöü",
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
 ]
+#: Country codes of phone numbers.
+COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 RESERVED = ("example.com", "example.org", "example.net")
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+")
@@ -63,6 +65,17 @@ PERSON = re.compile(rf"(?<!\w)({_TITLE})\.? (?:{_TITLE}\.? )*{_NAME}(?: {_NAME})
 FULL_NAME = re.compile(r"(?<!\w)(" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") ([^\W\d_a-zа-я][^\W\d_]+)")
 
 
+@lru_cache(maxsize=10_000)
+def alphabet(char: str) -> str:
+    """The characters that can stand for a lower-case one: a list above, or letters near it in its script."""
+    if found := next((a for a in ALPHABETS if char in a), None):
+        return found
+    fits = lambda c: c.isalpha() and c.lower() == c and len(c.upper()) == 1 and c.upper().lower() == c
+    begin = ord(char) & ~63
+    near = "".join(c for c in map(chr, range(begin, begin + 64)) if fits(c) and not any(c in a for a in ALPHABETS))
+    return near if char in near else char
+
+
 class Surrogates:
     """Replaces values under one key."""
 
@@ -101,7 +114,7 @@ class Surrogates:
         lower = text.lower()
         if len(lower) != len(text):
             lower = text
-        sets = [next((a for a in (["0123456789abcdef"] if hexadecimal else ALPHABETS) if c in a), c) for c in lower]
+        sets = ["0123456789abcdef"] * len(lower) if hexadecimal else [*map(alphabet, lower)]
         value, total = 0, 1
         for char, allowed in zip(lower, sets):
             value, total = value * len(allowed) + allowed.index(char), total * len(allowed)
@@ -132,6 +145,33 @@ class Surrogates:
         found = iter(body + str(-luhn(body + "0") % 10))
         return "".join(next(found) if c.isdigit() else c for c in value)
 
+    def _phone(self, value: str) -> str:
+        """Only the digits after country code and trunk prefix count, however they are written."""
+        digits = re.sub(r"[^\d+]", "", value)
+        country = COUNTRY.match(digits)
+        if country:
+            kept = len(country[0]) - 1
+            kept += digits[kept + 1] == "0"  # as in +44 (0)20
+        else:
+            kept = int(digits[0] == "0" or len(digits) == 11 and digits[0] == "1")
+        digits = digits.lstrip("+")
+        found = iter(digits[:kept] + self.characters("phone", digits[kept:]))
+        return "".join(next(found) if c.isdigit() else c for c in value)
+
+    def _name(self, value: str) -> str:
+        """One surrogate for a name, whether it is a given or a family name."""
+        for names in GIVEN_NAMES.values():
+            lower = [n.lower() for n in names]
+            if value.lower() in lower:
+                found = names[self.next(f"given|{names[0]}", lower.index(value.lower()), len(names))]
+                return found.upper() if value.isupper() else found
+        last = value[-1] if value[-1].lower() != value[-1].upper() else ""  # it often tells the gender
+        other = lambda name: self.characters("name", name[: len(name) - len(last)]) + last
+        found = other(value)
+        while found.lower() in self.listed:  # listed names only stand for each other
+            found = other(found)
+        return found
+
     def _email(self, value: str) -> str:
         name, _, domain = value.rpartition("@")
         kept = next((r for r in RESERVED if domain.lower().endswith("." + r) or domain.lower() == r), "")
@@ -142,19 +182,15 @@ class Surrogates:
         if kind in ("ip", "card", "email"):
             return getattr(self, f"_{kind}")(value)
         if kind == "secret":
-            return self.characters(kind, value, hexadecimal=re.fullmatch("[0-9a-f]+|[0-9A-F]+", value) is not None)
-        if kind == "phone":
-            country = re.match(r"\+\d{1,3}(?=\D)|\+\d", value)[0]
-            return country + self.characters(kind, value[len(country) :])
-        if kind in ("f", "m"):
-            for (_, gender), names in GIVEN_NAMES.items():
-                if value in names and gender == kind:
-                    return names[self.next(f"given|{names[0]}", names.index(value), len(names))]
-        if kind in ("f", "m", "", "family"):  # the last letter often tells the gender
-            found = self.characters("name", value[:-1]) + value[-1]
-            while value.lower() not in self.listed and found.lower() in self.listed:
-                found = self.characters("name", found[:-1]) + found[-1]
+            plain = re.compile("[0-9a-f]+|[0-9A-F]+").fullmatch
+            found = self.characters(kind, value, hexadecimal=plain(value) is not None)
+            while plain(found) and not plain(value):  # those belong to hexadecimal values
+                found = self.characters(kind, found)
             return found
+        if kind == "phone":
+            return self._phone(value)
+        if kind in ("f", "m", "", "family"):
+            return self._name(value)
         return self.characters(kind, value)
 
     def find(self, text: str) -> list[tuple[int, int, str]]:
@@ -195,6 +231,8 @@ class Surrogates:
         out, at, size, places = [], 0, 0, []
         for begin, end, kind in self.find(text):
             new = self.replaced(kind, text[begin:end])
+            if new == text[begin:end]:  # no letter or digit that could change
+                continue
             out += [text[at:begin], new]
             size += begin - at
             places.append({"kind": "name" if kind in ("f", "m", "", "family") else kind, "start": size, "length": len(new)})

@@ -126,6 +126,20 @@ def test_surrogates_are_distinct_and_never_the_value_itself():
         assert len(set(new)) == len(values) and not any(a == b for a, b in zip(new, values))
 
 
+def test_one_value_has_one_surrogate_however_it_is_written():
+    # made up for the test: none of these belongs to a person
+    found = Surrogates("key")
+    digits = lambda v: re.sub(r"\D", "", found.replaced("phone", v))[-9:]
+    assert len({digits(v) for v in ("+1 743 555 3824", "+1 (743) 555-3824", "+17435553824", "(743) 555-3824")}) == 1
+    assert len({digits(v) for v in ("+33 1 23 45 67 89", "+33123456789", "01 23 45 67 89")}) == 1
+    assert len({found.replaced(kind, "Paul") for kind in ("m", "f", "family")}) == 1
+    names = ["Adam", "Emma", *(a + b + c + "l" for a in "BDPKT" for b in "aeiou" for c in "aeiou")]
+    assert len({found.replaced("family", n) for n in names}) == len(names)
+    for text in ("Mr Παπαδόπουλος", "Mr محمد", "Mr 李明", "Mr 김철수"):
+        new, places = found.rewrite(text)
+        assert places and new != text and len(new) == len(text)
+
+
 @pytest.fixture(scope="module")
 def model(prose):
     return language.train(prose.where(F.crc32(F.col("doc_id").cast("string")) % 4 != 2))
