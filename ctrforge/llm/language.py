@@ -15,17 +15,17 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ctrforge.llm.bpe import SPACES, Remembered, batches
 from ctrforge.llm.scratch import Scratch
 
 LONGEST = 4
-#: Labelled rows the model is counted from, about.
-TRAINING_ROWS = 20_000
-#: Most frequent words, and most frequent n-grams of each length, in the model.
-MODEL_WORDS, MODEL_GRAMS = 60_000, 20_000
+#: Labelled rows of each language that the model is counted from, about.
+TRAINING_ROWS = 5_000
+#: Most frequent words, and most frequent n-grams of each length, that each language has in the model.
+MODEL_WORDS, MODEL_GRAMS = 15_000, 5_000
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -82,12 +82,15 @@ class LanguageModel:
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS, words: int = MODEL_WORDS, grams: int = MODEL_GRAMS) -> LanguageModel:
     """Count a model from ``labelled`` (text, lang); rows lacking either are left out.
 
-    More than ``rows`` labelled rows are sampled by a hash of the text, to about
-    that number.
+    A language with more than ``rows`` labelled rows is sampled by a hash of the
+    text, to about that number; one with fewer keeps them all.  The model holds
+    the ``words`` most frequent words of each language and, for each length, its
+    ``grams`` most frequent n-grams.
     """
     labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    share = min(1.0, rows / max(1, labelled.count()))
-    drawn = F.xxhash64("text", F.lit(7)).bitwiseAND((1 << 40) - 1) < int(share * (1 << 40))
+    share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count("*")).alias("share"))
+    drawn = F.xxhash64("text", F.lit(7)).bitwiseAND((1 << 40) - 1) < F.col("share") * (1 << 40)
+    labelled = labelled.join(F.broadcast(share), "lang").where(drawn).select("lang", "text")
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -106,15 +109,18 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, words: int = MODEL_WOR
                 names=["lang", "item", "size", "n"],
             )
 
-    counts = labelled.where(drawn).mapInArrow(count, "lang string, item string, size int, n long")
+    counts = labelled.mapInArrow(count, "lang string, item string, size int, n long")
     counts = Scratch(labelled.sparkSession, "language").table(counts.groupBy("size", "item", "lang").agg(F.sum("n").alias("n")), "counts")
     totals = counts.groupBy("size", "lang").agg(F.sum("n").alias("n")).collect()
-    by_item = counts.groupBy("size", "item").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+    by_item = counts.groupBy("size", "item").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+    rank = F.row_number().over(Window.partitionBy("size", "lang").orderBy(F.desc("n"), "item"))
+    often = counts.withColumn("rank", rank).where(F.col("rank") <= F.when(F.col("size") == 0, words).otherwise(grams))
+    chosen = by_item.join(often.select("size", "item").distinct(), ["size", "item"], "left_semi").collect()
     languages = sorted({r.lang for r in totals})
     tables: list[dict[str, np.ndarray]] = []
     for size in range(LONGEST + 1):
         sums = np.array([sum(r.n for r in totals if (r.size, r.lang) == (size, lang)) for lang in languages], dtype=float)
-        top = by_item.where(F.col("size") == size).orderBy(F.desc("all"), "item").limit(words if size == 0 else grams).collect()
+        top = [r for r in chosen if r.size == size]
         floor = len(top) + 1
         tables.append({r.item: np.log([(r.by.get(lang, 0) + 0.1) for lang in languages]) - np.log(sums + 0.1 * floor) for r in top})
     return LanguageModel(languages, tables)

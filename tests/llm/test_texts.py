@@ -155,6 +155,13 @@ def test_languages_of_held_out_documents(prose, odd, empty, model):
     assert language.with_language(empty, model).count() == 0
 
 
+def test_small_languages_stay_in_the_model(spark):
+    rows = [(f"the river and the {'abcdefgh'[i % 8]}{'klmnop'[i % 6]}a stone{'xyz'[i % 3]} {i}", "large") for i in range(3000)]
+    rows += [(f"vuqqi wujju {i}", "small") for i in range(3)]
+    small = language.train(spark.createDataFrame(rows, "text string, lang string"), rows=30, words=5, grams=20)
+    assert [p[0] for p in small.predict(["wujju vuqqi", "the river"])] == ["small", "large"]
+
+
 def test_unseen_words_back_off_to_shorter_pieces(spark):
     rows = [("abc abd abe", "x"), ("zyx zyw zyv", "y")] * 5
     small = language.train(spark.createDataFrame(rows, "text string, lang string"))
