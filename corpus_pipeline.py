@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ctrforge.llm.exact_copies import exact_copy_groups
 from ctrforge.llm.near_duplicates import near_duplicate_groups
@@ -33,9 +34,16 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest doc_id of each near-duplicate group.
+
+    Rows are told apart by a number of their own, as doc_id can be null or repeated.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    numbered = Scratch(spark, "near-copies").table(numbered, "numbered")  # the numbers are fixed once written
+    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    first = numbered.select("row", order.alias("order")).join(groups, "row").groupBy("component_id").agg(F.min("order").alias("first"))
+    return numbered.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
