@@ -23,14 +23,24 @@ from ctrforge.llm.surrogates import with_surrogates
 from ctrforge.session import read_table
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns in ``own``, where no operator's result can replace them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("own"))
+
+
+def whole(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows that :func:`apart` made."""
+    return found.select(*[F.col("text") if c == "text" else F.col("own").getField(c).alias(c) for c in docs.columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality policy rejects."""
-    return quality_ledger(docs).where(~fails("base") & ~fails("v1")).select(docs.columns)
+    return whole(quality_ledger(apart(docs)).where(~fails("base") & ~fails("v1")), docs)
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return exact_copy_groups(docs).where("kept").select(docs.columns)
+    return whole(exact_copy_groups(apart(docs)).where("kept"), docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,7 +58,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data by surrogates."""
-    return with_surrogates(docs, DEFAULT_KEY).select(docs.columns)
+    return whole(with_surrogates(apart(docs), DEFAULT_KEY), docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

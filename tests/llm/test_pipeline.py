@@ -9,3 +9,11 @@ def test_near_copies_of_rows_with_null_and_repeated_ids(spark, tables):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.without_near_copies(spark, docs, tables).collect()
     assert sorted(r.text.lower() for r in kept) == sorted(texts)
+
+
+def test_stages_return_the_columns_of_their_input(spark, tables):
+    text = "One clear morning the baker opened the door and greeted every neighbour by name."
+    names = ["n_words", "failures", "keep_id", "group_size", "kept", "replaced"]
+    docs = spark.createDataFrame([(1, text, *"abcdef")], ["doc_id", "text", *names])
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs, tables).collect() == docs.collect()
