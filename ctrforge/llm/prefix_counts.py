@@ -10,6 +10,8 @@ budget questions are then answered from the stored bytes alone.
 
 from __future__ import annotations
 
+import unicodedata
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import pairwise
@@ -49,14 +51,56 @@ class PrefixCounter:
             return bytes([1, 1, counts[-1] - 2 & 255])
         return steps
 
+    def _ordinary_counts(self, text: str) -> tuple[list[int], int, str]:
+        """Counts of the prefixes of a text without special tokens; the count before its last word, and that word.
+
+        The text is cut into groups of characters that are normalised on their
+        own.  Prefixes that end between groups are read from the normalised
+        text's words, those that end inside one are encoded from two words before.
+        """
+        normal, groups = self.source.library.normalizer.normalize_str, []
+        for char in text:
+            last = groups[-1][-1] if groups else ""
+            if last and (unicodedata.combining(char) or last.isspace() and char.isspace() or not unicodedata.is_normalized("NFC", normal(groups[-1]) + char)):
+                groups[-1] += char
+            else:
+                groups.append(char)
+        seen = "".join(map(normal, groups))
+        steps, starts = np.zeros(len(seen) + 1, dtype="i8"), [0]
+        for _, (a, b) in self.source.library.pre_tokenizer.pre_tokenize_str(seen):
+            steps[a + 1 : b + 1] = np.frombuffer(self._word_steps(seen[a:b]), "i1")
+            starts.append(a)
+        sums, counts, at = np.cumsum(steps).tolist(), [], 0
+        for group in groups:
+            if len(group) > 1:
+                begin = starts[max(0, bisect_left(starts, at) - 2)]  # an apostrophe may join the word
+                counts += [sums[begin] + len(self.source.encode(seen[begin:at] + group[:n])) for n in range(1, len(group))]
+            at += len(normal(group))
+            counts.append(sums[at])
+        return counts, sums[starts[-1]], seen[starts[-1] :]
+
+    def _rewritten_counts(self, piece: str) -> list[int]:
+        """Counts of all prefixes of a piece that holds special tokens or changes its length when normalised."""
+        counts, at = [0], 0
+        while at < len(piece):
+            special = min(((place, -len(s), s) for s in self.source.special if (place := piece.find(s, at)) >= 0), default=None)
+            end, base = special[0] if special else len(piece), counts[-1]
+            ordinary, before, word = self._ordinary_counts(piece[at:end])
+            counts += [base + n for n in ordinary]
+            at = end
+            if special:
+                whole = counts[-1] + 1
+                counts += [base + before + len(self.source.encode(word + special[2][:n])) for n in range(1, len(special[2]))] + [whole]
+                at += len(special[2])
+        return counts
+
     def _piece_steps(self, pieces: set[str]) -> dict[str, bytes]:
         split = {p: self.split(p) for p in pieces}
         steps = {w: self._word_steps(w) for w in sorted({w for words in split.values() if words for w in words})}
         found = {}
         for piece, words in split.items():
             if words is None:
-                total, n = len(self.source.encode(piece)), len(piece)
-                found[piece] = bytes(total * (i + 1) // n - total * i // n for i in range(n))
+                found[piece] = bytes([b - a & 255 for a, b in pairwise(self._rewritten_counts(piece))])
             else:
                 found[piece] = b"".join([steps[w] for w in words])
         return found
@@ -98,10 +142,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer: str, text: str = "text") -> D
 
     ``tokenizer`` is the path of a vocabulary file with word ends.  Special
     tokens are counted as the tokenizer library counts them by default.  A null
-    or empty text has no steps and zero tokens.  Inside a word that the
-    tokenizer rewrites to another length (decomposed accents, special tokens)
-    the word's count is spread evenly over its characters.  Columns of these
-    two names are replaced; rows are never dropped, merged or reordered.
+    or empty text has no steps and zero tokens.  Columns of these two names are
+    replaced; rows are never dropped, merged or reordered.
     """
     docs = docs.drop("prefix_steps", "n_tokens")
 

@@ -53,6 +53,17 @@ def test_counts_of_all_prefixes(odd, word_vocabulary):
         assert longest_prefix(steps, budget) == max(n for n, c in enumerate(counts) if c <= budget)
 
 
+def test_counts_of_prefixes_that_are_rewritten(word_vocabulary):
+    library = Tokenizer.from_file(word_vocabulary)
+    count = lambda t: len(library.encode(t, add_special_tokens=False).ids)
+    for text in (
+        "cafe\u0301", "un cafe\u0301s!", "日本語のテキスト" * 12 + "か\u3099" + "ひらがな" * 12, "a!<|endoftext|>b<|endoftext|>", "<|endof",
+        "İstanbul", "x\u0302\u0301y", "\u1112\u1161\u11ab글", "全角\u3000空白", "it's<|startoftext|>we're", "'re\u0302", "e\u0301<|endoftext|>\u0301e",
+    ):
+        (steps,) = prefix_counter(word_vocabulary).steps([text])
+        assert [tokens_before(steps, n) for n in range(len(text) + 1)] == [count(text[:n]) for n in range(len(text) + 1)], text
+
+
 @pytest.mark.parametrize("window", [64, 4096])
 def test_packing_keeps_every_token_once_and_leaves_no_gap(odd, prose, word_vocabulary, window):
     docs = prose.select("doc_id", "text").union(odd.where("doc_id <> 3").selectExpr("doc_id + 1000000", "text"))
