@@ -14,6 +14,7 @@ from ctrforge.llm.near_duplicates import near_duplicate_groups
 from ctrforge.llm.packing import packed_sequences
 from ctrforge.llm.prefix_counts import with_prefix_counts
 from ctrforge.llm.quality_rules import fails, quality_ledger
+from ctrforge.llm.repeated_lines import without_repeated_lines
 from ctrforge.llm.scratch import Scratch
 from ctrforge.llm.sharding import assign_shards
 from ctrforge.llm.surrogates import with_surrogates
@@ -98,3 +99,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     found = language.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines of every document, how many of them many others share, and a digest of what stays."""
+    kept = without_repeated_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
