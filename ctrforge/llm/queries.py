@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrforge.llm import language
+from ctrforge.llm.alignment import with_link_counts
 from ctrforge.llm.codec import encoded_texts
 from ctrforge.llm.exact_copies import exact_copy_groups
 from ctrforge.llm.near_duplicates import near_duplicate_groups
@@ -105,3 +106,12 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     """Lines of every document, how many of them many others share, and a digest of what stays."""
     kept = without_repeated_lines(read_table(spark, tables, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of every document align under two vocabularies, and how usual their links are."""
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.replace("groups", F.lit(";"))) + 1)
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    found = with_link_counts(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), groups, n_groups.cast("long").alias("n_groups"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
