@@ -99,45 +99,39 @@ class BackwardIndex:
         text, begin = _joined(asked)
         code = np.searchsorted(self.symbols, text)
         code[self.symbols[np.minimum(code, len(self.symbols) - 1)] != text] = len(self.symbols)  # in no word
-        found = []
-
-        def follow(low, high, query, left):
-            """Read the rest of each word without an error; keep whole words."""
-            while len(query):
-                done = left == 0
-                first, last = self.extend(low[done], high[done], np.zeros(done.sum(), "i8"))
-                found.append(np.stack([query[done][last > first], self.word[self.places[first[last > first]]]]))
-                low, high, query, left = low[~done], high[~done], query[~done], left[~done] - 1
-                low, high = self.extend(low, high, code[begin[query] + left])
-                low, high, query, left = (x[high > low] for x in (low, high, query, left))
-
-        query = np.arange(len(asked))
-        left = np.diff(begin) - 1
-        rest = left - (left + odd) // 2
-        low, high = np.zeros(len(asked), "i8"), np.full(len(asked), self.size)  # the ends of all words
-        wait = []
-        while len(query):
-            ready = left == rest[query]
-            wait.append([x[ready] for x in (low, high, query, left)])
-            low, high, query, left = (x[~ready] for x in (low, high, query, left))
-            left = left - 1
-            low, high = self.extend(low, high, code[begin[query] + left])
-            low, high, query, left = (x[high > low] for x in (low, high, query, left))
-        low, high, query, left = (np.concatenate(x) for x in zip(*wait))
+        one_less = np.array([[0], [0], [0], [1]])
+
+        def read(states: np.ndarray) -> np.ndarray:
+            """Go on by the next character of each asked word."""
+            low, high = self.extend(states[0], states[1], code[begin[states[2]] + states[3] - 1])
+            return np.stack([low, high, states[2], states[3] - 1])[:, high > low]
+
+        # A state: the ranks of the suffixes read so far (from, to), the asked word, its characters left.
+        # All states advance together, so that long words take no more steps than they have characters.
+        length = np.diff(begin) - 1
+        rest = length - (length + odd) // 2
+        states = np.stack([np.zeros_like(length), np.full_like(length, self.size), np.arange(len(asked)), length])
+        half = []
+        while states.size:
+            ready = states[3] == rest[states[2]]
+            half.append(states[:, ready])
+            states = read(states[:, ~ready])
+        exact, changed, found = np.concatenate(half, axis=1), states, []
         symbols = np.arange(1, len(self.symbols))
-        while len(query):
-            some = left > 0
-            follow(low[some], high[some], query[some], left[some] - 1)  # the asked word has one more
-            first, last = self.extend(low[:, None], high[:, None], symbols[None, :])
+        while exact.size or changed.size:
+            done = changed[3] == 0
+            first, last = self.extend(changed[0, done], changed[1, done], 0)
+            whole = last > first
+            found.append(np.stack([changed[2, done][whole], self.word[self.places[first[whole]]]]))
+            more = exact[:, exact[3] > 0]
+            first, last = self.extend(exact[0, :, None], exact[1, :, None], symbols[None, :])
             state, symbol = np.nonzero(last > first)
-            first, last = first[state, symbol], last[state, symbol]
-            follow(first, last, query[state], left[state])  # the found word has one more
-            same = symbols[symbol] == code[begin[query[state]] + left[state] - 1]
-            some = left[state] > 0
-            other = some & ~same
-            follow(first[other], last[other], query[state[other]], left[state[other]] - 1)
-            same &= some
-            low, high, query, left = first[same], last[same], query[state[same]], left[state[same]] - 1
+            longer = np.stack([first[state, symbol], last[state, symbol], exact[2, state], exact[3, state]])
+            other = longer[3] > 0
+            other[other] = symbols[symbol[other]] != code[begin[longer[2, other]] + longer[3, other] - 1]
+            # the asked word has one more, the found word has one more, or they differ here
+            changed = np.concatenate([read(changed[:, ~done]), more - one_less, longer, longer[:, other] - one_less], axis=1)
+            exact = read(more)
         pairs = np.unique(np.concatenate(found, axis=1), axis=1) if found else np.zeros((2, 0), "i8")
         return pairs[0], pairs[1]
 
