@@ -84,12 +84,26 @@ class BackwardIndex:
         order = np.argsort(rank, kind="stable")
         before = np.where(order == begin[word[order]], 0, text[order - 1])
         self.places = np.sort(before * np.int64(n) + at)  # by symbol and then by rank
-        self.word, self.n = word[order], n
+        self.before, self.word, self.n = before, word[order], n
 
     def extend(self, low: np.ndarray, high: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranks of the suffixes that begin with a symbol and go on with those of the given ranks."""
         return np.searchsorted(self.places, symbol * self.n + low), np.searchsorted(self.places, symbol * self.n + high)
 
+    def longer(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Extend each range by every symbol that stands before one of its suffixes: range, symbol and new ranks."""
+        all_symbols = len(self.symbols)
+        narrow = np.flatnonzero(high - low < all_symbols)
+        size = (high - low)[narrow]
+        at = np.arange(size.sum()) + np.repeat(low[narrow] - np.cumsum(size) + size, size)
+        wide = np.flatnonzero(high - low >= all_symbols)
+        pairs = np.unique(np.repeat(narrow, size) * all_symbols + self.before[at])
+        pairs = np.concatenate([pairs, (wide[:, None] * all_symbols + np.arange(all_symbols)).ravel()])
+        of, symbol = np.divmod(pairs[pairs % all_symbols > 0], all_symbols)
+        first, last = self.extend(low[of], high[of], symbol)
+        real = last > first
+        return of[real], symbol[real], first[real], last[real]
+
     def near(self, asked: list[str], odd: int) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (number in ``asked``, number of a word) that differ by one character.
 
@@ -117,18 +131,16 @@ class BackwardIndex:
             half.append(states[:, ready])
             states = read(states[:, ~ready])
         exact, changed, found = np.concatenate(half, axis=1), states, []
-        symbols = np.arange(1, len(self.symbols))
         while exact.size or changed.size:
             done = changed[3] == 0
             first, last = self.extend(changed[0, done], changed[1, done], 0)
             whole = last > first
             found.append(np.stack([changed[2, done][whole], self.word[self.places[first[whole]]]]))
             more = exact[:, exact[3] > 0]
-            first, last = self.extend(exact[0, :, None], exact[1, :, None], symbols[None, :])
-            state, symbol = np.nonzero(last > first)
-            longer = np.stack([first[state, symbol], last[state, symbol], exact[2, state], exact[3, state]])
+            state, symbol, first, last = self.longer(exact[0], exact[1])
+            longer = np.stack([first, last, exact[2, state], exact[3, state]])
             other = longer[3] > 0
-            other[other] = symbols[symbol[other]] != code[begin[longer[2, other]] + longer[3, other] - 1]
+            other[other] = symbol[other] != code[begin[longer[2, other]] + longer[3, other] - 1]
             # the asked word has one more, the found word has one more, or they differ here
             changed = np.concatenate([read(changed[:, ~done]), more - one_less, longer, longer[:, other] - one_less], axis=1)
             exact = read(more)
