@@ -7,7 +7,8 @@ the decoded bytes of the tokens tell where each one ends.  Where an A and a B
 token end together, the text falls into groups.
 
 No token of either vocabulary crosses the gap before a word, so texts are cut
-there and each distinct piece is aligned once in a task.
+there and each distinct piece is aligned once in a task.  New pieces are read
+in long runs, one call for each.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,11 @@ from ctrforge.llm.scratch import Scratch
 
 #: Links whose counts are looked up together.
 BLOCK_LINKS = 1_000_000
+#: Pieces that the vocabularies read in one call.
+RUN_PIECES = 300
 SPACE = "▁"
+#: Punctuation that no token joins to the letter before it.
+ENDINGS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class Aligner:
@@ -50,44 +54,85 @@ class Aligner:
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
         if any(SPACE in n.lstrip(SPACE) for n in names):
             raise ValueError("a piece crosses the gap before a word")
+        if any(x in ENDINGS and n[:at].isalpha() for n in (n.lstrip(SPACE) for n in names) for at, x in enumerate(n) if at):
+            raise ValueError("a piece joins a word and punctuation")
         if max(len(self.b_bytes), *self.a_bytes) > 1 << 16:
             raise ValueError("ids of more than 16 bits")
-        self.known = Remembered(6_000_000)
-
-    def _ends(self, piece: str) -> Iterator[tuple[list[int], list[int]]]:
-        """Ids and byte ends of a piece's tokens, which begins with a space, under A and then under B."""
-        plain, data = piece.isascii(), piece.encode()
-        found = self.a.encode(piece, add_special_tokens=False)
-        spans = self.b.encode(piece[1:], return_type="proto").pieces
-        ids = [s.id for s in spans]
+        #: Each id with what can follow it: the next token, the B side, the next group, the next piece.
+        self.names = np.array([[f"{i}{mark}" for i in range(1 + max(len(self.b_bytes), *self.a_bytes))] for mark in ",|;\n"], object)
+        self.known = Remembered(8_000_000)
+
+    def _ends(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and byte ends of a text's tokens, under A and then under B.  The text begins with a space.
+
+        Nothing comes of a vocabulary that changes the text's bytes.
+        """
+        plain, data = text.isascii(), text.encode()
+        found = self.a.encode(text, add_special_tokens=False)
+        spans = self.b.encode(text[1:], return_type="proto").pieces
         for ids, raw, ends in (
             (found.ids, self.a_bytes, [end for _, end in found.offsets] if plain else None),
-            (ids, self.b_bytes, [s.end + 1 for s in spans] if plain else None),
+            ([s.id for s in spans], self.b_bytes, [s.end + 1 for s in spans] if plain else None),
         ):
             parts = [raw[i] for i in ids]
-            yield (ids, ends or [*accumulate(map(len, parts))]) if b"".join(parts) == data else ([], [])
+            if b"".join(parts) == data:
+                yield np.array(ids), np.array(ends) if ends else np.cumsum([*map(len, parts)])
+
+    def _align_run(self, pieces: list[str]) -> dict[str, tuple[str, bytes, int]]:
+        """Align pieces that can follow each other as one text.  Where its bytes change, the run is halved."""
+        read = [*self._ends("".join(pieces))]
+        if len(read) < 2:
+            half = len(pieces) // 2
+            return self._align_run(pieces[:half]) | self._align_run(pieces[half:]) if half else {pieces[0]: ("", b"", 0)}
+        (a, a_ends), (b, b_ends) = read
+        piece_ends = np.cumsum([len(p.encode()) for p in pieces])
+        ends = np.union1d(a_ends, b_ends)  # one link lies between two neighbours of these
+        i, j = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+        links = (a[i] << 16 | b[j]).astype("<u4").tobytes()
+        group_ends = ends[(a_ends[i] == ends) & (b_ends[j] == ends)]
+        a_group, b_group = np.searchsorted(group_ends, a_ends), np.searchsorted(group_ends, b_ends)
+        a_mark = np.where(group_ends[a_group] == a_ends, 1, 0)
+        b_mark = np.where(group_ends[b_group] == b_ends, 2, 0) + np.isin(b_ends, piece_ends)
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        groups = "".join(np.concatenate([self.names[a_mark, a], self.names[b_mark, b]])[order]).split("\n")
+        n_a, n_b = (np.diff(np.searchsorted(x, piece_ends, side="right"), prepend=0) for x in (a_ends, b_ends))
+        to = (4 * np.searchsorted(ends, piece_ends, side="right")).tolist()
+        own = (links[x:y] for x, y in zip([0, *to], to))
+        return dict(zip(pieces, zip(groups, own, (n_a | n_b << 32).tolist())))
 
     def _align(self, pieces: Iterable[str]) -> dict[str, tuple[str, bytes, int]]:
         """Groups, links and the numbers of tokens (A in the lower 32 bits) of each piece; no groups if its bytes change."""
-        known = {}
+        known: dict[str, tuple[str, bytes, int]] = {}
+        parted, single = {}, set()
         for piece in pieces:
-            (a, a_ends), (b, b_ends) = self._ends(piece)
-            groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-            while a and b and i < len(a):
-                links.append(a[i] << 16 | b[j])
-                left = a_ends[i] - b_ends[j]
-                i, j = i + (left <= 0), j + (left >= 0)
-                if not left:
-                    groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                    first_a, first_b = i, j
-            known[piece] = ";".join(groups), np.array(links, "<u4").tobytes(), len(a) | len(b) << 32
+            word = piece.rstrip(ENDINGS)
+            if len(word) < len(piece) and word[-1:].isalpha():
+                parted[piece] = word, piece[len(word) :]
+                if word not in self.known:
+                    single.add(word)
+            else:
+                single.add(piece)
+        runs: dict[bool, list[str]] = {True: [], False: []}
+        for piece in single:
+            if piece[-1].isspace():  # would run into the next piece
+                known |= self._align_run([piece])
+            else:
+                runs[piece.isascii()].append(piece)
+        for run in runs.values():
+            for at in range(0, len(run), RUN_PIECES):
+                known |= self._align_run(run[at : at + RUN_PIECES])
+        for ending in {ending for _, ending in parted.values()}:
+            known[ending] = self._align_run([" a", ending])[ending]
+        for piece, (word, ending) in parted.items():
+            (groups, links, n), (more, more_links, more_n) = known.get(word) or self.known[word], known[ending]
+            known[piece] = (f"{groups};{more}", links + more_links, n + more_n) if groups and more else ("", b"", 0)
         return known
 
     def align(self, texts: list[str | None]) -> list[tuple[str, bytes, int]]:
         """Groups, links and numbers of tokens of whole texts; nothing for those that a vocabulary changes."""
         found: list[list] = [[] for _ in texts]
         for batch in batches((" " + t if t else "" for t in texts), TrieCodec.CUT):
-            cut = [TrieCodec.CUT.split(part) if part else [] for _, part in batch]
+            cut = [TrieCodec.cut(part) if part else [] for _, part in batch]
             self.known.learn(set().union(*cut), self._align)
             for (at, _), pieces in zip(batch, cut):
                 if pieces:

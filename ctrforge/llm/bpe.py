@@ -266,9 +266,11 @@ class TrieCodec:
         for token, text in self.source.added.items():
             self.bytes_of[token] = text.encode()
 
-    def _cut(self, text: str) -> list[str]:
-        if self.GAP.search(text, 1):
-            return self.CUT.split(text)
+    @classmethod
+    def cut(cls, text: str) -> list[str]:
+        """The pieces of a text."""
+        if cls.GAP.search(text, 1):
+            return cls.CUT.split(text)
         first, *rest = text.split(" ")
         rest = list(map(" ".__add__, rest))
         return [first, *rest] if first else rest or [""]
@@ -297,7 +299,7 @@ class TrieCodec:
         """Each text's ids as little-endian unsigned 32-bit integers; a null has none."""
         found: list[list[bytes]] = [[] for _ in texts]
         for batch in batches(texts, self.CUT):
-            cut = [self._cut(part) for _, part in batch]
+            cut = [self.cut(part) for _, part in batch]
             self.pieces.learn(set().union(*cut), self._encode_pieces)
             for (at, _), pieces in zip(batch, cut):
                 found[at].append(b"".join(map(self.pieces.__getitem__, pieces)))
