@@ -151,7 +151,7 @@ def aligner(byte_level: str, pieces: str) -> Aligner:
 def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, block_links: int = BLOCK_LINKS) -> DataFrame:
     """Align the tokens of each text of ``docs`` (doc_id, text) under two vocabularies.
 
-    A space is put before each text.  Returns for every row doc_id, n_a, n_b,
+    A space is put before each text.  Returns for every row doc_id, n_a, n_b, n_groups,
     ``groups`` (``a1,a2|b1;a3|b2,b3``: the ids of each group) and ``links``:
     little-endian unsigned 32-bit numbers ``a << 16 | b`` for each A and B token
     that share a byte.  Special tokens in a text are plain text.  Null and empty
@@ -165,20 +165,20 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, block_links: i
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, block, held = aligner(byte_level, pieces), TaskContext.get().partitionId() << 32, []
-        names = ["block", "doc_id", "n_a", "n_b", "groups", "links", "pairs", "times"]
-        kinds = [pa.int64()] * 4 + [pa.string(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        names = ["block", "doc_id", "n_a", "n_b", "n_groups", "groups", "links", "pairs", "times"]
+        kinds = [pa.int64()] * 5 + [pa.string(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         made = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
         def ended() -> pa.RecordBatch:
             pairs, times = np.unique(np.frombuffer(b"".join(held), "<u4").astype("i8"), return_counts=True)
             held.clear()
-            return made([(block, None, None, None, None, None, pairs, times)])
+            return made([(block, None, None, None, None, None, None, pairs, times)])
 
         for part in parts:
             for at in range(0, part.num_rows, 200):
                 rows = part.slice(at, 200)
                 found = source.align(rows.column(1).to_pylist())
-                yield made([(block, d, n & 0xFFFFFFFF, n >> 32, g, x, None, None) for d, (g, x, n) in zip(rows.column(0).to_pylist(), found)])
+                yield made([(block, d, n & 0xFFFFFFFF, n >> 32, g.count(";") + bool(g), g, x, None, None) for d, (g, x, n) in zip(rows.column(0).to_pylist(), found)])
                 held += [x for _, x, _ in found]
                 if sum(map(len, held)) >= 4 * block_links:
                     yield ended()
@@ -186,7 +186,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str, block_links: i
         if held:
             yield ended()
 
-    schema = "block long, doc_id long, n_a long, n_b long, groups string, links binary, pairs array<long>, times array<long>"
+    schema = "block long, doc_id long, n_a long, n_b long, n_groups long, groups string, links binary, pairs array<long>, times array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -207,7 +207,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 def with_link_counts(docs: DataFrame, byte_level: str, pieces: str, *derived) -> DataFrame:
     """Align all texts and weigh their links by how often the corpus has them.
 
-    Returns for every row doc_id, n_a, n_b, the ``derived`` columns, which may
+    Returns for every row doc_id, n_a, n_b, n_groups, the ``derived`` columns, which may
     use those of :func:`aligned_tokens`, n_links, n_best (links whose B token is
     linked to no other A token more often) and count_sum (the corpus counts of
     all links).  Only these columns and the links are stored.  Counts travel to
@@ -216,7 +216,7 @@ def with_link_counts(docs: DataFrame, byte_level: str, pieces: str, *derived) ->
     scratch = Scratch(docs.sparkSession, "alignment")
     aligned = aligned_tokens(docs, byte_level, pieces)
     path = scratch.path("aligned")
-    stored = aligned.select("block", "doc_id", "n_a", "n_b", "links", "pairs", "times", *derived)
+    stored = aligned.select("block", "doc_id", "n_a", "n_b", "n_groups", "links", "pairs", "times", *derived)
     stored.write.option("compression", "zstd").parquet(path)
     stored = docs.sparkSession.read.schema(stored.schema).parquet(path)
     own = stored.where("pairs is null").drop("pairs", "times")

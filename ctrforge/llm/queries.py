@@ -111,7 +111,6 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def aligned_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How the tokens of every document align under two vocabularies, and how usual their links are."""
     groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.replace("groups", F.lit(";"))) + 1)
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
-    found = with_link_counts(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), groups, n_groups.cast("long").alias("n_groups"))
+    found = with_link_counts(docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), groups)
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
