@@ -60,7 +60,7 @@ class Aligner:
             raise ValueError("ids of more than 16 bits")
         #: Each id with what can follow it: the next token, the B side, the next group, the next piece.
         self.names = np.array([[f"{i}{mark}" for i in range(1 + max(len(self.b_bytes), *self.a_bytes))] for mark in ",|;\n"], object)
-        self.known = Remembered(8_000_000)
+        self.known = Remembered(4_500_000)
 
     def _ends(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids and byte ends of a text's tokens, under A and then under B.  The text begins with a space.
