@@ -15,6 +15,10 @@ How it runs on Spark:
   sums ``g`` and ``h`` by node, feature and bin; the sums are shuffled by
   feature, every reducer finds the best split among its features, and only those
   splits reach the driver.
+* Of two sibling nodes only the one with fewer rows is summed.  The reducers keep
+  the sums of the level before, and the parent's less one child's are the other's.
+* Rows that one task holds need no exchange: there one job grows the trees of all
+  rounds up to the next checkpoint, by the same steps.
 * ``g`` and ``h`` are summed as integers (units of ``2^-20``), so neither
   partitioning nor a retried task changes a model.
 * After each round the blocks' margins advance by the new trees.  Every
@@ -155,9 +159,8 @@ def as_tree(nodes: dict[int, Node], cuts: dict[int, list[float]] | None = None)
     )
 
 
-def reached(tree: Tree, row: np.ndarray, fid: np.ndarray, x: np.ndarray, rows: int) -> np.ndarray:
-    """Place of the node that each row reaches; entry ``i`` says that ``row[i]`` has ``x[i]`` for ``fid[i]``."""
-    at = np.zeros(rows, np.int64)
+def reached(tree: Tree, row: np.ndarray, fid: np.ndarray, x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Place of the node that each row reaches from place ``at``; entry ``i`` says that ``row[i]`` has ``x[i]`` for ``fid[i]``."""
     while (wanted := tree.feature[at]).any():
         hit = np.flatnonzero(fid == wanted[row])
         left = tree.missing_left[at]
@@ -273,44 +276,91 @@ class Sums:
         return merged
 
 
-def level_sums(blocks, models: list[Open], tree: int, reducers: int):
-    """Sums of a task's rows by open node, feature and bin, dealt to reducers by feature.
+class Drawn(NamedTuple):
+    """A block's part in one round of one model."""
 
-    Feature 0 stands for all rows of a node; every reducer gets those.
+    rows: np.ndarray  # whether each row is in the sample
+    entries: np.ndarray  # whether each entry is, by its row and its feature
+    g: np.ndarray
+    h: np.ndarray
+    at: list[np.ndarray]  # for every class the place of the node that each row has reached
+
+
+def draw(b: dict, m: Open, tree: int) -> Drawn:
+    p = m.params
+    rows = (b["fold"] != m.held_out) & (uniform(p.seed, tree, b["rid"]) < p.sub_sample)
+    taken = rows[b["row"]] & (uniform(p.seed + 7919, tree, b["fid"]) < p.col_sample)
+    g, h = gradients(b["margins"][m.model], b["label"], b["w"])
+    return Drawn(rows, taken, g, h, [np.zeros(len(rows), np.int64) for _ in m.trees])
+
+
+def level_sums(blocks, models: list[Open], tree: int, known: dict | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of a task's rows by numbered node, feature and bin.  Feature 0 stands for all rows of a node.
+
+    ``known`` keeps what was drawn, and where rows are, from one level to the next.
     """
     sums = Sums()
-    for b in blocks:
-        row, fid, size = b["row"], b["fid"], len(b["rid"])
+    for i, b in enumerate(blocks):
+        row, fid = b["row"], b["fid"]
         for m in models:
-            p = m.params
-            drawn = (b["fold"] != m.held_out) & (uniform(p.seed, tree, b["rid"]) < p.sub_sample)
-            taken = drawn[row] & (uniform(p.seed + 7919, tree, fid) < p.col_sample)
-            g, h = gradients(b["margins"][m.model], b["label"], b["w"])
+            own = known.get((i, m.model)) if known else None
+            own = own or draw(b, m, tree)
+            if known is not None:
+                known[i, m.model] = own
             for k, (t, numbers) in enumerate(zip(m.trees, m.numbers)):
-                number = numbers[reached(t, row, fid, b["bin"], size)]
-                rows = np.flatnonzero(drawn & (number >= 0))
-                sums.add(number[rows] << (FEATURE_BITS + BIN_BITS), g[rows, k], h[rows, k])
-                e = np.flatnonzero(taken & (number[row] >= 0))
+                own.at[k] = reached(t, row, fid, b["bin"], own.at[k])
+                number = numbers[own.at[k]]
+                rows = np.flatnonzero(own.rows & (number >= 0))
+                sums.add(number[rows] << (FEATURE_BITS + BIN_BITS), own.g[rows, k], own.h[rows, k])
+                e = np.flatnonzero(own.entries & (number[row] >= 0))
                 keys = (number[row[e]] << (FEATURE_BITS + BIN_BITS)) | (fid[e] << BIN_BITS) | b["bin"][e]
-                sums.add(keys, g[row[e], k], h[row[e], k])
-    keys, g, h = sums.total()
-    feature = (keys >> BIN_BITS) % 2**FEATURE_BITS
+                sums.add(keys, own.g[row[e], k], own.h[row[e], k])
+    return sums.total()
+
+
+def dealt_sums(sums: tuple[np.ndarray, np.ndarray, np.ndarray], reducers: int):
+    """The sums for each reducer by feature; every reducer gets those of whole nodes."""
+    feature = (sums[0] >> BIN_BITS) % 2**FEATURE_BITS
     for r in range(reducers):
         mine = (feature == 0) | (feature % reducers == r)
-        yield r, (keys[mine], g[mine], h[mine])
+        yield r, (False, *(x[mine] for x in sums))
+
+
+class Siblings(NamedTuple):
+    """Numbers of the nodes of a level that are not summed, of their siblings, and of the parents in the level before."""
+
+    other: np.ndarray
+    summed: np.ndarray
+    parent: np.ndarray
+
+
+def all_sums(parts, siblings: Siblings | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of all open nodes, of parts ``(is it of the level before, keys, g, h)``."""
+    shift, sums = FEATURE_BITS + BIN_BITS, Sums()
+    for old, keys, g, h in parts:
+        number, rest = keys >> shift, keys % 2**shift
+        if not old:
+            sums.add(keys, g, h)
+        if siblings is None:
+            continue
+        to = np.full(1 + max(number.max(initial=0), (siblings.parent if old else siblings.summed).max()), -1)
+        to[siblings.parent if old else siblings.summed] = siblings.other
+        mine = to[number] >= 0
+        sign = 1 if old else -1
+        sums.add((to[number[mine]] << shift) | rest[mine], sign * g[mine], sign * h[mine])
+    keys, g, h = sums.total()
+    held = (g != 0) | (h != 0) | ((keys >> BIN_BITS) % 2**FEATURE_BITS == 0)  # the others were all in the sibling
+    return keys[held], g[held], h[held]
 
 
-def best_splits(dealt, params: list[BoosterParams]):
-    """``number, (G, H), split`` of every open node, the split being the best among a reducer's features.
+def best_splits(sums: tuple[np.ndarray, np.ndarray, np.ndarray], params: list[BoosterParams]):
+    """``number, (G, H), split`` of every open node, the split being the best among the features in ``sums``.
 
     A split is ``(-gain, feature, bin, missing_left, GL, HL)``, so the smallest is the best: gains are
     rounded to 9 places, ties go to the smaller feature, then threshold, then to missing on the right.
     ``params`` has the parameters for every number.
     """
-    sums = Sums()
-    for _, part in dealt:
-        sums.add(*part)
-    keys, g, h = sums.total()
+    keys, g, h = sums
     if not len(keys):
         return
     number, cell = keys >> (FEATURE_BITS + BIN_BITS), keys >> BIN_BITS
@@ -370,29 +420,28 @@ def leaf_value(p: BoosterParams, g: float, h: float) -> float:
     return w * p.eta
 
 
-def grow(blocks: RDD, fits: dict[int, Fit], tree: int, cuts: dict[int, list[float]]) -> dict[int, list[dict[int, Node]]]:
-    """The next tree of every class and model: one job for each level, over all of them."""
+def grow(level, fits: dict[int, Fit], tree: int, cuts: dict[int, list[float]]) -> dict[int, list[dict[int, Node]]]:
+    """The next tree of every class and model.
+
+    ``level(models, siblings, params)`` gives the :func:`best_splits` of a level, some once for each reducer.
+    """
     grown = {m: [{1: Node(tree, 1, k)} for k in range(max(1, f.params.num_class))] for m, f in fits.items()}
     waiting = [(m, k, 1) for m, trees in grown.items() for k in range(len(trees))]
-    reducers = math.ceil(math.sqrt(blocks.getNumPartitions()))
-    depth = 0
+    summed, siblings, depth = set(waiting), None, 0
     while waiting:
-        number = {place: i for i, place in enumerate(waiting)}
+        number = {place: i for i, place in enumerate(waiting) if place in summed}
         models = [
             Open(m, fits[m].params, fits[m].held_out, [as_tree(nodes, cuts) for nodes in grown[m]],
                  [np.array([number.get((m, k, i), -1) for i in sorted(nodes)]) for k, nodes in enumerate(grown[m])])
             for m in dict.fromkeys(m for m, _, _ in waiting)
         ]
         params = [fits[m].params for m, _, _ in waiting]
-        sums = blocks.mapPartitions(lambda b, o=models: level_sums(b, o, tree, reducers))
-        if blocks.getNumPartitions() > 1:  # else all sums of a feature are together already
-            sums = sums.partitionBy(reducers, int)
         sides, splits = {}, {}
-        for i, side, split in sums.mapPartitions(lambda s, p=params: best_splits(s, p)).collect():
+        for i, side, split in level(models, siblings, params):
             sides[i] = side
             if split:
                 splits[i] = min(split, splits.get(i, split))
-        following = []
+        following, summed, related = [], set(), []
         for i, (m, k, n) in enumerate(waiting):
             p, nodes, (g, h) = params[i], grown[m][k], sides.get(i, (0.0, 0.0))
             if i not in splits or depth >= p.max_depth:
@@ -400,26 +449,82 @@ def grow(blocks: RDD, fits: dict[int, Fit], tree: int, cuts: dict[int, list[floa
                 continue
             _, feature, cell, missing_left, gl, hl = splits[i]
             nodes[n] = Node(tree, n, k, feature, cuts.get(feature, [1.0])[cell], missing_left)
+            last = depth + 1 >= p.max_depth
             for child, side in ((2 * n, (gl, hl)), (2 * n + 1, (g - gl, h - hl))):
-                last = depth + 1 >= p.max_depth
                 nodes[child] = Node(tree, child, k, leaf=leaf_value(p, *side) if last else None)
-                following += [] if last else [(m, k, child)]
+            if not last:
+                small = int(hl > h - hl)  # the hessian sum tells which child has fewer rows that matter
+                related.append((len(following) + 1 - small, len(following) + small, i))
+                following += [(m, k, 2 * n), (m, k, 2 * n + 1)]
+                summed.add(following[small - 2])
+        siblings = Siblings(*np.array(related).T) if related else None
         waiting, depth = following, depth + 1
     return grown
 
 
-def advanced(blocks: RDD, rounds: list[dict[int, list[Tree]]]) -> RDD:
-    """Blocks whose margins include the trees of further rounds."""
+def grow_everywhere(blocks: RDD, fits: dict[int, Fit], tree: int, cuts: dict[int, list[float]]) -> dict[int, list[dict[int, Node]]]:
+    """The next trees from blocks of many tasks: one job for each level."""
+    reducers = math.ceil(math.sqrt(blocks.getNumPartitions()))
+    kept: list[RDD] = []
+
+    def level(models: list[Open], siblings: Siblings | None, params: list[BoosterParams]) -> list:
+        parts = blocks.mapPartitions(lambda b: dealt_sums(level_sums(b, models, tree), reducers)).partitionBy(reducers, int)
+        if kept:  # dealt by feature in the same way, so this moves nothing
+            parts = parts.union(kept[-1]).partitionBy(reducers, int)
+
+        def whole(dealt):
+            dealt = list(dealt)
+            if dealt:
+                yield dealt[0][0], (True, *all_sums((part for _, part in dealt), siblings))
+
+        kept.append(parts.mapPartitions(whole, preservesPartitioning=True).persist(StorageLevel.MEMORY_AND_DISK))
+        found = kept[-1].flatMap(lambda s: best_splits(s[1][1:], params)).collect()
+        for old in kept[:-1]:
+            old.unpersist()
+        return found
+
+    try:
+        return grow(level, fits, tree, cuts)
+    finally:
+        kept[-1].unpersist()
+
+
+def grow_here(blocks, fits: list[Fit], rounds: range, cuts: dict[int, list[float]]):
+    """The trees of several rounds from the blocks of one task, which holds all rows."""
+    blocks = list(blocks)
+    for t in rounds:
+        known, before = {}, []
+
+        def level(models: list[Open], siblings: Siblings | None, params: list[BoosterParams]):
+            parts = [*before, (False, *level_sums(blocks, models, t, known))]
+            before[:] = [(True, *all_sums(parts, siblings))]
+            return best_splits(before[0][1:], params)
+
+        grown = grow(level, unfinished(fits, t), t, cuts)
+        blocks = [with_trees(b, [binned_trees(grown, cuts)]) for b in blocks]
+        yield grown
+
 
-    def step(b):
-        margins = list(b["margins"])
-        for models in rounds:
-            for m, trees in models.items():
-                leaves = [t.leaf[reached(t, b["row"], b["fid"], b["bin"], len(b["rid"]))] for t in trees]
-                margins[m] = margins[m] + np.stack(leaves, axis=1)
-        return b | {"margins": margins}
+def unfinished(fits: list[Fit], tree: int) -> dict[int, Fit]:
+    return {m: f for m, f in enumerate(fits) if tree < f.params.num_rounds}
 
-    return blocks.map(step)
+
+def binned_trees(grown: dict[int, list[dict[int, Node]]], cuts: dict[int, list[float]]) -> dict[int, list[Tree]]:
+    return {m: [as_tree(nodes, cuts) for nodes in trees] for m, trees in grown.items()}
+
+
+def with_trees(b: dict, rounds: list[dict[int, list[Tree]]]) -> dict:
+    """A block whose margins include the trees of further rounds."""
+    margins, start = list(b["margins"]), np.zeros(len(b["rid"]), np.int64)
+    for models in rounds:
+        for m, trees in models.items():
+            leaves = [t.leaf[reached(t, b["row"], b["fid"], b["bin"], start)] for t in trees]
+            margins[m] = margins[m] + np.stack(leaves, axis=1)
+    return b | {"margins": margins}
+
+
+def advanced(blocks: RDD, rounds: list[dict[int, list[Tree]]]) -> RDD:
+    return blocks.map(lambda b: with_trees(b, rounds))
 
 
 def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, stop_after: int | None = None,
@@ -450,16 +555,23 @@ def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, sto
     last = max(f.params.num_rounds for f in fits)
     before = None
     try:
-        for t in range(first, last if stop_after is None else min(last, stop_after)):
-            grown = grow(blocks, {m: f for m, f in enumerate(fits) if t < f.params.num_rounds}, t, cuts)
+        t, end = first, last if stop_after is None else min(last, stop_after)
+        while t < end:
+            if blocks.getNumPartitions() > 1:
+                rounds = [grow_everywhere(blocks, unfinished(fits, t), t, cuts)]
+            else:
+                now = range(t, min(end, (t // interval + 1) * interval))
+                rounds = blocks.mapPartitions(lambda b, now=now: grow_here(b, fits, now, cuts)).collect()
             if before:
                 before.unpersist()
-            for m, trees in grown.items():
-                out[m].nodes += [nodes[i] for nodes in trees for i in sorted(nodes)]
-                out[m].num_trees = t + 1
-            before, blocks = blocks, advanced(blocks, [{m: [as_tree(n, cuts) for n in x] for m, x in grown.items()}])
+            for grown in rounds:
+                t += 1
+                for m, trees in grown.items():
+                    out[m].nodes += [nodes[i] for nodes in trees for i in sorted(nodes)]
+                    out[m].num_trees = t
+            before, blocks = blocks, advanced(blocks, [binned_trees(grown, cuts) for grown in rounds])
             blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-            if (t + 1) % interval == 0:
+            if t % interval == 0:
                 blocks.checkpoint()
                 if on_checkpoint:
                     on_checkpoint(out)
@@ -478,17 +590,64 @@ def fit(rows: DataFrame, params: BoosterParams, **how) -> Ensemble:
 # ----------------------------------------------------------------------------- scoring
 
 
+class Forest(NamedTuple):
+    """All trees side by side.  A leaf leads to itself, by a feature that no row has."""
+
+    used: np.ndarray  # ids of the features that the trees ask for
+    feature: np.ndarray  # place in ``used``
+    cut: np.ndarray
+    missing_left: np.ndarray
+    child: np.ndarray
+    leaf: np.ndarray
+    roots: np.ndarray
+    classes: list[int]
+    depth: int
+
+
+def as_forest(ens: Ensemble) -> Forest:
+    trees = [(k, nodes, as_tree(nodes)) for (_, k), nodes in ens.trees().items()]
+    feature, cut, missing, child, leaf = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*(t for _, _, t in trees))) if trees else [np.zeros(0)] * 5
+    roots = np.cumsum([0, *(len(t.leaf) for _, _, t in trees)])[:-1] if trees else np.zeros(0, np.int64)
+    used, ends = np.unique(feature[feature > 0]), feature == 0
+    base = np.repeat(roots, [len(t.leaf) for _, _, t in trees])
+    return Forest(
+        used, np.where(ends, len(used), np.searchsorted(used, feature)), cut, ends | (missing > 0),
+        np.where(ends, np.arange(len(ends)), child + base), leaf, roots, [k for k, _, _ in trees],
+        max((max(nodes).bit_length() - 1 for _, nodes, _ in trees), default=0),
+    )
+
+
+def forest_margins(forest: Forest, row: np.ndarray, fid: np.ndarray, x: np.ndarray, rows: int, classes: int) -> np.ndarray:
+    """Margins of all rows.  Every step takes each row one level down in all trees."""
+    found = np.zeros((rows, classes))
+    place = np.searchsorted(forest.used, fid)
+    asked = np.append(forest.used, 0)[place] == fid
+    row, place, x = row[asked], place[asked], x[asked]
+    together = max(1, 4_000_000 // (len(forest.used) + len(forest.roots) + 1))
+    for first in range(0, rows, together):
+        n = min(together, rows - first)
+        own = slice(*np.searchsorted(row, [first, first + n]))
+        values = np.full((n, len(forest.used) + 1), np.nan)
+        values[row[own] - first, place[own]] = x[own]
+        at, here = np.tile(forest.roots, (n, 1)), np.arange(n)[:, None]
+        for _ in range(forest.depth):
+            value = values[here, forest.feature[at]]
+            left = np.where(np.isnan(value), forest.missing_left[at], value <= forest.cut[at])
+            at = forest.child[at] + 1 - left
+        for k, leaves in zip(forest.classes, forest.leaf[at].T):
+            found[first : first + n, k] += leaves
+    return found
+
+
 def score(ens: Ensemble, df: DataFrame, indices: str = "indices", values: str = "values") -> DataFrame:
     """Add ``raw_margin`` and ``probability`` (array, one entry per class)."""
     classes = max(1, ens.params.num_class)
-    model = df.sparkSession.sparkContext.broadcast([(k, as_tree(nodes)) for (_, k), nodes in ens.trees().items()])
+    model = df.sparkSession.sparkContext.broadcast(as_forest(ens))
 
     @F.arrow_udf("array<double>")
     def margins(ids: pa.Array, vals: pa.Array) -> pa.Array:
         row, fid, x = entries(ids, vals)
-        m = np.zeros((len(ids), classes))
-        for k, tree in model.value:
-            m[:, k] += tree.leaf[reached(tree, row, fid, x, len(ids))]
+        m = forest_margins(model.value, row, fid, x, len(ids), classes)
         return pa.ListArray.from_arrays(np.arange(len(ids) + 1, dtype=np.int32) * classes, m.ravel())
 
     out = df.withColumn("raw_margin", margins(F.col(indices).cast("array<int>"), F.col(values).cast("array<double>")))

@@ -187,7 +187,7 @@ def training_history(spark: SparkSession, tables: str, rounds: int = 100) -> Dat
             size, out = len(y), []
             m = np.zeros((size, classes))
             for t, k, tree in model.value:
-                m[:, k] += tree.leaf[B.reached(tree, row, fid, x, size)]
+                m[:, k] += tree.leaf[B.reached(tree, row, fid, x, np.zeros(size, np.int64))]
                 if k == classes - 1:
                     top = m.max(axis=1)
                     loss = top + np.log(np.exp(m - top[:, None]).sum(axis=1)) - m[np.arange(size), y]

@@ -14,15 +14,16 @@ CODE = """
              .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", sys.argv[1]).getOrCreate())
     ds = D.mixed_dataset(spark, sys.argv[2], "2024-03-03", train_days=2, threshold=1)
     params = B.BoosterParams(num_rounds=5, checkpoint_interval=2)
-    grow, grown = B.grow, []
+    taken, grown = B.binned_trees, []
 
-    def counted(blocks, fits, tree, cuts):
+    def counted(trees, cuts):
+        tree = trees[0][0][1].tree
         if tree == int(sys.argv[3]):
             os._exit(9)
         grown.append(tree)
-        return grow(blocks, fits, tree, cuts)
+        return taken(trees, cuts)
 
-    B.grow = counted
+    B.binned_trees = counted
     ens = training.fit_resumably(spark, ds, params)
     print("grown", grown)
     print("scores", sorted((r["log_id"], r["p1"]) for r in training.scored_test(ens, ds).collect()))
