@@ -8,9 +8,12 @@ distributed sort, never a single-partition window.
 
 from __future__ import annotations
 
+import datetime as dt_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ctrforge.operators import sampling as SM
 from ctrforge.operators.ranking import dense_ids
 
 
@@ -50,6 +53,37 @@ def weighted_feature_counts(
     )
 
 
+def weighted_counts_of_runs(
+    rows: DataFrame, run_dates: list[dt_.date], train_days: int = 30, test_days: int = 1, threshold: float = 20.0,
+    seed: int = 42, exponent: float = 0.25,
+) -> DataFrame:
+    """``(run_date, feature, support)``: the weighted feature counts of several run dates from one pass.
+
+    ``rows`` has log_id, dt, label, ts and features.  Each run date ages its rows
+    against the midnight after it.  From one midnight to the next all ages grow
+    by one, so occurrences are counted once by day, age and the age at which
+    the row drops out, and these few counts are weighed for every run date.
+    """
+    first = min(run_dates)
+    span = F.lit((max(run_dates) - first).days)
+    aging = F.col("label") == 0
+    aged = rows.where("ts is not null").select(
+        "features", "dt", "log_id", aging.alias("aging"), SM.age_days(F.col("ts"), SM.midnight_after(first)).alias("age"))
+    lasts = F.when(F.col("aging"), F.least(SM.last_age(F.col("log_id"), seed, exponent) - F.col("age"), span)).otherwise(span)
+    aged = aged.select("features", "dt", "aging", "age", lasts.alias("lasts")).where("lasts >= 0")
+    counts = feature_occurrences(aged).groupBy("feature", "dt", "aging", "age", "lasts").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.select("*", F.explode(F.array(*[F.lit(d) for d in run_dates])).alias("run_date"))
+    later, before = F.date_diff("run_date", F.lit(first)), F.date_diff("run_date", "dt")
+    age = (F.col("age") + later).cast("double")
+    kept = counts.where(before.between(test_days, test_days + train_days - 1) & (age > 0) & (later <= F.col("lasts")))
+    weight = F.when(F.col("aging"), F.pow(age, F.lit(exponent))).otherwise(1.0).cast("decimal(30,15)")
+    return (
+        kept.groupBy("run_date", "feature").agg(F.sum((weight * F.col("n")).cast("decimal(38,15)")).alias("_support"))
+        .where(F.col("_support") > F.lit(threshold))
+        .select("run_date", "feature", F.col("_support").cast("double").alias("support"))
+    )
+
+
 def build_vocabulary(counts: DataFrame) -> DataFrame:
     """``(feature, feature_id, support)``: ids 1..V by descending support, ties by feature bytes."""
     ties = [F.col("feature").cast("binary").asc()]

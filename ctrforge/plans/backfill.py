@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import datetime as dt_
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ctrforge.functions import tokens as T
+from ctrforge.operators import vocabulary as V
 from ctrforge.plans import datasets as D
 from ctrforge.plans import training as TR
 from ctrforge.plans.features import complete_run_dates
-from ctrforge.session import read_table
+from ctrforge.session import read_table, scratch_dir
+from ctrforge.sources import logs as L
 from ctrforge.sources import sinks as S
 
 
@@ -52,9 +54,26 @@ def backfill_mixed_datasets(spark: SparkSession, tables: str, end_date="2024-04-
 def backfill_sampled_datasets(spark: SparkSession, tables: str, end_date="2024-04-15", days: int = 7,
                               train_days: int = 30, test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED,
                               threshold: float = 20.0, seed: int = 42) -> DataFrame:
-    """Sampled datasets of every complete run date, each aged against midnight after its date."""
+    """Sampled datasets of every complete run date, each aged against midnight after its date.
+
+    The weighted feature counts of all run dates come from one pass over the days.
+    """
     dates = _complete(spark, tables, "backfill_sampled_datasets", end_date, days, train_days, test_days)
-    runs = {d: D.prepare_sampled_dataset(spark, tables, d, train_days, test_days, allowed, threshold, None, seed)
+
+    @cache
+    def all_counts() -> DataFrame:
+        """Written when the first dataset that is not finished asks for it."""
+        windows = {day for d in dates for day in L.Window(d, train_days, test_days).days()}
+        markers = L.require_committed(read_table(spark, tables, "log_days"), sorted(windows), "backfill")
+        rows = D.featured_days(spark, tables, markers, "categorical", allowed).where("error is null")
+        path = scratch_dir(spark, "weighted_counts")
+        S.write_table(V.weighted_counts_of_runs(rows, dates, train_days, test_days, threshold, seed), path)
+        return spark.read.parquet(path)
+
+    def counts(day: dt_.date) -> DataFrame:
+        return all_counts().where(F.col("run_date") == F.lit(day)).drop("run_date")
+
+    runs = {d: D.prepare_sampled_dataset(spark, tables, d, train_days, test_days, allowed, threshold, None, seed, partial(counts, d))
             for d in dates}
     return _together(spark, runs, "run_date date, split string, log_id bigint, dt date, label int, age_days int, "
                                   "weight double, indices array<int>, values array<double>")

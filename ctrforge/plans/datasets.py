@@ -10,14 +10,15 @@ Both kinds of dataset are built in the same steps:
 
 A finished dataset is used again as long as its parameters and the commit
 markers of its days stay the same.  A day that is committed again leads to a new
-dataset in a folder of its own, so earlier results stay readable.
+dataset in a folder of its own, so earlier results stay readable, and replaces
+the run date's current dataset.
 """
 
 from __future__ import annotations
 
 import datetime as dt_
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,14 +82,22 @@ def featured_days(spark: SparkSession, tables: str, markers: dict[dt_.date, str]
     return days.read("rows", schema, markers)
 
 
-def _prepared(spark: SparkSession, root: str, staged: DataFrame, rows: DataFrame, counts: DataFrame) -> Dataset:
-    """The finished dataset below ``root``, written first if there is none."""
+def current_folder(spark: SparkSession, tables: str, kind: str, run_date) -> str | None:
+    """Folder of the latest ``mixed_dataset`` or ``sampled_dataset`` of a run date."""
+    named = S.current(spark, S.job_dir(spark, kind, tables)).where(F.col("name") == L.as_date(run_date).isoformat())
+    return next((r["path"] for r in named.collect()), None)
+
+
+def _prepared(spark: SparkSession, base: str, run_date: dt_.date, version: str, staged: DataFrame, rows: DataFrame,
+              counts: Callable[[], DataFrame]) -> Dataset:
+    """The finished dataset of a run date and version, written first if there is none."""
+    root = S.qualified(spark, f"{base}/{run_date.isoformat()}/{version}")
     done = S.finished(spark, root, "libsvm")
     path = done[0] if done else S.new_attempt(root)
     if not done:
         S.write_table(
             staged.where(F.col("error").isNotNull()).select("split", "log_id", "dt", "line", "error"), f"{path}/quarantine")
-        S.write_table(V.build_vocabulary(counts), f"{path}/vocabulary_table")
+        S.write_table(V.build_vocabulary(counts()), f"{path}/vocabulary_table")
     vocab = spark.read.parquet(f"{path}/vocabulary_table")
     if not done:
         S.write_text(V.vocabulary_lines(vocab), f"{path}/vocabulary")
@@ -97,6 +106,9 @@ def _prepared(spark: SparkSession, root: str, staged: DataFrame, rows: DataFrame
     if not done:
         line = E.libsvm_line(F.col("label"), F.col("indices"), F.col("values"))
         S.write_text(encoded.select("split", line.alias("value")), f"{path}/libsvm", ["split"])
+    name = spark.createDataFrame([(run_date.isoformat(),)], "name string")
+    if S.current(spark, base).where(F.col("path") == path).join(name, "name").isEmpty():
+        S.publish(name, base, path)
     return Dataset(path, vocab, encoded, rows)
 
 
@@ -107,21 +119,21 @@ def mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, t
     markers = L.require_committed(read_table(spark, tables, "log_days"), w.days(), f"window of {w.run_date.isoformat()}")
     staged = L.window_rows(featured_days(spark, tables, markers, "mixed", allowed), w)
     rows = staged.where(F.col("error").isNull()).drop("error", "line")
-    counts = V.feature_counts(rows.where(F.col("split") == "train"), threshold)
     version = short_key(sorted(markers.items()), train_days, test_days, tuple(allowed), float(threshold))
-    root = S.job_dir(spark, "mixed_dataset", tables, w.run_date.isoformat(), version)
-    return _prepared(spark, root, staged, rows, counts)
+    return _prepared(spark, S.job_dir(spark, "mixed_dataset", tables), w.run_date, version, staged, rows,
+                     lambda: V.feature_counts(rows.where(F.col("split") == "train"), threshold))
 
 
 def sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
                     test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 20.0,
-                    as_of=None, seed: int = 42, exponent: float = 0.25) -> Dataset:
+                    as_of=None, seed: int = 42, exponent: float = 0.25,
+                    counts: Callable[[], DataFrame] | None = None) -> Dataset:
     """A run date's weighted vocabulary and one-hot rows, train rows downsampled.
 
     Train rows are aged against ``as_of`` (default: midnight after the run
     date), rows with no time or no positive age are dropped, and non-clicks are
     kept with probability ``age^-exponent``.  Test rows are neither aged nor
-    sampled.
+    sampled.  ``counts`` gives the weighted feature counts where the caller has them.
     """
     w = L.Window(L.as_date(run_date), train_days, test_days)
     markers = L.require_committed(read_table(spark, tables, "log_days"), w.days(), f"window of {w.run_date.isoformat()}")
@@ -137,8 +149,8 @@ def sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
     rows = train.select(*cols).unionByName(test.select(*cols))
     version = short_key(
         sorted(markers.items()), train_days, test_days, tuple(allowed), float(threshold), str(as_of), seed, exponent)
-    root = S.job_dir(spark, "sampled_dataset", tables, w.run_date.isoformat(), version)
-    return _prepared(spark, root, staged, rows, V.weighted_feature_counts(train, threshold))
+    return _prepared(spark, S.job_dir(spark, "sampled_dataset", tables), w.run_date, version, staged, rows,
+                     counts or (lambda: V.weighted_feature_counts(train, threshold)))
 
 
 def prepare_mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
@@ -150,7 +162,7 @@ def prepare_mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN
 
 def prepare_sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
                             test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 20.0,
-                            as_of=None, seed: int = 42) -> DataFrame:
+                            as_of=None, seed: int = 42, counts: Callable[[], DataFrame] | None = None) -> DataFrame:
     """One-hot rows of a run date with downsampled, weighted train rows."""
-    ds = sampled_dataset(spark, tables, run_date, train_days, test_days, allowed, threshold, as_of, seed)
+    ds = sampled_dataset(spark, tables, run_date, train_days, test_days, allowed, threshold, as_of, seed, counts=counts)
     return ds.rows.select("split", "log_id", "dt", "label", "age_days", "weight", "indices", "values")

@@ -56,15 +56,31 @@ def hard_prediction_auc(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def prediction_auc_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Rank-sum AUC of each saved run, also written as one ``test auc: <value>`` line per run."""
+    """Rank-sum AUC of each saved run, also written as one ``test auc: <value>`` line per run.
+
+    :func:`current_metrics` then has these values in place of earlier ones of the same runs.
+    """
     report = EV.rank_sum_auc(_accepted(spark, tables), RUN, key="pred_id", rank_base=0)
-    path = S.new_attempt(S.job_dir(spark, "prediction_auc_report", tables))
+    root = S.job_dir(spark, "prediction_auc_report", tables)
+    path = S.new_attempt(root)
     S.write_table(report, f"{path}/table")
     saved = spark.read.parquet(f"{path}/table")
     S.write_text(saved.select(*RUN, PR.metric_line("test auc", F.col("auc")).alias("value")), f"{path}/metrics", RUN)
+    S.publish(saved.select(F.concat_ws("/", *RUN)), root, path)
     return saved.select(*RUN, "positives", "negatives", "auc")
 
 
+def current_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest saved rank-sum AUC of every run: one row for each (run_date, run_key)."""
+    current = S.current(spark, S.job_dir(spark, "prediction_auc_report", tables))
+    found = spark.createDataFrame([], "run_date date, run_key string, positives bigint, negatives bigint, auc double")
+    for (path,) in current.select("path").distinct().collect():
+        named = current.where(F.col("path") == path).select("name")
+        saved = spark.read.parquet(f"{path}/table").withColumn("name", F.concat_ws("/", *RUN))
+        found = found.unionByName(saved.join(named, "name", "left_semi").select(found.columns))
+    return found
+
+
 def score_calibration(spark: SparkSession, tables: str, bands: int = 20) -> DataFrame:
     """Predicted and observed click rate of each saved run in score bands of equal width.
 

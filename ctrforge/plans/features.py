@@ -299,11 +299,12 @@ def category_click_information(spark: SparkSession, tables: str, run_date=DEFAUL
     what chance alone gives.
     """
     rows = train_features(spark, tables, run_date, "mixed", None)
-    names = F.transform("tokens", lambda t: t["category"])
-    firsts = F.filter("tokens", lambda t, i: F.array_position(names, t["category"]) == i + 1)
+    places = F.transform("tokens", lambda t, i: F.struct(t["category"].alias("category"), i.alias("place"), t["value"].alias("value")))
+    is_first = lambda t, i: ~t["category"].eqNullSafe(F.get("sorted", i - 1)["category"]) | (i == 0)
+    firsts = F.transform(F.filter("sorted", is_first), lambda t: F.struct(t["category"].alias("category"), t["value"].alias("value")))
     every_row = F.array(F.struct(F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("value")))
     outcomes = rows.select("label", T.token_outcomes(F.col("body")).alias("tokens")).select(
-        "label", F.explode(F.concat(every_row, firsts)).alias("t"))
+        "label", F.sort_array(places).alias("sorted")).select("label", F.explode(F.concat(every_row, firsts)).alias("t"))
     path = scratch_dir(spark, "outcomes")
     S.write_table(outcomes.groupBy("t.category", "t.value").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("label").cast("bigint")).alias("clicks")), path)

@@ -42,6 +42,7 @@ class DayTables:
         """Write the days of ``markers``; each table has a ``dt`` column and holds only these days."""
         name = f"load-{uuid.uuid4().hex}"
         for table, rows in tables.items():
+            rows = rows.hint("rebalance", "dt")  # few files for each day, however the rows come; large days are split
             rows.write.partitionBy("dt").parquet(f"{self.root}/{table}/load={name}")
         done = self.spark.createDataFrame([(d, m, name) for d, m in markers.items()], "dt date, marker string, load string")
         S.append_table(done.withColumn("loaded_at", F.current_timestamp()), f"{self.root}/manifest")

@@ -66,8 +66,8 @@ def to_sparse(parsed: DataFrame, num_features: int) -> DataFrame:
 
 
 def dense_array(indices: Column, values: Column, size: int) -> Column:
-    """Dense array of ``size`` doubles from 0-based sparse entries, zeros elsewhere."""
-    m = F.map_from_arrays(indices, values)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0))
-    )
+    """Dense array of ``size`` doubles from 0-based ascending sparse entries, zeros elsewhere."""
+    gaps = F.transform(indices, lambda i, k: i - F.coalesce(F.get(indices, k - 1), F.lit(-1)) - 1)
+    filled = F.zip_with(gaps, values, lambda gap, v: F.concat(F.array_repeat(F.lit(0.0), gap), F.array(v)))
+    rest = F.lit(size - 1) - F.coalesce(F.get(indices, F.size(indices) - 1), F.lit(-1))
+    return F.flatten(F.concat(filled, F.array(F.array_repeat(F.lit(0.0), rest))))

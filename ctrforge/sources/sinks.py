@@ -2,7 +2,8 @@
 
 A job whose result is read lazily writes to an attempt folder of its own, so a
 later or concurrent run never takes files away from it.  An attempt counts as
-finished when its last table is.
+finished when its last table is.  A job then publishes it under one or more
+names, where it replaces what was published before.
 """
 
 from __future__ import annotations
@@ -11,15 +12,20 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ctrforge.session import output_dir
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The path with its file system, the same however the folder is named."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder.rstrip("/"))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def input_key(spark: SparkSession, tables_dir: str) -> str:
     """Short stable key of an input folder, so outputs of different inputs never mix."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir.rstrip("/"))
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path)
-    return hashlib.sha1(found.toString().encode()).hexdigest()[:12]
+    return hashlib.sha1(qualified(spark, tables_dir).encode()).hexdigest()[:12]
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
@@ -55,6 +61,17 @@ def finished(spark: SparkSession, root: str, last: str) -> list[str]:
     return [name.removesuffix(f"/{last}/_SUCCESS") for name in names]
 
 
+def publish(names: DataFrame, root: str, path: str) -> None:
+    """Make ``path`` the current output below ``root`` for every name in the only column of ``names``."""
+    append_table(names.toDF("name").select("name", F.lit(path).alias("path"), F.current_timestamp().alias("published_at")), f"{root}/current")
+
+
+def current(spark: SparkSession, root: str) -> DataFrame:
+    """(name, path) of the current outputs below ``root``, one row for each name."""
+    published = read_if_exists(spark, f"{root}/current", "name string, path string, published_at timestamp")
+    return published.groupBy("name").agg(F.max_by("path", "published_at").alias("path"))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

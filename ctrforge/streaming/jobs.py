@@ -27,12 +27,12 @@ LOG_SCHEMA = "log_id bigint, dt date, source_file string, line string"
 def log_stream(spark: SparkSession, tables: str, max_files: int = 1) -> DataFrame:
     """The log table's files as an append-only stream (new files are new lines).
 
-    The pattern finds the table as one file and as a folder of part files.
+    The pattern finds the table as one file and as a folder of part files, and no other table.
     """
     return (
         spark.readStream.schema(LOG_SCHEMA)
         .option("maxFilesPerTrigger", max_files)
-        .parquet(f"{tables.rstrip('/')}/impression_log*.parquet")
+        .parquet(f"{tables.rstrip('/')}/impression_log.parque[t]")
     )
 
 

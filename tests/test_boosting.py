@@ -115,3 +115,25 @@ def test_models_trained_together_equal_single_ones(spark):
     assert [m.num_trees for m in together] == [4, 2, 2]
     assert together[0].nodes == B.fit(rows, deep).nodes and together[1].nodes == B.fit(rows, flat).nodes
     assert together[2].nodes == B.fit(rows.where("fold = 0"), flat).nodes
+
+
+def test_joint_scores_equal_those_tree_by_tree():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+
+    def tree(t, node=1):
+        """A made-up tree of uneven depth."""
+        if node > 40 or rng.random() < 0.2 * (node > 1):
+            return [B.Node(t, node, t % 2, leaf=float(rng.normal()))]
+        own = B.Node(t, node, t % 2, int(rng.integers(1, 7)), float(rng.random()), bool(rng.random() < 0.5))
+        return [own, *tree(t, 2 * node), *tree(t, 2 * node + 1)]
+
+    model = B.Ensemble(B.BoosterParams(num_class=2), [n for t in range(9) for n in tree(t)], 9)
+    row, fid = np.nonzero(rng.random((500, 8)) < 0.5)
+    x, expected = rng.random(len(row)), np.zeros((501, 2))
+    for (_, k), nodes in model.trees().items():
+        t = B.as_tree(nodes)
+        expected[:, k] += t.leaf[B.reached(t, row, fid, x, np.zeros(501, np.int64))]
+    assert (B.forest_margins(B.as_forest(model), row, fid, x, 501, 2) == expected).all()
+    assert (B.forest_margins(B.as_forest(B.Ensemble(B.BoosterParams())), row, fid, x, 501, 1) == 0).all()
