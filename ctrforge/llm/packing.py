@@ -1,304 +1,281 @@
 """Packing of documents into training windows with their lexical neighbours.
 
 A window begins with a seed document and is filled with the unused documents
-that score best for it under BM25, all tokens of the seed being the query and
-all unused documents of the corpus the index.  The index is sharded over the
-tasks.  Each round looks up all windows that have room in every shard and merges
-what the shards found.  A document named by several windows goes to the one that
-ranks it highest, and windows with room left ask again in the next round.  What
-remains in the end fits one index and is packed there.  Only tokens of the
-vocabulary and places of pieces are moved between rounds, never texts.
+that score best for it under BM25, all tokens of the seed being the query.
+
+The inverted index is sharded by content.  Centres learned from a bounded sample
+tell which documents resemble each other: documents are ordered by their nearest
+centre, then by their second nearest, and so on, and each run of ``shard_docs``
+documents in this order has an index of its own.  So one exchange brings a seed
+and its neighbours together, and the work grows with the number of documents.
+A topic that outgrows a shard fills several.
 """
 
 from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ctrforge.llm.bpe import vocabulary, word_encoder
 from ctrforge.llm.scratch import Scratch
 
 WINDOW_TOKENS, END_ID = 4096, 2
-#: Unused tokens that are left to one last index.
-LAST_TOKENS = 2_000_000
-#: Neighbours that all windows of one lookup name in a shard.
-LOOKUP_NAMES = 1 << 20
-#: Tokens of an index that are held for all its documents, as most documents have them.
-DENSE_TOKENS = 512
-#: Scores this close count as equal, so that the windows of many near copies do not all name the same few.
-SAME_SCORE = 0.03
+#: Documents of one index.  A seed is compared with all of them; with as many as the corpus has, with every document.
+SHARD_DOCS = 16_384
+#: A shard of long documents ends earlier, beyond this size of their tokens.
+SHARD_BYTES = 1 << 26
+#: How full a task's shard is on average, so that most tasks need only one.
+FULL = 0.8
+#: Documents that the centres are learned from, at most about; centres; and numbers in a document's vector.
+SAMPLE_DOCS, CENTRES, WIDTH = 8192, 256, 256
+#: Nearest centres in a document's place in the order.
+NEAREST = 4
 K1, B = 1.2, 0.75
 
-PIECE = "row long, left long, length long, sequence_id long, offset long"
+PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(row, doc_id, ids) of every row; ids are unsigned 16-bit and end with ``END_ID``."""
+    """(row, doc_id, ids) of every row; ids are unsigned 16-bit and end with ``END_ID``.
+
+    One more row for each task has no ``row`` but counts: how many of its
+    documents hold each of ``tokens``, then the documents and all their ids.
+    """
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, row = word_encoder(tokenizer), array("H", [END_ID]).tobytes(), TaskContext.get().partitionId() << 28
+        size = vocabulary(tokenizer).size
+        counts = np.zeros(size + 2, "i8")
+        none, names = pa.nulls, ["row", "doc_id", "ids", "tokens", "counts"]
         for part in parts:
             for at in range(0, part.num_rows, 500):
                 rows = part.slice(at, 500)
                 ids = [i + end for i in encoder.encode(rows.column(1).to_pylist())]
-                numbers = pa.array(range(row, row + len(ids)), pa.int64())
-                row += len(ids)
-                yield pa.RecordBatch.from_arrays([numbers, rows.column(0), pa.array(ids, pa.binary())], names=["row", "doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "row long, doc_id long, ids binary")
-
-
-def token_statistics(tokens: DataFrame, size: int) -> tuple[np.ndarray, float]:
-    """The BM25 weight of each token, and the mean number of tokens of a document."""
-
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(size + 2, dtype="i8")
-        for part in parts:
-            for terms in part.column(0):
-                held, times = _terms(terms.as_py())
-                found[held] += 1
-                found[size:] += 1, times.sum(dtype="i8")
-        held = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(found[held])], names=["token", "n"])
-
-    counts = np.zeros(size + 2, dtype="f8")
-    for row in tokens.select("terms").mapInArrow(run, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect():
-        counts[row.token] = row.n  # one row for each token of the vocabulary at most
-    docs, total = max(counts[size], 1), counts[size + 1]
-    return np.log1p((docs - counts[:size] + 0.5) / (counts[:size] + 0.5)), max(total / docs, 1)
+                for own in ids:
+                    counts[np.unique(np.frombuffer(own, "u2"))] += 1
+                counts[size:] += len(ids), sum(map(len, ids)) // 2
+                numbers, n = pa.array(range(row, row + len(ids)), pa.int64()), len(ids)
+                row += n
+                columns = [numbers, rows.column(0), pa.array(ids, pa.binary()), none(n, pa.list_(pa.int64())), none(n, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+        held = np.flatnonzero(counts)
+        told = [pa.array([x], pa.list_(pa.int64())) for x in (held, counts[held])]
+        yield pa.RecordBatch.from_arrays([none(1, pa.int64()), none(1, pa.int64()), none(1, pa.binary()), *told], names=names)
 
+    schema = "row long, doc_id long, ids binary, tokens array<long>, counts array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
-def with_terms(tokens: DataFrame, window: int) -> DataFrame:
-    """(row, left, terms): tokens beyond the document's own full windows, and its distinct tokens with their counts."""
 
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
-            left, terms = [], []
-            for ids in part.column(1):
-                ids = np.frombuffer(ids.as_buffer(), "u2")
-                held, times = np.unique(ids, return_counts=True)
-                left.append(len(ids) % window)
-                terms.append(np.concatenate([held.astype("<u4"), times.astype("<u4")]).tobytes())
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(left, pa.int64()), pa.array(terms, pa.binary())], names=["row", "left", "terms"])
+class Statistics(NamedTuple):
+    """The BM25 weight of each token, the mean number of tokens of a document, and the number of documents."""
 
-    return tokens.select("row", "ids").mapInArrow(run, "row long, left long, terms binary")
+    weight: np.ndarray
+    mean: float
+    docs: int
 
 
-def _terms(terms: bytes) -> tuple[np.ndarray, np.ndarray]:
-    held, times = np.frombuffer(terms, "<u4").reshape(2, -1)
-    return held, times
+def token_statistics(tokens: DataFrame, size: int) -> Statistics:
+    counts = np.zeros(size + 2, dtype="f8")
+    told = tokens.where("row is null").select(F.explode(F.arrays_zip("tokens", "counts")).alias("of"))
+    for row in told.groupBy("of.tokens").agg(F.sum("of.counts").alias("n")).collect():
+        counts[row.tokens] = row.n  # one row for each token of the vocabulary at most
+    docs = counts[size]
+    return Statistics(np.log1p((docs - counts[:size] + 0.5) / (counts[:size] + 0.5)), max(counts[size + 1] / max(docs, 1), 1), int(docs))
+
+
+def terms(ids: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of a document and how often it has each."""
+    return np.unique(np.frombuffer(ids, "u2"), return_counts=True)
+
+
+def vectors(documents: list[bytes], weight: np.ndarray) -> np.ndarray:
+    """A short vector for each document: its tokens' weights, each added to or taken from one of its numbers."""
+    draw = np.random.default_rng(7)
+    place, sign = draw.integers(WIDTH, size=len(weight)), draw.choice([-1.0, 1.0], size=len(weight)) * weight
+    found = np.zeros((len(documents), WIDTH))
+    for row, ids in zip(found, documents):
+        held, times = terms(ids)
+        row += np.bincount(place[held], sign[held] * times / (times + K1), minlength=WIDTH)
+    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
+
+
+class Order:
+    """Where documents stand so that similar ones are close."""
+
+    def __init__(self, seen: np.ndarray):
+        some = min(CENTRES, -(-len(seen) // 32))
+        self.centres = seen[np.random.default_rng(7).permutation(len(seen))[:some]]
+        for _ in range(8 if some else 0):
+            nearest = (seen @ self.centres.T).argmax(axis=1)
+            sums = np.zeros_like(self.centres)
+            np.add.at(sums, nearest, seen)
+            size = np.linalg.norm(sums, axis=1, keepdims=True)
+            self.centres = np.where(size > 0, sums / np.maximum(size, 1e-9), self.centres)
+        for at in range(1, some):  # alike centres get close numbers
+            rest = self.centres[at:] @ self.centres[at - 1]
+            self.centres[[at, at + rest.argmax()]] = self.centres[[at + rest.argmax(), at]]
+        self.sample = np.sort(self.keys(seen))
+
+    def keys(self, seen: np.ndarray) -> np.ndarray:
+        """The numbers of each vector's nearest centres, the nearest in front, as one number."""
+        close = seen @ self.centres.T
+        close = np.pad(close, ((0, 0), (0, max(0, NEAREST - close.shape[1]))), constant_values=-2)
+        top = np.argsort(-close, axis=1, kind="stable")[:, :NEAREST]
+        return top @ (CENTRES ** np.arange(NEAREST)[::-1])
+
+    def tasks(self, keys: np.ndarray, rows: np.ndarray, tasks: int) -> np.ndarray:
+        """The task of each key, in the same order, with near-equal numbers of documents.  A common key has several."""
+        first, last = np.searchsorted(self.sample, keys), np.searchsorted(self.sample, keys, side="right")
+        ends = np.concatenate([[-1], self.sample, [CENTRES**NEAREST]])
+        inside = (keys - ends[first]) / np.maximum(ends[first + 1] - ends[first], 1)
+        spread = (rows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(11)) * 2.0**-53
+        place = np.where(last > first, first + (last - first) * spread, first + inside - 0.5)
+        return np.clip(place / max(len(self.sample), 1) * tasks, 0, tasks - 1).astype("i4")
 
 
 class Index:
     """BM25 scores of some documents for any query."""
 
-    def __init__(self, terms: list[bytes], weight: np.ndarray, mean: float):
-        pairs, n = [_terms(t) for t in terms], len(terms)
-        tokens, times = (np.concatenate(p) for p in zip(*pairs))
-        docs = np.repeat(np.arange(n), [len(p[0]) for p in pairs])
-        size = np.array([p[1].sum(dtype="i8") for p in pairs])
-        scores = (weight[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * size[docs] / mean))).astype("f4")
+    def __init__(self, held: list[tuple[np.ndarray, np.ndarray]], statistics: Statistics):
+        weight, n = statistics.weight, len(held)
+        tokens, times = (np.concatenate(x) for x in zip(*held))
+        docs = np.repeat(np.arange(n), [len(h[0]) for h in held])
+        size = np.array([h[1].sum() for h in held])
+        scores = (weight[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * size[docs] / statistics.mean))).astype("f4")
         often = np.bincount(tokens, minlength=len(weight))
-        dense = np.argsort(-often, kind="stable")[:DENSE_TOKENS]
+        common = np.flatnonzero(often > n // 8)  # these have a score for every document
         self.place = np.full(len(weight), -1)
-        self.place[dense] = np.arange(len(dense))
-        self.dense = np.zeros((len(dense), n), dtype="f4")
+        self.place[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), n), dtype="f4")
         at = self.place[tokens]
-        self.dense[at[at >= 0], docs[at >= 0]] = scores[at >= 0]
-        tokens, self.docs, self.scores = tokens[at < 0], docs[at < 0], scores[at < 0]
+        self.common[at[at >= 0], docs[at >= 0]] = scores[at >= 0]
+        tokens, docs, scores = tokens[at < 0], docs[at < 0], scores[at < 0]
         order = np.argsort(tokens, kind="stable")
-        self.docs, self.scores = self.docs[order], self.scores[order]
+        self.docs, self.scores, self.n = docs[order], scores[order], n
         self.begin = np.searchsorted(tokens[order], np.arange(len(weight) + 1))
 
-    def find(self, queries: list[bytes]) -> np.ndarray:
-        """One row of scores for each query, one column for each document."""
-        held = [_terms(q)[0] for q in queries]
-        asked = np.zeros((len(held), len(self.dense)), dtype="f4")
-        for row, tokens in zip(asked, held):
-            at = self.place[tokens]
-            row[at[at >= 0]] = 1
-        found = asked @ self.dense
-        for row, tokens in zip(found, held):
-            tokens = tokens[self.place[tokens] < 0]
-            begin, end = self.begin[tokens], self.begin[tokens + 1]
-            for a, b in zip(begin[end > begin].tolist(), end[end > begin].tolist()):
-                row[self.docs[a:b]] += self.scores[a:b]
-        return found
-
-
-def _lookup(free: DataFrame, seeds: list, names: int, statistics) -> DataFrame:
-    """(seed, row, left, score): the best ``names`` documents of each shard for every seed."""
-    shared = free.sparkSession.sparkContext.broadcast([(s.row, bytes(s.terms)) for s in seeds])
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """The score of each document for a query of distinct tokens."""
+        at = self.place[tokens]
+        asked = np.zeros(len(self.common), dtype="f4")
+        asked[at[at >= 0]] = 1
+        tokens = tokens[at < 0].astype("i8")
+        begin, size = self.begin[tokens], self.begin[tokens + 1] - self.begin[tokens]
+        entry = np.arange(size.sum()) + np.repeat(begin - np.cumsum(size) + size, size)
+        return asked @ self.common + np.bincount(self.docs[entry], self.scores[entry], minlength=self.n)
 
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, best = shared.value, None
-        shift = np.random.default_rng(7).random(1 << 16, dtype="f4") * np.float32(SAME_SCORE) + 1
-        for part in parts:
-            for first in range(0, part.num_rows, 1 << 14):
-                docs = part.slice(first, 1 << 14)
-                rows, left, n = docs.column(0).to_numpy(), docs.column(1).to_numpy(), docs.num_rows
-                index, k = Index(docs.column(2).to_pylist(), *statistics.value), min(names, docs.num_rows)
-                new = np.empty((3, len(seeds), k), dtype="f8")
-                for at in range(0, len(seeds), 256):
-                    found = index.find([s[1] for s in seeds[at : at + 256]])
-                    for line, (seed, _) in zip(found, seeds[at : at + 256]):
-                        begin = seed * 40503 % (len(shift) - n)
-                        line *= shift[begin : begin + n]
-                    top = np.argpartition(found, n - k, axis=1)[:, n - k :]
-                    new[:, at : at + 256] = np.take_along_axis(found, top, axis=1), rows[top], left[top]
-                best = new if best is None else np.concatenate([best, new], axis=2)
-                if best.shape[2] > names:
-                    top = np.argpartition(best[0], -names, axis=1)[:, -names:]
-                    best = np.take_along_axis(best, top[None], axis=2)
-        if best is not None:
-            for at in range(0, len(seeds), 1024):
-                score, row, left = best[:, at : at + 1024]
-                seed = np.repeat([s[0] for s in seeds[at : at + 1024]], best.shape[2])
-                columns = [seed, row.ravel().astype("i8"), left.ravel().astype("i8"), score.ravel()]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["seed", "row", "left", "score"])
-
-    return free.select("row", "left", "terms").mapInArrow(run, "seed long, row long, left long, score double")
-
-
-def _pack_rest(rest: DataFrame, window: int, statistics) -> DataFrame:
-    """Pieces of the last documents: open windows are filled first, then new ones, each from all that is unused."""
 
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [r for part in parts for r in part.to_pylist()]
-        seekers = sorted((r for r in rows if r["room"]), key=lambda r: r["row"])
-        docs = sorted((r for r in rows if not r["room"]), key=lambda r: r["row"])
-        pieces: list[tuple] = []
-        if docs:
-            index, left = Index([d["terms"] for d in docs], *statistics.value), np.array([d["left"] for d in docs])
-
-            def fill(terms: bytes, sequence: int, offset: int) -> None:
-                (scores,) = index.find([terms])
-                for doc in np.argsort(-scores, kind="stable").tolist():
-                    if offset == window:
-                        break
-                    if left[doc]:
-                        length = min(int(left[doc]), window - offset)
-                        pieces.append((docs[doc]["row"], int(left[doc]), length, sequence, offset))
-                        left[doc] -= length
-                        offset += length
-
-            for seeker in seekers:
-                fill(seeker["terms"], seeker["sequence_id"], window - seeker["room"])
-            for doc, own in enumerate(docs):
-                if left[doc]:
-                    length = int(left[doc])
-                    pieces.append((own["row"], length, length, own["sequence_id"], 0))
-                    left[doc] = 0
-                    fill(own["terms"], own["sequence_id"], length)
-        columns = list(zip(*pieces)) or [()] * 5
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "left", "length", "sequence_id", "offset"])
-
-    return rest.coalesce(1).mapInArrow(run, PIECE)
-
-
-def neighbour_pieces(tokens: DataFrame, size: int, window: int, last: int, scratch: Scratch) -> DataFrame:
-    """Where the tokens beyond each document's own full windows go: (row, left, length, sequence_id, offset).
-
-    ``left`` counts the document's tokens from the start of the piece to its end.
+def filled_windows(documents: list[bytes], window: int, statistics: Statistics) -> Iterator[tuple[int, int, int, int, int]]:
+    """Pieces of one shard: document, start, length, seed document and offset in its window.
+
+    Of each document only what its own full windows leave is placed.  The last
+    window can have room left.
     """
-    spark = tokens.sparkSession
-    terms = scratch.table(with_terms(tokens, window), "terms")
-    statistics = spark.sparkContext.broadcast(token_statistics(terms, size))
-    number = F.shiftleft("row", 17) + F.lit((1 << 17) - 1)  # the document's own full windows count from 0
-    free = terms.where("left > 0").withColumn("sequence_id", number)
-    opened = free.where("false").withColumn("room", F.lit(0).cast("long"))
-    pieces, turn, before_turn = [], 0, ["terms"]
-    while True:
-        unused, n = free.agg(F.coalesce(F.sum("left"), F.lit(0)), F.count("*")).first()
-        room = opened.agg(F.coalesce(F.sum("room"), F.lit(0))).first()[0]
-        if unused <= last:
-            break
-        more = max(0.0, (unused - room) / window)
-        share = max(0.0, more - 3 * more**0.5 - 1) / n  # never more windows than the tokens can fill
-        chosen = F.xxhash64("row", F.lit(turn)).bitwiseAND((1 << 40) - 1) < int(share * (1 << 40))
-        seeds = free.where(chosen)
-        begun = seeds.select("row", "left", F.col("left").alias("length"), "sequence_id", F.lit(0).cast("long").alias("offset"))
-        pieces.append(scratch.table(begun, f"begun-{turn}"))
-        seeking = opened.union(seeds.withColumn("room", F.lit(window) - F.col("left")))
-        seeking, free = scratch.table(seeking, f"seeking-{turn}"), free.where(~chosen)
-        windows, n = seeking.count(), free.count()
-        if not windows or not n:
-            opened = seeking
-            break
-        names = max(16, 4 * n // windows)
-        blocks, found = -(-windows * names // LOOKUP_NAMES), []
-        for block in range(blocks):
-            asked = seeking.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == block).select("row", "terms").collect()
-            if asked:
-                merged = _lookup(free, asked, names, statistics)
-                rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.desc("score"), "row"))
-                found.append(scratch.table(merged.withColumn("rank", rank).where(F.col("rank") <= names), f"named-{turn}-{block}"))
-        named = found[0]
-        for other in found[1:]:
-            named = named.union(other)
-        choice = F.min(F.struct("rank", F.xxhash64("seed", "row").alias("tie"), "seed", "left")).alias("to")
-        named = named.groupBy("row").agg(choice).select("row", "to.*")
-        places = seeking.select(F.col("row").alias("seed"), "sequence_id", "room")
-        before = F.sum("left").over(Window.partitionBy("seed").orderBy("rank", "row").rowsBetween(Window.unboundedPreceding, -1))
-        taken = named.join(places, "seed").withColumn("before", F.coalesce(before, F.lit(0))).where("before < room")
-        taken = taken.select("seed", "row", "left", F.least("left", F.col("room") - F.col("before")).alias("length"), "sequence_id", (F.lit(window) - F.col("room") + F.col("before")).alias("offset"))
-        taken = scratch.table(taken, f"taken-{turn}")
-        pieces.append(taken.drop("seed"))
-        used = taken.select("row", F.col("length").alias("used"))
-        free = free.join(used, "row", "left").withColumn("left", F.col("left") - F.coalesce("used", F.lit(0))).where("left > 0").drop("used")
-        free = scratch.table(free, f"free-{turn}")
-        filled = taken.groupBy(F.col("seed").alias("row")).agg(F.sum("length").alias("used"))
-        opened = seeking.join(filled, "row", "left").withColumn("room", F.col("room") - F.coalesce("used", F.lit(0))).where("room > 0").drop("used")
-        opened = scratch.table(opened, f"open-{turn}")
-        scratch.drop(f"seeking-{turn}", *before_turn, *[t for t in scratch.written if t.startswith(f"named-{turn}-")])
-        before_turn, turn = [f"free-{turn}", f"open-{turn}"], turn + 1
-    rest = free.withColumn("room", F.lit(0).cast("long")).union(opened.select(*free.columns, "room"))
-    found = scratch.table(_pack_rest(rest, window, statistics), "rest")
-    for other in pieces:
-        found = found.union(other.select(found.columns))
-    return found
-
-
-def packed_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS, last: int = LAST_TOKENS) -> DataFrame:
+    size = np.array([len(d) // 2 for d in documents])
+    left, held = size % window, [terms(d) for d in documents]
+    while len(free := np.flatnonzero(left)):
+        index, unused = Index([held[d] for d in free], statistics), len(free)
+        for seed in free.tolist():
+            if unused < len(free) // 2:
+                break  # an index of the others is faster
+            if not left[seed]:
+                continue
+            offset = int(left[seed])
+            yield seed, int(size[seed]) - offset, offset, seed, 0
+            left[seed], unused = 0, unused - 1
+            if offset == window or not unused:
+                continue
+            scores = np.where(left[free] > 0, index.find(held[seed][0]), -np.inf)
+            best = np.argpartition(-scores, min(32, len(free) - 1))[:32]
+            best = best[np.lexsort((best, -scores[best]))]
+            if left[free[best]].sum() < window - offset:
+                best = np.argsort(-scores, kind="stable")
+            for doc in free[best].tolist():
+                length = min(int(left[doc]), window - offset)
+                if length:
+                    yield doc, int(size[doc] - left[doc]), length, seed, offset
+                    left[doc] -= length
+                    offset += length
+                    unused -= not left[doc]
+                if offset == window:
+                    break
+
+
+def packed_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS, shard_docs: int = SHARD_DOCS) -> DataFrame:
     """Pack the tokens of every row of ``docs`` (doc_id, text) into windows.
 
     Returns the pieces: doc_id, start (tokens of the document before the
     piece), length, ids (little-endian unsigned 32-bit), doc_tokens,
     sequence_id and offset in the sequence.  Every token is in one piece.  A
     null or empty text has only its ``END_ID``.  Repeated rows are packed one by
-    one.  Only the last sequence can have room left.  Once at most ``last``
-    tokens are unused, one task packs them.
+    one; other columns are ignored.  Only the last sequence of a shard can have
+    room left.
 
-    Every window is compared with every unused document, so the work grows with
-    the square of the corpus.
+    A seed's neighbours come from its shard of ``shard_docs`` documents.  A
+    larger one finds more of them for more work; one that holds the whole corpus
+    finds all.
     """
     scratch = Scratch(docs.sparkSession, "packing")
     staged = scratch.path("tokens")
-    encoded(docs, tokenizer).write.option("compression", "zstd").parquet(staged)
-    tokens = docs.sparkSession.read.schema("row long, doc_id long, ids binary").parquet(staged)
-    pieces = neighbour_pieces(tokens, vocabulary(tokenizer).size, window, last, scratch)
-    places = pieces.groupBy("row").agg(F.collect_list(F.struct("left", "length", "sequence_id", "offset")).alias("places"))
-    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-    kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
+    found = encoded(docs, tokenizer)
+    found.write.option("compression", "zstd").parquet(staged)
+    staged = docs.sparkSession.read.schema(found.schema).parquet(staged)
+    statistics = token_statistics(staged, vocabulary(tokenizer).size)
+    tokens = staged.where("row is not null").select("row", "doc_id", "ids")
+    share = min(1.0, SAMPLE_DOCS / max(statistics.docs, 1))
+    chosen = F.xxhash64("row").bitwiseAND((1 << 40) - 1) < int(share * (1 << 40))
+    weight = docs.sparkSession.sparkContext.broadcast(statistics.weight)
+
+    def seen(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            rows = pa.array([*vectors(part.column(1).to_pylist(), weight.value)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([part.column(0), rows], names=["row", "vector"])
 
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = tokens.where(chosen).select("row", "ids").mapInArrow(seen, "row long, vector array<double>").orderBy("row").collect()
+    order = Order(np.array([r.vector for r in sample]).reshape(-1, WIDTH))
+    tasks = -int(-statistics.docs // (FULL * shard_docs)) or 1
+    shared = docs.sparkSession.sparkContext.broadcast((order, statistics))  # as large as the vocabulary and the sample allow
+
+    def place(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            for at in range(0, part.num_rows, 500):
-                rows: list[tuple] = []
-                for row, doc, ids, places in zip(*(c.to_pylist() for c in part.slice(at, 500).columns)):
-                    ids = np.frombuffer(ids, "u2")
-                    n = len(ids)
-                    cuts = [(i * window, window, (row << 17) + i, 0) for i in range(n // window)]
-                    cuts += [(n - p["left"], p["length"], p["sequence_id"], p["offset"]) for p in places or ()]
-                    rows += [(doc, s, size, ids[s : s + size].astype("<u4").tobytes(), n, sequence, offset) for s, size, sequence, offset in cuts]
-                columns = list(zip(*rows)) or [()] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
-    cut = tokens.join(places, "row", "left").select("row", "doc_id", "ids", "places")
-    return cut.mapInArrow(run, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+            keys = shared.value[0].keys(vectors(part.column(2).to_pylist(), shared.value[1].weight))
+            task = shared.value[0].tasks(keys, part.column(0).to_numpy().astype("u8"), tasks)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys, pa.int64()), pa.array(task, pa.int32())], names=["row", "doc_id", "ids", "key", "task"])
+
+    def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+        kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
+
+        def told(shard: list[tuple[int, int | None, bytes]]) -> Iterator[pa.RecordBatch]:
+            """The pieces of a shard.  A document's own full windows count from 0, the one that it seeds comes last."""
+            documents = [s[2] for s in shard]
+            own = ((d, i * window, window, (shard[d][0] << 17) + i, 0) for d, ids in enumerate(documents) for i in range(len(ids) // 2 // window))
+            mixed = ((d, start, length, (shard[seed][0] << 17) + (1 << 17) - 1, at) for d, start, length, seed, at in filled_windows(documents, window, shared.value[1]))
+            for pieces in (own, mixed):
+                while some := [*islice(pieces, 1000)]:
+                    rows = [(shard[d][1], start, length, np.frombuffer(documents[d], "u2")[start : start + length].astype("<u4").tobytes(),
+                             len(documents[d]) // 2, sequence, at) for d, start, length, sequence, at in some]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+        shard: list[tuple[int, int | None, bytes]] = []
+        held = 0
+        for part in parts:
+            for row in zip(*(part.column(i).to_pylist() for i in range(3))):
+                shard.append(row)
+                held += len(row[2])
+                if len(shard) == shard_docs or held > SHARD_BYTES:
+                    yield from told(shard)
+                    shard, held = [], 0
+        yield from told(shard)
+
+    placed = tokens.mapInArrow(place, "row long, doc_id long, ids binary, key long, task int")
+    placed = placed.repartitionById(tasks, "task").sortWithinPartitions("key", "row").select("row", "doc_id", "ids")
+    return placed.mapInArrow(pack, PIECE)

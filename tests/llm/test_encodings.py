@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -10,24 +11,27 @@ from tokenizers import Tokenizer
 
 from ctrforge.llm.bpe import vocabulary
 from ctrforge.llm.codec import encoded_texts
-from ctrforge.llm.packing import packed_sequences
+from ctrforge.llm.packing import Statistics, filled_windows, packed_sequences
 from ctrforge.llm.prefix_counts import longest_prefix, prefix_counter, tokens_before, with_prefix_counts
 from ctrforge.llm.training_order import permuted, read_training_order, write_training_order
 
 
+library = lru_cache(Tokenizer.from_file)
+
+
 def ids_of(path, text):
-    return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
+    return library(path).encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoding_equals_the_library_and_decodes_to_the_text(odd, prose, byte_vocabulary):
-    library = Tokenizer.from_file(byte_vocabulary)
+    whole = library(byte_vocabulary)
     for docs in (odd, prose):
         rows = encoded_texts(docs, byte_vocabulary).collect()
         assert len(rows) == docs.count()
         for r in rows:
             ids = np.frombuffer(r.ids, "<u4").tolist()
-            assert ids == library.encode(r.text or "", add_special_tokens=False).ids
-            assert r.decoded == library.decode(ids, skip_special_tokens=False) == (r.text or "")
+            assert ids == whole.encode(r.text or "", add_special_tokens=False).ids
+            assert r.decoded == whole.decode(ids, skip_special_tokens=False) == (r.text or "")
 
 
 def test_trie_states_equal_the_library_on_random_words(byte_vocabulary):
@@ -85,11 +89,11 @@ def test_packing_keeps_every_token_once_and_leaves_no_gap(odd, prose, word_vocab
             at += p.length
         assert at <= window
     unfilled = [s for s in by_sequence.values() if sum(p.length for p in s) < window]
-    assert len(unfilled) <= 4  # one for each task
+    assert len(unfilled) <= 1
 
 
-@pytest.mark.parametrize("last", [2_000_000, 1_500])
-def test_windows_hold_neighbours_from_the_whole_corpus(spark, word_vocabulary, last):
+@pytest.mark.parametrize("shard_docs", [4096, 40])
+def test_windows_hold_neighbours_from_the_whole_corpus(spark, word_vocabulary, shard_docs):
     draw = random.Random(5)
     topics = [
         "river water boat fish bridge stream lake", "music song piano voice dance concert band", "bread milk cheese sugar butter meat salt",
@@ -99,7 +103,7 @@ def test_windows_hold_neighbours_from_the_whole_corpus(spark, word_vocabulary, l
     draw.shuffle(texts)
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string").repartition(4)
     by_sequence, places, sizes = defaultdict(Counter), defaultdict(list), {}
-    for p in packed_sequences(docs, word_vocabulary, 160, last).collect():
+    for p in packed_sequences(docs, word_vocabulary, 160, shard_docs).collect():
         by_sequence[p.sequence_id][texts[p.doc_id][0]] += p.length
         places["sequence", p.sequence_id].append((p.offset, p.length))
         places["document", p.doc_id].append((p.start, p.length))
@@ -108,11 +112,30 @@ def test_windows_hold_neighbours_from_the_whole_corpus(spark, word_vocabulary, l
         own.sort()
         assert [at for at, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]
     assert all(sum(n for _, n in places["document", doc]) == size for doc, size in sizes.items()) and len(sizes) == len(texts)
-    assert sum(sum(c.values()) < 160 for c in by_sequence.values()) <= 1
+    assert sum(sum(c.values()) < 160 for c in by_sequence.values()) <= 2 * len(texts) // shard_docs + 1  # one for each shard
     main = sum(max(c.values()) for c in by_sequence.values())
     assert main >= 0.9 * sum(sum(c.values()) for c in by_sequence.values())
 
 
+def test_windows_are_filled_by_plain_bm25():
+    draw = np.random.default_rng(8)
+    documents = [(draw.zipf(1.3, draw.integers(1, 90)) % 300).astype("u2") for _ in range(150)]
+    holding = np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=300)
+    statistics = Statistics(np.log1p((150 - holding + 0.5) / (holding + 0.5)), float(np.mean([*map(len, documents)])), 150)
+    pieces = [*filled_windows([d.tobytes() for d in documents], 256, statistics)]
+    left = [len(d) for d in documents]
+    assert pieces[0][:3] == (0, 0, left[0])
+    for doc, start, length, seed, offset in pieces:
+        assert start == len(documents[doc]) - left[doc]
+        if offset:
+            norm = lambda d: 1.2 * (0.25 + 0.75 * len(documents[d]) / statistics.mean)
+            times = lambda d, t: (documents[d] == t).sum()
+            score = lambda d: sum(statistics.weight[t] * times(d, t) * 2.2 / (times(d, t) + norm(d)) for t in np.unique(documents[seed]))
+            assert score(doc) >= max(score(d) for d in range(150) if left[d]) - 1e-3
+        left[doc] -= length
+    assert not any(left)
+
+
 def test_packing_of_repeated_rows_and_of_none(odd, empty, word_vocabulary):
     twice = packed_sequences(odd, word_vocabulary).where("doc_id = 3").collect()
     assert len(twice) == 2 and len({(p.sequence_id, p.offset) for p in twice}) == 2
