@@ -29,7 +29,7 @@ from ctrforge.llm.scratch import Scratch
 
 WINDOW_TOKENS, END_ID = 4096, 2
 #: Documents of one index.  A seed is compared with all of them; with as many as the corpus has, with every document.
-SHARD_DOCS = 16_384
+SHARD_DOCS = 8192
 #: A shard of long documents ends earlier, beyond this size of their tokens.
 SHARD_BYTES = 1 << 26
 #: How full a task's shard is on average, so that most tasks need only one.
@@ -44,7 +44,7 @@ PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequ
 
 
 def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """(row, doc_id, ids) of every row; ids are unsigned 16-bit and end with ``END_ID``.
+    """(row, doc_id, ids, terms) of every row; ids are unsigned 16-bit and end with ``END_ID``.
 
     One more row for each task has no ``row`` but counts: how many of its
     documents hold each of ``tokens``, then the documents and all their ids.
@@ -54,23 +54,26 @@ def encoded(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder, end, row = word_encoder(tokenizer), array("H", [END_ID]).tobytes(), TaskContext.get().partitionId() << 28
         size = vocabulary(tokenizer).size
         counts = np.zeros(size + 2, "i8")
-        none, names = pa.nulls, ["row", "doc_id", "ids", "tokens", "counts"]
+        none, names = pa.nulls, ["row", "doc_id", "ids", "terms", "tokens", "counts"]
         for part in parts:
             for at in range(0, part.num_rows, 500):
                 rows = part.slice(at, 500)
                 ids = [i + end for i in encoder.encode(rows.column(1).to_pylist())]
+                held = []
                 for own in ids:
-                    counts[np.unique(np.frombuffer(own, "u2"))] += 1
+                    distinct, times = np.unique(np.frombuffer(own, "u2"), return_counts=True)
+                    counts[distinct] += 1
+                    held.append(np.concatenate([distinct, np.minimum(times, 65535).astype("u2")]).tobytes())
                 counts[size:] += len(ids), sum(map(len, ids)) // 2
                 numbers, n = pa.array(range(row, row + len(ids)), pa.int64()), len(ids)
                 row += n
-                columns = [numbers, rows.column(0), pa.array(ids, pa.binary()), none(n, pa.list_(pa.int64())), none(n, pa.list_(pa.int64()))]
+                columns = [numbers, rows.column(0), pa.array(ids, pa.binary()), pa.array(held, pa.binary()), none(n, pa.list_(pa.int64())), none(n, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
         held = np.flatnonzero(counts)
         told = [pa.array([x], pa.list_(pa.int64())) for x in (held, counts[held])]
-        yield pa.RecordBatch.from_arrays([none(1, pa.int64()), none(1, pa.int64()), none(1, pa.binary()), *told], names=names)
+        yield pa.RecordBatch.from_arrays([none(1, pa.int64()), none(1, pa.int64()), none(1, pa.binary()), none(1, pa.binary()), *told], names=names)
 
-    schema = "row long, doc_id long, ids binary, tokens array<long>, counts array<long>"
+    schema = "row long, doc_id long, ids binary, terms binary, tokens array<long>, counts array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -91,18 +94,18 @@ def token_statistics(tokens: DataFrame, size: int) -> Statistics:
     return Statistics(np.log1p((docs - counts[:size] + 0.5) / (counts[:size] + 0.5)), max(counts[size + 1] / max(docs, 1), 1), int(docs))
 
 
-def terms(ids: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct tokens of a document and how often it has each."""
-    return np.unique(np.frombuffer(ids, "u2"), return_counts=True)
+def held_tokens(terms: bytes) -> np.ndarray:
+    """The distinct tokens of a document and, in a second row, how often it has each (65,535 times at most)."""
+    return np.frombuffer(terms, "u2").reshape(2, -1)
 
 
 def vectors(documents: list[bytes], weight: np.ndarray) -> np.ndarray:
-    """A short vector for each document: its tokens' weights, each added to or taken from one of its numbers."""
+    """A short vector for each document, given its terms: the tokens' weights, each added to or taken from one of its numbers."""
     draw = np.random.default_rng(7)
     place, sign = draw.integers(WIDTH, size=len(weight)), draw.choice([-1.0, 1.0], size=len(weight)) * weight
     found = np.zeros((len(documents), WIDTH))
-    for row, ids in zip(found, documents):
-        held, times = terms(ids)
+    for row, terms in zip(found, documents):
+        held, times = held_tokens(terms)
         row += np.bincount(place[held], sign[held] * times / (times + K1), minlength=WIDTH)
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
@@ -144,11 +147,11 @@ class Order:
 class Index:
     """BM25 scores of some documents for any query."""
 
-    def __init__(self, held: list[tuple[np.ndarray, np.ndarray]], statistics: Statistics):
+    def __init__(self, held: list[np.ndarray], size: np.ndarray, statistics: Statistics):
         weight, n = statistics.weight, len(held)
-        tokens, times = (np.concatenate(x) for x in zip(*held))
-        docs = np.repeat(np.arange(n), [len(h[0]) for h in held])
-        size = np.array([h[1].sum() for h in held])
+        tokens, times = np.concatenate(held, axis=1)
+        times = times.astype("f4")
+        docs = np.repeat(np.arange(n), [h.shape[1] for h in held])
         scores = (weight[tokens] * times * (K1 + 1) / (times + K1 * (1 - B + B * size[docs] / statistics.mean))).astype("f4")
         often = np.bincount(tokens, minlength=len(weight))
         common = np.flatnonzero(often > n // 8)  # these have a score for every document
@@ -173,16 +176,16 @@ class Index:
         return asked @ self.common + np.bincount(self.docs[entry], self.scores[entry], minlength=self.n)
 
 
-def filled_windows(documents: list[bytes], window: int, statistics: Statistics) -> Iterator[tuple[int, int, int, int, int]]:
+def filled_windows(size: np.ndarray, terms: list[bytes], window: int, statistics: Statistics) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces of one shard: document, start, length, seed document and offset in its window.
 
+    ``size`` has the numbers of tokens of its documents.
     Of each document only what its own full windows leave is placed.  The last
     window can have room left.
     """
-    size = np.array([len(d) // 2 for d in documents])
-    left, held = size % window, [terms(d) for d in documents]
+    left, held = size % window, [held_tokens(t) for t in terms]
     while len(free := np.flatnonzero(left)):
-        index, unused = Index([held[d] for d in free], statistics), len(free)
+        index, unused = Index([held[d] for d in free], size[free], statistics), len(free)
         for seed in free.tolist():
             if unused < len(free) // 2:
                 break  # an index of the others is faster
@@ -229,7 +232,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKEN
     found.write.option("compression", "zstd").parquet(staged)
     staged = docs.sparkSession.read.schema(found.schema).parquet(staged)
     statistics = token_statistics(staged, vocabulary(tokenizer).size)
-    tokens = staged.where("row is not null").select("row", "doc_id", "ids")
+    tokens = staged.where("row is not null").select("row", "doc_id", "ids", "terms")
     share = min(1.0, SAMPLE_DOCS / max(statistics.docs, 1))
     chosen = F.xxhash64("row").bitwiseAND((1 << 40) - 1) < int(share * (1 << 40))
     weight = docs.sparkSession.sparkContext.broadcast(statistics.weight)
@@ -239,36 +242,37 @@ def packed_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKEN
             rows = pa.array([*vectors(part.column(1).to_pylist(), weight.value)], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([part.column(0), rows], names=["row", "vector"])
 
-    sample = tokens.where(chosen).select("row", "ids").mapInArrow(seen, "row long, vector array<double>").orderBy("row").collect()
+    sample = tokens.where(chosen).select("row", "terms").mapInArrow(seen, "row long, vector array<double>").orderBy("row").collect()
     order = Order(np.array([r.vector for r in sample]).reshape(-1, WIDTH))
     tasks = -int(-statistics.docs // (FULL * shard_docs)) or 1
     shared = docs.sparkSession.sparkContext.broadcast((order, statistics))  # as large as the vocabulary and the sample allow
 
     def place(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            keys = shared.value[0].keys(vectors(part.column(2).to_pylist(), shared.value[1].weight))
+            keys = shared.value[0].keys(vectors(part.column(3).to_pylist(), shared.value[1].weight))
             task = shared.value[0].tasks(keys, part.column(0).to_numpy().astype("u8"), tasks)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys, pa.int64()), pa.array(task, pa.int32())], names=["row", "doc_id", "ids", "key", "task"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(keys, pa.int64()), pa.array(task, pa.int32())], names=["row", "doc_id", "ids", "terms", "key", "task"])
 
     def pack(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
 
-        def told(shard: list[tuple[int, int | None, bytes]]) -> Iterator[pa.RecordBatch]:
+        def told(shard: list[tuple[int, int | None, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
             """The pieces of a shard.  A document's own full windows count from 0, the one that it seeds comes last."""
             documents = [s[2] for s in shard]
+            size = np.array([len(d) // 2 for d in documents], "i8")
             own = ((d, i * window, window, (shard[d][0] << 17) + i, 0) for d, ids in enumerate(documents) for i in range(len(ids) // 2 // window))
-            mixed = ((d, start, length, (shard[seed][0] << 17) + (1 << 17) - 1, at) for d, start, length, seed, at in filled_windows(documents, window, shared.value[1]))
+            mixed = ((d, start, length, (shard[seed][0] << 17) + (1 << 17) - 1, at) for d, start, length, seed, at in filled_windows(size, [s[3] for s in shard], window, shared.value[1]))
             for pieces in (own, mixed):
                 while some := [*islice(pieces, 1000)]:
                     rows = [(shard[d][1], start, length, np.frombuffer(documents[d], "u2")[start : start + length].astype("<u4").tobytes(),
                              len(documents[d]) // 2, sequence, at) for d, start, length, sequence, at in some]
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-        shard: list[tuple[int, int | None, bytes]] = []
+        shard: list[tuple[int, int | None, bytes, bytes]] = []
         held = 0
         for part in parts:
-            for row in zip(*(part.column(i).to_pylist() for i in range(3))):
+            for row in zip(*(part.column(i).to_pylist() for i in range(4))):
                 shard.append(row)
                 held += len(row[2])
                 if len(shard) == shard_docs or held > SHARD_BYTES:
@@ -276,6 +280,6 @@ def packed_sequences(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKEN
                     shard, held = [], 0
         yield from told(shard)
 
-    placed = tokens.mapInArrow(place, "row long, doc_id long, ids binary, key long, task int")
-    placed = placed.repartitionById(tasks, "task").sortWithinPartitions("key", "row").select("row", "doc_id", "ids")
+    placed = tokens.mapInArrow(place, "row long, doc_id long, ids binary, terms binary, key long, task int")
+    placed = placed.repartitionById(tasks, "task").sortWithinPartitions("key", "row").select("row", "doc_id", "ids", "terms")
     return placed.mapInArrow(pack, PIECE)

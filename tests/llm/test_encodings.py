@@ -122,7 +122,8 @@ def test_windows_are_filled_by_plain_bm25():
     documents = [(draw.zipf(1.3, draw.integers(1, 90)) % 300).astype("u2") for _ in range(150)]
     holding = np.bincount(np.concatenate([np.unique(d) for d in documents]), minlength=300)
     statistics = Statistics(np.log1p((150 - holding + 0.5) / (holding + 0.5)), float(np.mean([*map(len, documents)])), 150)
-    pieces = [*filled_windows([d.tobytes() for d in documents], 256, statistics)]
+    terms = [np.stack(np.unique(d, return_counts=True)).astype("u2").tobytes() for d in documents]
+    pieces = [*filled_windows(np.array([*map(len, documents)]), terms, 256, statistics)]
     left = [len(d) for d in documents]
     assert pieces[0][:3] == (0, 0, left[0])
     for doc, start, length, seed, offset in pieces:
