@@ -242,6 +242,21 @@ class Remembered(dict):
         self.chars += sum(map(len, new))
 
 
+class Asked(dict):
+    """What ``find`` gives for pieces of text, kept once asked for.  It is emptied when it holds over ``most`` bytes."""
+
+    def __init__(self, find, most: int = 12_000_000):
+        self.find, self.most, self.size = find, most, 0
+
+    def __missing__(self, piece: bytes) -> bytes:
+        if self.size > self.most:
+            self.clear()
+            self.size = 0
+        self[piece] = found = self.find(piece)
+        self.size += len(piece)
+        return found
+
+
 class TrieCodec:
     """Byte-level encoding and decoding of whole texts, one trie traversal per batch.
 
@@ -321,13 +336,14 @@ class WordSplitter:
 
     def __init__(self, source: Vocabulary):
         self.source = source
+        self.special = re.compile("|".join(map(re.escape, source.special)) or "(?!)")
 
     def __call__(self, piece: str) -> list[str] | None:
         """The words as the vocabulary sees them, character for character.
 
         None if it reads a special token or changes the number of characters.
         """
-        if any(s in piece for s in self.source.special):
+        if self.special.search(piece):
             return None
         if self.SIMPLE.fullmatch(piece):
             return self.WORDS.findall(piece.lower())
@@ -356,27 +372,20 @@ class WordEncoder:
         states = self.source.states()
         ranks = states.inner | {raw + self.END: token for raw, token in states.final.items()}
         self.ranks = tiktoken.Encoding("words", pat_str=".", mergeable_ranks=ranks, special_tokens={})
-        self.pieces = Remembered()
+        self.pieces = Asked(self._encode_piece)
 
-    def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        encode, end, found = self.ranks._encode_single_piece, self.END, {}
-        for piece in pieces:
-            words = self.split(piece)
-            if words is None:
-                ids = self.source.encode(piece)
-            else:
-                ids = [i for w in words for i in encode(w.encode() + end)]
-            found[piece] = array("H", ids).tobytes()
-        return found
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text, encode = piece.decode(), self.ranks._encode_single_piece
+        words = self.split(text)
+        ids = self.source.encode(text) if words is None else [i for w in words for i in encode(w.encode() + self.END)]
+        return array("H", ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as unsigned 16-bit integers; a null has none."""
         found: list[list[bytes]] = [[] for _ in texts]
         for batch in batches(texts, SPACES):
-            cut = [[*map(bytes.decode, part.encode().split())] for _, part in batch]
-            self.pieces.learn(set().union(*cut), self._encode_pieces)
-            for (at, _), pieces in zip(batch, cut):
-                found[at].append(b"".join(map(self.pieces.__getitem__, pieces)))
+            for at, part in batch:
+                found[at].append(b"".join(map(self.pieces.__getitem__, part.encode().split())))
         return [b"".join(parts) for parts in found]
 
 
