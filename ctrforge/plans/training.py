@@ -18,6 +18,7 @@ from ctrforge.functions import tokens as T
 from ctrforge.operators import boosting as B
 from ctrforge.operators import encoding as E
 from ctrforge.operators import evaluation as EV
+from ctrforge.operators import parsing as P
 from ctrforge.plans import datasets as D
 from ctrforge.session import read_table
 from ctrforge.sources import libsvm as LS
@@ -203,6 +204,30 @@ def model_ageing_report(spark: SparkSession, tables: str, run_date="2024-04-08",
                       (F.col("positives") + F.col("negatives")).alias("rows"), F.col("positives").alias("clicks"), "auc")
 
 
+def slot_quality_report(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, setting_id: int = 1) -> DataFrame:
+    """How well a run date's model ranks the test lines of each ad slot, and predicted against real clicks.
+
+    The slot is read beside the features and takes no part in training.  Lines
+    without one form a group of their own.
+    """
+    ds = D.mixed_dataset(spark, tables, run_date)
+    ens = fit_dataset(spark, ds, booster_setting(spark, tables, setting_id))
+    tested = read_table(spark, tables, "impression_log").where(F.col("dt") == F.lit(L.as_date(run_date)))
+    parsed = P.extract_categorical(P.parse_impressions(tested), ["slot"], keep_bad=True)
+    slots = parsed.withColumn("slot", P.first_value(F.col("features"), "slot")).drop("features", "bad_token")
+    rows = P.extract_mixed(slots).where(F.col("error").isNull()).select("slot", "label", "features")
+    scored = B.score(ens, E.encode(rows, ds.vocabulary)).select(
+        F.struct("slot").alias("of"), "label", F.element_at("probability", 2).alias("p1"))
+    path = S.new_attempt(S.job_dir(spark, "slot_quality_report", tables))
+    S.write_table(scored, path)
+    scored = spark.read.parquet(path)
+    sums = scored.groupBy("of").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("label").cast("bigint")).alias("clicks"),
+        F.sum("p1").alias("predicted_clicks"))
+    return sums.join(EV.roc_auc(scored, ["of"], "label", "p1").select("of", "auc"), "of", "left").select(
+        "of.slot", "rows", "clicks", "predicted_clicks", "auc")
+
+
 def train_from_saved_dataset(spark: SparkSession, folder: str, params: B.BoosterParams) -> DataFrame:
     """Train on saved LibSVM text, score its test part, and save predictions and AUC for every run date.
 

@@ -13,13 +13,22 @@ format, and a replayed batch writes the same values again.
 
 from __future__ import annotations
 
+import datetime as dt_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
+from ctrforge.operators import boosting as B
+from ctrforge.operators import encoding as E
 from ctrforge.operators import parsing as P
+from ctrforge.plans import datasets as D
+from ctrforge.plans import training
 from ctrforge.plans.features import per_day_feature_counts
 from ctrforge.sources import sinks as S
+from ctrforge.sources.committed_days import committed_day_stream
+from ctrforge.sources.day_directories import day_lines
+from ctrforge.sources.models import load_ensemble, save_ensemble
 
 LOG_SCHEMA = "log_id bigint, dt date, source_file string, line string"
 
@@ -105,3 +114,48 @@ def stream_event_day_ctr(spark: SparkSession, tables: str) -> DataFrame:
     _upsert_stream(spark, counts, root)
     schema = "event_day date, impressions bigint, clicks bigint, late_rows bigint"
     return latest(spark, root, ["event_day"], schema).select("event_day", "impressions", "clicks", "late_rows")
+
+
+def stream_committed_days(spark: SparkSession, directory: str) -> DataFrame:
+    """Pass on the lines of each day below ``directory/yyyy/MM/dd`` once, after its ``_SUCCESS`` appears.
+
+    A later run, or one after a stop, goes on with the days committed since.
+    """
+    root = S.job_dir(spark, "stream_committed_days", directory)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = [dt_.datetime.strptime(r["day"], "%Y/%m/%d").date() for r in batch.collect()]
+        if days:
+            day_lines(spark, directory, days).write.mode("overwrite").parquet(_batch_path(f"{root}/lines", batch_id))
+
+    days = committed_day_stream(spark, S.qualified(spark, directory))
+    for _ in range(2):  # after a stop, the first run only ends the batch that was cut off
+        _run(days.writeStream.foreachBatch(write), f"{root}/_checkpoint")
+    return S.read_if_exists(spark, f"{root}/lines", "line string, dt date, batch int").select("dt", "line")
+
+
+def stream_score_impressions(spark: SparkSession, tables: str, run_date="2024-04-08", setting_id: int = 1) -> DataFrame:
+    """Click probability of every usable log line, scored as it arrives with a saved model.
+
+    The model of ``run_date`` is fitted and saved first, unless an earlier run
+    left it; the stream uses the saved model and the vocabulary of its dataset.
+    Lines with an error go to ``quarantine``.
+    """
+    ds = D.mixed_dataset(spark, tables, run_date)
+    params = training.booster_setting(spark, tables, setting_id)
+    root = S.job_dir(spark, "stream_score_impressions", tables, D.short_key(ds.root, params))
+    if not S.finished(spark, root, "nodes"):
+        save_ensemble(spark, training.fit_dataset(spark, ds, params), f"{root}/model")
+    model, vocabulary = load_ensemble(spark, f"{root}/model"), spark.read.parquet(f"{ds.root}/vocabulary_table")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = P.extract_mixed(P.parse_impressions(batch))
+        bad = rows.where(F.col("error").isNotNull()).select("log_id", "dt", "line", "error")
+        bad.write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
+        good = rows.where(F.col("error").isNull()).select("log_id", "dt", "label", "features")
+        scored = B.score(model, E.encode(good, vocabulary))
+        scored.select("log_id", "dt", "label", F.element_at("probability", 2).alias("p1")).write.mode("overwrite").parquet(
+            _batch_path(f"{root}/scored", batch_id))
+
+    _run(log_stream(spark, tables).writeStream.foreachBatch(write), f"{root}/_checkpoint")
+    return S.read_if_exists(spark, f"{root}/scored", "log_id bigint, dt date, label int, p1 double, batch int").drop("batch")

@@ -1,8 +1,11 @@
-"""A stream over a folder of part files gives what one over a single file gives."""
+"""Streams: part files, committed days and scores, each row once."""
 
 import os
 
-from ctrforge.plans import logs
+import pytest
+
+from ctrforge.plans import logs, training
+from ctrforge.sources import sinks as S
 from ctrforge.streaming import jobs
 
 
@@ -18,3 +21,46 @@ def test_stream_reads_part_files_and_new_ones_only_once(spark, tmp_path):
     part(rows[400:])
     again = jobs.stream_parse_impressions(spark, tables)
     assert again.count() == logs.parse_impressions(spark, tables).where("error is null").count() > first
+
+
+def commit(folder, day, text):
+    (folder / day).mkdir(parents=True, exist_ok=True)
+    (folder / day / "part-0").write_text(text)
+    (folder / day / "_SUCCESS").touch()
+
+
+def test_days_arrive_once_after_their_marker_in_any_order(spark, tmp_path):
+    read = lambda: sorted((f"{r['dt']:%d}", r["line"]) for r in jobs.stream_committed_days(spark, str(tmp_path)).collect())
+    assert read() == []
+    commit(tmp_path, "2024/03/05", "e\ne\n")
+    (tmp_path / "2024/03/04").mkdir()
+    (tmp_path / "2024/03/04/part-0").write_text("unfinished\n")
+    assert read() == [("05", "e"), ("05", "e")]
+    commit(tmp_path, "2024/03/04", "d\n")
+    commit(tmp_path, "2024/03/06", "")
+    assert read() == read() == [("04", "d"), ("05", "e"), ("05", "e")]
+
+
+def test_a_batch_cut_off_before_its_commit_is_written_again_with_the_same_days(spark, tmp_path):
+    days = tmp_path / "days"
+    commit(days, "2024/03/01", "a\n")
+    jobs.stream_committed_days(spark, str(days))
+    root = S.job_dir(spark, "stream_committed_days", str(days)).removeprefix("file:")
+    for name in ("0", ".0.crc"):  # as if the run had ended before it noted the batch as done
+        os.rename(f"{root}/_checkpoint/commits/{name}", tmp_path / f"moved{name}")
+    commit(days, "2024/03/02", "b\n")
+    assert sorted(r["line"] for r in jobs.stream_committed_days(spark, str(days)).collect()) == ["a", "b"]
+
+
+def test_arriving_lines_get_the_scores_of_the_daily_run(spark, tables):
+    found = {(r["log_id"], r["label"]): r["p1"] for r in jobs.stream_score_impressions(spark, tables).where("dt = '2024-04-08'").collect()}
+    daily = training.score_with_booster(spark, tables, "2024-04-08").collect()
+    assert daily and all(abs(found[r["log_id"], r["label"]] - r["p1"]) < 1e-9 for r in daily)
+
+
+def test_slots_add_up_to_the_test_day(spark, tables):
+    slots = training.slot_quality_report(spark, tables).collect()
+    day = training.score_with_booster(spark, tables).collect()
+    assert sum(r["rows"] for r in slots) == len(day) and sum(r["clicks"] for r in slots) == sum(r["label"] for r in day)
+    assert sum(r["predicted_clicks"] for r in slots) == pytest.approx(sum(r["p1"] for r in day))
+    assert len({r["slot"] for r in slots}) == len(slots) > 1
