@@ -18,7 +18,7 @@ from ctrforge.llm.quality_rules import fails, quality_ledger
 from ctrforge.llm.repeated_lines import without_repeated_lines
 from ctrforge.llm.scratch import Scratch
 from ctrforge.llm.sharding import assign_shards
-from ctrforge.llm.surrogates import with_surrogates
+from ctrforge.llm.surrogates import shared_surrogates, with_surrogates
 from ctrforge.llm.training_order import write_training_order
 from ctrforge.session import read_table
 
@@ -89,8 +89,12 @@ def document_encodings(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str, key: str = DEFAULT_KEY) -> DataFrame:
-    """Every document with its personal data replaced."""
-    return with_surrogates(read_table(spark, tables, "documents").select("doc_id", "text"), key)
+    """Every document with its personal data replaced; fails if two values got the same surrogate."""
+    found = with_surrogates(read_table(spark, tables, "documents").select("doc_id", "text"), key)
+    found = Scratch(spark, "surrogates").table(found, "documents")
+    if shared := shared_surrogates(found).take(1):
+        raise ValueError(f"a surrogate of kind {shared[0]['kind']} stands for {shared[0]['values']} values")
+    return found
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,11 +7,16 @@ value always gets the same surrogate, in every document and on every executor,
 two values never get the same one, and no value stays as it is.  Given names
 come from a list for their script and gender; other names keep their pattern
 and move past results that are on a list.
+
+A capital letter alone makes no surname.  After a title, names are certain.
+After a listed given name, the text itself has to speak for a surname: see
+:meth:`Surrogates.people`.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
@@ -22,8 +27,18 @@ from pyspark.sql import functions as F
 
 #: Given names by script and gender, used as surrogates for each other.
 GIVEN_NAMES = {
-    ("latin", "f"): "Alice Anna Carla Claire Clara Elena Emma Eva Greta Hanna Ines Julia Karin Laura Lucia Maria Marta Nora Paula Sofia".split(),
-    ("latin", "m"): "Adam Albert Bruno Carlos David Diego Emil Felix Hugo Jonas Leo Louis Lucas Marco Martin Oscar Pablo Paul Simon Thomas".split(),
+    ("latin", "f"): (
+        "Alice Amanda Amélie Andrea Angela Anna Anne Barbara Birgit Camille Carla Carmen Catherine Claire Clara Claudia Elena Elizabeth "
+        "Emily Emma Eva Greta Hanna Heike Helen Ines Isabel Jennifer Jessica Julia Karen Karin Katharina Laura Linda Lisa Lucia Margaret "
+        "Maria Marie Marta Mary Michelle Monika Nancy Nathalie Nicole Nora Patricia Paula Petra Pilar Sabine Sandra Sarah Sofia Sophie "
+        "Stephanie Susan Susanne Ursula"
+    ).split(),
+    ("latin", "m"): (
+        "Adam Albert Alejandro Andreas Andrew Antonio Bruno Carlos Charles Christian Daniel David Diego Edward Emil Felix Fernando Francisco "
+        "George Hans Hugo Jacques James Javier Jean John Jonas Jorge Joseph José Juan Jürgen Kevin Klaus Leo Louis Lucas Luis Manuel Marco Martin "
+        "Matthew Michael Miguel Nicolas Oscar Pablo Patrick Paul Pedro Peter Philippe Pierre Richard Robert Simon Stefan Steven Thomas "
+        "Uwe Wolfgang"
+    ).split(),
     ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Юлия".split(),
     ("cyrillic", "m"): "Андрей Борис Виктор Иван Максим Никита Олег Павел Роман Юрий".split(),
 }
@@ -33,7 +48,13 @@ TITLES = {
     "": "Dr Prof Doctor Professor Doktor Docteur Professeur Doctora Profesor Profesora".split(),
 }
 #: Words after a given name that make it a place or an institution.
-PLACES = set("Street Road Avenue Square Station Airport University College School Church Hospital Island River Bay Beach Park Bridge Day".split())
+PLACES = set("Street Road Avenue Square Station Airport University College School Church Hospital Island River Bay Beach Park Bridge Day County City Town Lake".split())
+#: A name after one of these is that of a place.
+BEFORE_PLACES = re.compile(r"(?<!\w)(?:San|Santa|Santo|Saint|St\.?|Port|Fort|Lake|Mount|Cape|Los|Las|Rio) [^\W\d_]+")
+#: Words before a noun: a capitalised word that follows one somewhere in the text is no surname.
+ARTICLES = "the a an this every der die das den dem des ein eine einen einem einer eines le la les un une des du el los las una al del".split()
+#: Words that show a German text, where every noun has a capital.
+GERMAN = re.compile(r"(?<!\w)(?:und|der|das|ist|nicht|ein|eine|mit|weil)(?!\w)")
 #: Characters that can stand for each other.
 ALPHABETS = [
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àâéèêëîïôùûáíóú", "äöü",
@@ -61,8 +82,7 @@ SECRET_NAME = re.compile(r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?
 _TITLE = "(?:" + "|".join(t for titles in TITLES.values() for t in titles) + ")"
 _NAME = rf"(?!{_TITLE}(?!\w))([^\W\d_a-zа-я][^\W\d_]+)"
 PERSON = re.compile(rf"(?<!\w)({_TITLE})\.? (?:{_TITLE}\.? )*{_NAME}(?: {_NAME})?")
-#: A listed given name and the word after it.
-FULL_NAME = re.compile(r"(?<!\w)(" + "|".join(n for names in GIVEN_NAMES.values() for n in names) + r") ([^\W\d_a-zа-я][^\W\d_]+)")
+LISTED = [n for names in GIVEN_NAMES.values() for n in names]
 
 
 @lru_cache(maxsize=10_000)
@@ -193,6 +213,35 @@ class Surrogates:
             return self._name(value)
         return self.characters(kind, value)
 
+    def people(self, text: str) -> dict[str, str]:
+        """The names in a text, each with the gender of a title before it or ``family``.
+
+        A capitalised word after a listed given name is a surname unless the
+        text also has it in lower case or after an article, it names a place, or
+        the given name itself follows a capitalised word ("San Diego County").
+        In German, where nouns have capitals, the two have to occur together
+        more than once.
+        """
+        people: dict[str, str] = {}
+        if any(title in text for title in self.gender):
+            for m in PERSON.finditer(text):
+                if m[3]:
+                    people.setdefault(m[2], self.gender[m[1]])
+                people.setdefault(m[3] or m[2], "family")
+        given = [name for name in LISTED if name + " " in text]
+        if not given:
+            return people
+        pairs = re.findall(rf"(?<!\w)(?<!-)({'|'.join(given)}) ([^\W\d_a-zа-я][^\W\d_]+)(?!\w)", BEFORE_PLACES.sub("", text))
+        least = 2 if GERMAN.search(text) else 1
+        for (name, surname), times in Counter(pairs).items():
+            if times < least or not surname[0].isupper() or surname in PLACES:
+                continue
+            noun = re.compile(rf"(?<!\w)(?:(?:{'|'.join(ARTICLES)}) {surname}|(?-i:{surname.lower()}))(?!\w)", re.I)
+            if not noun.search(text):
+                people.setdefault(name, "")
+                people.setdefault(surname, "family")
+        return people
+
     def find(self, text: str) -> list[tuple[int, int, str]]:
         """(begin, end, kind) of the personal data in a text, in order and without overlap."""
         found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
@@ -205,15 +254,7 @@ class Surrogates:
         for m in SECRET.finditer(text):
             if SECRET_NAME.search(text, max(0, m.start() - 20), m.start()):
                 found.append((m.start(1), m.end(1), "secret"))
-        people: dict[str, str] = {}
-        for m in PERSON.finditer(text):
-            if m[3]:
-                people.setdefault(m[2], self.gender[m[1]])
-            people.setdefault(m[3] or m[2], "family")
-        for m in FULL_NAME.finditer(text):
-            if m[2][0].isupper() and m[2] not in PLACES:
-                people.setdefault(m[1], "")
-                people.setdefault(m[2], "family")
+        people = self.people(text)
         if people:  # later mentions without a title belong to the same person
             names = re.compile(r"(?<!\w)(?:" + "|".join(sorted(map(re.escape, people), reverse=True)) + r")(?!\w)")
             found += [(m.start(), m.end(), people[m[0]]) for m in names.finditer(text)]
@@ -235,7 +276,8 @@ class Surrogates:
                 continue
             out += [text[at:begin], new]
             size += begin - at
-            places.append({"kind": "name" if kind in ("f", "m", "", "family") else kind, "start": size, "length": len(new)})
+            mark = int.from_bytes(blake2b(text[begin:end].encode(), key=self.key, digest_size=8).digest(), "little", signed=True)
+            places.append({"kind": "name" if kind in ("f", "m", "", "family") else kind, "start": size, "length": len(new), "mark": mark})
             size, at = size + len(new), end
         return "".join(out) + text[at:], places
 
@@ -259,11 +301,12 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     names before a surname.  Phone numbers without a country code are found in
     the North American, French and German forms.
     ``replaced`` lists kind, start and length of each surrogate in the new
-    text.  A null text stays null with an empty list.  All rows and other
+    text, and ``mark``, a keyed digest that tells values apart without showing
+    them.  A null text stays null with an empty list.  All rows and other
     columns stay; a column named replaced is overwritten.
     """
     docs = docs.drop("replaced")
-    place = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32())])
+    place = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("length", pa.int32()), ("mark", pa.int64())])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _surrogates(key)
@@ -274,15 +317,16 @@ def with_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
                 columns = [pa.array([n[0] for n in new], pa.string()) if name == text else column for name, column in zip(rows.schema.names, rows.columns)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array([n[1] for n in new], pa.list_(place))], names=[*rows.schema.names, "replaced"])
 
-    schema = docs.withColumn("replaced", F.lit(None).cast("array<struct<kind:string,start:int,length:int>>")).schema
+    schema = docs.withColumn("replaced", F.lit(None).cast("array<struct<kind:string,start:int,length:int,mark:bigint>>")).schema
     return docs.mapInArrow(run, schema)
 
 
-def shared_surrogates(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Check of distinctness: surrogates that stand for more than one value.
+def shared_surrogates(found: DataFrame, text: str = "text") -> DataFrame:
+    """Surrogates in a result of :func:`with_surrogates` that stand for more than one value: (kind, surrogate, values).
 
-    Both tables hold (kind, value, place), the values before and after the
-    replacement.  The result is empty if all values stayed distinct.
+    The result is empty if all values stayed distinct.
     """
-    pairs = before.join(after.withColumnRenamed("value", "surrogate"), ["kind", "place"]).select("kind", "value", "surrogate").distinct()
+    each = found.select(text, F.explode("replaced").alias("of"))
+    surrogate = F.substring(F.col(text), F.col("of.start") + 1, F.col("of.length"))
+    pairs = each.select("of.kind", surrogate.alias("surrogate"), "of.mark").distinct()
     return pairs.groupBy("kind", "surrogate").agg(F.count("*").alias("values")).where("values > 1")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ctrforge.llm import language, sharding
 from ctrforge.llm.quality_rules import POLICIES, RULES, fails, measure, quality_ledger, rule_effects
-from ctrforge.llm.surrogates import Surrogates, luhn, with_surrogates
+from ctrforge.llm.surrogates import GIVEN_NAMES, Surrogates, luhn, shared_surrogates, with_surrogates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -89,7 +89,7 @@ def test_surrogates_keep_form_and_identity(spark, odd, empty):
     for e in row.replaced:
         parts[e.kind].append(row.text[e.start : e.start + e.length])
     assert parts["ip"][0] == parts["ip"][1] and re.fullmatch(r"\d{3}\.\d\.\d{3}\.\d", parts["ip"][0])
-    assert parts["name"][:2] == parts["name"][2:] and parts["name"][0].endswith("a")
+    assert parts["name"][:2] == parts["name"][2:] and parts["name"][0] in GIVEN_NAMES["latin", "f"]
     assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", parts["phone"][0])
     assert luhn(parts["card"][0].replace(" ", "")) % 10 == 0 and re.fullmatch("[0-9a-f]{40}", parts["secret"][0])
     assert parts["email"][0].endswith(".example.com") and "Order 9213 or 1234567890123456." in row.text
@@ -107,11 +107,13 @@ def test_common_forms_of_personal_data_are_found():
         assert [(a, b) for a, b, _ in find(f"Say {text} now.")] == [(4, 4 + len(text))], text
     for text, names in {
         "Then Maria Lopez came": ["Maria", "Lopez"], "ask Dr. Weber": ["Weber"], "Frau Prof. Dr. Anna Berg": ["Anna", "Berg"],
+        "John Smith met Juan Garcia": ["John", "Smith", "Juan", "Garcia"], "Anna Berg und Uwe. Anna Berg ist da": ["Anna", "Berg"] * 2,
     }.items():
         assert [text[a:b] for a, b, _ in find(text)] == names
     for text in (
         "in 2023-555-38241", "ISBN 978-3-16-148410-0", "on 01 23 45", "3782 822463 10006", "2120003122003222", "v0.12.345",
-        "at Sofia Airport", "Maria came", "Maria était là", "the Dr said",
+        "at Sofia Airport", "Maria came", "Maria était là", "the Dr said", "in San Diego County", "weil Anna Kuchen mag. Der Kuchen ist gut",
+        "weil Anna Kuchen mag", "with Maria Cake and the cake",
     ):
         assert not find(f"Say {text} now."), text
 
@@ -126,6 +128,15 @@ def test_surrogates_are_distinct_and_never_the_value_itself():
         assert len(set(new)) == len(values) and not any(a == b for a, b in zip(new, values))
 
 
+def test_shared_surrogates_are_told(spark):
+    # made up for the test: none of these belongs to a person
+    texts = [f"Mr {a}{b}l called +1 743 555 {n:04}" for n, (a, b) in enumerate((a, b) for a in "BDPKT" for b in "aeiou")]
+    found = with_surrogates(spark.createDataFrame([*enumerate(texts + texts[:5])], "doc_id long, text string"), "key")
+    assert shared_surrogates(found).count() == 0
+    same = found.withColumn("text", F.regexp_replace("text", r"\+1 .*$", "+1 743 555 0000"))
+    assert [(r.kind, r["values"]) for r in shared_surrogates(same).collect()] == [("phone", 25)]
+
+
 def test_one_value_has_one_surrogate_however_it_is_written():
     # made up for the test: none of these belongs to a person
     found = Surrogates("key")
