@@ -177,11 +177,11 @@ def is_numeric(token: Column, marker: str = NUMERIC_MARKER) -> Column:
     return token_keyed(token) & token_category(token).contains(marker)
 
 
-def token_outcomes(body: Column) -> Column:
-    """``struct(category, value)`` of every token without ``$``; numeric ones give their number as text."""
+def token_outcomes(body: Column, numbers: bool = True) -> Column:
+    """``struct(category, value)`` of every token without ``$``; with ``numbers``, numeric ones give their number as text."""
     def outcome(t: Column) -> Column:
         number = (token_number(t).try_cast("double") + F.lit(0.0)).cast("string")
-        value = F.when(is_numeric(t), number).otherwise(token_value(t))
+        value = F.when(is_numeric(t), number).otherwise(token_value(t)) if numbers else token_value(t)
         return F.struct(token_category(t).alias("category"), value.alias("value"))
 
     return F.transform(allowed_tokens(body, None), outcome)

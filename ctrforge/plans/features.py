@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt_
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -289,6 +290,51 @@ def downsample_negatives(spark: SparkSession, tables: str, as_of=DEFAULT_AS_OF,
     return kept.select("log_id", "dt", "label", "age_days", "weight")
 
 
+def first_outcomes(rows: DataFrame, *keys: str, numbers: bool = True) -> DataFrame:
+    """``keys`` and ``t``: the first value of each token category in a row, and a null category once for every row."""
+    places = F.transform("tokens", lambda t, i: F.struct(t["category"].alias("category"), i.alias("place"), t["value"].alias("value")))
+    is_first = lambda t, i: ~t["category"].eqNullSafe(F.get("sorted", i - 1)["category"]) | (i == 0)
+    firsts = F.transform(F.filter("sorted", is_first), lambda t: F.struct(t["category"].alias("category"), t["value"].alias("value")))
+    every_row = F.array(F.struct(F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("value")))
+    return rows.select(*keys, T.token_outcomes(F.col("body"), numbers).alias("tokens")).select(
+        *keys, F.sort_array(places).alias("sorted")).select(*keys, F.explode(F.concat(every_row, firsts)).alias("t"))
+
+
+def category_drift_report(spark: SparkSession, tables: str, past_days: int = 7) -> DataFrame:
+    """How far each token category's values have moved on every committed day from the ``past_days`` before it.
+
+    ``drift`` is the Jensen-Shannon divergence of the two distributions in nats,
+    a missing category being one more value.  Rows are counted by day and value
+    once; each count then stands for its own day and for the past of later ones.
+    """
+    committed = L.committed_days(_days(spark, tables)).distinct()
+    parsed = P.good_impressions(_logs(spark, tables).join(committed, "dt", "left_semi")).where(~T.has_bad_token(F.col("body")))
+    counts = first_outcomes(parsed, "dt", numbers=False).groupBy("dt", "t.category", "t.value").agg(F.count(F.lit(1)).alias("n"))
+    path = scratch_dir(spark, "drift")
+    later = counts.select("*", F.explode(F.sequence(F.lit(0), F.lit(past_days))).alias("later"))
+    S.write_table(later.groupBy(F.date_add("dt", F.col("later")).alias("dt"), "category", "value").agg(
+        F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("now"),
+        F.sum(F.when(F.col("later") > 0, F.col("n")).otherwise(0)).alias("past")), path)
+    found = spark.read.parquet(path)
+    days = found.where("category is null and now > 0 and past > 0").select("dt", F.col("now").alias("rows"), F.col("past").alias("past_rows"))
+
+    def moved(now, past):
+        """An outcome's part of the divergence."""
+        p, q = now / F.col("rows"), past / F.col("past_rows")
+        part = lambda x: F.when(x > 0, x * F.log(2 * x / (p + q))).otherwise(0.0)
+        return (part(p) + part(q)) / 2
+
+    per = found.where("category is not null").join(days, "dt").groupBy("dt", "category", "rows", "past_rows").agg(
+        F.sum("now").alias("now"), F.sum("past").alias("past"), F.sum(moved(F.col("now"), F.col("past"))).alias("moved"),
+        F.sum(F.when(F.col("past") == 0, F.col("now")).otherwise(0)).alias("unseen"))
+    missing, past_missing = F.col("rows") - F.col("now"), F.col("past_rows") - F.col("past")
+    drift = F.greatest(F.col("moved") + moved(missing, past_missing), F.lit(0.0))
+    return per.select(
+        "dt", "category", "rows", (missing / F.col("rows")).alias("missing_share"),
+        (past_missing / F.col("past_rows")).alias("past_missing_share"), (F.col("unseen") / F.col("rows")).alias("unseen_share"),
+        F.least(drift, F.lit(math.log(2))).alias("drift"))
+
+
 def category_click_information(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
                                threshold: int = 30) -> DataFrame:
     """How widely each token category occurs in train rows and how much it tells about clicks.
@@ -299,12 +345,7 @@ def category_click_information(spark: SparkSession, tables: str, run_date=DEFAUL
     what chance alone gives.
     """
     rows = train_features(spark, tables, run_date, "mixed", None)
-    places = F.transform("tokens", lambda t, i: F.struct(t["category"].alias("category"), i.alias("place"), t["value"].alias("value")))
-    is_first = lambda t, i: ~t["category"].eqNullSafe(F.get("sorted", i - 1)["category"]) | (i == 0)
-    firsts = F.transform(F.filter("sorted", is_first), lambda t: F.struct(t["category"].alias("category"), t["value"].alias("value")))
-    every_row = F.array(F.struct(F.lit(None).cast("string").alias("category"), F.lit(None).cast("string").alias("value")))
-    outcomes = rows.select("label", T.token_outcomes(F.col("body")).alias("tokens")).select(
-        "label", F.sort_array(places).alias("sorted")).select("label", F.explode(F.concat(every_row, firsts)).alias("t"))
+    outcomes = first_outcomes(rows, "label")
     path = scratch_dir(spark, "outcomes")
     S.write_table(outcomes.groupBy("t.category", "t.value").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("label").cast("bigint")).alias("clicks")), path)

@@ -105,3 +105,22 @@ def test_category_information_equals_its_definition(spark, tmp_path):
     told = 0.25 * math.log(0.25 / (0.5 * 0.25)) + 0.25 * math.log(0.25 / (0.5 * 0.75)) + 0.5 * math.log(0.5 / (0.5 * 0.75))
     assert out["os"] == pytest.approx((80, 2, 2, told, told - 1 / 160))
     assert out["uid"] == (80, 80, 0, 0.0, 0.0)
+
+
+def test_drift_equals_its_definition(spark, tmp_path):
+    import math
+    days = {0: ["a", "a", "b"], 2: ["b", "c", None, None], 3: ["a"], 9: ["a", "d"], 30: ["a"]}
+    lines = {d: [f"0\t\tuid&1:1\tuctr&k:0.{d}\tos&{v}:1\tos&z:1" if v else f"0\t\tuid&1:1\tuctr&k:0.{d}" for v in values] for d, values in days.items()}
+    tables = write_tables(spark, tmp_path, {**lines, 1: [line(0, "x")]}, {**{d: 1 for d in days}, 1: None})
+    right = {}
+    for day, now in days.items():
+        past = [v for d, values in days.items() if day - 7 <= d < day for v in values]
+        if past:
+            share = lambda values, v: values.count(v) / len(values)
+            drift = sum(x * math.log(2 * x / (share(now, v) + share(past, v))) / 2
+                        for v in {*now, *past} for x in (share(now, v), share(past, v)) if x)
+            unseen = sum(v is not None and v not in past for v in now) / len(now)
+            right[day, "os"] = (len(now), share(now, None), share(past, None), unseen, drift)
+            right[day, "uid"] = right[day, "uctr"] = (len(now), 0, 0, 0, 0)
+    found = {((r["dt"] - DAY).days, r["category"]): tuple(r)[2:] for r in features.category_drift_report(spark, tables).collect()}
+    assert found.keys() == right.keys() and all(found[k] == pytest.approx(right[k]) for k in right)
