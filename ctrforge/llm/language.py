@@ -55,7 +55,7 @@ class LanguageModel:
     def _score_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         found = {}
         for piece in pieces:
-            words = LETTERS.findall(piece.lower())
+            words = [w for w in LETTERS.findall(piece.lower()) if any(map(str.isalpha, w))]  # a fraction sign is no letter
             found[piece] = np.sum([self._word(w) for w in words], axis=0).tobytes() if words else b""
         return found
 

@@ -176,6 +176,6 @@ def test_small_languages_stay_in_the_model(spark):
 def test_unseen_words_back_off_to_shorter_pieces(spark):
     rows = [("abc abd abe", "x"), ("zyx zyw zyv", "y")] * 5
     small = language.train(spark.createDataFrame(rows, "text string, lang string"))
-    assert [p[0] for p in small.predict(["abq", "qqzy", "zyq abz abe", "..."])] == ["x", "y", "x", "und"]
+    assert [p[0] for p in small.predict(["abq", "qqzy", "zyq abz abe", "...", "½ ²", "½ab"])] == ["x", "y", "x", "und", "und", "x"]
     nothing = language.train(spark.createDataFrame([], "text string, lang string"))
     assert nothing.predict(["abc"]) == [("und", 0.0)]
