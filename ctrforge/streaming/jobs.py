@@ -33,14 +33,16 @@ from ctrforge.sources.models import load_ensemble, save_ensemble
 LOG_SCHEMA = "log_id bigint, dt date, source_file string, line string"
 
 
-def log_stream(spark: SparkSession, tables: str, max_files: int = 1) -> DataFrame:
+def log_stream(spark: SparkSession, tables: str, batch_bytes: int = 2**30) -> DataFrame:
     """The log table's files as an append-only stream (new files are new lines).
 
+    A batch takes as many files as add up to ``batch_bytes``: every batch updates
+    all of the state's partitions, so a batch for each small file would mostly do that.
     The pattern finds the table as one file and as a folder of part files, and no other table.
     """
     return (
         spark.readStream.schema(LOG_SCHEMA)
-        .option("maxFilesPerTrigger", max_files)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{tables.rstrip('/')}/impression_log.parque[t]")
     )
 

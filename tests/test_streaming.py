@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from ctrforge.operators import parsing as P
 from ctrforge.plans import logs, training
+from ctrforge.plans.features import per_day_feature_counts
 from ctrforge.sources import sinks as S
 from ctrforge.streaming import jobs
 
@@ -23,6 +25,27 @@ def test_stream_reads_part_files_and_new_ones_only_once(spark, tmp_path):
     assert again.count() == logs.parse_impressions(spark, tables).where("error is null").count() > first
 
 
+def batches(spark, job, tables, kind):
+    """Batches that a stream has written."""
+    return spark.read.parquet(f"{S.job_dir(spark, job, tables)}/{kind}").select("batch").distinct().count()
+
+
+@pytest.fixture
+def small_files(spark, tmp_path):
+    """Tables folder whose log has many small files."""
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "impression_log.parquet"))
+    log.repartition(6, "log_id").write.parquet(f"file://{tmp_path}/impression_log.parquet")
+    return f"file://{tmp_path}"
+
+
+def test_small_files_update_the_counts_together(spark, small_files):
+    found = jobs.stream_daily_feature_counts(spark, small_files)
+    log = spark.read.parquet(f"{small_files}/impression_log.parquet")
+    expected = per_day_feature_counts(P.extract_categorical(P.good_impressions(log)))
+    assert sorted(found.collect()) == sorted(expected.collect()) != []
+    assert batches(spark, "stream_daily_feature_counts", small_files, "updates") == 1
+
+
 def commit(folder, day, text):
     (folder / day).mkdir(parents=True, exist_ok=True)
     (folder / day / "part-0").write_text(text)
