@@ -46,6 +46,16 @@ def test_small_files_update_the_counts_together(spark, small_files):
     assert batches(spark, "stream_daily_feature_counts", small_files, "updates") == 1
 
 
+def test_small_files_update_the_event_days_together(spark, small_files):
+    found = {r["event_day"]: (r["impressions"], r["clicks"], r["late_rows"]) for r in jobs.stream_event_day_ctr(spark, small_files).collect()}
+    expected = {}
+    for r in logs.parse_impressions(spark, small_files).where("error is null and ts is not null").collect():
+        n, clicks, late = expected.get(r["ts"].date(), (0, 0, 0))
+        expected[r["ts"].date()] = (n + 1, clicks + r["label"], late + (r["dt"] > r["ts"].date()))
+    assert found == expected != {}
+    assert batches(spark, "stream_event_day_ctr", small_files, "updates") == 1
+
+
 def commit(folder, day, text):
     (folder / day).mkdir(parents=True, exist_ok=True)
     (folder / day / "part-0").write_text(text)
