@@ -56,6 +56,16 @@ def test_small_files_update_the_event_days_together(spark, small_files):
     assert batches(spark, "stream_event_day_ctr", small_files, "updates") == 1
 
 
+def test_small_files_are_parsed_together_and_bad_lines_kept_apart(spark, small_files):
+    good = jobs.stream_parse_impressions(spark, small_files)
+    parsed = logs.parse_impressions(spark, small_files)
+    assert good.exceptAll(parsed.where("error is null").select(good.columns)).isEmpty()
+    assert good.count() == parsed.where("error is null").count()
+    bad = spark.read.parquet(f"{S.job_dir(spark, 'stream_parse_impressions', small_files)}/quarantine")
+    assert bad.count() == parsed.where("error is not null").count() > 0
+    assert batches(spark, "stream_parse_impressions", small_files, "good") == 1
+
+
 def commit(folder, day, text):
     (folder / day).mkdir(parents=True, exist_ok=True)
     (folder / day / "part-0").write_text(text)
