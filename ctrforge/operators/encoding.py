@@ -1,19 +1,24 @@
 """Translate between feature arrays and sparse ``(indices, values)`` with a vocabulary.
 
-Entries are exploded, joined to the vocabulary and regrouped by row.  Spark
-broadcasts a vocabulary that its statistics show to be small; the entries of a
-row are then regrouped before the shuffle, which moves one record per row.  A
-larger vocabulary is joined by a shuffle, in which adaptive execution splits
-features that many rows hold.
+Encoding looks features up where the rows are, so rows are not shuffled.  For a
+vocabulary too large for that, and for decoding, entries are exploded, joined to
+the vocabulary and regrouped by row; adaptive execution then splits features that
+many rows hold.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrforge.functions.stats import double_text
 
+# Features of a vocabulary that every task can hold.
+MOST_LOOKED_UP = 200_000
+
 
 def _exploded(rows: DataFrame, entries: Column, others: list[str]) -> DataFrame:
     """``_row, _others, _pos, _entry``; a row's other columns travel with its first entry.
@@ -45,12 +50,44 @@ def encode(rows: DataFrame, vocab: DataFrame, features: str = "features") -> Dat
     but the row is kept.
     """
     structs = rows.schema[features].dataType.elementType.simpleString().startswith("struct")
-    entries = _exploded(rows, F.col(features), [c for c in rows.columns if c != features]).select(
+    others = [c for c in rows.columns if c != features]
+    known = vocab.where(F.col("feature").isNotNull()).select("feature", F.col("feature_id").cast("int").alias("id"))
+    table = known.limit(MOST_LOOKED_UP + 1).toArrow().combine_chunks()
+    if len(table) > MOST_LOOKED_UP:
+        return _encode_by_join(rows, known, features, others, structs)
+    found = _lookup(rows.sparkSession.sparkContext.broadcast(table), structs)(F.col(features))
+    return rows.select(*others, found.alias("_e")).select(*others, "_e.indices", "_e.values")
+
+
+def _lookup(vocabulary, structs: bool):
+    """Function from a features column to its ``indices`` and ``values``."""
+
+    @F.arrow_udf("struct<indices:array<int>,values:array<double>>")
+    def looked_up(features: pa.Array) -> pa.Array:
+        known, flat = vocabulary.value, features.flatten()
+        names, values = flat.flatten() if structs else (flat, pa.array(np.ones(len(flat))))
+        sizes = pa.compute.fill_null(pa.compute.list_value_length(features), 0).to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(features)), sizes)
+        place = pa.compute.index_in(names, value_set=pa.compute.cast(known["feature"], names.type))
+        entry = np.flatnonzero(place.is_valid().to_numpy(zero_copy_only=False))
+        ids = known["id"].to_numpy()[place.drop_null().to_numpy(zero_copy_only=False)]
+        order = np.lexsort((ids, row[entry]))  # stable: of equal ids the first occurrence leads
+        entry, ids = entry[order], ids[order]
+        first = np.flatnonzero((np.diff(row[entry], prepend=-1) != 0) | (np.diff(ids, prepend=-1) != 0))
+        entry, ids = entry[first], ids[first]
+        ends = np.searchsorted(row[entry], np.arange(len(features) + 1)).astype(np.int32)
+        columns = [pa.ListArray.from_arrays(ends, pa.array(ids, pa.int32())), pa.ListArray.from_arrays(ends, values.take(pa.array(entry)))]
+        return pa.StructArray.from_arrays(columns, ["indices", "values"])
+
+    return looked_up
+
+
+def _encode_by_join(rows: DataFrame, known: DataFrame, features: str, others: list[str], structs: bool) -> DataFrame:
+    entries = _exploded(rows, F.col(features), others).select(
         "_row", "_others", "_pos",
         F.col("_entry.feature" if structs else "_entry").alias("feature"),
         (F.col("_entry.value") if structs else F.lit(1.0)).alias("value"),
     )
-    known = vocab.select("feature", F.col("feature_id").cast("int").alias("id"))
     grouped = _regrouped(
         entries.join(known, "feature", "left"), F.col("id").isNotNull(), F.col("id"), F.col("_pos"), F.col("value")
     )

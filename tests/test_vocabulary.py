@@ -69,3 +69,17 @@ def test_first_value_of_a_repeated_numeric_feature_wins_and_names_come_back(spar
     assert sorted(map(tuple, back.collect())) == [(1, ["os=a ", "ctr"], [1.0, 0.5]), (2, [], [])]
     with pytest.raises(Exception, match="lacks id 2"):
         E.decode(coded, vocab.where("feature_id = 1"), "indices", "values").collect()
+
+
+def test_encoding_needs_no_shuffle_and_equals_the_join(spark, monkeypatch):
+    vocab = spark.createDataFrame([("a", 2), ("b", 1), ("x", 3)], "feature string, feature_id long")
+    rows = spark.createDataFrame(
+        [(1, [("a", 0.5), ("y", 1.0), ("b", 1.0), ("a", 0.7)]), (2, [("x", None), (None, 2.0)]), (3, []), (4, None)],
+        "k int, features array<struct<feature:string,value:double>>")
+    looked_up = E.encode(rows, vocab)
+    assert "Exchange" not in looked_up._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(E, "MOST_LOOKED_UP", 2)
+    joined = E.encode(rows, vocab)
+    assert "Exchange" in joined._jdf.queryExecution().executedPlan().toString()
+    expected = [(1, [1, 2], [1.0, 0.5]), (2, [3], [None]), (3, [], []), (4, [], [])]
+    assert sorted(map(tuple, looked_up.collect())) == sorted(map(tuple, joined.collect())) == expected
