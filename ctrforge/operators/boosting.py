@@ -18,7 +18,9 @@ How it runs on Spark:
 * Of two sibling nodes only the one with fewer rows is summed.  The reducers keep
   the sums of the level before, and the parent's less one child's are the other's.
 * Rows that one task holds need no exchange: there one job grows the trees of all
-  rounds up to the next checkpoint, by the same steps.
+  rounds up to the next checkpoint, by the same steps, with the models dealt to its tasks.
+* Without row sampling, rows with equal bins, label and weight are one row that
+  counts as often as it occurs.  The sums are whole numbers, so the trees are the same.
 * ``g`` and ``h`` are summed as integers (units of ``2^-20``), so neither
   partitioning nor a retried task changes a model.
 * After each round the blocks' margins advance by the new trees.  Every
@@ -199,6 +201,23 @@ def split_candidates(rows: DataFrame, bins: int = 32) -> dict[int, list[float]]:
     return {int(r["f"]): sorted({float(x) for x in r["q"]} | {float(r["hi"])}) for r in found}
 
 
+def merged_rows(rows: DataFrame, cuts: dict[int, list[float]]) -> DataFrame:
+    """Rows that no split can tell apart as one row, with their number ``n``."""
+
+    @F.arrow_udf("array<double>")
+    def bin_ends(ids: pa.Array, vals: pa.Array) -> pa.Array:
+        fid, x = ids.flatten().to_numpy(zero_copy_only=False), vals.flatten().to_numpy(zero_copy_only=False).astype(float)
+        for f, c in cuts.items():
+            mine = (fid == f) & ~np.isnan(x)
+            x[mine] = np.append(c, np.inf)[np.searchsorted(c, x[mine])]
+        sizes = pa.compute.fill_null(pa.compute.list_value_length(vals), 0).to_numpy(zero_copy_only=False)
+        return pa.ListArray.from_arrays(np.cumsum([0, *sizes]).astype(np.int32), pa.array(x))
+
+    key = ["label", "w", "fold", "fids", "vals"]
+    counted = rows.withColumn("vals", bin_ends("fids", "vals")).groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    return counted.select(F.xxhash64(*key).alias("rid"), *key, "n")
+
+
 def binned_blocks(rows: DataFrame, cuts: dict[int, list[float]], margins: list[int]) -> RDD:
     """Rows as blocks of arrays; ``margins`` has the number of classes of every model."""
 
@@ -209,7 +228,7 @@ def binned_blocks(rows: DataFrame, cuts: dict[int, list[float]], margins: list[i
             for f, c in cuts.items():
                 mine = fid == f
                 bins[mine] = np.searchsorted(c, x[mine])
-            block = {c: batch[c].to_numpy(zero_copy_only=False) for c in ("rid", "label", "w", "fold")}
+            block = {c: batch[c].to_numpy(zero_copy_only=False) for c in ("rid", "label", "w", "fold", "n")}
             block |= {"row": row, "fid": fid, "bin": bins, "margins": [np.zeros((len(batch), k)) for k in margins]}
             yield pa.RecordBatch.from_pydict({"block": pa.array([pickle.dumps(block)], pa.binary())})
 
@@ -290,7 +309,7 @@ def draw(b: dict, m: Open, tree: int) -> Drawn:
     p = m.params
     rows = (b["fold"] != m.held_out) & (uniform(p.seed, tree, b["rid"]) < p.sub_sample)
     taken = rows[b["row"]] & (uniform(p.seed + 7919, tree, b["fid"]) < p.col_sample)
-    g, h = gradients(b["margins"][m.model], b["label"], b["w"])
+    g, h = (x * b["n"][:, None] for x in gradients(b["margins"][m.model], b["label"], b["w"]))
     return Drawn(rows, taken, g, h, [np.zeros(len(rows), np.int64) for _ in m.trees])
 
 
@@ -489,7 +508,7 @@ def grow_everywhere(blocks: RDD, fits: dict[int, Fit], tree: int, cuts: dict[int
         kept[-1].unpersist()
 
 
-def grow_here(blocks, fits: list[Fit], rounds: range, cuts: dict[int, list[float]]):
+def grow_here(blocks, fits: dict[int, Fit], rounds: range, cuts: dict[int, list[float]]):
     """The trees of several rounds from the blocks of one task, which holds all rows."""
     blocks = list(blocks)
     for t in rounds:
@@ -505,8 +524,20 @@ def grow_here(blocks, fits: list[Fit], rounds: range, cuts: dict[int, list[float
         yield grown
 
 
-def unfinished(fits: list[Fit], tree: int) -> dict[int, Fit]:
-    return {m: f for m, f in enumerate(fits) if tree < f.params.num_rounds}
+def grow_apart(blocks: RDD, fits: dict[int, Fit], rounds: range, cuts: dict[int, list[float]]) -> list[dict[int, list[dict[int, Node]]]]:
+    """The trees of several rounds from blocks of one partition: every task reads it for some of the models."""
+    models = list(fits)
+    tasks = max(1, min(len(models), blocks.ctx.defaultParallelism))
+
+    def own(task: int, part):
+        return grow_here(part, {m: fits[m] for m in models[task::tasks]}, rounds, cuts)
+
+    found = blocks.ctx.union([blocks] * tasks).mapPartitionsWithIndex(own).collect()
+    return [{m: trees for grown in found[i :: len(rounds)] for m, trees in grown.items()} for i in range(len(rounds))]
+
+
+def unfinished(fits: dict[int, Fit], tree: int) -> dict[int, Fit]:
+    return {m: f for m, f in fits.items() if tree < f.params.num_rounds}
 
 
 def binned_trees(grown: dict[int, list[dict[int, Node]]], cuts: dict[int, list[float]]) -> dict[int, list[Tree]]:
@@ -542,7 +573,9 @@ def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, sto
     interval = min(f.params.checkpoint_interval for f in fits)
     cuts = start.cuts if start and start.cuts is not None else split_candidates(rows, max(f.params.bins for f in fits))
     out = [Ensemble(f.params, cuts=cuts) for f in fits]
-    blocks = binned_blocks(rows, cuts, [max(1, f.params.num_class) for f in fits])
+    sampled = any(f.params.sub_sample < 1.0 for f in fits)
+    rows = rows.withColumn("n", F.lit(1)) if sampled else merged_rows(rows, cuts).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks, numbered = binned_blocks(rows, cuts, [max(1, f.params.num_class) for f in fits]), dict(enumerate(fits))
     first = 0
     if start:
         out[0].nodes, first = list(start.nodes), start.num_trees
@@ -558,10 +591,10 @@ def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, sto
         t, end = first, last if stop_after is None else min(last, stop_after)
         while t < end:
             if blocks.getNumPartitions() > 1:
-                rounds = [grow_everywhere(blocks, unfinished(fits, t), t, cuts)]
+                rounds = [grow_everywhere(blocks, unfinished(numbered, t), t, cuts)]
             else:
                 now = range(t, min(end, (t // interval + 1) * interval))
-                rounds = blocks.mapPartitions(lambda b, now=now: grow_here(b, fits, now, cuts)).collect()
+                rounds = grow_apart(blocks, unfinished(numbered, t), now, cuts)
             if before:
                 before.unpersist()
             for grown in rounds:
@@ -579,6 +612,8 @@ def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, sto
         for cached in (before, blocks):
             if cached:
                 cached.unpersist()
+        if not sampled:
+            rows.unpersist()
     return out
 
 

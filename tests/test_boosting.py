@@ -137,3 +137,14 @@ def test_joint_scores_equal_those_tree_by_tree():
         expected[:, k] += t.leaf[B.reached(t, row, fid, x, np.zeros(501, np.int64))]
     assert (B.forest_margins(B.as_forest(model), row, fid, x, 501, 2) == expected).all()
     assert (B.forest_margins(B.as_forest(B.Ensemble(B.BoosterParams())), row, fid, x, 501, 1) == 0).all()
+
+
+def test_repeated_rows_train_as_one_and_give_the_same_trees(spark, monkeypatch):
+    data = [(i, float(i % 7 < 3 + i % 2), [1, 2], [float(i % 5), float(i % 3) / 2]) for i in range(600)]
+    rows = spark.createDataFrame(data, "rid long, label double, fids array<int>, vals array<double>").withColumn("w", F.lit(1.0))
+    p = B.BoosterParams(max_depth=3, num_rounds=4, sub_sample=1.0, col_sample=1.0)
+    merged = B.merged_rows(rows.withColumn("fold", F.lit(-2)), B.split_candidates(rows))
+    assert merged.count() == 30 and merged.agg(F.sum("n")).first()[0] == 600
+    found = B.fit(rows, p).nodes
+    monkeypatch.setattr(B, "merged_rows", lambda rows, cuts: rows.withColumn("n", F.lit(1)))
+    assert found == B.fit(rows, p).nodes and len(found) > 20
