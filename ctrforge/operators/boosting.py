@@ -51,6 +51,8 @@ UNIT = 2.0**20
 FEATURE_BITS, BIN_BITS = 31, 10
 # Rows that are worth a task of their own, and the most that one task should hold.
 LEAST_TASK_ROWS, MOST_TASK_ROWS = 50_000, 2_000_000
+# With several models, tasks can share the models instead of the rows, of which each then holds all: up to this many times the least.
+MOST_SHARES = 6
 
 
 @dataclass
@@ -234,6 +236,8 @@ def binned_blocks(rows: DataFrame, cuts: dict[int, list[float]], margins: list[i
 
     size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, math.ceil(size / LEAST_TASK_ROWS)), math.ceil(size / MOST_TASK_ROWS))
+    if size <= min(MOST_TASK_ROWS, LEAST_TASK_ROWS * min(len(margins), MOST_SHARES)):
+        tasks = 1
     packed = rows.repartition(tasks, "rid").mapInArrow(pack, "block binary")
     return packed.rdd.map(lambda r: pickle.loads(r["block"]))
 
@@ -525,14 +529,13 @@ def grow_here(blocks, fits: dict[int, Fit], rounds: range, cuts: dict[int, list[
 
 
 def grow_apart(blocks: RDD, fits: dict[int, Fit], rounds: range, cuts: dict[int, list[float]]) -> list[dict[int, list[dict[int, Node]]]]:
-    """The trees of several rounds from blocks of one partition: every task reads it for some of the models."""
-    models = list(fits)
-    tasks = max(1, min(len(models), blocks.ctx.defaultParallelism))
+    """The trees of several rounds, where every partition holds all rows for its share of the models."""
+    shares = blocks.getNumPartitions()
 
-    def own(task: int, part):
-        return grow_here(part, {m: fits[m] for m in models[task::tasks]}, rounds, cuts)
+    def own(share: int, part):
+        return grow_here(part, {m: f for m, f in fits.items() if m % shares == share}, rounds, cuts)
 
-    found = blocks.ctx.union([blocks] * tasks).mapPartitionsWithIndex(own).collect()
+    found = blocks.mapPartitionsWithIndex(own).collect()
     return [{m: trees for grown in found[i :: len(rounds)] for m, trees in grown.items()} for i in range(len(rounds))]
 
 
@@ -554,8 +557,16 @@ def with_trees(b: dict, rounds: list[dict[int, list[Tree]]]) -> dict:
     return b | {"margins": margins}
 
 
-def advanced(blocks: RDD, rounds: list[dict[int, list[Tree]]]) -> RDD:
-    return blocks.map(lambda b: with_trees(b, rounds))
+def advanced(blocks: RDD, rounds: list[dict[int, list[Tree]]], shares: int = 0) -> RDD:
+    """Blocks after further rounds; with ``shares``, each partition keeps the margins of its own models only."""
+    if not shares:
+        return blocks.map(lambda b: with_trees(b, rounds))
+
+    def own(share: int, part):
+        mine = [{m: trees for m, trees in models.items() if m % shares == share} for models in rounds]
+        return (with_trees(b, mine) for b in part)
+
+    return blocks.mapPartitionsWithIndex(own)
 
 
 def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, stop_after: int | None = None,
@@ -584,13 +595,16 @@ def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, sto
         for (t, _), nodes in start.trees().items():
             done[t][0].append(as_tree(nodes, cuts))
         blocks = advanced(blocks, done)
+    shares = min(len(fits), blocks.ctx.defaultParallelism) if blocks.getNumPartitions() == 1 else 0
+    if shares > 1:
+        blocks = blocks.ctx.union([blocks] * shares)
     blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     last = max(f.params.num_rounds for f in fits)
     before = None
     try:
         t, end = first, last if stop_after is None else min(last, stop_after)
         while t < end:
-            if blocks.getNumPartitions() > 1:
+            if not shares:
                 rounds = [grow_everywhere(blocks, unfinished(numbered, t), t, cuts)]
             else:
                 now = range(t, min(end, (t // interval + 1) * interval))
@@ -602,7 +616,7 @@ def fit_all(rows: DataFrame, fits: list[Fit], start: Ensemble | None = None, sto
                 for m, trees in grown.items():
                     out[m].nodes += [nodes[i] for nodes in trees for i in sorted(nodes)]
                     out[m].num_trees = t
-            before, blocks = blocks, advanced(blocks, [binned_trees(grown, cuts) for grown in rounds])
+            before, blocks = blocks, advanced(blocks, [binned_trees(grown, cuts) for grown in rounds], shares)
             blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
             if t % interval == 0:
                 blocks.checkpoint()
