@@ -5,19 +5,18 @@ The log table is read as an append-only file stream.  Sinks are written in
 replayed after a restart replaces its own output instead of adding to it; the
 query checkpoint in the shared folder makes every input file count once.
 
-Counting jobs keep their running totals in Spark's state store (update mode)
-and each batch writes the changed keys' absolute values.  The target is read
-as "latest value per key", which is an upsert without a transactional table
-format, and a replayed batch writes the same values again.
+Counting jobs count each batch by itself and write its few counts.  The target
+is read as their sum per key, so no state has to be loaded and saved for a
+batch, a late line adds to its old key, and a replayed batch replaces its own counts.
 """
 
 from __future__ import annotations
 
 import datetime as dt_
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window as W
 
 from ctrforge.operators import boosting as B
 from ctrforge.operators import encoding as E
@@ -77,45 +76,40 @@ def stream_parse_impressions(spark: SparkSession, tables: str) -> DataFrame:
         "log_id", "dt", "label", "ts", "body")
 
 
-def _upsert_stream(spark: SparkSession, aggregated: DataFrame, root: str) -> None:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_path(f"{root}/updates", batch_id))
-
-    _run(aggregated.writeStream.outputMode("update").foreachBatch(write), f"{root}/_checkpoint")
+def counted_stream(spark: SparkSession, tables: str, root: str, count: Callable[[DataFrame], DataFrame], keys: list[str],
+                   schema: str) -> DataFrame:
+    """Sums per key of the counts that ``count`` gives for every batch of log lines."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        count(batch).write.mode("overwrite").parquet(_batch_path(f"{root}/updates", batch_id))
 
-def latest(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
-    """Latest written value of every key (the upserted target)."""
-    updates = S.read_if_exists(spark, f"{root}/updates", schema + ", _batch int, batch int")
-    w = W.partitionBy(*keys).orderBy(F.col("_batch").desc())
-    return updates.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "_batch", "batch")
+    _run(log_stream(spark, tables).writeStream.foreachBatch(write), f"{root}/_checkpoint")
+    counts = S.read_if_exists(spark, f"{root}/updates", f"{schema}, batch int")
+    return counts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts.columns if c not in (*keys, "batch")])
 
 
 def stream_daily_feature_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Per-day feature counts kept current as lines stream in, for every day present."""
     root = S.job_dir(spark, "stream_daily_feature_counts", tables)
-    featured = P.extract_categorical(P.good_impressions(log_stream(spark, tables)))
-    counts = per_day_feature_counts(featured)
-    _upsert_stream(spark, counts, root)
     schema = "dt date, feature string, occurrences bigint, rows bigint, clicks bigint"
-    return latest(spark, root, ["dt", "feature"], schema).select("dt", "feature", "occurrences", "rows", "clicks")
+    return counted_stream(
+        spark, tables, root, lambda batch: per_day_feature_counts(P.extract_categorical(P.good_impressions(batch))), ["dt", "feature"], schema)
 
 
 def stream_event_day_ctr(spark: SparkSession, tables: str) -> DataFrame:
-    """Impressions, clicks and late rows per event day; late lines update their old day.
+    """Impressions, clicks and late rows per event day; late lines update their old day, however late they are."""
+
+    def count(batch: DataFrame) -> DataFrame:
+        rows = P.good_impressions(batch).where(F.col("ts").isNotNull())
+        return rows.groupBy(F.to_date("ts").alias("event_day")).agg(
+            F.count(F.lit(1)).alias("impressions"),
+            F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("bigint").alias("clicks"),
+            F.sum(F.when(F.col("dt") > F.to_date("ts"), 1).otherwise(0)).cast("bigint").alias("late_rows"),
+        )
 
-    No watermark: a line days late still lands in its event day's state.
-    """
     root = S.job_dir(spark, "stream_event_day_ctr", tables)
-    rows = P.good_impressions(log_stream(spark, tables)).where(F.col("ts").isNotNull())
-    counts = rows.groupBy(F.to_date("ts").alias("event_day")).agg(
-        F.count(F.lit(1)).alias("impressions"),
-        F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).cast("bigint").alias("clicks"),
-        F.sum(F.when(F.col("dt") > F.to_date("ts"), 1).otherwise(0)).cast("bigint").alias("late_rows"),
-    )
-    _upsert_stream(spark, counts, root)
     schema = "event_day date, impressions bigint, clicks bigint, late_rows bigint"
-    return latest(spark, root, ["event_day"], schema).select("event_day", "impressions", "clicks", "late_rows")
+    return counted_stream(spark, tables, root, count, ["event_day"], schema)
 
 
 def stream_committed_days(spark: SparkSession, directory: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ctrforge.operators import parsing as P
 from ctrforge.plans import logs, training
@@ -56,6 +57,20 @@ def test_small_files_update_the_event_days_together(spark, small_files):
     assert batches(spark, "stream_event_day_ctr", small_files, "updates") == 1
 
 
+def test_later_lines_add_to_their_event_days_without_stored_state(spark, tmp_path):
+    # Lines made up for the test: the second file is a day late for the first one's day.
+    part = lambda day, *lines: spark.createDataFrame(
+        [(i, day, "a", line) for i, line in enumerate(lines)], "log_id long, dt string, source_file string, line string").withColumn(
+        "dt", F.col("dt").cast("date")).coalesce(1).write.mode("append").parquet(f"file://{tmp_path}/impression_log.parquet")
+    read = lambda: {str(r["event_day"]): tuple(r)[1:] for r in jobs.stream_event_day_ctr(spark, f"file://{tmp_path}").collect()}
+    part("2024-03-01", "1\t2024-03-01_10:00:00\tos&a:1", "0\t2024-03-01_11:00:00\tos&a:1")
+    assert read() == {"2024-03-01": (2, 1, 0)}
+    part("2024-03-02", "1\t2024-03-01_23:00:00\tos&a:1", "0\t2024-03-02_11:00:00\tos&a:1")
+    assert read() == read() == {"2024-03-01": (3, 2, 1), "2024-03-02": (1, 0, 0)}
+    root = S.job_dir(spark, "stream_event_day_ctr", f"file://{tmp_path}")
+    assert S.table_exists(spark, f"{root}/_checkpoint/commits") and not S.table_exists(spark, f"{root}/_checkpoint/state")
+
+
 def test_small_files_are_parsed_together_and_bad_lines_kept_apart(spark, small_files):
     good = jobs.stream_parse_impressions(spark, small_files)
     parsed = logs.parse_impressions(spark, small_files)
