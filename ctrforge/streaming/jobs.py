@@ -145,7 +145,11 @@ def stream_score_impressions(spark: SparkSession, tables: str, run_date="2024-04
     model, vocabulary = load_ensemble(spark, f"{root}/model"), spark.read.parquet(f"{ds.root}/vocabulary_table")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = P.extract_mixed(P.parse_impressions(batch))
+        parsed = P.extract_mixed(P.parse_impressions(batch))
+        line = F.when(F.col("error").isNotNull(), F.col("line")).alias("line")
+        featured = _batch_path(f"{root}/featured", batch_id)  # lines are parsed once for both outputs
+        S.write_table(parsed.select("log_id", "dt", "label", "features", "error", line), featured)
+        rows = spark.read.parquet(featured)
         bad = rows.where(F.col("error").isNotNull()).select("log_id", "dt", "line", "error")
         bad.write.mode("overwrite").parquet(_batch_path(f"{root}/quarantine", batch_id))
         good = rows.where(F.col("error").isNull()).select("log_id", "dt", "label", "features")

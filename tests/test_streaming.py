@@ -116,6 +116,16 @@ def test_arriving_lines_get_the_scores_of_the_daily_run(spark, tables):
     assert daily and all(abs(found[r["log_id"], r["label"]] - r["p1"]) < 1e-9 for r in daily)
 
 
+def test_scored_lines_are_parsed_once_for_scores_and_quarantine(spark, tables, monkeypatch):
+    root = []
+    monkeypatch.setattr(jobs, "load_ensemble", lambda spark, path, load=jobs.load_ensemble: root.append(path.removesuffix("/model")) or load(spark, path))
+    scored = jobs.stream_score_impressions(spark, tables)
+    parsed = P.extract_mixed(logs.parse_impressions(spark, tables))
+    featured, bad = (spark.read.parquet(f"{root[0]}/{kind}") for kind in ("featured", "quarantine"))
+    assert featured.count() == parsed.count() == scored.count() + bad.count()
+    assert bad.where("line is null").isEmpty() and bad.count() == parsed.where("error is not null").count() > 0
+
+
 def test_slots_add_up_to_the_test_day(spark, tables):
     slots = training.slot_quality_report(spark, tables).collect()
     day = training.score_with_booster(spark, tables).collect()
