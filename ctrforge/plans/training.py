@@ -263,13 +263,15 @@ def train_from_saved_dataset(spark: SparkSession, folder: str, params: B.Booster
 # ------------------------------------------------------------------ exact stumps at margin 0 and after
 
 
-def _stump_table(train: DataFrame, vocab: DataFrame, lam: float, eta: float, mcw: float, g: str, h: str) -> DataFrame:
+def _stump_table(train: DataFrame, vocab: DataFrame, lam: float, eta: float, mcw: float) -> DataFrame:
+    """Gain and leaves of every feature; each row of ``train`` stands for ``n`` rows with its ``indices``, ``g`` and ``h``."""
+    train = train.select("indices", "n", (F.col("g") * F.col("n")).alias("g"), (F.col("h") * F.col("n")).alias("h"))
     per_feature = (
-        train.select(F.col(g).alias("g"), F.col(h).alias("h"), F.explode(F.array_distinct("indices")).alias("feature_id"))
+        train.select("n", "g", "h", F.explode(F.array_distinct("indices")).alias("feature_id"))
         .groupBy("feature_id")
-        .agg(F.count(F.lit(1)).alias("present_rows"), F.sum("g").alias("g_present"), F.sum("h").alias("h_present"))
+        .agg(F.sum("n").alias("present_rows"), F.sum("g").alias("g_present"), F.sum("h").alias("h_present"))
     )
-    tot = train.agg(F.sum(g).alias("GT"), F.sum(h).alias("HT"))
+    tot = train.agg(F.sum("g").alias("GT"), F.sum("h").alias("HT"))
     one = F.lit(0).alias("_one")
     t = (
         vocab.select(F.col("feature_id").cast("int").alias("feature_id"), one)
@@ -298,24 +300,32 @@ def boosting_stump_gains(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_
                          eta: float = 0.3, min_child_weight: float = 1.0) -> DataFrame:
     """First-round gain and leaves of a presence split on every vocabulary feature."""
     ds = D.mixed_dataset(spark, tables, run_date)
-    train = ds.train.select("indices", (F.lit(0.5) - F.col("label")).alias("g"), F.lit(0.25).alias("h"))
-    return _stump_table(train, ds.vocabulary, reg_lambda, eta, min_child_weight, "g", "h")
+    train = alike_rows(ds.train).select("indices", "n", (F.lit(0.5) - F.col("label")).alias("g"), F.lit(0.25).alias("h"))
+    return _stump_table(train, ds.vocabulary, reg_lambda, eta, min_child_weight)
+
+
+def alike_rows(train: DataFrame) -> DataFrame:
+    """``label, indices, n``: rows with the same label and features, which no presence split tells apart, as one."""
+    return train.groupBy(F.col("label").cast("double").alias("label"), "indices").agg(F.count(F.lit(1)).alias("n"))
 
 
 def boosted_stump_rounds(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, rounds: int = 5,
                          reg_lambda: float = 1.0, eta: float = 0.3, min_child_weight: float = 1.0) -> DataFrame:
-    """Depth-one boosting on presence splits, no sampling: each round's split, leaves and train log loss."""
+    """Depth-one boosting on presence splits, no sampling: each round's split, leaves and train log loss.
+
+    Rows that are alike keep equal margins in every round, so they are counted once and go through the rounds as one.
+    """
     ds = D.mixed_dataset(spark, tables, run_date)
     vocab = ds.vocabulary
-    rows = ds.train.select(F.col("label").cast("double").alias("label"), "indices", F.lit(0.0).alias("margin"))
+    rows = alike_rows(ds.train).withColumn("margin", F.lit(0.0))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     cached = [rows]
     out = []
     try:
         for r in range(1, rounds + 1):
             p = B.sigmoid(F.col("margin"))
-            gh = rows.select("indices", "label", "margin", (p - F.col("label")).alias("g"), (p * (F.lit(1.0) - p)).alias("h"))
-            table = _stump_table(gh, vocab, reg_lambda, eta, min_child_weight, "g", "h")
+            gh = rows.select("indices", "n", (p - F.col("label")).alias("g"), (p * (F.lit(1.0) - p)).alias("h"))
+            table = _stump_table(gh, vocab, reg_lambda, eta, min_child_weight)
             best = (
                 table.where("valid")
                 .orderBy(F.round("gain", 9).desc(), F.col("feature_id").asc())
@@ -331,7 +341,8 @@ def boosted_stump_rounds(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_
             q = B.sigmoid(F.col("margin"))
             eps = F.lit(1e-15)
             qc = F.least(F.greatest(q, eps), F.lit(1.0) - eps)
-            loss = rows.agg(F.avg(-(F.col("label") * F.log(qc) + (F.lit(1.0) - F.col("label")) * F.log(F.lit(1.0) - qc)))).collect()[0][0]
+            each = -(F.col("label") * F.log(qc) + (F.lit(1.0) - F.col("label")) * F.log(F.lit(1.0) - qc))
+            loss = rows.agg(F.sum(each * F.col("n")) / F.sum("n")).collect()[0][0]
             if best:
                 out.append((r, int(b["feature_id"]), float(b["gain"]), float(b["leaf_present"]), float(b["leaf_absent"]), float(loss)))
             else:

@@ -122,3 +122,9 @@ def test_saved_predictions_read_back_to_the_saved_metric(spark, logs):
     pairs = [(p > n) + (p == n) / 2 for y, p in saved if y for z, n in saved if not z]
     assert run.auc == pytest.approx(sum(pairs) / len(pairs))
     assert float(spark.read.text(f"{folder}/metric_line").first()[0].removeprefix("test eval: ")) == run.auc
+
+
+def test_alike_rows_go_through_stump_rounds_as_one(spark):
+    rows = spark.createDataFrame([(i % 2, [1, 2] if i % 3 else []) for i in range(60)], "label int, indices array<int>")
+    found = {(r["label"], tuple(r["indices"])): r["n"] for r in training.alike_rows(rows).collect()}
+    assert found == {(0.0, (1, 2)): 20, (1.0, (1, 2)): 20, (0.0, ()): 10, (1.0, ()): 10}
