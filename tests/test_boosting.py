@@ -148,3 +148,26 @@ def test_repeated_rows_train_as_one_and_give_the_same_trees(spark, monkeypatch):
     found = B.fit(rows, p).nodes
     monkeypatch.setattr(B, "merged_rows", lambda rows, cuts: rows.withColumn("n", F.lit(1)))
     assert found == B.fit(rows, p).nodes and len(found) > 20
+
+
+def test_samples_of_repeated_rows_are_drawn_row_by_row(spark):
+    data = [(i, float(i % 7 < 3 + i % 2), [1, 2], [float(i % 5), float(i % 3) / 2]) for i in range(600)]
+    rows = spark.createDataFrame(data, "rid long, label double, fids array<int>, vals array<double>").withColumn("w", F.lit(1.0))
+    p = B.BoosterParams(max_depth=3, num_rounds=4, sub_sample=0.6, col_sample=0.8)
+    numbered = rows.withColumn("n", F.lit(1)).withColumn("fold", F.lit(-2))
+    block = B.binned_blocks(numbered, B.split_candidates(rows), 1).collect()
+    assert sum(len(b["label"]) for b in block) == 30 and sum(len(b["rid"]) for b in block) == 600
+    apart = rows.withColumn("fold", (-2 - F.col("rid")).cast("int"))  # rows of different folds are never merged
+    found = B.fit(rows, p).nodes
+    assert found == B.fit(apart, p).nodes and len(found) > 20
+
+
+def test_few_different_rows_of_many_tasks_train_in_one(spark, monkeypatch):
+    data = [(i, float(i % 7 < 3 + i % 2), [1, 2], [float(i % 5), float(i % 3) / 2]) for i in range(600)]
+    rows = spark.createDataFrame(data, "rid long, label double, fids array<int>, vals array<double>").withColumn("w", F.lit(1.0))
+    p = B.BoosterParams(max_depth=3, num_rounds=4, sub_sample=0.6)
+    expected = B.fit(rows, p).nodes
+    monkeypatch.setattr(B, "LEAST_TASK_ROWS", 100)
+    numbered = rows.withColumn("n", F.lit(1)).withColumn("fold", F.lit(-2))
+    assert B.binned_blocks(numbered, B.split_candidates(rows), 1).getNumPartitions() == 1
+    assert B.fit(rows, p).nodes == expected
