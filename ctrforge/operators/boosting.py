@@ -56,6 +56,8 @@ LEAST_TASK_ROWS, MOST_TASK_ROWS = 50_000, 2_000_000
 MOST_SHARES = 6
 # The most rows that one task may draw samples from, where merging leaves few different ones.
 MOST_DRAWN_ROWS = 10 * MOST_TASK_ROWS
+# Pairs of a row and a tree that are scored together; they fit in a core's cache.
+SCORED_CELLS = 250_000
 
 
 @dataclass
@@ -743,7 +745,7 @@ def forest_margins(forest: Forest, row: np.ndarray, fid: np.ndarray, x: np.ndarr
     place = np.searchsorted(forest.used, fid)
     asked = np.append(forest.used, 0)[place] == fid
     row, place, x = row[asked], place[asked], x[asked]
-    together = max(1, 4_000_000 // (len(forest.used) + len(forest.roots) + 1))
+    together = max(1, SCORED_CELLS // (len(forest.used) + len(forest.roots) + 1))
     for first in range(0, rows, together):
         n = min(together, rows - first)
         own = slice(*np.searchsorted(row, [first, first + n]))

@@ -171,3 +171,19 @@ def test_few_different_rows_of_many_tasks_train_in_one(spark, monkeypatch):
     numbered = rows.withColumn("n", F.lit(1)).withColumn("fold", F.lit(-2))
     assert B.binned_blocks(numbered, B.split_candidates(rows), 1).getNumPartitions() == 1
     assert B.fit(rows, p).nodes == expected
+
+
+def test_scoring_a_batch_with_many_trees_needs_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    nodes = [n for t in range(100) for k in range(3) for n in (
+        B.Node(t, 1, k, 1 + t % 4, 0.5, False), B.Node(t, 2, k, leaf=0.1), B.Node(t, 3, k, leaf=-0.1))]
+    forest = B.as_forest(B.Ensemble(B.BoosterParams(num_class=3), nodes, 100))
+    row, fid = np.repeat(np.arange(10_000), 4), np.tile(np.arange(1, 5), 10_000)
+    tracemalloc.start()
+    B.forest_margins(forest, row, fid, np.linspace(0, 1, len(row)), 10_000, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
