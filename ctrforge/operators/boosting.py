@@ -293,12 +293,15 @@ def binned_blocks(rows: DataFrame, cuts: dict[int, list[float]], models: int) ->
         for block in merged_blocks(binned(batches)):
             yield pa.RecordBatch.from_pydict({"block": pa.array([pickle.dumps(block)], pa.binary())})
 
-    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    held = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    size, cores = sum(held), rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, math.ceil(size / LEAST_TASK_ROWS)), math.ceil(size / MOST_TASK_ROWS))
     together = min(MOST_TASK_ROWS, LEAST_TASK_ROWS * min(models, MOST_SHARES))
     if size <= together:
         tasks = 1
-    packed = rows.repartition(tasks, "rid").mapInArrow(pack, "block binary").rdd.map(lambda r: pickle.loads(r["block"]))
+    if tasks == 1 or max(held) > 2 * size / min(tasks, cores):  # else all cores have rows as they are, and blocks bound what a task holds
+        rows = rows.repartition(tasks, "rid")
+    packed = rows.mapInArrow(pack, "block binary").rdd.map(lambda r: pickle.loads(r["block"]))
     packed = packed.persist(StorageLevel.MEMORY_AND_DISK)
     if tasks == 1 or size > MOST_DRAWN_ROWS or different(packed) > together * tasks:
         return packed

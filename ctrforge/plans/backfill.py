@@ -9,8 +9,10 @@ rerun after a stop builds only what is missing.
 from __future__ import annotations
 
 import datetime as dt_
-from collections.abc import Sequence
-from functools import cache, partial, reduce
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +37,18 @@ def _complete(spark: SparkSession, tables: str, job: str, end_date, days: int, t
     return complete
 
 
+def _windows(spark: SparkSession, tables: str, dates: list[dt_.date], train_days: int, test_days: int) -> dict[dt_.date, str]:
+    """Commit markers of the days of all windows."""
+    days = {day for d in dates for day in L.Window(d, train_days, test_days).days()}
+    return L.require_committed(read_table(spark, tables, "log_days"), sorted(days), "backfill")
+
+
+def _each(dates: list[dt_.date], run: Callable[[dt_.date], DataFrame], parallelism: int = 4) -> dict[dt_.date, DataFrame]:
+    """The result of every run date.  Several are made at a time, as each has steps that leave most cores idle."""
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(dates, pool.map(run, dates)))
+
+
 def _together(spark: SparkSession, runs: dict[dt_.date, DataFrame], schema: str) -> DataFrame:
     dated = [rows.withColumn("run_date", F.lit(day)) for day, rows in runs.items()]
     empty = spark.createDataFrame([], schema)
@@ -46,7 +60,8 @@ def backfill_mixed_datasets(spark: SparkSession, tables: str, end_date="2024-04-
                             threshold: float = 30) -> DataFrame:
     """Mixed datasets of every complete run date in the range, each with its own vocabulary."""
     dates = _complete(spark, tables, "backfill_mixed_datasets", end_date, days, train_days, test_days)
-    runs = {d: D.prepare_mixed_dataset(spark, tables, d, train_days, test_days, allowed, threshold) for d in dates}
+    D.featured_days(spark, tables, _windows(spark, tables, dates, train_days, test_days), "mixed", allowed)
+    runs = _each(dates, lambda d: D.prepare_mixed_dataset(spark, tables, d, train_days, test_days, allowed, threshold))
     return _together(spark, runs, "run_date date, split string, log_id bigint, dt date, label int, "
                                   "indices array<int>, values array<double>")
 
@@ -60,21 +75,20 @@ def backfill_sampled_datasets(spark: SparkSession, tables: str, end_date="2024-0
     """
     dates = _complete(spark, tables, "backfill_sampled_datasets", end_date, days, train_days, test_days)
 
-    @cache
-    def all_counts() -> DataFrame:
-        """Written when the first dataset that is not finished asks for it."""
-        windows = {day for d in dates for day in L.Window(d, train_days, test_days).days()}
-        markers = L.require_committed(read_table(spark, tables, "log_days"), sorted(windows), "backfill")
-        rows = D.featured_days(spark, tables, markers, "categorical", allowed).where("error is null")
-        path = scratch_dir(spark, "weighted_counts")
-        S.write_table(V.weighted_counts_of_runs(rows, dates, train_days, test_days, threshold, seed), path)
-        return spark.read.parquet(path)
+    days = D.featured_days(spark, tables, _windows(spark, tables, dates, train_days, test_days), "categorical", allowed)
+    path, lock, written = scratch_dir(spark, "weighted_counts"), Lock(), []
 
     def counts(day: dt_.date) -> DataFrame:
-        return all_counts().where(F.col("run_date") == F.lit(day)).drop("run_date")
-
-    runs = {d: D.prepare_sampled_dataset(spark, tables, d, train_days, test_days, allowed, threshold, None, seed, partial(counts, d))
-            for d in dates}
+        """Those of all run dates are written when the first dataset that is not finished asks for them."""
+        with lock:
+            if not written:
+                rows = days.where("error is null")
+                S.write_table(V.weighted_counts_of_runs(rows, dates, train_days, test_days, threshold, seed), path)
+                written.append(path)
+        return spark.read.parquet(path).where(F.col("run_date") == F.lit(day)).drop("run_date")
+
+    runs = _each(dates, lambda d: D.prepare_sampled_dataset(
+        spark, tables, d, train_days, test_days, allowed, threshold, None, seed, partial(counts, d)))
     return _together(spark, runs, "run_date date, split string, log_id bigint, dt date, label int, age_days int, "
                                   "weight double, indices array<int>, values array<double>")
 
@@ -83,10 +97,14 @@ def backfill_train_evaluate(spark: SparkSession, tables: str, end_date="2024-04-
                             setting_id: int = 1, train_days: int = 30, test_days: int = 1) -> DataFrame:
     """One trained and evaluated model per complete run date; one metrics row each."""
     params = TR.booster_setting(spark, tables, setting_id)
-    runs = {}
-    for day in _complete(spark, tables, "backfill_train_evaluate", end_date, days, train_days, test_days):
+    dates = _complete(spark, tables, "backfill_train_evaluate", end_date, days, train_days, test_days)
+    D.featured_days(spark, tables, _windows(spark, tables, dates, train_days, test_days), "mixed", T.DEFAULT_ALLOWED)
+
+    def run(day: dt_.date) -> DataFrame:
         ds = D.mixed_dataset(spark, tables, day, train_days, test_days)
         done = S.finished(spark, TR.run_folder(ds, params), "metrics")
-        runs[day] = (spark.read.parquet(f"{done[-1]}/metrics") if done
-                     else TR.evaluate_run(spark, ds, day, params, TR.fit_dataset(spark, ds, params)))
+        return (spark.read.parquet(f"{done[-1]}/metrics") if done
+                else TR.evaluate_run(spark, ds, day, params, TR.fit_dataset(spark, ds, params)))
+
+    runs = _each(dates, run)
     return _together(spark, runs, TR.RUN_SCHEMA)

@@ -101,7 +101,9 @@ def _prepared(spark: SparkSession, base: str, run_date: dt_.date, version: str,
     vocab = spark.read.parquet(f"{path}/vocabulary_table")
     if not done:
         S.write_text(V.vocabulary_lines(vocab), f"{path}/vocabulary")
-        S.write_table(E.encode(rows.drop("ts"), vocab), f"{path}/rows", ["split"])
+        own = E.encode(rows.drop("ts"), vocab)
+        for split in ("train", "test"):  # each by itself, as one write of both would sort all rows by split
+            S.write_table(own.where(F.col("split") == split).drop("split"), f"{path}/rows/split={split}")
     encoded = spark.read.parquet(f"{path}/rows")
     if not done:
         line = E.libsvm_line(F.col("label"), F.col("indices"), F.col("values"))

@@ -9,6 +9,7 @@ import pytest
 
 from ctrforge.operators import vocabulary as V
 from ctrforge.plans import backfill, datasets, evaluation, training
+from ctrforge.sources import sinks as S
 from ctrforge.sources.predictions import parse_prediction_lines
 
 START = dt.date(2024, 3, 1)
@@ -81,6 +82,18 @@ def test_counts_of_several_run_dates_equal_single_ones(spark, logs):
         assert {i for d, i in together if d == run_date} == kept.keys()
 
 
+def test_backfilled_run_dates_share_one_parse_of_their_days(spark, logs, tmp_path):
+    tables = str(tmp_path)
+    spark.read.parquet(f"{logs[0]}/impression_log.parquet").write.parquet(f"{tables}/impression_log.parquet")
+    commit(spark, tables, dt.datetime(2024, 4, 1))
+    dates = [START + dt.timedelta(i) for i in (5, 6, 7)]
+    found = backfill.backfill_mixed_datasets(spark, tables, dates[-1], 3, train_days=4, threshold=5)
+    assert {r["run_date"] for r in found.select("run_date").distinct().collect()} == set(dates)
+    manifests = spark.read.parquet(f"{S.job_dir(spark, 'featured_days', tables)}/*/manifest")
+    assert manifests.select("load").distinct().count() == 1
+    assert all(datasets.current_folder(spark, tables, "mixed_dataset", day) for day in dates)
+
+
 def test_a_new_dataset_replaces_the_one_before(spark, logs):
     tables, _ = logs
     day = START + dt.timedelta(7)
