@@ -7,6 +7,7 @@ one small record per partition rather than a skewed task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,8 @@ from ctrforge.operators import parsing as P
 
 # Numbers of one repeated line that are held in memory together.
 NUMBERS_AT_ONCE = 10_000
+# Lines that one task counts, all of which may differ.
+LINES_AT_ONCE = 250_000
 
 
 def ctr_with_bounds(
@@ -98,12 +101,12 @@ def late_line_report(parsed_ok: DataFrame) -> DataFrame:
 def impression_row_keys(logs: DataFrame) -> DataFrame:
     """``(dt, line, occurrence, n_identical)``: one row per log row.
 
-    Identical lines of a day are counted with a grouped aggregation (partial
-    counts per partition, so a line repeated millions of times is one record
-    per map task) and then numbered 1..n, instead of sorting every row in a
-    window.
+    Identical lines of a day are counted with a grouped aggregation and then
+    numbered 1..n, instead of sorting every row in a window.  Most lines differ,
+    so they are dealt to as many tasks as keep each one's counts small.
     """
-    counts = logs.groupBy("dt", "line").agg(F.count(F.lit(1)).cast("int").alias("n_identical"))
+    tasks = max(1, math.ceil(logs.count() / LINES_AT_ONCE))
+    counts = logs.select("dt", "line").repartition(tasks, "dt", "line").groupBy("dt", "line").agg(F.count(F.lit(1)).cast("int").alias("n_identical"))
     starts = F.sequence(F.lit(1), F.col("n_identical"), F.lit(NUMBERS_AT_ONCE))
     blocks = counts.select("*", F.explode(starts).alias("_start"))
     end = F.least(F.col("n_identical"), F.col("_start") + (NUMBERS_AT_ONCE - 1))

@@ -20,3 +20,13 @@ def log(spark):
 def test_a_line_is_split_once(log, capsys):
     P.good_impressions(log).select("label", "ts", "body").explain()
     assert capsys.readouterr().out.count("split(line") == 1
+
+
+def test_more_lines_get_more_tasks_to_number_them(log, monkeypatch):
+    monkeypatch.setattr(R, "LINES_AT_ONCE", 100)
+    keys = R.impression_row_keys(log)
+    assert keys.rdd.getNumPartitions() == 9
+    rows = keys.collect()
+    expected = Counter((r["dt"], r["line"]) for r in log.collect())
+    assert {(r["dt"], r["line"], r["occurrence"]) for r in rows} == {(*k, i + 1) for k, n in expected.items() for i in range(n)}
+    assert len(rows) == 900 and all(r["n_identical"] == expected[r["dt"], r["line"]] for r in rows)
