@@ -47,16 +47,19 @@ def sample_uniform(key: Column, seed: int) -> Column:
     return md5_uniform(F.lit(f"sample:{seed}:"), key.cast("string"))
 
 
-def last_age(key: Column, seed: int, exponent: float = 0.25) -> Column:
-    """The age until which :func:`downsample_negatives` keeps a non-click, a million days at most.
+def with_last_age(df: DataFrame, key: str = "log_id", seed: int = 42, exponent: float = 0.25) -> DataFrame:
+    """Add ``last_age``, until which :func:`downsample_negatives` keeps a non-click, a million days at most.
 
     A row's random number stays the same while its keep probability falls with
     age: so it drops out once and for all.
     """
-    u = sample_uniform(key, seed)
-    guess = F.floor(F.least(F.pow(u, F.lit(-1 / exponent)), F.lit(1e6)))
-    near = [F.greatest(guess + step, F.lit(1)).cast("double") for step in (-1, 0, 1)]  # rounding can miss by one
-    return F.greatest(*[F.when(u < F.pow(age, F.lit(-exponent)), age).otherwise(0.0) for age in near]).cast("int")
+    # Generated columns are computed once for each row; projected ones again for every use.
+    drawn = df.select("*", F.explode(F.array(sample_uniform(F.col(key), seed))).alias("_u"))
+    guess = F.floor(F.least(F.pow("_u", F.lit(-1 / exponent)), F.lit(1e6)))
+    near = drawn.select("*", F.explode(F.array(guess)).alias("_guess"))
+    ages = [F.greatest(F.col("_guess") + step, F.lit(1)).cast("double") for step in (-1, 0, 1)]  # rounding can miss by one
+    last = F.greatest(*[F.when(F.col("_u") < F.pow(age, F.lit(-exponent)), age).otherwise(0.0) for age in ages]).cast("int")
+    return near.select(*df.columns, F.explode(F.array(last)).alias("last_age"))
 
 
 def downsample_negatives(

@@ -66,19 +66,20 @@ def weighted_counts_of_runs(
     """
     first = min(run_dates)
     span = F.lit((max(run_dates) - first).days)
-    aging = F.col("label") == 0
-    aged = rows.where("ts is not null").select(
-        "features", "dt", "log_id", aging.alias("aging"), SM.age_days(F.col("ts"), SM.midnight_after(first)).alias("age"))
-    lasts = F.when(F.col("aging"), F.least(SM.last_age(F.col("log_id"), seed, exponent) - F.col("age"), span)).otherwise(span)
+    aging, age = F.col("label") == 0, SM.age_days(F.col("ts"), SM.midnight_after(first))
+    aged = SM.with_last_age(rows.where("ts is not null"), "log_id", seed, exponent).select(
+        "features", "dt", "last_age", aging.alias("aging"), F.explode(F.array(age)).alias("age"))
+    lasts = F.when(F.col("aging"), F.least(F.col("last_age") - F.col("age"), span)).otherwise(span)
     aged = aged.select("features", "dt", "aging", "age", lasts.alias("lasts")).where("lasts >= 0")
     counts = feature_occurrences(aged).groupBy("feature", "dt", "aging", "age", "lasts").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.select("*", F.explode(F.array(*[F.lit(d) for d in run_dates])).alias("run_date"))
     later, before = F.date_diff("run_date", F.lit(first)), F.date_diff("run_date", "dt")
     age = (F.col("age") + later).cast("double")
     kept = counts.where(before.between(test_days, test_days + train_days - 1) & (age > 0) & (later <= F.col("lasts")))
-    weight = F.when(F.col("aging"), F.pow(age, F.lit(exponent))).otherwise(1.0).cast("decimal(30,15)")
+    # Of these precisions the product keeps all 15 decimals, as the sum over single rows does.
+    weight = F.when(F.col("aging"), F.pow(age, F.lit(exponent))).otherwise(1.0).cast("decimal(22,15)")
     return (
-        kept.groupBy("run_date", "feature").agg(F.sum((weight * F.col("n")).cast("decimal(38,15)")).alias("_support"))
+        kept.groupBy("run_date", "feature").agg(F.sum(weight * F.col("n").cast("decimal(15,0)")).alias("_support"))
         .where(F.col("_support") > F.lit(threshold))
         .select("run_date", "feature", F.col("_support").cast("double").alias("support"))
     )

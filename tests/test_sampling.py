@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 
 from ctrforge.operators import sampling as SM
+from ctrforge.operators import vocabulary as V
+from ctrforge.sources import logs as L
 
 
 def test_age_and_weights(spark):
@@ -24,3 +26,19 @@ def test_age_and_weights(spark):
 def test_clicks_always_kept(spark):
     rows = spark.createDataFrame([(i, 1, 100) for i in range(200)], "log_id long, label int, age_days int")
     assert SM.downsample_negatives(rows).count() == 200
+
+
+def test_counts_of_several_run_dates_draw_once_for_each_row(spark, capsys):
+    first, dates = dt.date(2024, 2, 1), [dt.date(2024, 2, 1), dt.date(2024, 2, 3)]
+    lines = [(i, first - dt.timedelta(1 + i % 9), int(i % 11 == 0), dt.datetime(2024, 1, 31) - dt.timedelta(hours=7 * (i % 50)), [f"os={i % 3}"])
+             for i in range(600)]
+    rows = spark.createDataFrame(lines, "log_id long, dt date, label int, ts timestamp_ntz, features array<string>")
+    counts = V.weighted_counts_of_runs(rows, dates, 7, 1, 1.0)
+    counts.explain()
+    assert capsys.readouterr().out.count("md5(") == 1
+    expected = {}
+    for day in dates:
+        train = L.window_rows(rows, L.Window(day, 7, 1)).where("split = 'train'")
+        kept = SM.downsample_negatives(SM.event_age(train, SM.midnight_after(day)))
+        expected |= {(day, r["feature"]): r["support"] for r in V.weighted_feature_counts(kept, 1.0).collect()}
+    assert {(r["run_date"], r["feature"]): r["support"] for r in counts.collect()} == expected and len(expected) == 6
