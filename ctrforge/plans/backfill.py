@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt_
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,27 @@ def _windows(spark: SparkSession, tables: str, dates: list[dt_.date], train_days
     return L.require_committed(read_table(spark, tables, "log_days"), sorted(days), "backfill")
 
 
+def _written_once(spark: SparkSession, name: str, rows: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """``rows`` as a table that all run dates read, written when the first unfinished one asks for it."""
+    lock, tables = Lock(), []
+
+    def table() -> DataFrame:
+        with lock:
+            if not tables:
+                path = scratch_dir(spark, name)
+                S.write_table(rows(), path)
+                tables.append(spark.read.parquet(path))
+        return tables[0]
+
+    return table
+
+
+def _failed_rows(spark: SparkSession, rows: DataFrame) -> Callable[[], DataFrame]:
+    """The few rows with an error, so that no run date reads its whole window for them."""
+    failed = rows.where("error is not null").select("log_id", "dt", "line", "error")
+    return _written_once(spark, "failed_rows", lambda: failed)
+
+
 def _each(dates: list[dt_.date], run: Callable[[dt_.date], DataFrame], parallelism: int = 4) -> dict[dt_.date, DataFrame]:
     """The result of every run date.  Several are made at a time, as each has steps that leave most cores idle."""
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -71,24 +92,18 @@ def backfill_sampled_datasets(spark: SparkSession, tables: str, end_date="2024-0
                               threshold: float = 20.0, seed: int = 42) -> DataFrame:
     """Sampled datasets of every complete run date, each aged against midnight after its date.
 
-    The weighted feature counts of all run dates come from one pass over the days.
+    The weighted feature counts of all run dates come from one pass over the
+    days, and so do the rows with an error.
     """
     dates = _complete(spark, tables, "backfill_sampled_datasets", end_date, days, train_days, test_days)
-
-    days = D.featured_days(spark, tables, _windows(spark, tables, dates, train_days, test_days), "categorical", allowed)
-    path, lock, written = scratch_dir(spark, "weighted_counts"), Lock(), []
-
-    def counts(day: dt_.date) -> DataFrame:
-        """Those of all run dates are written when the first dataset that is not finished asks for them."""
-        with lock:
-            if not written:
-                rows = days.where("error is null")
-                S.write_table(V.weighted_counts_of_runs(rows, dates, train_days, test_days, threshold, seed), path)
-                written.append(path)
-        return spark.read.parquet(path).where(F.col("run_date") == F.lit(day)).drop("run_date")
-
+    markers = _windows(spark, tables, dates, train_days, test_days)
+    rows = D.featured_days(spark, tables, markers, "categorical", allowed)
+    shared = D.SharedDays(markers, rows, _failed_rows(spark, rows))
+    counts = _written_once(spark, "weighted_counts", lambda: V.weighted_counts_of_runs(
+        rows.where("error is null"), dates, train_days, test_days, threshold, seed))
     runs = _each(dates, lambda d: D.prepare_sampled_dataset(
-        spark, tables, d, train_days, test_days, allowed, threshold, None, seed, partial(counts, d)))
+        spark, tables, d, train_days, test_days, allowed, threshold, None, seed,
+        lambda: counts().where(F.col("run_date") == F.lit(d)).drop("run_date"), shared))
     return _together(spark, runs, "run_date date, split string, log_id bigint, dt date, label int, age_days int, "
                                   "weight double, indices array<int>, values array<double>")
 

@@ -56,6 +56,18 @@ class Dataset:
         return self.rows.where(F.col("split") == "test")
 
 
+@dataclass
+class SharedDays:
+    """Parsed days that hold the windows of several run dates, with their commit markers.
+
+    ``failed`` gives the rows that have an error.
+    """
+
+    markers: dict[dt_.date, str]
+    rows: DataFrame
+    failed: Callable[[], DataFrame]
+
+
 def short_key(*parts) -> str:
     return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
 
@@ -82,21 +94,30 @@ def featured_days(spark: SparkSession, tables: str, markers: dict[dt_.date, str]
     return days.read("rows", schema, markers)
 
 
+def _window_days(spark: SparkSession, tables: str, w: L.Window, mode: str, allowed: Sequence[str],
+                 shared: SharedDays | None) -> SharedDays:
+    """The days of one window, taken from ``shared`` where the caller has them."""
+    if shared:
+        return SharedDays({day: shared.markers[day] for day in w.days()}, shared.rows, shared.failed)
+    markers = L.require_committed(read_table(spark, tables, "log_days"), w.days(), f"window of {w.run_date.isoformat()}")
+    rows = featured_days(spark, tables, markers, mode, allowed)
+    return SharedDays(markers, rows, lambda: rows.where(F.col("error").isNotNull()))
+
+
 def current_folder(spark: SparkSession, tables: str, kind: str, run_date) -> str | None:
     """Folder of the latest ``mixed_dataset`` or ``sampled_dataset`` of a run date."""
     named = S.current(spark, S.job_dir(spark, kind, tables)).where(F.col("name") == L.as_date(run_date).isoformat())
     return next((r["path"] for r in named.collect()), None)
 
 
-def _prepared(spark: SparkSession, base: str, run_date: dt_.date, version: str, staged: DataFrame, rows: DataFrame,
-              counts: Callable[[], DataFrame]) -> Dataset:
+def _prepared(spark: SparkSession, base: str, run_date: dt_.date, version: str, failed: Callable[[], DataFrame],
+              rows: DataFrame, counts: Callable[[], DataFrame]) -> Dataset:
     """The finished dataset of a run date and version, written first if there is none."""
     root = S.qualified(spark, f"{base}/{run_date.isoformat()}/{version}")
     done = S.finished(spark, root, "libsvm")
     path = done[0] if done else S.new_attempt(root)
     if not done:
-        S.write_table(
-            staged.where(F.col("error").isNotNull()).select("split", "log_id", "dt", "line", "error"), f"{path}/quarantine")
+        S.write_table(failed().select("split", "log_id", "dt", "line", "error"), f"{path}/quarantine")
         S.write_table(V.build_vocabulary(counts()), f"{path}/vocabulary_table")
     vocab = spark.read.parquet(f"{path}/vocabulary_table")
     if not done:
@@ -118,30 +139,30 @@ def mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, t
                   test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 30) -> Dataset:
     """A run date's mixed-feature vocabulary and encoded train and test rows."""
     w = L.Window(L.as_date(run_date), train_days, test_days)
-    markers = L.require_committed(read_table(spark, tables, "log_days"), w.days(), f"window of {w.run_date.isoformat()}")
-    staged = L.window_rows(featured_days(spark, tables, markers, "mixed", allowed), w)
-    rows = staged.where(F.col("error").isNull()).drop("error", "line")
-    version = short_key(sorted(markers.items()), train_days, test_days, tuple(allowed), float(threshold))
-    return _prepared(spark, S.job_dir(spark, "mixed_dataset", tables), w.run_date, version, staged, rows,
+    days = _window_days(spark, tables, w, "mixed", allowed, None)
+    rows = L.window_rows(days.rows, w).where(F.col("error").isNull()).drop("error", "line")
+    version = short_key(sorted(days.markers.items()), train_days, test_days, tuple(allowed), float(threshold))
+    return _prepared(spark, S.job_dir(spark, "mixed_dataset", tables), w.run_date, version,
+                     lambda: L.window_rows(days.failed(), w), rows,
                      lambda: V.feature_counts(rows.where(F.col("split") == "train"), threshold))
 
 
 def sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
                     test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 20.0,
                     as_of=None, seed: int = 42, exponent: float = 0.25,
-                    counts: Callable[[], DataFrame] | None = None) -> Dataset:
+                    counts: Callable[[], DataFrame] | None = None, shared: SharedDays | None = None) -> Dataset:
     """A run date's weighted vocabulary and one-hot rows, train rows downsampled.
 
     Train rows are aged against ``as_of`` (default: midnight after the run
     date), rows with no time or no positive age are dropped, and non-clicks are
     kept with probability ``age^-exponent``.  Test rows are neither aged nor
-    sampled.  ``counts`` gives the weighted feature counts where the caller has them.
+    sampled.  ``counts`` gives the weighted feature counts where the caller has them,
+    ``shared`` the parsed days.
     """
     w = L.Window(L.as_date(run_date), train_days, test_days)
-    markers = L.require_committed(read_table(spark, tables, "log_days"), w.days(), f"window of {w.run_date.isoformat()}")
+    days = _window_days(spark, tables, w, "categorical", allowed, shared)
     as_of = SM.as_timestamp(as_of or SM.midnight_after(w.run_date))
-    staged = L.window_rows(featured_days(spark, tables, markers, "categorical", allowed), w)
-    good = staged.where(F.col("error").isNull()).drop("error", "line")
+    good = L.window_rows(days.rows, w).where(F.col("error").isNull()).drop("error", "line")
     aged = SM.event_age(good.where(F.col("split") == "train"), as_of)
     train = SM.downsample_negatives(aged, seed=seed, exponent=exponent)
     test = good.where(F.col("split") == "test").select(
@@ -150,8 +171,9 @@ def sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
     cols = ["split", "log_id", "dt", "label", "age_days", "weight", "features"]
     rows = train.select(*cols).unionByName(test.select(*cols))
     version = short_key(
-        sorted(markers.items()), train_days, test_days, tuple(allowed), float(threshold), str(as_of), seed, exponent)
-    return _prepared(spark, S.job_dir(spark, "sampled_dataset", tables), w.run_date, version, staged, rows,
+        sorted(days.markers.items()), train_days, test_days, tuple(allowed), float(threshold), str(as_of), seed, exponent)
+    return _prepared(spark, S.job_dir(spark, "sampled_dataset", tables), w.run_date, version,
+                     lambda: L.window_rows(days.failed(), w), rows,
                      counts or (lambda: V.weighted_feature_counts(train, threshold)))
 
 
@@ -164,7 +186,9 @@ def prepare_mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN
 
 def prepare_sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
                             test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 20.0,
-                            as_of=None, seed: int = 42, counts: Callable[[], DataFrame] | None = None) -> DataFrame:
+                            as_of=None, seed: int = 42, counts: Callable[[], DataFrame] | None = None,
+                            shared: SharedDays | None = None) -> DataFrame:
     """One-hot rows of a run date with downsampled, weighted train rows."""
-    ds = sampled_dataset(spark, tables, run_date, train_days, test_days, allowed, threshold, as_of, seed, counts=counts)
+    ds = sampled_dataset(spark, tables, run_date, train_days, test_days, allowed, threshold, as_of, seed,
+                         counts=counts, shared=shared)
     return ds.rows.select("split", "log_id", "dt", "label", "age_days", "weight", "indices", "values")

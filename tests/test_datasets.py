@@ -94,6 +94,39 @@ def test_backfilled_run_dates_share_one_parse_of_their_days(spark, logs, tmp_pat
     assert all(datasets.current_folder(spark, tables, "mixed_dataset", day) for day in dates)
 
 
+def write_odd_tables(spark, folder):
+    """Made-up log lines of eight days: malformed, null and repeated ones among good ones."""
+    good = [f"{int(i % 5 == 0)}\t2024-03-0{1 + i % 8}_10:00:00\tos&{'ab'[i % 3 == 0]}:1\tnets&{'xy'[i % 2]}:1" for i in range(240)]
+    odd = [None, "", "no tabs", "2\t2024-03-01_10:00:00\tos&a:1", "0\tbad time\tos&a:1", "1\t\t:", "0\t\tos", "0\t2024-03-02_10:00:00\t"]
+    rows = [(i, START + dt.timedelta(i % 8), "part", text) for i, text in enumerate(good)]
+    rows += [(1000 + i, START + dt.timedelta(day), "part", text) for i, text in enumerate(odd) for day in (0, 2, 2, 7)]
+    spark.createDataFrame(rows + rows[:50], "log_id bigint, dt date, source_file string, line string").write.parquet(f"{folder}/impression_log.parquet")
+    commit(spark, folder, dt.datetime(2024, 4, 1))
+    return str(folder)
+
+
+def written(spark, tables, kind, run_date):
+    """Rows of every table of a run date's current dataset."""
+    path = datasets.current_folder(spark, tables, kind, run_date)
+    found = {name: spark.read.parquet(f"{path}/{name}") for name in ("quarantine", "vocabulary_table", "rows")}
+    found |= {name: spark.read.text(f"{path}/{name}") for name in ("vocabulary", "libsvm")}
+    return {name: sorted(map(str, table.select(*sorted(table.columns)).collect())) for name, table in found.items()}
+
+
+@pytest.mark.parametrize("kind", ["sampled_dataset"])
+def test_backfilled_datasets_equal_single_ones_and_list_their_days_once(spark, tmp_path, monkeypatch, kind):
+    together, single = (write_odd_tables(spark, tmp_path / name) for name in ("together", "single"))
+    dates, how = [START + dt.timedelta(i) for i in (5, 6, 7)], {"train_days": 4, "threshold": 20}
+    listed, featured_days = [], datasets.featured_days
+    monkeypatch.setattr(datasets, "featured_days", lambda *args: listed.append(args) or featured_days(*args))
+    getattr(backfill, f"backfill_{kind}s")(spark, together, dates[-1], 3, **how)
+    assert len(listed) == 1
+    for day in dates:
+        getattr(datasets, kind)(spark, single, day, **how)
+        found = written(spark, together, kind, day)
+        assert found == written(spark, single, kind, day) and all(found.values())
+
+
 def test_a_new_dataset_replaces_the_one_before(spark, logs):
     tables, _ = logs
     day = START + dt.timedelta(7)
