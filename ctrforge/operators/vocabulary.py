@@ -9,8 +9,9 @@ distributed sort, never a single-partition window.
 from __future__ import annotations
 
 import datetime as dt_
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ctrforge.operators import sampling as SM
@@ -26,16 +27,39 @@ def feature_occurrences(rows: DataFrame, features: str = "features") -> DataFram
     return exploded.withColumnRenamed("_f", "feature")
 
 
-def feature_counts(rows: DataFrame, threshold: float = 30, features: str = "features") -> DataFrame:
-    """``(feature, support)``: occurrences (not rows), kept when strictly above ``threshold``."""
-    occ = feature_occurrences(rows.select(features), features)
+def feature_counts(
+    rows: DataFrame, threshold: float = 30, features: str = "features", by: Sequence[str] = ()
+) -> DataFrame:
+    """``(feature, support)``: occurrences (not rows), kept when strictly above ``threshold``.
+
+    With ``by``, each group of these columns is counted by itself.
+    """
+    occ = feature_occurrences(rows.select(*by, features), features)
     return (
-        occ.groupBy("feature")
+        occ.groupBy(*by, "feature")
         .agg(F.count(F.lit(1)).alias("support"))
         .where(F.col("support") > F.lit(threshold))
     )
 
 
+def counts_of_runs(
+    rows: DataFrame, run_dates: list[dt_.date], train_days: int = 30, test_days: int = 1, threshold: float = 30
+) -> DataFrame:
+    """``(run_date, feature, support)``: the feature counts of several run dates from one pass.
+
+    Occurrences are counted once by day, and each run date adds up its train days.
+    """
+    daily = feature_counts(rows, 0, by=["dt"])
+
+    def support(run_date: dt_.date) -> Column:
+        before = F.date_diff(F.lit(run_date), F.col("dt"))
+        return F.sum(F.when(before.between(test_days, test_days + train_days - 1), F.col("support")))
+
+    runs = F.array(*[F.struct(F.lit(d).alias("run_date"), support(d).alias("support")) for d in run_dates])
+    each = daily.groupBy("feature").agg(runs.alias("runs")).select("feature", F.inline("runs"))
+    return each.where(F.col("support") > F.lit(threshold)).select("run_date", "feature", "support")
+
+
 def weighted_feature_counts(
     rows: DataFrame, threshold: float = 20.0, features: str = "features", weight: str = "weight"
 ) -> DataFrame:

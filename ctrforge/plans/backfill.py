@@ -79,10 +79,20 @@ def _together(spark: SparkSession, runs: dict[dt_.date, DataFrame], schema: str)
 def backfill_mixed_datasets(spark: SparkSession, tables: str, end_date="2024-04-15", days: int = 7,
                             train_days: int = 30, test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED,
                             threshold: float = 30) -> DataFrame:
-    """Mixed datasets of every complete run date in the range, each with its own vocabulary."""
+    """Mixed datasets of every complete run date in the range, each with its own vocabulary.
+
+    The feature counts of all run dates come from one pass over the days, and so
+    do the rows with an error.
+    """
     dates = _complete(spark, tables, "backfill_mixed_datasets", end_date, days, train_days, test_days)
-    D.featured_days(spark, tables, _windows(spark, tables, dates, train_days, test_days), "mixed", allowed)
-    runs = _each(dates, lambda d: D.prepare_mixed_dataset(spark, tables, d, train_days, test_days, allowed, threshold))
+    markers = _windows(spark, tables, dates, train_days, test_days)
+    rows = D.featured_days(spark, tables, markers, "mixed", allowed)
+    shared = D.SharedDays(markers, rows, _failed_rows(spark, rows))
+    counts = _written_once(spark, "feature_counts", lambda: V.counts_of_runs(
+        rows.where("error is null"), dates, train_days, test_days, threshold))
+    runs = _each(dates, lambda d: D.prepare_mixed_dataset(
+        spark, tables, d, train_days, test_days, allowed, threshold,
+        lambda: counts().where(F.col("run_date") == F.lit(d)).drop("run_date"), shared))
     return _together(spark, runs, "run_date date, split string, log_id bigint, dt date, label int, "
                                   "indices array<int>, values array<double>")
 

@@ -136,15 +136,19 @@ def _prepared(spark: SparkSession, base: str, run_date: dt_.date, version: str,
 
 
 def mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
-                  test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 30) -> Dataset:
-    """A run date's mixed-feature vocabulary and encoded train and test rows."""
+                  test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 30,
+                  counts: Callable[[], DataFrame] | None = None, shared: SharedDays | None = None) -> Dataset:
+    """A run date's mixed-feature vocabulary and encoded train and test rows.
+
+    ``counts`` gives the feature counts where the caller has them, ``shared`` the parsed days.
+    """
     w = L.Window(L.as_date(run_date), train_days, test_days)
-    days = _window_days(spark, tables, w, "mixed", allowed, None)
+    days = _window_days(spark, tables, w, "mixed", allowed, shared)
     rows = L.window_rows(days.rows, w).where(F.col("error").isNull()).drop("error", "line")
     version = short_key(sorted(days.markers.items()), train_days, test_days, tuple(allowed), float(threshold))
     return _prepared(spark, S.job_dir(spark, "mixed_dataset", tables), w.run_date, version,
                      lambda: L.window_rows(days.failed(), w), rows,
-                     lambda: V.feature_counts(rows.where(F.col("split") == "train"), threshold))
+                     counts or (lambda: V.feature_counts(rows.where(F.col("split") == "train"), threshold)))
 
 
 def sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
@@ -178,9 +182,10 @@ def sampled_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE,
 
 
 def prepare_mixed_dataset(spark: SparkSession, tables: str, run_date=DEFAULT_RUN_DATE, train_days: int = 30,
-                          test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 30) -> DataFrame:
+                          test_days: int = 1, allowed: Sequence[str] = T.DEFAULT_ALLOWED, threshold: float = 30,
+                          counts: Callable[[], DataFrame] | None = None, shared: SharedDays | None = None) -> DataFrame:
     """Encoded train and test rows of a run date, numbers of ctr features kept."""
-    ds = mixed_dataset(spark, tables, run_date, train_days, test_days, allowed, threshold)
+    ds = mixed_dataset(spark, tables, run_date, train_days, test_days, allowed, threshold, counts, shared)
     return ds.rows.select("split", "log_id", "dt", "label", "indices", "values")
 
 

@@ -113,7 +113,7 @@ def written(spark, tables, kind, run_date):
     return {name: sorted(map(str, table.select(*sorted(table.columns)).collect())) for name, table in found.items()}
 
 
-@pytest.mark.parametrize("kind", ["sampled_dataset"])
+@pytest.mark.parametrize("kind", ["sampled_dataset", "mixed_dataset"])
 def test_backfilled_datasets_equal_single_ones_and_list_their_days_once(spark, tmp_path, monkeypatch, kind):
     together, single = (write_odd_tables(spark, tmp_path / name) for name in ("together", "single"))
     dates, how = [START + dt.timedelta(i) for i in (5, 6, 7)], {"train_days": 4, "threshold": 20}
