ingest_committed_days: find the error rows of all batches in one pass

Symptom: each batch of seven days read the log twice, once for its good rows and once for its few error rows.
Evidence: over 2.8 million log lines not laid out by day, 7 batches read 42.3 million rows; half of these passes gave 8,191 error rows in all.
Fix: one pass writes the error rows of all batches to a small table, and each batch takes its quarantine rows from there. Days are still committed batch by batch, so a stopped run keeps its finished batches, and each batch still reads such a log once.
Effect: at 1 GB of input CPU 462 -> 409 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 13.46 -> 8.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1538 -> 1559 s, shuffle 10.07 -> 10.07 GB, spill 0.00 -> 0.00 GB, read 80.79 -> 49.88 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 445 -> 325 s, shuffle 1.67 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 13.46 -> 8.31 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window as W
 from ctrforge.functions import tokens as T
 from ctrforge.operators import parsing as P
 from ctrforge.operators import reports as R
-from ctrforge.session import read_table
+from ctrforge.session import read_table, scratch_dir
 from ctrforge.sources import day_directories as DD
 from ctrforge.sources import logs as L
 from ctrforge.sources import sinks as S
@@ -130,6 +130,23 @@ def rolling_window_split(
     return split.select("log_id", "dt", "split", "line")
 
 
+def _load_batches(spark: SparkSession, parsed: DataFrame, target: DayTables, batches: list[list], markers: dict) -> None:
+    """Load the good and the error rows of each batch of days.
+
+    A log that is not laid out by day is read as a whole for every batch.  So the
+    few error rows of all batches are looked for once.
+    """
+    good = parsed.where(F.col("error").isNull()).select("log_id", "label", "ts", "body", "dt")
+    bad = parsed.where(F.col("error").isNotNull()).select("log_id", "line", "error", "dt")
+    if len(batches) > 1:
+        path = scratch_dir(spark, "failed_lines")
+        S.write_table(bad.where(F.col("dt").isin([day for days in batches for day in days])), path)
+        bad = spark.read.parquet(path)
+    for days in batches:
+        own = F.col("dt").isin(days)
+        target.load({"impressions": good.where(own), "quarantine": bad.where(own)}, {d: markers[d] for d in days})
+
+
 def ingest_committed_days(
     spark: SparkSession,
     tables: str,
@@ -141,19 +158,17 @@ def ingest_committed_days(
 
     A rerun loads only days that are missing, whose commit marker was written
     again, or that ``reload_days`` names; a reloaded day replaces its earlier
-    rows.  Error rows go to a quarantine table.  ``stop_after_batches`` ends
-    after that many batches of ``batch_days`` days.
+    rows.  Error rows go to a quarantine table; one pass finds those of all
+    batches.  ``stop_after_batches`` ends after that many batches of
+    ``batch_days`` days.
     """
     target = DayTables(spark, S.job_dir(spark, "ingest_committed_days", tables))
     markers = L.commit_markers(_log_days(spark, tables))
     again = {L.as_date(d) for d in reload_days or []} & set(markers)
     todo = sorted(set(target.missing(markers)) | again)
-    batches = [todo[i : i + batch_days] for i in range(0, len(todo), batch_days)]
-    for days in batches[:stop_after_batches]:
-        parsed = P.parse_impressions(_logs(spark, tables).where(F.col("dt").isin(days)))
-        good = parsed.where(F.col("error").isNull()).select("log_id", "label", "ts", "body", "dt")
-        bad = parsed.where(F.col("error").isNotNull()).select("log_id", "line", "error", "dt")
-        target.load({"impressions": good, "quarantine": bad}, {d: markers[d] for d in days})
+    batches = [todo[i : i + batch_days] for i in range(0, len(todo), batch_days)][:stop_after_batches]
+    if batches:
+        _load_batches(spark, P.parse_impressions(_logs(spark, tables)), target, batches, markers)
     rows = target.read("impressions", "log_id bigint, label int, ts timestamp_ntz, body string", markers)
     return rows.select("log_id", "dt", "label", "ts", "body")
 

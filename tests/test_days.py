@@ -8,6 +8,7 @@ import textwrap
 import pytest
 
 from ctrforge.plans import backfill, datasets, features, logs
+from ctrforge.sources.day_tables import DayTables
 from ctrforge.sources.logs import UncommittedDaysError
 
 DAY = dt.date(2024, 3, 1)
@@ -40,6 +41,20 @@ def test_reloaded_day_is_replaced_even_by_no_good_rows(spark, tmp_path):
     assert [r["feature"] for r in features.daily_feature_counts(spark, tables).collect()] == ["os=b"]
 
 
+def test_batches_take_their_error_rows_from_one_pass_over_the_log(spark, tmp_path, monkeypatch):
+    # Made-up lines: malformed, null and repeated ones among good ones.
+    lines = {0: [line(1, "a"), "bad", "bad"], 1: [None, line(0, "b")], 2: [], 3: ["2\t\tos&a:1"], 4: ["bad"]}
+    tables = write_tables(spark, tmp_path, lines, {0: 1, 1: 1, 2: 1, 3: 1, 4: None})
+    loads, load = [], DayTables.load
+    monkeypatch.setattr(DayTables, "load", lambda self, frames, markers: loads.append(frames) or load(self, frames, markers))
+    found = logs.ingest_committed_days(spark, tables, batch_days=1)
+    assert sorted(r["log_id"] for r in found.collect()) == [0, 101]
+    kept = [sorted((r["log_id"], r["line"], r["error"]) for r in frames["quarantine"].collect()) for frames in loads]
+    short, label = "short_line", "bad_label"
+    assert kept == [[(1, "bad", short), (2, "bad", short)], [(100, None, label)], [], [(300, "2\t\tos&a:1", label)]]
+    assert not any("impression_log" in file for frames in loads for file in frames["quarantine"].inputFiles())
+
+
 def test_new_application_loads_only_missing_days(spark, tmp_path):
     tables = write_tables(spark, tmp_path / "t", {0: [line(1, "a")], 1: [line(0, "b")]}, {0: 1, 1: 1})
     code = textwrap.dedent(f"""
